@@ -1,0 +1,61 @@
+"""Tables that grow in numbered batches, for jobs that must survive a stop at any moment."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from genosieve.errors import InputError
+from genosieve.sources.storage import Location
+
+_PREFIX = "batch-"
+
+
+class BatchFolder:
+    """A folder laid out as `batch-<number>/<table>/*.parquet`.
+
+    A batch is written under a hidden name and then renamed, so all its tables appear together or not at all.
+    Published batches never change. Like a streaming checkpoint, this needs one writer at a time and a file
+    system that renames folders atomically.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Location(spark, path)
+
+    def numbers(self) -> list[int]:
+        """The numbers of the published batches, rising."""
+        return sorted(int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX))
+
+    def has(self, number: int) -> bool:
+        """Whether this batch is published."""
+        return self._batch(number).exists()
+
+    @contextmanager
+    def publish(self, number: int | None = None) -> Iterator[str]:
+        """Give a path to write a batch's tables under, and publish them if the block ends without an error."""
+        if number is None:
+            number = max(self.numbers(), default=-1) + 1
+        attempt = self.folder.new_folder(".attempt")
+        try:
+            yield attempt.path
+            attempt.move_to(self._batch(number))
+        except BaseException:
+            attempt.remove()
+            raise
+
+    def read(self, table: str) -> DataFrame:
+        """One table's rows from all published batches."""
+        return self._read(table, self.numbers())
+
+    def read_latest(self, table: str) -> DataFrame:
+        """One table's rows from the newest batch, for tables that each batch writes whole."""
+        return self._read(table, self.numbers()[-1:])
+
+    def _read(self, table: str, numbers: list[int]) -> DataFrame:
+        if not numbers:
+            raise InputError(f"nothing has been written to {self.folder.path} yet")
+        return self.spark.read.parquet(*(f"{self._batch(number).path}/{table}" for number in numbers))
+
+    def _batch(self, number: int) -> Location:
+        return self.folder.child(f"{_PREFIX}{number:06d}")

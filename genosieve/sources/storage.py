@@ -1,0 +1,116 @@
+"""Shared storage: file operations on any Hadoop file system, and working folders for jobs.
+
+Intermediate results are written below `spark.checkpoint.dir`, so they outlive any executor.
+"""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from genosieve.errors import SettingsError
+
+
+class Location:
+    """A file or folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> "Location":
+        """The entry of this folder with the given name."""
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        """Whether the path exists, or matches something if it is a glob pattern."""
+        return self._files.exists(self._path) or bool(self._files.globStatus(self._path))
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def write_text(self, text: str) -> None:
+        """Create a small new file. An existing file is an error."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Create a folder under a name that no other run uses."""
+        return OwnFolder(self, prefix)
+
+
+class OwnFolder(Location):
+    """A folder that this run has just created, and so may move or remove."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> None:
+        """Rename the folder. An existing target is an error."""
+        if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"could not move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove the folder and what it holds."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._files.deleteOnExit(self._path)
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path, even if it has characters such as [ or *."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def shared_root(spark: SparkSession) -> Location:
+    """The folder that all machines share. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise SettingsError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="genosieve-"))
+    return Location(spark, configured or context.getCheckpointDir())
+
+
+def output_path(spark: SparkSession, path: str | None, name: str) -> str:
+    """`path` if the caller chose one, else a new place in the shared folder."""
+    return str(path) if path else f"{shared_root(spark).new_folder('output').path}/{name}"
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as stored. An existing path is an error."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a working table that lasts as long as the application.
+
+    Later steps get column pruning and the table's true size, by which Spark decides on broadcasts.
+    """
+    folder = shared_root(rows.sparkSession).new_folder("work")
+    folder.remove_at_exit()
+    return write_table(rows, f"{folder.path}/rows")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows in a loop."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
