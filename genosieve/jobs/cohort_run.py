@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from genosieve.operators.annotation import Annotation, combine
 from genosieve.operators.calls import carried_calls, first_sample_calls
-from genosieve.operators.filtering import keep_deleterious, report_layout, report_sample_names
+from genosieve.operators.filtering import keep_deleterious, report_layout, sample_names
 from genosieve.operators.joins import skew_join
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
@@ -60,7 +60,7 @@ class CohortRun:
         resuming = bool(self.batches.numbers())
         if resuming:
             records = skew_join(records, self.ledger().select("file_id"), ["file_id"], "left_anti")
-        pending = materialize(report_sample_names(first_sample_calls(records, settings), sources.usable().consequences))
+        pending = materialize(sample_names(first_sample_calls(records, settings), sources.usable().consequences))
         shares = [step / batches for step in range(1, batches + 1)]
         lowest, range_ends = pending.agg(F.min("file_id"), F.percentile_approx("file_id", shares)).first()
         if resuming and lowest is None:

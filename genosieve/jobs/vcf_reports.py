@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from genosieve.errors import InputError
 from genosieve.operators.annotation import combine
 from genosieve.operators.calls import first_sample_calls, is_carried_call
-from genosieve.operators.filtering import keep_deleterious, report_layout, report_sample_names
+from genosieve.operators.filtering import keep_deleterious, report_layout, sample_names
 from genosieve.operators.screens import VariantScreen
 from genosieve.schema import CALL_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
@@ -100,7 +100,7 @@ def _write_reports(
     files = file_verdicts(lines, headers)
     name = F.lit(stem)
     if genes is None:
-        files = files.join(report_sample_names(calls, sources.consequences), "file_id", "left")
+        files = files.join(sample_names(calls, sources.consequences), "file_id", "left")
         name = F.concat(name, F.lit("_"), _path_safe(F.coalesce("sample_name", F.lit("unknown"))))
     report = F.when(F.col("reason").isNull(), F.concat(_own_folder(F.col("file_id")), F.lit("/"), name, F.lit(SUFFIX)))
     files = write_table(files.select("file_id", report.alias("report"), "reason"), f"{output_dir}/files.parquet")

@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.annotations import damage_ratio
+from genosieve.functions.annotations import damage_ratio, is_canonical, is_disease_causing, is_pathogenic
 from genosieve.functions.variants import has_whole_variant
 from genosieve.operators.screens import VariantScreen
-from genosieve.schema import CONSEQUENCE_COLUMNS, DAMAGE_COLUMNS, VARIANT
+from genosieve.schema import CLINVAR_COLUMNS, CONSEQUENCE_COLUMNS, DAMAGE_COLUMNS, HGMD_COLUMNS, VARIANT
 from genosieve.sources.annotations import AnnotationSources
 
 KNOWN_ID_COLUMNS = ("variation_id", "hgmd_id")
@@ -48,34 +48,48 @@ def is_known(rows: DataFrame) -> Column:
     return F.expr(" OR ".join(f"{name} IS NOT NULL" for name in KNOWN_ID_COLUMNS if name in rows.columns) or "false")
 
 
+def canonical_consequences(consequences: DataFrame, *extra: Column | str) -> DataFrame:
+    """The report columns of the consequences on each gene's main transcript, and any `extra` columns."""
+    return consequences.where(is_canonical()).select(*VARIANT, *CONSEQUENCE_COLUMNS, *extra)
+
+
 def damage_predictions(dbnsfp: DataFrame) -> DataFrame:
     """The report columns of dbNSFP, with the share of predictors that call each variant damaging."""
     with_ratio = dbnsfp.withColumn("pred_count_ratio_d2t", damage_ratio("damage_pred_count"))
     return with_ratio.selectExpr(*VARIANT, *DAMAGE_COLUMNS)
 
 
+def pathogenic_assertions(clinvar: DataFrame, *extra: Column | str) -> DataFrame:
+    """The report columns of ClinVar's pathogenic and likely pathogenic rows, and any `extra` columns."""
+    asserted = clinvar.where(is_pathogenic()).withColumnRenamed("name", "variation_id")
+    return asserted.select(*VARIANT, *CLINVAR_COLUMNS, *extra)
+
+
+def disease_mutations(hgmd: DataFrame, *extra: Column | str) -> DataFrame:
+    """The report columns of HGMD's disease-causing rows, and any `extra` columns."""
+    published = hgmd.where(is_disease_causing()).withColumnRenamed("id", "hgmd_id")
+    return published.select(*VARIANT, *HGMD_COLUMNS, *extra)
+
+
 def combine(sources: AnnotationSources) -> Annotation:
     """Join the usable rows of all sources. Repeated variants multiply, so that no evidence is lost.
 
     Sources from `per_gene_list` are matched within each `list_name`.
     """
-    usable = sources.usable()
-    by_list = ["list_name"] if "list_name" in usable.consequences.columns else []
-    entries = [
-        database.selectExpr(*VARIANT, *by_list, *columns)
-        for database, columns in (
-            (usable.clinvar, ("name AS variation_id", "clin_sig", "conditions")),
-            (usable.hgmd, ("id AS hgmd_id", "variant_class", "phen")),
-        )
+    by_list = ["list_name"] if "list_name" in sources.consequences.columns else []
+    databases = [
+        entries(database, *by_list)
+        for entries, database in ((pathogenic_assertions, sources.clinvar), (disease_mutations, sources.hgmd))
         if database is not None
     ]
-    rows = usable.consequences.where(has_whole_variant()).selectExpr(*VARIANT, *by_list, *CONSEQUENCE_COLUMNS)
-    rows = rows.join(damage_predictions(usable.dbnsfp), _JOIN_KEY, "left")
-    for database in entries:
+    rows = canonical_consequences(sources.consequences, *by_list).where(has_whole_variant())
+    rows = rows.join(damage_predictions(sources.dbnsfp), _JOIN_KEY, "left")
+    for database in databases:
         rows = rows.join(database, _JOIN_KEY + by_list, "left")
-    if not entries:
+    if not databases:
         return Annotation(rows)
-    return Annotation(rows, VariantScreen.of(reduce(DataFrame.union, (each.selectExpr(*VARIANT) for each in entries))))
+    known = reduce(DataFrame.union, (database.selectExpr(*VARIANT) for database in databases))
+    return Annotation(rows, VariantScreen.of(known))
 
 
 def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> Annotation:

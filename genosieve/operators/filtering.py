@@ -68,7 +68,7 @@ def variant_verdicts(annotation: Annotation, settings: FilterSettings = DEFAULT_
     )
 
 
-def report_sample_names(calls: DataFrame, consequences: DataFrame) -> DataFrame:
+def sample_names(calls: DataFrame, consequences: DataFrame) -> DataFrame:
     """Per file of `calls`, its number of `records` and the `sample_name` that its report is named by.
 
     That is the least sample with an unsplit, carried call on a chromosome of `consequences`, else "unknown".

@@ -8,14 +8,37 @@ from pyspark.sql import functions as F
 from genosieve.analyses import clinvar_feed, known_variants
 from genosieve.analyses.cohort import sample_counts
 from genosieve.analyses.reanalysis import changed_findings
+from genosieve.functions.annotations import first_gene
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.annotation_store import write_annotation_store, write_gene_list_extract, write_screen
 from genosieve.jobs.clinvar_store import ClinvarStore
+from genosieve.operators import annotation
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import VARIANT
 from genosieve.sources.storage import output_path, write_table
 
 
+def canonical_consequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consequences as the filter sees them: each variant's effect on the main transcript of its genes."""
+    return annotation.canonical_consequences(DataFolder(spark, data_dir).table("consequences"))
+
+
+def damage_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """dbNSFP as the filter sees it: the vote counts, the damage ratio read from them and the cohort frequencies."""
+    return annotation.damage_predictions(DataFolder(spark, data_dir).table("dbnsfp"))
+
+
+def clinvar_pathogenic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ClinVar as the filter sees it: the pathogenic rows, each with the `gene` by which a gene list selects it."""
+    clinvar = DataFolder(spark, data_dir).table("clinvar")
+    return lists_as_text(annotation.pathogenic_assertions(clinvar, first_gene("geneinfo").alias("gene")))
+
+
+def hgmd_disease_causing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HGMD as the filter sees it: the disease-causing rows, each with the `gene` by which a gene list selects it."""
+    return annotation.disease_mutations(DataFolder(spark, data_dir).table("hgmd"), F.col("symbol").alias("gene"))
+
+
 def annotation_store_build(
     spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:

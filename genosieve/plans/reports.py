@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses import findings
-from genosieve.operators.filtering import report_layout
+from genosieve.operators.annotation import canonical_consequences
+from genosieve.operators.calls import first_sample_calls
+from genosieve.operators.filtering import report_layout, sample_names
 from genosieve.plans.folder import DataFolder
 from genosieve.sinks.reports import report_stem, with_sort_rank, write_report
 from genosieve.sinks.sites_vcf import site_lines, write_sites_vcf
@@ -20,6 +22,12 @@ def sorted_cohort_report(
     return with_sort_rank(rows)
 
 
+def report_sample_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample that each loaded file's report would be named after, to spot files that would be "unknown"."""
+    data = DataFolder(spark, data_dir)
+    return sample_names(first_sample_calls(data.records), canonical_consequences(data.table("consequences")))
+
+
 def vcf_sites_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cohort's filtered variants as a VCF without samples, for other tools, and return its data lines."""
     sites = materialize(site_lines(DataFolder(spark, data_dir).deleterious()))
