@@ -14,7 +14,7 @@ from genosieve.operators.filtering import filter_variants, report_layout
 from genosieve.settings import FilterSettings
 from genosieve.sources.annotations import AnnotationPaths, AnnotationSources
 from genosieve.sources.gene_lists import read_gene_list
-from genosieve.sources.vcf import read_vcf
+from genosieve.sources.vcf_files import read_vcf
 
 __all__ = [
     "AnnotationPaths",

@@ -1,53 +1,27 @@
 """Checks on what people deliver, before a run: VCF text and gene lists."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genosieve.functions import vcf
 from genosieve.functions.annotations import is_canonical
 from genosieve.functions.text import ascii_lower
 from genosieve.operators.joins import skew_join
-from genosieve.sources import vcf
 from genosieve.sources.gene_lists import gene_symbol
+from genosieve.sources.vcf import check_lines
+from genosieve.sources.vcf_headers import read_headers, refusal_reason
 
 LINES_PER_BLOCK = 100_000
 
-# Column types by declared VCF type; all others are text.
-_COLUMN_TYPE = "CASE declared_type WHEN 'Integer' THEN 'int' WHEN 'Float' THEN 'double' ELSE 'string' END"
-
-
-def declared_fields(lines: DataFrame) -> DataFrame:
-    """Each INFO and FORMAT field that a file declares, with the column type that its first declaration implies."""
-    line, declaration = F.col("line"), F.col("declaration")
-
-    def attribute(name: str) -> Column:
-        return F.get(F.regexp_extract_all(declaration, F.lit(f"[<,]{name}=([^,>]*)"), 1), 0)
-
-    declarations = lines.where(line.startswith("##INFO=<ID=") | line.startswith("##FORMAT=<ID=")).select(
-        "file_id", "line_no", F.substring_index(vcf.line_text(), "Description=", 1).alias("declaration")
-    )
-    firsts = declarations.groupBy(
-        "file_id", F.regexp_extract(declaration, "[A-Z]+", 0).alias("section"), attribute("ID").alias("field_id")
-    ).agg(
-        F.min_by(attribute("Number"), "line_no").alias("declared_number"),
-        F.min_by(attribute("Type"), "line_no").alias("declared_type"),
-        F.count("*").alias("declarations"),
-    )
-    column_type = f"""
-        CASE WHEN declared_type = 'Flag' THEN 'boolean'
-             WHEN declared_number = '1' THEN {_COLUMN_TYPE}
-             ELSE concat('array<', {_COLUMN_TYPE}, '>')
-        END AS column_type"""
-    return firsts.selectExpr("* EXCEPT (declarations)", column_type, "declarations")
-
 
 def file_checks(lines: DataFrame, deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Per file: its data and bad lines, its samples, whether it is accepted and how often positions fall.
 
     Order is checked inside blocks of lines and then across the blocks' borders, so no task sorts a whole file.
     """
-    headers = vcf.read_headers(lines)
+    headers = read_headers(lines)
     good = vcf.is_data_line() & F.col("reason").isNull()
-    checked = vcf.check_lines(lines, headers).select(
+    checked = check_lines(lines, headers).select(
         "file_id",
         "line_no",
         F.expr(f"line_no DIV {lines_per_block} AS block"),
@@ -79,7 +53,7 @@ def file_checks(lines: DataFrame, deliveries: DataFrame, lines_per_block: int =
     )
     labels = deliveries.select("file_id", "biospecimen_id")
     described = counts.join(headers, "file_id", "left").join(labels, "file_id", "left")
-    return described.withColumn("accepted", vcf.refusal_reason().isNull()).selectExpr(
+    return described.withColumn("accepted", refusal_reason().isNull()).selectExpr(
         "file_id",
         "data_lines",
         "bad_lines",

@@ -1,48 +1,83 @@
-"""Expressions that read the fields of a VCF data line. Malformed values become null, never an error."""
+"""Expressions that read a VCF line and its fields. Malformed values become null, never an error."""
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from genosieve.functions.text import to_number
+
 MISSING = "."
 
+# Places of the fixed columns in a data line.
+CHROM, POS, ID, REF, ALT, QUAL, FILTER, INFO, FORMAT, FIRST_SAMPLE = range(10)
+
+# INFO keys: the two population frequencies, and the mark that tools leave on records they have split.
+GNOMAD_KEY = "gnomad_3_1_1_AF"
+TOPMED_KEY = "topmed_AF"
+SPLIT_KEY = "OLD_MULTIALLELIC"
+
+
+def line_text() -> Column:
+    """`line` without its final carriage return."""
+    return F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+
+
+def is_data_line() -> Column:
+    """Whether `line` is neither empty nor a header or comment."""
+    return F.expr(r"NOT startswith(line, '#') AND line NOT IN ('', '\r')")
+
 
 def split_list(field: Column, separator: str) -> Column:
     """The items of ALT or FILTER; "." is the empty list."""
     return F.when(field == MISSING, F.array()).otherwise(F.split(field, separator))
 
 
-def info_value(info: Column, key: str) -> Column:
+def info_text(info: Column, key: str) -> Column:
     """The text of the first INFO item with exactly this key; empty for a flag or an absent key."""
     return F.regexp_extract(_delimited(info), f";{re.escape(key)}(?:=([^;]*))?;", 1)
 
 
-def has_info_key(info: Column, key: str) -> Column:
-    """Whether INFO has exactly this key, as a flag or with a value."""
-    return _delimited(info).rlike(f";{re.escape(key)}[=;]")
+def info_value(info: Column, key: str, column_type: str) -> Column:
+    """An INFO item as "boolean" (whether it is there), "int", "double", "string" or "array<...>" of those three.
+
+    A single number is the first of a comma-separated list.
+    """
+    if column_type == "boolean":
+        return info.contains(key) & _delimited(info).rlike(f";{re.escape(key)}[=;]")
+    text = info_text(info, key)
+    if column_type.startswith("array<"):
+        value_type = column_type.removeprefix("array<").removesuffix(">")
+        return F.transform(F.split(F.nullif(text, F.lit("")), ","), lambda piece: _typed(piece, value_type))
+    return _typed(text if column_type == "string" else F.substring_index(text, ",", 1), column_type)
 
 
 def _delimited(info: Column) -> Column:
     return F.concat(F.lit(";"), info, F.lit(";"))
 
 
-def parse_genotype(sample_id: Column, format_keys: Column, sample: Column) -> Column:
-    """One sample's column as a genotype struct. Its values follow the keys of the line's own FORMAT."""
-    values = F.split(sample, ":")
+def _typed(text: Column, value_type: str) -> Column:
+    if value_type == "double":
+        return to_number(text, allow_nan=True)
+    return F.when(~text.isin("", MISSING), text).try_cast(value_type)
+
+
+def parse_genotype(sample_id: Column, keys: Column, values: Column) -> Column:
+    """One sample's `values` as a genotype struct. They follow the `keys` of the line's own FORMAT."""
 
     def value_of(key: str) -> Column:
-        return F.get(values, F.array_position(format_keys, key).cast("int") - 1)
+        return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
     called = value_of("GT")
-    uncalled_as_minus_one = F.regexp_replace(called, r"(?<![^/|])\.(?![^/|])", "-1")
+    # An uncalled allele becomes -1. A cast ignores the spaces around it, but refuses what becomes of ".5".
+    alleles = F.replace(F.replace(called, F.lit("|"), F.lit("/")), F.lit(MISSING), F.lit(" -1 "))
     return F.struct(
         sample_id.alias("sample_id"),
-        F.split(uncalled_as_minus_one, "[/|]").try_cast("array<int>").alias("calls"),
+        F.split(alleles, "/").try_cast("array<int>").alias("calls"),
         called.contains("|").alias("phased"),
         F.split(F.nullif(value_of("AD"), F.lit(MISSING)), ",").try_cast("array<int>").alias("allele_depths"),
-        value_of("DP").try_cast("int").alias("depth"),
-        value_of("GQ").try_cast("int").alias("genotype_quality"),
+        _typed(value_of("DP"), "int").alias("depth"),
+        _typed(value_of("GQ"), "int").alias("genotype_quality"),
     )
 
 

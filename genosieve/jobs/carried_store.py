@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genosieve.jobs.text_scan import scan_text
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources import vcf
 from genosieve.sources.batches import BatchFolder
 from genosieve.sources.storage import materialize
+from genosieve.sources.vcf_headers import accepted_headers
 
 
 class CarriedStore:
@@ -34,16 +35,16 @@ class CarriedStore:
 
     def merge_records(self, records: DataFrame, deliveries: DataFrame) -> None:
         """Merge loaded files. The delivery log says whose they are; files without a biospecimen there are skipped."""
-        self._merge(records, deliveries.join(records.select("file_id").distinct(), "file_id", "left_semi"))
+        loaded = deliveries.join(records.select("file_id").distinct(), "file_id", "left_semi")
+        self._merge(carried_calls(records, self.settings), loaded)
 
     def merge_vcf_lines(self, lines: DataFrame, deliveries: DataFrame) -> None:
         """Merge the VCF files that are accepted and whose first sample is the one that the delivery log names."""
-        headers = vcf.accepted_headers(vcf.read_headers(lines))
-        first_samples = headers.selectExpr("file_id", "get(samples, 0) AS biospecimen_id")
-        confirmed = deliveries.join(first_samples, ["file_id", "biospecimen_id"], "left_semi")
-        self._merge(vcf.parse_records(lines, headers, all_samples=False), confirmed)
+        scan = scan_text(lines, self.settings)
+        first_samples = accepted_headers(scan.headers).selectExpr("file_id", "get(samples, 0) AS biospecimen_id")
+        self._merge(scan.calls, deliveries.join(first_samples, ["file_id", "biospecimen_id"], "left_semi"))
 
-    def _merge(self, records: DataFrame, offered: DataFrame) -> None:
+    def _merge(self, carried: DataFrame, offered: DataFrame) -> None:
         winners = _newest(offered.where("biospecimen_id IS NOT NULL"))
         is_first = not self.batches.numbers()
         if not is_first:
@@ -54,9 +55,9 @@ class CarriedStore:
         if not is_first and winners.isEmpty():
             return
 
-        calls = carried_calls(records, self.settings).drop("biospecimen_id")
+        calls = skew_join(carried.drop("biospecimen_id"), winners, ["file_id"])
         best = "max(struct(dp, variant_allele_fraction, CAST(adjusted_calls AS STRING) AS adjusted_calls)) AS best"
-        rows = skew_join(calls, winners, ["file_id"]).groupBy("biospecimen_id", *VARIANT, "file_id").agg(F.expr(best))
+        rows = calls.groupBy("biospecimen_id", *VARIANT, "file_id").agg(F.expr(best))
         with self.batches.publish() as batch:
             rows.selectExpr("* EXCEPT (best)", "best.*").write.parquet(f"{batch}/rows")
             winners.write.parquet(f"{batch}/files")

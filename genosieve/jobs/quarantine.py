@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from genosieve.sources import vcf
+from genosieve.functions.vcf import is_data_line
+from genosieve.sources.vcf import check_lines
+from genosieve.sources.vcf_headers import read_headers
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -10,7 +12,7 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
 
     Both tables come from one pass over the text, which is not changed. Returns the quarantined lines as stored.
     """
-    checked = vcf.check_lines(lines.where(vcf.is_data_line()), vcf.read_headers(lines)).selectExpr(
+    checked = check_lines(lines.where(is_data_line()), read_headers(lines)).selectExpr(
         "file_id", "line_no", "reason", "line", "if(reason IS NULL, 'good', 'quarantined') AS status"
     )
     checked.write.partitionBy("status").parquet(path)

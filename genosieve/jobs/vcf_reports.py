@@ -4,22 +4,23 @@ import datetime
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
-from genosieve.operators.annotation import combine
-from genosieve.operators.calls import first_sample_calls, is_carried_call
-from genosieve.operators.filtering import keep_deleterious, report_layout, sample_names
+from genosieve.jobs.text_scan import scan_text
+from genosieve.operators.annotation import annotation_rows, known_screen
+from genosieve.operators.filtering import UNKNOWN_SAMPLE, judge_candidates, mark_candidates, report_layout, sample_names
 from genosieve.operators.screens import VariantScreen
-from genosieve.schema import CALL_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sinks.reports import SUFFIX, report_stem, write_file_reports
-from genosieve.sources import vcf
 from genosieve.sources.annotations import AnnotationPaths
 from genosieve.sources.gene_lists import read_gene_list
 from genosieve.sources.storage import Location, materialize, write_table
+from genosieve.sources.vcf_files import VcfFiles
+from genosieve.sources.vcf_headers import file_verdicts
 
 DEFAULT_BASENAME = "variant-filtering"
 REFUSALS_IN_LOG = 100
@@ -78,30 +79,23 @@ def _write_reports(
     stem: str,
     genes: DataFrame | None,
 ) -> ReportRun:
-    lines = vcf.read_vcf_lines(spark, vcf_paths)
+    inputs = VcfFiles.open(spark, vcf_paths)
     sources = annotation_paths.read(spark, settings.known_sources).usable()
     if genes is not None:
         sources = sources.in_genes(genes)
     if Location(spark, output_dir).names():
         raise InputError(f"the output folder {output_dir} is not empty")
 
-    # Text is parsed once. The carried calls then give the rows, the sample names and the variants to annotate.
-    headers = vcf.read_headers(lines)
-    records = vcf.parse_records(lines, vcf.accepted_headers(headers), all_samples=False)
-    calls = materialize(
-        first_sample_calls(records, settings)
-        .where("carried AND NOT split_from_multi_allelic")
-        .selectExpr("file_id", *VARIANT, *CALL_COLUMNS, "carried", "split_from_multi_allelic")
-    )
-    called = VariantScreen.of(calls)
-    annotation = combine(sources.map(lambda _, source: called.apply(source)))
-    rows = materialize(report_layout(keep_deleterious(calls.where(is_carried_call()), annotation, settings)))
-
-    files = file_verdicts(lines, headers)
-    name = F.lit(stem)
+    scan = scan_text(inputs.lines, settings, partial(mark_candidates, known=known_screen(sources), settings=settings))
+    # A delivery is often tiny beside the annotation, of which only the called variants then need to be joined.
+    called = VariantScreen.of(scan.calls)
+    annotated = annotation_rows(sources.map(lambda _, source: called.apply(source)))
+    rows = materialize(report_layout(judge_candidates(scan.calls, annotated, settings)))
+
+    files, name = file_verdicts(inputs.listed, scan.headers), F.lit(stem)
     if genes is None:
-        files = files.join(sample_names(calls, sources.consequences), "file_id", "left")
-        name = F.concat(name, F.lit("_"), _path_safe(F.coalesce("sample_name", F.lit("unknown"))))
+        files = files.join(sample_names(scan.called, sources.consequences, counts=F.lit(True)), "file_id", "left")
+        name = F.concat(name, F.lit("_"), _path_safe(F.coalesce("sample_name", F.lit(UNKNOWN_SAMPLE))))
     report = F.when(F.col("reason").isNull(), F.concat(_own_folder(F.col("file_id")), F.lit("/"), name, F.lit(SUFFIX)))
     files = write_table(files.select("file_id", report.alias("report"), "reason"), f"{output_dir}/files.parquet")
 
@@ -111,12 +105,6 @@ def _write_reports(
     return ReportRun(rows, files)
 
 
-def file_verdicts(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file behind `read_vcf_lines`, the `reason` why it is refused, or null."""
-    files = vcf.listed_files(lines).join(headers, "file_id", "left")
-    return files.select("file_id", vcf.refusal_reason().alias("reason"))
-
-
 def log_refusals(files: DataFrame) -> None:
     """Warn of refused files. The stored table names them all; the log is kept short."""
     refused = files.where("reason IS NOT NULL").orderBy("file_id").take(REFUSALS_IN_LOG + 1)

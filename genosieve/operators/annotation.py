@@ -71,25 +71,33 @@ def disease_mutations(hgmd: DataFrame, *extra: Column | str) -> DataFrame:
     return published.select(*VARIANT, *HGMD_COLUMNS, *extra)
 
 
-def combine(sources: AnnotationSources) -> Annotation:
+def annotation_rows(sources: AnnotationSources) -> DataFrame:
     """Join the usable rows of all sources. Repeated variants multiply, so that no evidence is lost.
 
     Sources from `per_gene_list` are matched within each `list_name`.
     """
     by_list = ["list_name"] if "list_name" in sources.consequences.columns else []
-    databases = [
-        entries(database, *by_list)
-        for entries, database in ((pathogenic_assertions, sources.clinvar), (disease_mutations, sources.hgmd))
-        if database is not None
-    ]
     rows = canonical_consequences(sources.consequences, *by_list).where(has_whole_variant())
     rows = rows.join(damage_predictions(sources.dbnsfp), _JOIN_KEY, "left")
-    for database in databases:
-        rows = rows.join(database, _JOIN_KEY + by_list, "left")
-    if not databases:
-        return Annotation(rows)
-    known = reduce(DataFrame.union, (database.selectExpr(*VARIANT) for database in databases))
-    return Annotation(rows, VariantScreen.of(known))
+    for entries in _database_entries(sources, *by_list):
+        rows = rows.join(entries, _JOIN_KEY + by_list, "left")
+    return rows
+
+
+def known_screen(sources: AnnotationSources) -> VariantScreen | None:
+    """A screen of the variants that the databases among the sources would keep; None without any database."""
+    variants = [entries.selectExpr(*VARIANT) for entries in _database_entries(sources)]
+    return VariantScreen.of(reduce(DataFrame.union, variants)) if variants else None
+
+
+def _database_entries(sources: AnnotationSources, *extra: str) -> list[DataFrame]:
+    databases = ((pathogenic_assertions, sources.clinvar), (disease_mutations, sources.hgmd))
+    return [entries(database, *extra) for entries, database in databases if database is not None]
+
+
+def combine(sources: AnnotationSources) -> Annotation:
+    """The annotation for a run on these sources."""
+    return Annotation(annotation_rows(sources), known_screen(sources))
 
 
 def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> Annotation:

@@ -9,10 +9,13 @@ from genosieve.functions.text import lists_as_text
 from genosieve.operators.annotation import Annotation, combine_for_genes, is_known
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import skew_join
+from genosieve.operators.screens import VariantScreen
 from genosieve.schema import REPORT_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
 
+UNKNOWN_SAMPLE = "unknown"
+
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -26,19 +29,34 @@ def is_damaging(settings: FilterSettings = DEFAULT_SETTINGS) -> Column:
     return F.coalesce(F.col("pred_count_ratio_d2t").between(settings.min_damage, settings.max_damage), F.lit(True))
 
 
+def mark_candidates(
+    calls: DataFrame, known: VariantScreen | None, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Add `candidate`: whether a call can pass at all, because it is rare or the screen says it may be known."""
+    screened = known.mark(calls, "candidate") if known else calls.withColumn("candidate", F.lit(False))
+    return screened.withColumn("candidate", is_rare(settings) | F.col("candidate"))
+
+
+def judge_candidates(
+    candidates: DataFrame, annotated: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS, join: Join = skew_join
+) -> DataFrame:
+    """One row per combination of call and `annotated` row that is known, or both rare and damaging."""
+    known = is_known(annotated)
+    return join(candidates, annotated.where(known | is_damaging(settings)), VARIANT).where(known | is_rare(settings))
+
+
 def keep_deleterious(
     calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS, join: Join = skew_join
 ) -> DataFrame:
-    """One row per combination of call and annotation row that is known, or both rare and damaging.
+    """The filter on calls: `judge_candidates` for those that can pass.
 
-    Each side first drops what cannot pass. A common call can only pass as a known variant, so the screen of
-    those removes the bulk of a real cohort, and its hot variants, before the one shuffle.
+    A common call can only pass as a known variant, so the screen of those removes the bulk of a real cohort, and
+    its hot variants, before the one shuffle.
     """
-    rare, known = is_rare(settings), is_known(annotation.rows)
     if annotation.scope:
         calls = annotation.scope.apply(calls)
-    candidates = annotation.known.apply(calls, exempt=rare) if annotation.known else calls.where(rare)
-    return join(candidates, annotation.rows.where(known | is_damaging(settings)), VARIANT).where(known | rare)
+    candidates = mark_candidates(calls, annotation.known, settings).where("candidate").drop("candidate")
+    return judge_candidates(candidates, annotation.rows, settings, join)
 
 
 def filter_variants(
@@ -68,21 +86,20 @@ def variant_verdicts(annotation: Annotation, settings: FilterSettings = DEFAULT_
     )
 
 
-def sample_names(calls: DataFrame, consequences: DataFrame) -> DataFrame:
+def sample_names(calls: DataFrame, consequences: DataFrame, counts: Column | None = None) -> DataFrame:
     """Per file of `calls`, its number of `records` and the `sample_name` that its report is named by.
 
-    That is the least sample with an unsplit, carried call on a chromosome of `consequences`, else "unknown".
+    That is the least sample with a call that `counts` on a chromosome of `consequences`, else "unknown". By default
+    the unsplit, carried calls count.
     """
-    names_report = F.expr("carried AND NOT split_from_multi_allelic")
-    per_chromosome = calls.groupBy("file_id", "chromosome").agg(
-        F.min(F.when(names_report, F.col("biospecimen_id"))).alias("sample"), F.count("*").alias("records")
-    )
+    counts = F.expr("carried AND NOT split_from_multi_allelic") if counts is None else counts
+    per_chromosome = calls.groupBy("file_id", "chromosome", F.when(counts, F.col("biospecimen_id")).alias("sample"))
     annotated = consequences.selectExpr("chromosome", "true AS annotated").distinct()
     return (
-        skew_join(per_chromosome, annotated, ["chromosome"], "left")
+        skew_join(per_chromosome.count(), annotated, ["chromosome"], "left")
         .groupBy("file_id")
         .agg(
-            F.expr("coalesce(min(sample) FILTER (WHERE annotated), 'unknown') AS sample_name"),
-            F.sum("records").alias("records"),
+            F.expr(f"coalesce(min(sample) FILTER (WHERE annotated), '{UNKNOWN_SAMPLE}') AS sample_name"),
+            F.sum("count").alias("records"),
         )
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.variants import variant_hash
@@ -32,15 +32,18 @@ class VariantScreen:
         words = _with_probe(variants, size).groupBy("word_no").agg(F.expr("bit_or(_bits) AS word"))
         return cls(words, size)
 
-    def apply(self, rows: DataFrame, exempt: Column | None = None) -> DataFrame:
-        """The rows whose variant may be in the set, and those for which `exempt` holds."""
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the flag `name`: whether the row's variant may be in the set."""
         probes = _with_probe(rows, self.size)
         if self.size <= BROADCAST_WORDS:
             probed = probes.join(F.broadcast(self.words), "word_no", "left")
         else:
             probed = skew_join(probes, self.words, ["word_no"], "left")
-        passes = F.expr("word & _bits = _bits")
-        return probed.where(passes if exempt is None else exempt | passes).drop("word_no", "word", "_bits", "_hash")
+        return probed.selectExpr("* EXCEPT (word_no, word, _bits, _hash)", f"(word & _bits) <=> _bits AS {name}")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows whose variant may be in the set."""
+        return self.mark(rows, "_passes").where("_passes").drop("_passes")
 
 
 def _with_probe(rows: DataFrame, size: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genosieve.analyses.intake import audit_gene_lists, declared_fields, file_checks
+from genosieve.analyses.intake import audit_gene_lists, file_checks
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.carried_store import CarriedStore
 from genosieve.jobs.quarantine import quarantine_lines
@@ -11,7 +11,8 @@ from genosieve.operators.multiallelic import split_records
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import GNOMAD_FREQUENCY, VARIANT
 from genosieve.sources.storage import output_path
-from genosieve.sources.vcf import parse_samples, read_headers
+from genosieve.sources.vcf import parse_samples
+from genosieve.sources.vcf_headers import declared_fields, read_headers
 
 
 def vcf_scan(spark: SparkSession, data_dir: str) -> DataFrame:

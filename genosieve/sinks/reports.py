@@ -55,16 +55,11 @@ def write_report(stored: DataFrame, folder: str, stem: str) -> str:
 def write_file_reports(stored: DataFrame, reports: DataFrame, columns: Sequence[str], folder: str) -> None:
     """Write one single-file report per row (`file_id`, `report`) of `reports`; a header alone if it has no rows."""
     names = reports.selectExpr("file_id", "report AS name")
-    body = stored.select(
-        "file_id",
-        *report_order(),
-        F.monotonically_increasing_id().alias("tie"),
-        F.to_csv(F.struct(*columns), TSV_OPTIONS).alias("line"),
-    )
-    headers = names.withColumn("line", F.lit("\t".join(columns)))
-    # A header has no sort key, and nulls sort first.
-    lines = skew_join(body, names, ["file_id"]).unionByName(headers, allowMissingColumns=True)
-    write_text_files(lines, ["sort_key", "start", "tie"], folder)
+    body = skew_join(stored.withColumn("_tie", F.monotonically_increasing_id()), names, ["file_id"])
+    # Each report gets one row of nulls, which sorts first and becomes its header.
+    rows = body.unionByName(names, allowMissingColumns=True)
+    line = F.when(F.col("_tie").isNull(), "\t".join(columns)).otherwise(F.to_csv(F.struct(*columns), TSV_OPTIONS))
+    write_text_files(rows, line, [*report_order(), "_tie"], folder)
 
 
 def with_sort_rank(stored: DataFrame) -> DataFrame:

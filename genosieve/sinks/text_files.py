@@ -1,6 +1,5 @@
 """Writing many named, ordered text files at once."""
 
-import gzip
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -9,38 +8,44 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from genosieve.sources.storage import Location
+from genosieve.sources import bgzf
+from genosieve.sources.storage import Location, task_file_system
 
 
-def write_text_files(lines: DataFrame, order: Sequence[Column | str], folder: str) -> None:
-    """Write each `line` to the file `name` below `folder`, in the given order; as gzip if the name ends in .gz.
+def write_text_files(
+    rows: DataFrame, line: Column, order: Sequence[Column | str], folder: str, gzip_level: int = 6
+) -> None:
+    """Write each row's `line` to the file `name` below `folder`, in the given order; as BGZF if the name ends in .gz.
 
     Spark's own writers choose their file names and give a file to one task. Here the lines of all files are
     sorted and compressed together in ranges, so a huge file is shared by many tasks. Only the finished chunks
     meet in one task, which streams them into the file; gzip members may simply follow each other.
     """
-    ordered = lines.orderBy("name", *order).selectExpr("name", "monotonically_increasing_id() AS place", "line")
-    chunks = ordered.mapInArrow(_pack_chunks, "name string, place long, content binary")
-    write = partial(_write_chunks, Location(lines.sparkSession, folder).uri())
-    chunks.repartition("name").sortWithinPartitions("name", "place").mapInArrow(write, "name string").count()
+    ordered = rows.orderBy("name", *order).select("name", F.monotonically_increasing_id(), line)
+    chunks = ordered.mapInArrow(partial(_pack_chunks, gzip_level), "name string, place long, content binary")
+    write = partial(_write_chunks, Location(rows.sparkSession, folder).uri())
+    written = chunks.repartition("name").sortWithinPartitions("name", "place").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
 
 
-def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_chunks(gzip_level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs, begin = pc.run_end_encode(batch["name"]), 0
-        for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            content = b"\n".join(batch["line"][begin:end].cast(pa.binary()).to_pylist()) + b"\n"
-            if name.endswith(".gz"):
-                content = gzip.compress(content, compresslevel=6, mtime=0)
-            yield pa.record_batch({"name": [name], "place": [batch["place"][begin].as_py()], "content": [content]})
-            begin = end
+        names, places, lines = batch.columns
+        runs = pc.run_end_encode(names)
+        borders = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(borders, lines.cast(pa.binary())), b"\n")
+        contents = [
+            bgzf.compress(text + b"\n", gzip_level) if name.endswith(".gz") else text + b"\n"
+            for name, text in zip(runs.values.to_pylist(), texts.to_pylist())
+        ]
+        yield pa.record_batch({"name": runs.values, "place": places.take(borders[:-1]), "content": contents})
 
 
 def _write_chunks(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    files, folder = task_file_system(folder_uri)
     chunks = (chunk for batch in batches for chunk in zip(batch["name"].to_pylist(), batch["content"]))
     for name, own_chunks in groupby(chunks, key=lambda chunk: chunk[0]):
         path = posixpath.join(folder, name)
@@ -50,5 +55,7 @@ def _write_chunks(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterato
         with files.open_output_stream(draft, compression=None) as stream:
             for _, content in own_chunks:
                 stream.write(content.as_buffer())
+            if name.endswith(".gz"):
+                stream.write(bgzf.compress(b""))
         files.move(draft, path)
         yield pa.record_batch({"name": [name]})

@@ -1,0 +1,121 @@
+"""Block-compressed gzip (BGZF), the usual form of large VCF files.
+
+A BGZF file is a chain of small gzip members, so any gzip tool reads it, and a reader can also begin at any block.
+Spark gives each gzip file to one task. Here a large file is read in splits, like plain text.
+"""
+
+import gzip
+import re
+import struct
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from genosieve.sources.storage import checkpoint, task_file_system
+
+# A block's gzip header, up to the two bytes that hold the block's size less one.
+_HEADER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x06\x00BC\x02\x00"
+# The same with any time stamp and system byte.
+_ANY_HEADER = re.compile(rb"\x1f\x8b\x08\x04.{6}\x06\x00BC\x02\x00(..)", re.DOTALL)
+_HEADER_BYTES, _TRAILER_BYTES, _MAX_BLOCK_BYTES = 18, 8, 1 << 16
+# So much text fits a block even if it does not compress at all.
+BLOCK_TEXT_BYTES = 0xFF00
+_BUFFER_BYTES = 1 << 20
+
+
+def compress(text: bytes, level: int = 6, block_text_bytes: int = BLOCK_TEXT_BYTES) -> bytes:
+    """The text as BGZF blocks. Empty text gives the empty block that marks the end of a file."""
+    blocks = []
+    for begin in range(0, max(len(text), 1), block_text_bytes):
+        piece = text[begin : begin + block_text_bytes]
+        packed = zlib.compress(piece, level, wbits=-zlib.MAX_WBITS)
+        size = _HEADER_BYTES + len(packed) + _TRAILER_BYTES
+        blocks += [_HEADER, struct.pack("<H", size - 1), packed, struct.pack("<II", zlib.crc32(piece), len(piece))]
+    return b"".join(blocks)
+
+
+def read_lines(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The lines of the gzip files (`file_id`, `size`): `file_id`, `block`, `row` within that split, and `line`.
+
+    Ordinary gzip can only be unpacked from its start. One task does that, and a shuffle spreads the text over many
+    tasks for the far costlier parsing.
+    """
+    is_blocked = F.udf(_is_blocked, "boolean")
+    files = checkpoint(files.withColumn("blocked", is_blocked("file_id")))
+    splits = dict(files.groupBy("blocked").agg(F.sum(F.ceil(F.col("size") / split_bytes))).collect())
+    schema = "file_id string, block long, first_row long, text binary"
+
+    offsets = files.where("blocked").selectExpr("file_id", f"explode(sequence(0, size - 1, {split_bytes})) AS block")
+    blocked = offsets.repartition(splits.get(True, 1)).mapInArrow(partial(_unpack, split_bytes), schema)
+    whole = files.where("NOT blocked").selectExpr("file_id", "0L AS block").mapInArrow(partial(_unpack, None), schema)
+    pieces = blocked.union(whole.repartition(splits.get(False, 1), "file_id", "first_row"))
+    lines = pieces.selectExpr("*", r"posexplode(split(string(text), '\n')) AS (place, line)")
+    return lines.selectExpr("file_id", "block", "first_row + place AS row", "line")
+
+
+def _is_blocked(uri: str) -> bool:
+    files, path = task_file_system(uri)
+    with files.open_input_file(path) as file:
+        return _ANY_HEADER.match(file.read(_HEADER_BYTES)) is not None
+
+
+def _unpack(split_bytes: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        files, path = task_file_system(split["file_id"])
+        with files.open_input_file(path) as file:
+            if split_bytes:
+                texts = _split_text(file, split["block"], split["block"] + split_bytes)
+            else:
+                texts = iter(partial(gzip.GzipFile(fileobj=file).read, _BUFFER_BYTES), b"")
+            first_row = 0
+            for text in _whole_lines(texts):
+                yield pa.RecordBatch.from_pylist([split | {"first_row": first_row, "text": text}])
+                first_row += text.count(b"\n") + 1
+
+
+def _split_text(file: pa.NativeFile, begin: int, end: int) -> Iterator[bytes]:
+    """The text of a split. A line belongs to the split in which the block with the line feed before it begins."""
+    in_own_line = begin == 0
+    for offset, text in _blocks_from(file, begin):
+        head, line_feed, tail = text.partition(b"\n")
+        if offset < end:
+            yield text if in_own_line else tail
+            in_own_line = in_own_line or bool(line_feed)
+            continue
+        if in_own_line:
+            yield head + line_feed
+        if line_feed or not in_own_line:
+            return
+
+
+def _blocks_from(file: pa.NativeFile, begin: int) -> Iterator[tuple[int, bytes]]:
+    """The offset and text of each block that starts at `begin` or later. Damage is an error, never lost lines."""
+    first = _ANY_HEADER.search(file.read_at(_MAX_BLOCK_BYTES + _HEADER_BYTES, begin))
+    if first is None:
+        return
+    offset = begin + first.start()
+    stream = pa.BufferedInputStream(file.get_stream(offset, file.size() - offset), _BUFFER_BYTES)
+    while header := stream.read(_HEADER_BYTES):
+        match = _ANY_HEADER.match(header)
+        if match is None:
+            raise gzip.BadGzipFile(f"no BGZF block at byte {offset}")
+        size = int.from_bytes(match[1], "little") + 1
+        yield offset, gzip.decompress(header + stream.read(size - _HEADER_BYTES))
+        offset += size
+
+
+def _whole_lines(texts: Iterable[bytes]) -> Iterator[bytes]:
+    """Regroup text into pieces of whole lines, each piece without its last line feed."""
+    unfinished = []
+    for text in texts:
+        lines, line_feed, rest = text.rpartition(b"\n")
+        if line_feed:
+            yield b"".join([*unfinished, lines])
+            unfinished = []
+        unfinished.append(rest)
+    if any(unfinished):
+        yield b"".join(unfinished)

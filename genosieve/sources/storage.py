@@ -6,7 +6,10 @@ Intermediate results are written below `spark.checkpoint.dir`, so they outlive a
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.errors import SettingsError
@@ -73,6 +76,11 @@ class OwnFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a URI for use inside a task, where the session's own file access is out of reach."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path, even if it has characters such as [ or *."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -100,14 +108,26 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a working table that lasts as long as the application.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once into a working table, which lasts as long as the `working_folder` or else the application.
 
     Later steps get column pruning and the table's true size, by which Spark decides on broadcasts.
     """
-    folder = shared_root(rows.sparkSession).new_folder("work")
-    folder.remove_at_exit()
-    return write_table(rows, f"{folder.path}/rows")
+    if folder is None:
+        own = shared_root(rows.sparkSession).new_folder("work")
+        own.remove_at_exit()
+        folder = own.path
+    return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder that is removed when the block ends, for jobs that run on and must not pile up tables."""
+    folder = shared_root(spark).new_folder("work")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

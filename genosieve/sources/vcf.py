@@ -1,201 +1,118 @@
-"""Reading VCF text.
+"""Parsing VCF text.
 
-Everything here works on *lines*: `file_id`, `line_no` and `line`. They may come from a table or from
-`read_vcf_lines`. Each line is parsed where it is read; only one small header row per file travels, so a file
-of any size is spread over as many tasks as its storage allows.
+Everything here works on *lines*: `file_id`, `line_no` and `line`. They may come from a table or from `VcfFiles`.
+Each line is parsed where it is read; only one small header row per file travels, so a file of any size is spread
+over many tasks.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.errors import InputError
+from genosieve.functions import vcf
 from genosieve.functions.text import to_number
-from genosieve.functions.vcf import evaluated_once, has_info_key, info_value, parse_genotype, split_list
 from genosieve.operators.joins import skew_join
 from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY
-from genosieve.sources.storage import materialize, write_table
 
-# Places of the fixed columns in a data line.
-CHROM, POS, ID, REF, ALT, QUAL, FILTER, INFO, FORMAT, FIRST_SAMPLE = range(10)
-
-# INFO keys: the two population frequencies, and the mark that tools leave on records they have split.
-GNOMAD_KEY = "gnomad_3_1_1_AF"
-TOPMED_KEY = "topmed_AF"
-SPLIT_KEY = "OLD_MULTIALLELIC"
-
-COLUMN_HEADER = "#CHROM"
-FREQUENCY_DECLARATION = f"##INFO=<ID={GNOMAD_KEY},"
-
-_PROBLEM = rf"""
-    CASE WHEN header_fields IS NULL THEN 'no_header'
-         WHEN field_count <= {INFO} OR field_count != header_fields THEN 'field_count'
-         WHEN NOT fields[{POS}] RLIKE r'\A[0-9]+\z' OR coalesce(try_cast(fields[{POS}] AS INT), 0) < 1
+# What can be wrong with a data line by itself, whatever its file's header says.
+_OWN_PROBLEM = rf"""
+    CASE WHEN field_count <= {vcf.INFO} THEN 'field_count'
+         WHEN NOT fields[{vcf.POS}] RLIKE r'\A[0-9]+\z' OR coalesce(try_cast(fields[{vcf.POS}] AS INT), 0) < 1
              THEN 'bad_position'
-         WHEN NOT fields[{REF}] RLIKE r'\A[ACGTNacgtn]+\z' THEN 'bad_reference'
-    END AS reason
-"""
+         WHEN NOT fields[{vcf.REF}] RLIKE r'\A[ACGTNacgtn]+\z' THEN 'bad_reference'
+    END"""
+_PROBLEM = f"""
+    CASE WHEN header_fields IS NULL THEN 'no_header'
+         WHEN field_count != header_fields THEN 'field_count'
+         ELSE {_OWN_PROBLEM}
+    END"""
 
 
-def read_vcf_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of plain or gzip VCF files, folders or glob patterns. `file_id` is the file's URI.
+def check_lines(lines: DataFrame, headers: DataFrame, all_samples: bool = False) -> DataFrame:
+    """Add each line's `fields`, its file's header columns, and the `reason` why it is no record (else null).
 
-    `line_no` orders a file's lines but does not count them; `number_lines` makes it do so.
+    Unless `all_samples` is set, the samples after the first stay one field, which is far cheaper for wide files.
     """
-    paths = [paths] if isinstance(paths, str) else [str(path) for path in paths or ()]
-    if not paths or not all(paths):
-        raise InputError("the VCF input is needed, but no path was given for it")
-    try:
-        text = spark.read.text(paths, lineSep="\n")
-    except AnalysisException as error:
-        raise InputError(f"cannot read the VCF input: {error.getMessage()}") from error
-    return text.selectExpr(
-        "_metadata.file_path AS file_id",
-        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS line_no",
-        "value AS line",
-    )
-
+    with_header = skew_join(_split_fields(lines, all_samples), headers, ["file_id"], "left")
+    return with_header.withColumn("reason", F.expr(_PROBLEM))
 
-def no_lines(spark: SparkSession) -> DataFrame:
-    """What `read_vcf_lines` would give for no file at all."""
-    return spark.createDataFrame([], "file_id string, line_no struct<block: long, row: long>, line string")
 
+def parse_records(lines: DataFrame, headers: DataFrame, info_types: Mapping[str, str] | None = None) -> DataFrame:
+    """One typed record per readable line of the files in `headers`, with the genotypes of all its samples.
 
-def listed_files(lines: DataFrame) -> DataFrame:
-    """The `file_id` of every file behind `read_vcf_lines`, also of empty ones, without reading any."""
-    uris = [uri.replace(":///", ":/", 1) for uri in lines.inputFiles()]
-    return lines.sparkSession.createDataFrame(pa.table({"file_id": pa.array(uris, pa.string())}))
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the result of `read_vcf_lines` true line numbers, from the line counts of each file's splits."""
-    stored = materialize(lines.selectExpr("file_id", "line_no.block", "line_no.row", "line"))
-    splits = stored.groupBy("file_id", "block").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    offsets = splits.select("file_id", "block", (last_line_no - F.col("last_row")).alias("offset"))
-    numbered = skew_join(stored, materialize(offsets), ["file_id", "block"])
-    return numbered.selectExpr("file_id", "row + offset AS line_no", "line")
-
-
-def line_text() -> Column:
-    """`line` without its final carriage return."""
-    return F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-
-
-def read_headers(lines: DataFrame, path: str | None = None) -> DataFrame:
-    """Per file with a header: `header_fields` and `samples` of its first #CHROM line, and `af_declared`.
-
-    The result is stored, at `path` or in a working table, so that Spark knows its size and can broadcast it
-    instead of shuffling the text.
+    The two frequencies are always there. Each further key of `info_types` adds a column `info_<key>` of that type.
     """
-    line = F.col("line")
-    names_columns, declares_frequency = line.startswith(COLUMN_HEADER), line.startswith(FREQUENCY_DECLARATION)
-    per_file = (
-        lines.where(names_columns | declares_frequency)
-        .groupBy("file_id")
-        .agg(
-            F.split(F.min_by(line_text(), F.when(names_columns, F.col("line_no"))), "\t").alias("names"),
-            F.bool_or(declares_frequency).alias("af_declared"),
-        )
-    )
-    headers = per_file.selectExpr(
-        "file_id",
-        "array_size(names) AS header_fields",
-        f"slice(names, {FIRST_SAMPLE + 1}, array_size(names)) AS samples",
-        "af_declared",
+    good = _good_lines(lines, headers)
+    genotypes = F.zip_with(
+        "samples",
+        F.transform("sample_fields", lambda sample: F.split(sample, ":")),
+        lambda name, values: vcf.parse_genotype(name, F.col("format_keys"), values),
     )
-    return write_table(headers, path) if path else materialize(headers)
-
+    columns = _site_columns("array<double>")
+    for key, column_type in (info_types or {}).items():
+        name = "info_" + re.sub(r"\W", "_", key).lower()
+        columns.setdefault(name, vcf.info_value(F.get("fields", vcf.INFO), key, column_type))
+    parsed = good.withColumns(columns | {"parsed": genotypes})
+    return parsed.select("file_id", "line_no", *columns, vcf.evaluated_once(F.col("parsed")).alias("genotypes"))
 
-def refusal_reason() -> Column:
-    """Why a file with this header row cannot be filtered; null if it can.
 
-    Without the frequency field every variant would pass as rare, so such a file is refused as a whole.
-    """
-    return F.expr("CASE WHEN header_fields IS NULL THEN 'no_header' WHEN NOT af_declared THEN 'no_frequency_field' END")
-
-
-def accepted_headers(headers: DataFrame) -> DataFrame:
-    """The header rows of the files that can be filtered."""
-    return headers.where(refusal_reason().isNull())
-
-
-def is_data_line() -> Column:
-    """Whether `line` is neither empty nor a header or comment."""
-    return F.expr(r"NOT startswith(line, '#') AND line NOT IN ('', '\r')")
+def parse_samples(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per readable line and sample. `sample_no` counts from 1, and is 0 in files without samples."""
+    site = _site_columns("double")
+    sampled = (
+        _good_lines(lines, headers)
+        .withColumns(site)
+        .selectExpr("*", "posexplode_outer(sample_fields) AS (place, sample)")
+        .selectExpr("*", "coalesce(place + 1, 0) AS sample_no", "split(sample, ':') AS sample_values")
+    )
+    genotype = vcf.parse_genotype(F.get("samples", "place"), F.col("format_keys"), F.col("sample_values"))
+    return sampled.withColumn("genotype", genotype).select("file_id", "line_no", "sample_no", *site, "genotype.*")
 
 
-def check_lines(lines: DataFrame, headers: DataFrame, all_samples: bool = False) -> DataFrame:
-    """Add each line's `fields`, its file's header columns, and the `reason` why it is no record (else null).
+def parse_without_header(lines: DataFrame) -> DataFrame:
+    """Add to every line the record that it seems to be, with its first sample only, and that one unnamed.
 
-    Unless `all_samples` is set, `fields` ends with the first sample, which is far cheaper for wide files.
+    The record is real if the line is `well_formed` and its `field_count` equals that of its file's header.
     """
-    text = line_text() if all_samples else F.substring_index(line_text(), "\t", FIRST_SAMPLE + 1)
-    split = lines.select(
+    split = _split_fields(lines, all_samples=False).selectExpr(
         "*",
-        evaluated_once(F.split(text, "\t")).alias("fields"),
-        F.expr(r"octet_length(line) - octet_length(replace(line, '\t')) + 1 AS field_count"),
+        f"split(get(fields, {vcf.FORMAT}), ':') AS format_keys",
+        f"split(get(fields, {vcf.FIRST_SAMPLE}), ':') AS sample_values",
     )
-    return skew_join(split, headers, ["file_id"], "left").selectExpr("*", _PROBLEM)
+    genotype = vcf.parse_genotype(F.lit(None).cast("string"), F.col("format_keys"), F.col("sample_values"))
+    well_formed = vcf.is_data_line() & F.expr(_OWN_PROBLEM).isNull()
+    return split.withColumns(_site_columns("double") | {"genotypes": F.array(genotype), "well_formed": well_formed})
 
 
-def parse_records(lines: DataFrame, headers: DataFrame, all_samples: bool = True) -> DataFrame:
-    """One typed record per readable line of the files in `headers`, in the shape that the filter takes."""
-    keys, fields, samples = F.col("format_keys"), F.col("fields"), F.col("samples")
-    if all_samples:
-        genotypes = F.transform(samples, lambda name, at: parse_genotype(name, keys, F.get(fields, at + FIRST_SAMPLE)))
-    else:
-        first = parse_genotype(F.get(samples, 0), keys, F.get(fields, FIRST_SAMPLE))
-        genotypes = F.when(F.size(samples) > 0, F.array(first)).otherwise(F.array())
-    good = _good_lines(lines, headers, all_samples).withColumn("parsed", genotypes)
-    return good.select("file_id", "line_no", *_site_columns(), evaluated_once(F.col("parsed")).alias("genotypes"))
+def _split_fields(lines: DataFrame, all_samples: bool) -> DataFrame:
+    fields = F.split(vcf.line_text(), "\t", -1 if all_samples else vcf.FIRST_SAMPLE + 2)
+    rest = f"get(fields, {vcf.FIRST_SAMPLE + 1})"
+    unsplit_tabs = rf"coalesce(octet_length({rest}) - octet_length(replace({rest}, '\t')), 0)"
+    split = lines.select("*", vcf.evaluated_once(fields).alias("fields"))
+    return split.selectExpr("*", f"size(fields) + {unsplit_tabs} AS field_count")
 
 
-def parse_samples(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per readable line and sample. `sample_no` counts from 1, and is 0 in files without samples."""
-    sampled = _good_lines(lines, headers, all_samples=True).select(
-        "file_id",
-        "line_no",
-        *_site_columns(),
-        "samples",
-        "format_keys",
-        F.posexplode_outer(F.slice("fields", FIRST_SAMPLE + 1, F.col("field_count"))).alias("place", "sample"),
+def _good_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    good = check_lines(lines.where(vcf.is_data_line()), headers, all_samples=True).where("reason IS NULL")
+    return good.selectExpr(
+        "*",
+        f"split(get(fields, {vcf.FORMAT}), ':') AS format_keys",
+        f"slice(fields, {vcf.FIRST_SAMPLE + 1}, field_count) AS sample_fields",
     )
-    genotype = parse_genotype(F.get("samples", "place"), F.col("format_keys"), F.col("sample"))
-    parsed = sampled.withColumns({"sample_no": F.expr("coalesce(place + 1, 0)"), "genotype": genotype})
-    return parsed.select("*", "genotype.*").drop("samples", "format_keys", "place", "sample", "genotype")
-
 
-def read_vcf(spark: SparkSession, paths: str | Sequence[str], all_samples: bool = True) -> DataFrame:
-    """The records of VCF files, each file with its own samples. Unreadable lines are skipped."""
-    lines = read_vcf_lines(spark, paths)
-    return parse_records(lines, read_headers(lines), all_samples).drop("line_no")
-
-
-def _good_lines(lines: DataFrame, headers: DataFrame, all_samples: bool) -> DataFrame:
-    good = check_lines(lines.where(is_data_line()), headers, all_samples).where("reason IS NULL")
-    return good.withColumn("format_keys", F.split(F.get("fields", FORMAT), ":"))
-
-
-def _site_columns() -> list[Column]:
-    contig, position, reference, alternates, quality, filters, info = (
-        F.get("fields", place) for place in (CHROM, POS, REF, ALT, QUAL, FILTER, INFO)
-    )
 
-    def frequency(key: str) -> Column:
-        return to_number(F.substring_index(info_value(info, key), ",", 1), allow_nan=True)
-
-    return [
-        contig.alias("contig_name"),
-        (position.try_cast("long") - 1).alias("start"),
-        reference.alias("reference_allele"),
-        split_list(alternates, ",").alias("alternate_alleles"),
-        to_number(quality, allow_nan=True).alias("qual"),
-        split_list(filters, ";").alias("filters"),
-        has_info_key(info, SPLIT_KEY).alias("split_from_multi_allelic"),
-        frequency(GNOMAD_KEY).alias(GNOMAD_FREQUENCY),
-        frequency(TOPMED_KEY).alias(TOPMED_FREQUENCY),
-    ]
+def _site_columns(gnomad_type: str) -> dict[str, Column]:
+    info = F.get("fields", vcf.INFO)
+    return {
+        "contig_name": F.get("fields", vcf.CHROM),
+        "start": F.expr(f"try_cast(get(fields, {vcf.POS}) AS INT) - 1L"),
+        "reference_allele": F.get("fields", vcf.REF),
+        "alternate_alleles": vcf.split_list(F.get("fields", vcf.ALT), ","),
+        "qual": to_number(F.get("fields", vcf.QUAL), allow_nan=True),
+        "filters": vcf.split_list(F.get("fields", vcf.FILTER), ";"),
+        "split_from_multi_allelic": vcf.info_value(info, vcf.SPLIT_KEY, "boolean"),
+        GNOMAD_FREQUENCY: vcf.info_value(info, vcf.GNOMAD_KEY, gnomad_type),
+        TOPMED_FREQUENCY: vcf.info_value(info, vcf.TOPMED_KEY, "double"),
+    }

@@ -1,18 +1,23 @@
 """Filtering VCF files as they land in a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from genosieve.jobs.vcf_reports import file_verdicts, log_refusals
+from genosieve.jobs.text_scan import scan_text
+from genosieve.jobs.vcf_reports import log_refusals
 from genosieve.operators.annotation import Annotation
-from genosieve.operators.calls import carried_calls
-from genosieve.operators.filtering import keep_deleterious, report_layout
+from genosieve.operators.filtering import judge_candidates, mark_candidates, report_layout
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources import vcf
-from genosieve.sources.storage import escape_glob, write_table
+from genosieve.sources.storage import escape_glob, working_folder, write_table
+from genosieve.sources.vcf_files import VcfFiles
+from genosieve.sources.vcf_headers import file_verdicts
 from genosieve.streaming.base import StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A moved file keeps its time stamp, and by default Spark would skip one that is a week older than the newest.
+_ANY_AGE = "36500d"
 
 
 class VcfFilterStream(StreamJob):
@@ -22,25 +27,30 @@ class VcfFilterStream(StreamJob):
     """
 
     def start(
-        self, inbox: str, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS, files_per_batch: int = 1000
+        self,
+        inbox: str,
+        annotation: Annotation,
+        settings: FilterSettings = DEFAULT_SETTINGS,
+        files_per_batch: int = 1000,
     ) -> StreamingQuery:
         """Watch `inbox`, a folder or glob pattern. Every micro-batch reads `annotation`, so pass a stored one.
 
         The stream carries only the paths of new files, at most `files_per_batch` at a time. The ordinary reader
         then takes them in splits, each with its own header.
         """
+        mark = partial(mark_candidates, known=annotation.known, settings=settings)
 
         def write(arrivals: DataFrame, batch: str) -> None:
             paths = [escape_glob(file.path) for file in arrivals.collect()]
-            lines = vcf.read_vcf_lines(self.spark, paths) if paths else vcf.no_lines(self.spark)
-            headers = vcf.read_headers(lines, f"{batch}/headers")
-            records = vcf.parse_records(lines, vcf.accepted_headers(headers), all_samples=False)
-            rows = keep_deleterious(carried_calls(records, settings), annotation, settings)
-            report_layout(rows).write.parquet(f"{batch}/rows")
-            log_refusals(write_table(file_verdicts(lines, headers), f"{batch}/files"))
+            files = VcfFiles.open(self.spark, paths) if paths else VcfFiles.none(self.spark)
+            with working_folder(self.spark) as folder:
+                scan = scan_text(files.lines, settings, mark, folder)
+                report_layout(judge_candidates(scan.calls, annotation.rows, settings)).write.parquet(f"{batch}/rows")
+                log_refusals(write_table(file_verdicts(files.listed, scan.headers), f"{batch}/files"))
 
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._start(reader.option("maxFilesPerTrigger", files_per_batch).load(inbox).select("path"), "append", write)
+        arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE).load(inbox)
+        return self._start(arrivals.select("path"), "append", write)
 
     def rows(self) -> DataFrame:
         """The report rows of all files so far; `file_id` is the file's URI."""
