@@ -64,12 +64,16 @@ def likely_artifacts(
     return per_variant.where((F.col("samples") >= min_samples) & (F.col("cohort_share") >= min_share))
 
 
-def burden_test(deleterious: DataFrame, biospecimens: DataFrame, sequenced: DataFrame) -> DataFrame:
-    """Per gene, carriers among sequenced cases and controls, their odds ratio and a one-sided Fisher exact test."""
+def gene_carriers(deleterious: DataFrame) -> DataFrame:
+    """Each biospecimen with each gene (`symbol`) in which it has a deleterious variant."""
+    return deleterious.select("biospecimen_id", "symbol").dropna().distinct()
+
+
+def burden_test(carriers: DataFrame, biospecimens: DataFrame, sequenced: DataFrame) -> DataFrame:
+    """Per gene, its `carriers` among sequenced cases and controls, their odds ratio and a one-sided Fisher test."""
     status = biospecimens.where("affected IS NOT NULL").select("biospecimen_id", "affected")
     tally = (F.expr("count_if(affected) AS case_carriers"), F.expr("count_if(NOT affected) AS control_carriers"))
     cases, controls = status.join(sequenced, "biospecimen_id", "left_semi").agg(*tally).first()
-    carriers = deleterious.where("symbol IS NOT NULL").select("biospecimen_id", "symbol").distinct()
     odds_ratio = """(case_carriers + 0.5D) * (controls - control_carriers + 0.5D)
                     / ((cases - case_carriers + 0.5D) * (control_carriers + 0.5D))"""
     per_gene = (

@@ -71,13 +71,15 @@ def grade(evidence: DataFrame) -> DataFrame:
     codes = ", ".join(f"if({criterion.test}, '{criterion.code}', NULL)" for criterion in CRITERIA)
     points = " + ".join(f"if({criterion.test}, {criterion.points}, 0)" for criterion in CRITERIA)
     scored = evidence.selectExpr(*FINDING, "symbols", f"array({codes}) AS met", f"{points} AS points")
-    return scored.selectExpr(*FINDING, "symbols", "nullif(array_join(met, ','), '') AS criteria", "points", _EVIDENCE_CLASS)
+    criteria = "nullif(array_join(met, ','), '') AS criteria"
+    return scored.selectExpr(*FINDING, "symbols", criteria, "points", _EVIDENCE_CLASS)
 
 
 def gather_evidence(
     records: DataFrame, sources: AnnotationSources, biospecimens: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per finding, all that the criteria ask about; null where nothing is known. Needs both databases."""
+    frequencies = (finite(F.col(name)) for name in ("max_gnomad_topmed", *COHORT_FREQUENCIES))
     rows = materialize(
         filter_variants(records, sources, settings)
         .where("biospecimen_id IS NOT NULL")
@@ -87,7 +89,7 @@ def gather_evidence(
             "pred_count_ratio_d2t",
             impact_rank(F.col("vep_impact")).alias("impact"),
             is_rare(settings).alias("rare"),
-            F.greatest(*(finite(F.col(name)) for name in ("max_gnomad_topmed", *COHORT_FREQUENCIES))).alias("frequency"),
+            F.greatest(*frequencies).alias("frequency"),
             F.expr("variation_id IS NOT NULL AS in_clinvar"),
             F.expr("hgmd_id IS NOT NULL AND variant_class = 'DM' AS in_hgmd"),
             F.expr("array_contains(adjusted_calls, 1) AS called"),
@@ -117,11 +119,8 @@ def _inheritance(calls: DataFrame, rows: DataFrame, settings: FilterSettings) ->
     """Per finding in a trio: `de_novo`, and `in_trans` if the other parent gave another finding in the same gene."""
     gene = ["biospecimen_id", "symbol"]
     traced = calls.select(*FINDING, is_de_novo().alias("de_novo"), parental_origin(settings).alias("origin"))
-    hits = materialize(
-        skew_join(
-            traced.where("de_novo OR origin IS NOT NULL").distinct(), rows.select(*FINDING, "symbol").distinct(), FINDING
-        ).withColumn("variant", variant_hash())
-    )
+    telling = traced.where("de_novo OR origin IS NOT NULL").distinct().withColumn("variant", variant_hash())
+    hits = materialize(skew_join(telling, rows.select(*FINDING, "symbol").distinct(), FINDING))
     from_other_parent = (
         hits.where("origin IS NOT NULL")
         .groupBy(*gene, F.expr("if(origin = 'paternal', 'maternal', 'paternal') AS origin"))

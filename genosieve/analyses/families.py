@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from genosieve.functions.genotypes import allele_fraction, alternate_reads, copies_by_fraction, informative_reads
 from genosieve.functions.text import joined_distinct
-from genosieve.functions.variants import is_autosome, variant_label
+from genosieve.functions.variants import is_autosomal, variant_label
 from genosieve.operators.annotation import Annotation
 from genosieve.operators.calls import first_sample_calls, is_plain_site
 from genosieve.operators.filtering import keep_deleterious
@@ -60,7 +60,9 @@ def _trio_copies(settings: FilterSettings) -> list[Column]:
     return [copies_by_fraction(allele_fraction(depths), settings.min_fraction) for depths in TRIO_DEPTHS]
 
 
-def de_novo_variants(calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+def de_novo_variants(
+    calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per file and child, the deleterious variants among the trio `calls` that arose anew."""
     return (
         keep_deleterious(calls.where(is_de_novo()), annotation, settings)
@@ -93,7 +95,7 @@ def compound_heterozygotes(
 
 def mendel_errors(calls: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per file and child, the share of autosomal trio `calls` whose genotypes cannot have been inherited."""
-    copies = calls.where(is_autosome(F.col("chromosome"))).select("file_id", "biospecimen_id", *_trio_copies(settings))
+    copies = calls.where(is_autosomal()).select("file_id", "biospecimen_id", *_trio_copies(settings))
     impossible = "child NOT BETWEEN int(father = 2) + int(mother = 2) AND int(father > 0) + int(mother > 0)"
     return (
         copies.toDF("file_id", "biospecimen_id", "child", "father", "mother")

@@ -26,7 +26,9 @@ def biallelic_calls(records: DataFrame, settings: FilterSettings = DEFAULT_SETTI
     return first_sample_calls(records, settings).where("NOT split_from_multi_allelic AND size(alternate_alleles) = 1")
 
 
-def adjustment_matrix(calls: DataFrame, deliveries: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+def adjustment_matrix(
+    calls: DataFrame, deliveries: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per calling program, how its own genotypes compare with those that the allele fraction gives."""
     called_as = """
         CASE WHEN coalesce(array_min(calls), -1) < 0 OR exists(calls, called -> called IS NULL) THEN 'missing'
@@ -138,7 +140,8 @@ def delivery_concordance(carried: DataFrame, deliveries: DataFrame) -> DataFrame
     chained = with_running(
         labelled, ["biospecimen_id"], order, time_block("called_at"), previous=max_before(F.struct(*order))
     )
-    pairs = materialize(chained.selectExpr("file_id", "previous.file_id AS previous_file_id", "biospecimen_id").dropna())
+    followed = chained.selectExpr("file_id", "previous.file_id AS previous_file_id", "biospecimen_id")
+    pairs = materialize(followed.dropna())
     sides = pairs.selectExpr("file_id AS later_file_id", "explode(array(file_id, previous_file_id)) AS file_id")
     counts = (
         skew_join(carried, sides, ["file_id"])

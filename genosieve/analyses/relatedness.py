@@ -43,9 +43,8 @@ def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFr
 def _equal_sets(held: DataFrame) -> DataFrame:
     """Per `sample`, its set's `size` and `set_id`: the least sample with the same 128-bit fingerprint."""
     fingerprint = ["size", "low_bits", "high_bits"]
-    samples = held.groupBy("sample").agg(
-        F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(half), *VARIANT)).alias(half) for half in fingerprint[1:])
-    )
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *VARIANT)).alias(half) for half in fingerprint[1:])
+    samples = held.groupBy("sample").agg(F.count("*").alias("size"), *halves)
     leaders = samples.groupBy(*fingerprint).agg(F.min("sample").alias("set_id"))
     return materialize(skew_join(samples, leaders, fingerprint).select("sample", "set_id", "size"))
 
@@ -111,13 +110,15 @@ def rare_variant_links(
     )
     for end in ("source", "target"):
         links = skew_join(links, sizes.toDF(end, f"{end}_size"), [end])
-    return links.where(F.col("shared") >= min_share * F.greatest("source_size", "target_size")).select("source", "target")
+    close = links.where(F.col("shared") >= min_share * F.greatest("source_size", "target_size"))
+    return close.select("source", "target")
 
 
 def with_group_id(samples: DataFrame, links: DataFrame) -> DataFrame:
     """Add `group_id`: the least biospecimen that a chain of links leads to, the biospecimen itself included."""
     groups = connected_components(links).toDF("biospecimen_id", "group_id")
-    return samples.join(groups, "biospecimen_id", "left").withColumn("group_id", F.coalesce("group_id", "biospecimen_id"))
+    grouped = samples.join(groups, "biospecimen_id", "left")
+    return grouped.withColumn("group_id", F.coalesce("group_id", "biospecimen_id"))
 
 
 def related_groups(carried: DataFrame, biospecimens: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 
 
-def study_sketches(carried: DataFrame, biospecimens: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+def study_sketches(
+    carried: DataFrame, biospecimens: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per study, its number of carried rows and sketches of its distinct variants and distinct rare variants."""
     hashed = carried.select("biospecimen_id", variant_hash().alias("variant"), is_rare(settings).alias("rare"))
     return (
@@ -42,7 +44,9 @@ def sketch_estimates(sketches: DataFrame) -> DataFrame:
     return estimates.fillna("ALL", ["study_id"]).selectExpr("group_level", "* EXCEPT (group_level)")
 
 
-def assay_quantiles(carried: DataFrame, deliveries: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def assay_quantiles(
+    carried: DataFrame, deliveries: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Per assay, quantiles of the read depth and the allele fraction of carried calls, in one pass."""
     metrics = ("dp", "variant_allele_fraction")
     shares = [percent / 100 for percent in percents]

@@ -1,11 +1,13 @@
-"""The command line: VCF files in, one report each out. Resources are left to `spark-submit`."""
+"""The command line: reports from VCF files, and the ready-made plans. Resources are left to `spark-submit`."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 
 from genosieve.errors import InputError, SettingsError
 from genosieve.jobs.vcf_reports import DEFAULT_BASENAME, write_all_gene_reports, write_gene_list_reports
+from genosieve.plans.catalogue import PLANS
 from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY
 from genosieve.session import get_session
 from genosieve.settings import DEFAULT_SETTINGS, KNOWN_SOURCES, FilterSettings
@@ -13,12 +15,37 @@ from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationPaths
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The command's options."""
-    parser = argparse.ArgumentParser(
-        prog="genosieve",
-        description="Report the rare and likely damaging, or known pathogenic, variants of VCF files.",
-        formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-    )
+    """The commands and their options."""
+    parser = argparse.ArgumentParser(prog="genosieve", description="Annotate and filter genetic variants on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    def add_command(name: str, action) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        return command
+
+    _add_report_options(add_command("report", _report))
+    add_command("plans", _list_plans)
+    run = add_command("run", _run_plan)
+    run.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name that the command `plans` lists")
+    run.add_argument("--data-dir", required=True, help="the folder of the cohort's tables")
+    run.add_argument("--result", help="a new Parquet table for the result; without it the first rows are shown")
+    run.add_argument("--output", help="where a plan that keeps a store, report or model puts it")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0, or 2 if an input or a setting cannot be used."""
+    options = build_parser().parse_args(arguments)
+    try:
+        options.action(options)
+    except (InputError, SettingsError) as error:
+        print(f"genosieve: {error}", file=sys.stderr)
+        return 2
+    return 0
+
+
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--vcf", nargs="+", required=True, help="plain or gzip VCF files, folders or glob patterns")
     parser.add_argument("--output-dir", required=True, help="a new or empty folder for the reports")
     parser.add_argument("--basename", default=DEFAULT_BASENAME, help="the middle part of each report's name")
@@ -36,36 +63,48 @@ def build_parser() -> argparse.ArgumentParser:
         ("--dpc-u", "max_damage", "the greatest such share"),
         ("--aaf", "min_fraction", "the least share of alternate reads of a carried variant"),
     ):
-        rules.add_argument(option, dest=setting, type=float, default=getattr(DEFAULT_SETTINGS, setting), help=meaning)
+        default = getattr(DEFAULT_SETTINGS, setting)
+        rules.add_argument(option, dest=setting, type=float, default=default, help=f"{meaning} (default: {default})")
     rules.add_argument("--known", nargs="*", default=KNOWN_SOURCES, help="databases whose pathogenic variants stay")
     rules.add_argument("--with-topmed", action="store_true", help="judge rarity by the higher of gnomAD and TOPMed")
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Write the reports and list them. Returns 0, or 2 if an input or a setting cannot be used."""
-    options = build_parser().parse_args(arguments)
-    try:
-        settings = FilterSettings(
-            max_frequency=options.max_frequency,
-            min_damage=options.min_damage,
-            max_damage=options.max_damage,
-            min_fraction=options.min_fraction,
-            known_sources=options.known,
-            frequency_columns=(GNOMAD_FREQUENCY, TOPMED_FREQUENCY) if options.with_topmed else (GNOMAD_FREQUENCY,),
-        )
-        paths = AnnotationPaths(
-            **{name: getattr(options, name) for name in REQUIRED_COLUMNS},
-            formats={name: getattr(options, f"{name}_format") for name in REQUIRED_COLUMNS},
-        )
-        job = (options.vcf, paths, options.output_dir, settings, options.basename)
-        if options.gene_list is None:
-            run = write_all_gene_reports(get_session(), *job)
-        else:
-            run = write_gene_list_reports(get_session(), options.gene_list, *job)
-    except (InputError, SettingsError) as error:
-        print(f"genosieve: {error}", file=sys.stderr)
-        return 2
+def _report(options: argparse.Namespace) -> None:
+    """Report the rare and likely damaging, or known pathogenic, variants of each VCF file."""
+    settings = FilterSettings(
+        max_frequency=options.max_frequency,
+        min_damage=options.min_damage,
+        max_damage=options.max_damage,
+        min_fraction=options.min_fraction,
+        known_sources=options.known,
+        frequency_columns=(GNOMAD_FREQUENCY, TOPMED_FREQUENCY) if options.with_topmed else (GNOMAD_FREQUENCY,),
+    )
+    paths = AnnotationPaths(
+        **{name: getattr(options, name) for name in REQUIRED_COLUMNS},
+        formats={name: getattr(options, f"{name}_format") for name in REQUIRED_COLUMNS},
+    )
+    job = (options.vcf, paths, options.output_dir, settings, options.basename)
+    if options.gene_list is None:
+        run = write_all_gene_reports(get_session(), *job)
+    else:
+        run = write_gene_list_reports(get_session(), options.gene_list, *job)
     for file in run.files.toLocalIterator():
         print(file.file_id, file.report or f"refused: {file.reason}", sep="\t")
-    return 0
+
+
+def _list_plans(_: argparse.Namespace) -> None:
+    """List the ready-made plans and what each is for."""
+    for name, plan in PLANS.items():
+        print(f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _run_plan(options: argparse.Namespace) -> None:
+    """Run a ready-made plan over a folder of tables."""
+    plan = PLANS[options.plan]
+    if options.output and "output" not in inspect.signature(plan).parameters:
+        raise SettingsError(f"{options.plan} keeps nothing but its result; use --result")
+    result = plan(get_session(), options.data_dir, **({"output": options.output} if options.output else {}))
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(truncate=False)

@@ -4,10 +4,13 @@ import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField
 
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# The lists that most rows hold, by element type. Comparing with them is far cheaper than formatting a list.
+_USUAL_LISTS = {"int": ("array(0, 1)", "array(1, 1)"), "string": ("array('PASS')",)}
+
 
 def to_number(text: Column, allow_nan: bool = False) -> Column:
     """A decimal number as a double, else null. A plain cast would also take "1d", "inf" or "0x1p3"."""
@@ -32,11 +35,14 @@ def joined_distinct(column: Column | str, separator: str = ",") -> Column:
 
 def lists_as_text(rows: DataFrame) -> DataFrame:
     """Turn every list column into text such as "[6, null]", as reports show it."""
-    return rows.selectExpr(
-        *(
-            f"CAST(`{field.name}` AS STRING) AS `{field.name}`"
-            if isinstance(field.dataType, ArrayType)
-            else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
+    return rows.selectExpr(*map(_as_text, rows.schema))
+
+
+def _as_text(field: StructField) -> str:
+    column = f"`{field.name}`"
+    if not isinstance(field.dataType, ArrayType):
+        return column
+    text = f"string({column})"
+    for usual in reversed(_USUAL_LISTS.get(field.dataType.elementType.simpleString(), ())):
+        text = f"if({column} = {usual}, string({usual}), {text})"
+    return f"{text} AS {column}"

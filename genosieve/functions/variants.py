@@ -7,12 +7,22 @@ from genosieve.schema import VARIANT
 
 # What a contig name loses to become a chromosome: "chr" and all up to the first digit, X, Y or M.
 CONTIG_PREFIX = r"(?i)^chr[^0-9XYM]*"
+AUTOSOMES = tuple(str(number) for number in range(1, 23))
 SEX_CHROMOSOMES = ("X", "Y", "x", "y")
 
 
-def chromosome_name(contig: Column | str) -> Column:
-    """The chromosome of a contig: chr1 and CHR1 give 1, Chrx gives x, MT stays MT."""
-    return F.regexp_replace(contig, CONTIG_PREFIX, "")
+def chromosome_name(contig: str) -> Column:
+    """The chromosome of a contig: chr1 and CHR1 give 1, Chrx gives x, MT stays MT.
+
+    The pattern costs more than reading the rest of a record, so the two usual forms, "chr" and a digit or a digit
+    alone, are settled by comparing text.
+    """
+    return F.expr(
+        f"""CASE WHEN {contig} BETWEEN 'chr0' AND 'chr9' THEN substr({contig}, 4)
+                 WHEN {contig} BETWEEN '0' AND '9' THEN {contig}
+                 ELSE regexp_replace({contig}, '{CONTIG_PREFIX}', '')
+            END"""
+    )
 
 
 def only_alternate(alternates: Column | str) -> Column:
@@ -25,9 +35,9 @@ def karyotype_key(chromosome: Column) -> Column:
     return F.lpad(chromosome, 2, F.when(chromosome.isin(*SEX_CHROMOSOMES), "2").otherwise("0"))
 
 
-def is_autosome(chromosome: Column) -> Column:
-    """Whether the chromosome is one of "1" to "22"."""
-    return chromosome.rlike(r"\A(?:[1-9]|1[0-9]|2[0-2])\z")
+def is_autosomal() -> Column:
+    """Whether `chromosome` is one of "1" to "22"."""
+    return F.expr(f"chromosome IN {AUTOSOMES}")
 
 
 def has_whole_variant() -> Column:

@@ -30,7 +30,8 @@ def is_data_line() -> Column:
 
 def split_list(field: Column, separator: str) -> Column:
     """The items of ALT or FILTER; "." is the empty list."""
-    return F.when(field == MISSING, F.array()).otherwise(F.split(field, separator))
+    several = F.when(field.contains(separator), F.split(field, separator))
+    return several.when(field == MISSING, F.array()).otherwise(F.array(field))
 
 
 def info_text(info: Column, key: str) -> Column:
@@ -62,29 +63,20 @@ def _typed(text: Column, value_type: str) -> Column:
     return F.when(~text.isin("", MISSING), text).try_cast(value_type)
 
 
-def parse_genotype(sample_id: Column, keys: Column, values: Column) -> Column:
-    """One sample's `values` as a genotype struct. They follow the `keys` of the line's own FORMAT."""
-
-    def value_of(key: str) -> Column:
-        return F.get(values, F.array_position(keys, key).cast("int") - 1)
-
-    called = value_of("GT")
-    # An uncalled allele becomes -1. A cast ignores the spaces around it, but refuses what becomes of ".5".
-    alleles = F.replace(F.replace(called, F.lit("|"), F.lit("/")), F.lit(MISSING), F.lit(" -1 "))
-    return F.struct(
-        sample_id.alias("sample_id"),
-        F.split(alleles, "/").try_cast("array<int>").alias("calls"),
-        called.contains("|").alias("phased"),
-        F.split(F.nullif(value_of("AD"), F.lit(MISSING)), ",").try_cast("array<int>").alias("allele_depths"),
-        _typed(value_of("DP"), "int").alias("depth"),
-        _typed(value_of("GQ"), "int").alias("genotype_quality"),
+def genotype_fields() -> dict[str, str]:
+    """SQL for each typed field of a genotype, from `sample_values` that follow the line's own `format_keys`."""
+    called, reads, depth, quality = (
+        f"get(sample_values, int(array_position(format_keys, '{key}')) - 1)" for key in ("GT", "AD", "DP", "GQ")
     )
-
-
-def evaluated_once(column: Column) -> Column:
-    """The same value, behind a one-row generator.
-
-    Spark copies a column's expression into every later filter that mentions it, which would parse a line a
-    dozen times. It cannot move a filter below the generator.
-    """
-    return F.explode(F.array(column))
+    # An uncalled allele becomes -1. A cast ignores the spaces around it, but refuses what becomes of ".5".
+    alleles = f"split(replace(replace({called}, '|', '/'), '.', ' -1 '), '/')"
+    return {
+        "calls": f"""
+            CASE {called} WHEN '0/1' THEN array(0, 1) WHEN '1/1' THEN array(1, 1) WHEN '0/0' THEN array(0, 0)
+                 ELSE try_cast({alleles} AS ARRAY<INT>)
+            END""",
+        "phased": f"contains({called}, '|')",
+        "allele_depths": f"try_cast(split(nullif({reads}, '.'), ',') AS ARRAY<INT>)",
+        "depth": f"try_cast(nullif({depth}, '.') AS INT)",
+        "genotype_quality": f"try_cast(nullif({quality}, '.') AS INT)",
+    }

@@ -42,11 +42,12 @@ class CarriedStore:
         """Merge the VCF files that are accepted and whose first sample is the one that the delivery log names."""
         scan = scan_text(lines, self.settings)
         first_samples = accepted_headers(scan.headers).selectExpr("file_id", "get(samples, 0) AS biospecimen_id")
-        self._merge(scan.calls, deliveries.join(first_samples, ["file_id", "biospecimen_id"], "left_semi"))
+        as_labelled = deliveries.join(first_samples, ["file_id", "biospecimen_id"], "left_semi")
+        self._merge(scan.confirmed(scan.calls), as_labelled)
 
     def _merge(self, carried: DataFrame, offered: DataFrame) -> None:
         winners = _newest(offered.where("biospecimen_id IS NOT NULL"))
-        is_first = not self.batches.numbers()
+        is_first = self.batches.is_empty()
         if not is_first:
             held = self.current_files().selectExpr("biospecimen_id", "struct(called_at, file_id) AS held")
             compared = winners.join(held, "biospecimen_id", "left")

@@ -19,7 +19,7 @@ class ClinvarStore:
 
     def exists(self) -> bool:
         """Whether the first copy has been stored."""
-        return bool(self.batches.numbers())
+        return not self.batches.is_empty()
 
     def create(self, clinvar: DataFrame) -> None:
         """Store the first copy. A store that exists already is an error."""
@@ -37,7 +37,7 @@ class ClinvarStore:
     def apply(self, changes: DataFrame) -> None:
         """Merge a feed into the store."""
         invalid = changes.where(~is_valid_change())
-        if len(self.batches.numbers()) > 1:
+        if self.batches.count() > 1:
             changes = changes.unionByName(self.batches.read_latest("deciding"), allowMissingColumns=True)
             invalid = invalid.unionByName(self.quarantined())
         with self.batches.publish() as batch:

@@ -1,18 +1,21 @@
 """A filter run over a whole cohort that can be stopped and started again."""
 
-from collections.abc import Iterator
+import json
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genosieve.operators.annotation import Annotation, combine
-from genosieve.operators.calls import carried_calls, first_sample_calls
+from genosieve.errors import SettingsError
+from genosieve.operators.annotation import Annotation, annotation_rows
+from genosieve.operators.calls import first_sample_calls, is_carried_call
 from genosieve.operators.filtering import keep_deleterious, report_layout, sample_names
 from genosieve.operators.joins import skew_join
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
 from genosieve.sources.batches import BatchFolder
-from genosieve.sources.storage import materialize, write_table
+from genosieve.sources.storage import Location, write_table
 
 
 class CohortRun:
@@ -20,66 +23,77 @@ class CohortRun:
 
     Files are worked off in batches. A batch's rows and ledger entries are published together, so a file is
     either in both or in neither, and a half-finished attempt leaves nothing in the table.
+
+    The first start stores the annotation and the settings with the run. All files are thus judged alike, even if
+    a database is updated before the run is resumed, and resuming with other settings is an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.batches = BatchFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, settings: FilterSettings = DEFAULT_SETTINGS):
+        self.spark = spark
+        self.settings = settings
+        self.setup = BatchFolder(spark, f"{path}/setup")
+        self.results = BatchFolder(spark, f"{path}/results")
 
     def rows(self) -> DataFrame:
         """The report rows of all finished files."""
-        return self.batches.read("rows")
+        return self.results.read("rows")
 
     def ledger(self) -> DataFrame:
         """Per finished file: `sample_name`, `records` and `report_rows`."""
-        return self.batches.read("ledger")
+        return self.results.read("ledger")
 
     def run(
-        self,
-        records: DataFrame,
-        sources: AnnotationSources,
-        settings: FilterSettings = DEFAULT_SETTINGS,
-        batches: int = 8,
-    ) -> DataFrame:
-        """Finish every file that is not in the ledger yet, and return the ledger."""
-        for _ in self.steps(records, sources, settings, batches):
-            pass
-        return self.ledger()
-
-    def steps(
-        self,
-        records: DataFrame,
-        sources: AnnotationSources,
-        settings: FilterSettings = DEFAULT_SETTINGS,
-        batches: int = 8,
-    ) -> Iterator[int]:
-        """Like `run`, but yield after each published batch with the number done so far. Stopping there is safe.
-
-        A batch is a range of file ids, so that it reads only its own part of records that are stored by file.
-        """
-        sources = sources.with_known_sources(settings.known_sources)
-        resuming = bool(self.batches.numbers())
-        if resuming:
-            records = skew_join(records, self.ledger().select("file_id"), ["file_id"], "left_anti")
-        pending = materialize(sample_names(first_sample_calls(records, settings), sources.usable().consequences))
-        shares = [step / batches for step in range(1, batches + 1)]
-        lowest, range_ends = pending.agg(F.min("file_id"), F.percentile_approx("file_id", shares)).first()
-        if resuming and lowest is None:
-            return
-
-        # The last range is open, so that rounded quantiles cannot leave a file out.
-        borders = sorted(set(range_ends or ()))[:-1]
-        annotation = combine(sources)
-        if borders:
-            annotation = Annotation.stored(materialize(annotation.rows))
-        for done, (above, up_to) in enumerate(zip([None, *borders], [*borders, None]), start=1):
-            in_batch = F.lit(True) if above is None else F.col("file_id") > above
-            if up_to is not None:
-                in_batch &= F.col("file_id") <= up_to
-            kept = keep_deleterious(carried_calls(records.where(in_batch), settings), annotation, settings)
-            self._publish(report_layout(kept), pending.where(in_batch))
-            yield done
-
-    def _publish(self, rows: DataFrame, files: DataFrame) -> None:
-        with self.batches.publish() as batch:
+        self, records: DataFrame, sources: AnnotationSources, batches: int = 8, stop_after: int | None = None
+    ) -> None:
+        """Work off the files that are not in the ledger yet in so many `batches`, or only the first `stop_after`."""
+        if batches < 1:
+            raise SettingsError(f"a run needs at least one batch, got {batches}")
+        pending = records
+        if not self.results.is_empty():
+            pending = skew_join(records, self.ledger().select("file_id"), ["file_id"], "left_anti")
+        (annotation, chromosomes), ranges = side_by_side(
+            self.spark, lambda: self._stored_setup(sources), lambda: _file_ranges(pending, batches)
+        )
+        if not ranges and self.results.is_empty():
+            ranges = [F.lit(False)]
+        for in_batch in ranges[:stop_after]:
+            self._publish(first_sample_calls(pending.where(in_batch), self.settings), annotation, chromosomes)
+
+    def _stored_setup(self, sources: AnnotationSources) -> tuple[Annotation, DataFrame]:
+        settings = json.dumps(asdict(self.settings))
+        if self.setup.is_empty():
+            sources = sources.with_known_sources(self.settings.known_sources)
+            chromosomes = sources.usable().consequences.select("chromosome").distinct()
+            with self.setup.publish() as batch:
+                Location(self.spark, f"{batch}/settings.json").write_text(settings)
+                side_by_side(
+                    self.spark,
+                    lambda: annotation_rows(sources).write.parquet(f"{batch}/annotation"),
+                    lambda: chromosomes.write.parquet(f"{batch}/chromosomes"),
+                )
+        began_with = self.setup.location(0).child("settings.json").read_text()
+        if json.loads(began_with) != json.loads(settings):
+            raise SettingsError(f"this run began with other settings: {began_with}")
+        return Annotation.stored(self.setup.read("annotation")), self.setup.read("chromosomes")
+
+    def _publish(self, calls: DataFrame, annotation: Annotation, chromosomes: DataFrame) -> None:
+        rows = report_layout(keep_deleterious(calls.where(is_carried_call()), annotation, self.settings))
+        with self.results.publish() as batch:
             written = write_table(rows, f"{batch}/rows").groupBy("file_id").agg(F.count("*").alias("report_rows"))
-            files.join(written, "file_id", "left").fillna(0, ["report_rows"]).write.parquet(f"{batch}/ledger")
+            ledger = sample_names(calls, chromosomes).join(written, "file_id", "left").fillna(0, ["report_rows"])
+            ledger.write.parquet(f"{batch}/ledger")
+
+
+def _file_ranges(records: DataFrame, count: int) -> list[Column]:
+    """Up to `count` ranges of `file_id` with about equally many records; none if there are no records.
+
+    A range reads only its own part of records that are stored by file.
+    """
+    ends = records.agg(F.percentile_approx("file_id", [step / count for step in range(1, count + 1)])).first()[0]
+    if ends is None:
+        return []
+    # The outer ranges are open, so that rounded quantiles cannot leave a file out.
+    borders = sorted(set(ends))[:-1]
+    above = [F.lit(True), *(F.col("file_id") > border for border in borders)]
+    up_to = [*(F.col("file_id") <= border for border in borders), F.lit(True)]
+    return [lower & upper for lower, upper in zip(above, up_to)]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.operators.calls import first_sample_calls
+from genosieve.operators.calls import prepare_variants, with_adjusted_calls
 from genosieve.operators.joins import skew_join
 from genosieve.schema import CALL_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
@@ -19,6 +19,8 @@ from genosieve.sources.storage import materialize
 from genosieve.sources.vcf import parse_without_header
 from genosieve.sources.vcf_headers import accepted_headers, is_needed_header_line, read_headers
 
+MarkCandidates = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TextScan:
@@ -26,19 +28,29 @@ class TextScan:
 
     Attributes:
         headers: the result of `read_headers`, for accepted and refused files.
-        calls: the wanted variants that the first sample of an accepted file carries, with the call columns of a report.
-        called: `file_id`, `biospecimen_id` and `chromosome` of all its unsplit, carried calls, wanted or not.
+        calls: the wanted variants that the sample seems to carry, with the call columns of a report.
+        chromosomes: the `chromosome` of every unsplit call that it seems to carry, wanted or not.
+
+    `calls` and `chromosomes` hold only once they are passed through `confirmed`. Until then they are plain stored
+    tables, whose size Spark knows when it plans a join with them.
     """
 
     headers: DataFrame
     calls: DataFrame
-    called: DataFrame
+    chromosomes: DataFrame
+
+    def confirmed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose line fits the header of an accepted file, with the `biospecimen_id` that it names."""
+        layouts = accepted_headers(self.headers).selectExpr(
+            "file_id", "header_fields AS field_count", "get(samples, 0) AS biospecimen_id"
+        )
+        return skew_join(rows, layouts, ["file_id", "field_count"])
 
 
 def scan_text(
     lines: DataFrame,
     settings: FilterSettings = DEFAULT_SETTINGS,
-    mark_candidates: Callable[[DataFrame], DataFrame] | None = None,
+    mark_candidates: MarkCandidates | None = None,
     folder: str | None = None,
 ) -> TextScan:
     """Read the lines once.
@@ -47,26 +59,25 @@ def scan_text(
         mark_candidates: adds to calls the flag `candidate`, which says whether a call is wanted; by default all are.
         folder: where to put the working tables, if they need not last as long as the application.
     """
-    parsed = first_sample_calls(parse_without_header(lines), settings)
+    stored = materialize(line_remnants(lines, settings, mark_candidates), folder)
+    return TextScan(
+        headers=read_headers(stored.selectExpr("file_id", "header.*"), folder),
+        calls=stored.where("call.start IS NOT NULL").selectExpr("file_id", "field_count", "call.*"),
+        chromosomes=stored.where("chromosome IS NOT NULL").selectExpr("file_id", "field_count", "chromosome"),
+    )
+
+
+def line_remnants(
+    lines: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS, mark_candidates: MarkCandidates | None = None
+) -> DataFrame:
+    """What has to be kept of each line. Most leave only nulls and repeated values, which take no room in Parquet."""
+    parsed = with_adjusted_calls(prepare_variants(parse_without_header(lines, settings), settings), settings)
     marked = mark_candidates(parsed) if mark_candidates else parsed.withColumn("candidate", F.lit(True))
-    call = F.struct(*VARIANT, *(name for name in CALL_COLUMNS if name != "biospecimen_id"))
-    # Most lines leave only nulls and repeated values, which take next to no room in Parquet.
-    remnants = marked.selectExpr("*", "well_formed AND carried AND NOT split_from_multi_allelic AS counts").select(
+    call = ", ".join(name for name in VARIANT + CALL_COLUMNS if name != "biospecimen_id")
+    return marked.selectExpr("*", "well_formed AND carried AND NOT split_from_multi_allelic AS counts").select(
         "file_id",
         "field_count",
         F.when(is_needed_header_line(), F.struct("line_no", "line")).alias("header"),
         F.expr("CASE WHEN counts THEN chromosome END AS chromosome"),
-        F.when(F.expr("counts AND candidate AND alternate IS NOT NULL"), call).alias("call"),
-    )
-    stored = materialize(remnants, folder)
-
-    headers = read_headers(stored.select("file_id", "header.*"), folder)
-    layouts = accepted_headers(headers).selectExpr(
-        "file_id", "header_fields AS field_count", "get(samples, 0) AS biospecimen_id"
-    )
-    fitting = skew_join(stored, layouts, ["file_id", "field_count"])
-    return TextScan(
-        headers,
-        calls=fitting.where("call.start IS NOT NULL").select("file_id", "biospecimen_id", "call.*"),
-        called=fitting.where("chromosome IS NOT NULL").select("file_id", "biospecimen_id", "chromosome"),
+        F.expr(f"CASE WHEN counts AND candidate AND alternate IS NOT NULL THEN struct({call}) END AS call"),
     )

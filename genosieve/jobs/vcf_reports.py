@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
-from genosieve.jobs.text_scan import scan_text
+from genosieve.jobs.text_scan import TextScan, scan_text
 from genosieve.operators.annotation import annotation_rows, known_screen
-from genosieve.operators.filtering import UNKNOWN_SAMPLE, judge_candidates, mark_candidates, report_layout, sample_names
-from genosieve.operators.screens import VariantScreen
+from genosieve.operators.filtering import UNKNOWN_SAMPLE, judge_candidates, mark_candidates, report_layout
+from genosieve.operators.joins import skew_join
+from genosieve.operators.screens import BROADCAST_VARIANTS, VariantScreen
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sinks.reports import SUFFIX, report_stem, write_file_reports
-from genosieve.sources.annotations import AnnotationPaths
+from genosieve.sources.annotations import AnnotationPaths, AnnotationSources
 from genosieve.sources.gene_lists import read_gene_list
 from genosieve.sources.storage import Location, materialize, write_table
 from genosieve.sources.vcf_files import VcfFiles
@@ -24,6 +26,8 @@ from genosieve.sources.vcf_headers import file_verdicts
 
 DEFAULT_BASENAME = "variant-filtering"
 REFUSALS_IN_LOG = 100
+# Screening the annotation pays once it has this many times more rows than there are calls.
+SCREENING_RATIO = 10
 
 log = logging.getLogger(__name__)
 
@@ -87,24 +91,39 @@ def _write_reports(
         raise InputError(f"the output folder {output_dir} is not empty")
 
     scan = scan_text(inputs.lines, settings, partial(mark_candidates, known=known_screen(sources), settings=settings))
-    # A delivery is often tiny beside the annotation, of which only the called variants then need to be joined.
-    called = VariantScreen.of(scan.calls)
-    annotated = annotation_rows(sources.map(lambda _, source: called.apply(source)))
-    rows = materialize(report_layout(judge_candidates(scan.calls, annotated, settings)))
-
-    files, name = file_verdicts(inputs.listed, scan.headers), F.lit(stem)
-    if genes is None:
-        files = files.join(sample_names(scan.called, sources.consequences, counts=F.lit(True)), "file_id", "left")
-        name = F.concat(name, F.lit("_"), _path_safe(F.coalesce("sample_name", F.lit(UNKNOWN_SAMPLE))))
-    report = F.when(F.col("reason").isNull(), F.concat(_own_folder(F.col("file_id")), F.lit("/"), name, F.lit(SUFFIX)))
-    files = write_table(files.select("file_id", report.alias("report"), "reason"), f"{output_dir}/files.parquet")
-
+    rows, files = side_by_side(
+        spark,
+        lambda: materialize(_report_rows(scan, sources, settings)),
+        lambda: write_table(_report_names(inputs, scan, sources, stem, genes is None), f"{output_dir}/files.parquet"),
+    )
     log_refusals(files)
     write_file_reports(rows, files.where("report IS NOT NULL"), rows.columns[1:], output_dir)
     Location(spark, output_dir).child("_SUCCESS").write_text("")
     return ReportRun(rows, files)
 
 
+def _report_rows(scan: TextScan, sources: AnnotationSources, settings: FilterSettings) -> DataFrame:
+    # A delivery is often tiny beside the annotation, of which only the called variants then need to be shuffled.
+    calls, consequences = side_by_side(scan.calls.sparkSession, scan.calls.count, sources.consequences.count)
+    if calls <= BROADCAST_VARIANTS and calls * SCREENING_RATIO < consequences:
+        called = VariantScreen.of(scan.calls)
+        sources = sources.map(lambda _, source: called.apply(source))
+    return report_layout(scan.confirmed(judge_candidates(scan.calls, annotation_rows(sources), settings)))
+
+
+def _report_names(
+    inputs: VcfFiles, scan: TextScan, sources: AnnotationSources, stem: str, with_sample: bool
+) -> DataFrame:
+    files, name = file_verdicts(inputs.listed, scan.headers), F.lit(stem)
+    if with_sample:
+        chromosomes = sources.consequences.select("chromosome").distinct()
+        on_annotated = skew_join(scan.confirmed(scan.chromosomes.distinct()), chromosomes, ["chromosome"])
+        files = files.join(on_annotated.select("file_id", "biospecimen_id").distinct(), "file_id", "left")
+        name = F.concat_ws("_", name, _path_safe(F.coalesce("biospecimen_id", F.lit(UNKNOWN_SAMPLE))))
+    report = F.format_string(f"%s/%s{SUFFIX}", _own_folder(F.col("file_id")), name)
+    return files.select("file_id", F.when(F.col("reason").isNull(), report).alias("report"), "reason")
+
+
 def log_refusals(files: DataFrame) -> None:
     """Warn of refused files. The stored table names them all; the log is kept short."""
     refused = files.where("reason IS NOT NULL").orderBy("file_id").take(REFUSALS_IN_LOG + 1)
@@ -116,7 +135,7 @@ def log_refusals(files: DataFrame) -> None:
 
 def _own_folder(uri: Column) -> Column:
     """The input's name and a digest of its whole path, so that no two inputs share a folder."""
-    name = F.regexp_replace(F.substring_index(uri, "/", -1), r"(\.vcf)?(\.gz)?\z", "")
+    name = F.regexp_replace(F.substring_index(uri, "/", -1), r"(\.vcf)?(\.b?gz)?\z", "")
     return F.concat_ws("-", _path_safe(name), F.left(F.sha2(uri, 256), F.lit(20)))
 
 

@@ -10,20 +10,21 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.analyses.relatedness import with_group_id
 from genosieve.models.linear import gram_matrix, vector_sum
-from genosieve.models.logistic import fit_logistic, with_score
+from genosieve.models.logistic import LogisticModel
 from genosieve.operators.joins import skew_join
+from genosieve.session import side_by_side
 from genosieve.sources.storage import materialize
 
 # The largest studies get a term of their own; any further ones share the intercept.
 STUDY_TERMS = 50
 MAX_KIN_CORRELATION = 0.95
 
+_COUNTS = ("case_carriers", "control_carriers", "expected_cases")
 _RESULT = "symbol string, case_carriers long, control_carriers long, expected_cases double, z double, p_value double"
 
 
@@ -44,8 +45,8 @@ def with_covariates(people: DataFrame, components: DataFrame) -> tuple[DataFrame
     return people.join(components, "biospecimen_id").withColumns(indicators), [*axes, *indicators]
 
 
-def association_test(deleterious: DataFrame, people: DataFrame, covariates: list[str]) -> DataFrame:
-    """Per gene, its carriers among `people`, the cases that the covariates expect, a `z` score and two-sided `p_value`.
+def association_test(carriers: DataFrame, people: DataFrame, covariates: list[str]) -> DataFrame:
+    """Per gene, its `carriers` among `people`, the cases that the covariates expect, `z` and a two-sided `p_value`.
 
     `people` has `biospecimen_id`, a non-null `affected`, the kin `group_id` and the covariates. `z` and `p_value`
     are null where the covariates alone tell who the carriers are. They rest on the normal approximation, and so
@@ -60,9 +61,6 @@ def association_test(deleterious: DataFrame, people: DataFrame, covariates: list
             F.expr("count(*) * (count(*) - 1D) AS pairs"),
         )
     )
-    correlation = kin.agg(F.expr("try_divide(sum(pair_products), sum(pairs))")).first()[0] or 0.0
-
-    carriers = deleterious.where("symbol IS NOT NULL").select("biospecimen_id", "symbol").distinct()
     per_kin = (
         skew_join(carriers, fitted, ["biospecimen_id"])
         .groupBy("symbol", "group_id")
@@ -79,27 +77,29 @@ def association_test(deleterious: DataFrame, people: DataFrame, covariates: list
         skew_join(per_kin, kin, ["group_id"])
         .groupBy("symbol")
         .agg(
-            *(F.sum(name).alias(name) for name in ("case_carriers", "control_carriers", "expected_cases", "own_variance")),
+            *(F.sum(name).alias(name) for name in (*_COUNTS, "own_variance")),
             F.expr("sum(spread * spread) AS kin_variance"),
             vector_sum("own_design", width).alias("own_design"),
             vector_sum("kin_design", width, "spread").alias("kin_design"),
         )
     )
-    test = partial(
-        _score_tests,
-        np.linalg.pinv(gram_matrix(fitted, "design", width), rcond=1e-10, hermitian=True),
-        gram_matrix(kin, "kin_design", width),
-        min(max(correlation, 0.0), MAX_KIN_CORRELATION),
+    information, kin_gram, (correlation,) = side_by_side(
+        people.sparkSession,
+        partial(gram_matrix, fitted, "design", width),
+        partial(gram_matrix, kin, "kin_design", width),
+        kin.agg(F.expr("coalesce(try_divide(sum(pair_products), sum(pairs)), 0)")).first,
     )
+    inverse = np.linalg.pinv(information, rcond=1e-10, hermitian=True)
+    test = partial(_score_tests, inverse, kin_gram, min(max(correlation, 0.0), MAX_KIN_CORRELATION))
     return per_gene.mapInPandas(test, _RESULT)
 
 
 def _fit_null_model(people: DataFrame, covariates: list[str]) -> DataFrame:
     """Per person: the chance of disease (`score`), its `residual` and `spread`, and the covariates times the spread."""
     examples = people.selectExpr("int(affected) AS label", "1D AS weight", *covariates)
-    model = fit_logistic(examples, VectorAssembler(inputCols=covariates, outputCol="features"), ridge=1e-6)
+    model = LogisticModel.fit(examples, covariates, ridge=1e-6)
     return materialize(
-        with_score(people, model).selectExpr(
+        people.select("*", model.score()).selectExpr(
             *("biospecimen_id", "group_id", "affected", "score"),
             "int(affected) - score AS residual",
             "sqrt(greatest(score * (1 - score), 1e-12D)) AS spread",
@@ -119,5 +119,5 @@ def _score_tests(
         if_identical = genes["kin_variance"] + (slopes * (slopes @ kin_gram - 2 * kin_design)).sum(axis=1)
         variance = (1 - correlation) * if_independent + correlation * if_identical
         z = (genes["case_carriers"] - genes["expected_cases"]) / np.sqrt(variance.where(if_independent > 1e-6))
-        result = genes[["symbol", "case_carriers", "control_carriers", "expected_cases"]]
+        result = genes[["symbol", *_COUNTS]]
         yield result.assign(z=z, p_value=(z.abs() / math.sqrt(2)).map(math.erfc))

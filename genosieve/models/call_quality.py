@@ -4,37 +4,48 @@ Every input is cut into a few levels. However many calls there are, they fall in
 combinations, so one aggregation reads them all and the regression iterates over the weighted combinations only.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.genotypes import passed_filters
 from genosieve.functions.variants import chromosome_name
-from genosieve.models.logistic import fit_logistic, is_held_out, with_score
-
-
-def _level(value: str, levels: int) -> str:
-    """1 to `levels` by the whole part of a value; 0 if it is missing, negative or NaN."""
-    return f"CASE WHEN nanvl(double({value}), -1) >= 0 THEN int(least({value}, {levels - 1})) + 1 ELSE 0 END"
-
-
-LEVELS = {
-    "site_quality": _level("2 * log2(1 + qual)", 26),
-    "read_depth": _level("2 * log2(1D + genotype.depth)", 20),
-    "genotype_quality": _level("genotype.genotype_quality / 10", 10),
-    "alternate_share": _level("10 * try_divide(reads - get(genotype.allele_depths, 0), reads)", 11),
-    "zygosity": """
-        CASE WHEN coalesce(array_min(genotype.calls), -1) < 0 THEN 0
-             WHEN array_max(genotype.calls) = 0 THEN 1
-             WHEN array_min(genotype.calls) = 0 THEN 2
-             ELSE 3
-        END""",
-    "allele_kind": """
-        CASE WHEN array_size(alternate_alleles) IS DISTINCT FROM 1 THEN 0
-             WHEN length(reference_allele) = length(get(alternate_alleles, 0)) THEN 1
-             ELSE 2
-        END""",
+from genosieve.models.logistic import LogisticModel, is_held_out
+
+
+class Levels(NamedTuple):
+    """An input: how many levels it has, and SQL for a record's level, from 0."""
+
+    count: int
+    level: str
+
+
+def _steps(value: str, count: int) -> Levels:
+    """1 to `count` by the whole part of a value; 0 if it is missing, negative or NaN."""
+    return Levels(count + 1, f"if(nanvl(double({value}), -1) >= 0, int(least({value}, {count - 1})) + 1, 0)")
+
+
+INPUTS = {
+    "site_quality": _steps("2 * log2(1 + qual)", 26),
+    "read_depth": _steps("2 * log2(1D + genotype.depth)", 20),
+    "genotype_quality": _steps("genotype.genotype_quality / 10", 10),
+    "alternate_share": _steps("10 * try_divide(reads - get(genotype.allele_depths, 0), reads)", 11),
+    "zygosity": Levels(
+        4,
+        """CASE WHEN coalesce(array_min(genotype.calls), -1) < 0 THEN 0
+                WHEN array_max(genotype.calls) = 0 THEN 1
+                WHEN array_min(genotype.calls) = 0 THEN 2
+                ELSE 3
+           END""",
+    ),
+    "allele_kind": Levels(
+        3,
+        """CASE WHEN array_size(alternate_alleles) IS DISTINCT FROM 1 THEN 0
+                WHEN length(reference_allele) = length(get(alternate_alleles, 0)) THEN 1
+                ELSE 2
+           END""",
+    ),
 }
 
 
@@ -48,19 +59,17 @@ def call_examples(records: DataFrame) -> DataFrame:
             "label": F.when(F.size("filters") > 0, (~passed_filters(F.col("filters"))).cast("int")),
         }
     ).withColumn("held_out", is_held_out())
-    levels = (f"{level} AS {name}" for name, level in LEVELS.items())
+    levels = (f"{level} AS {name}" for name, (_, level) in INPUTS.items())
     return calls.selectExpr("file_id", "chromosome", "start + 1L AS start", "label", "held_out", *levels)
 
 
-def fit_call_quality(examples: DataFrame) -> PipelineModel:
+def fit_call_quality(examples: DataFrame) -> LogisticModel:
     """Learn from the labelled `call_examples` that are not held out."""
     labelled = examples.where("label IS NOT NULL AND NOT held_out")
-    combinations = labelled.groupBy("label", *LEVELS).agg(F.count("*").alias("weight"))
-    indicators = [f"{name}_indicators" for name in LEVELS]
-    encoder = OneHotEncoder(inputCols=list(LEVELS), outputCols=indicators, handleInvalid="keep")
-    return fit_logistic(combinations, encoder, VectorAssembler(inputCols=indicators, outputCol="features"))
+    combinations = labelled.groupBy("label", *INPUTS).agg(F.count("*").alias("weight"))
+    return LogisticModel.fit(combinations, levels={name: levels.count for name, levels in INPUTS.items()})
 
 
-def score_calls(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def score_calls(examples: DataFrame, model: LogisticModel) -> DataFrame:
     """Each call's chance of failing (`score`)."""
-    return with_score(examples, model).select("file_id", "chromosome", "start", "label", "held_out", "score")
+    return examples.select("file_id", "chromosome", "start", "label", "held_out", model.score())

@@ -1,35 +1,78 @@
-"""Logistic regression as the models here use it."""
+"""Logistic regression: fitted by MLlib, and applied as one column expression.
+
+Scoring through an ML pipeline builds several vectors per row. The bare coefficients stay within generated code.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genosieve.sources.storage import checkpoint
+from genosieve.functions.variants import AUTOSOMES
+from genosieve.sources.storage import Location, checkpoint
 
 RIDGE = 0.001
 
 
 def is_held_out() -> Column:
     """Whether a row is on an even autosome. Holding out whole chromosomes keeps neighbouring variants on one side."""
-    return F.col("chromosome").isin([str(number) for number in range(2, 23, 2)])
+    return F.expr(f"chromosome IN {AUTOSOMES[1::2]}")
 
 
-def fit_logistic(examples: DataFrame, *stages: Estimator | Transformer, ridge: float = RIDGE) -> PipelineModel:
-    """Fit `stages`, which must yield `features`, and a regression on numeric rows with a `label` and a `weight`.
+@dataclass(frozen=True)
+class LogisticModel:
+    """Log odds as a sum of terms.
 
-    Half an example of each label is added where all inputs are 0. That weak prior keeps the model defined when
-    the data has one label only, or none.
+    Attributes:
+        slopes: for each numeric column, the factor of its value.
+        effects: for each column of levels, what level 0, 1, 2 and so on adds.
     """
-    inputs = [name for name in examples.columns if name not in ("label", "weight")]
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "int(id) AS label", "0.5D AS weight", *(f"0 AS {name}" for name in inputs)
-    )
-    training = checkpoint(examples.unionByName(prior).hint("rebalance"))
-    return Pipeline(stages=[*stages, LogisticRegression(weightCol="weight", regParam=ridge)]).fit(training)
 
+    intercept: float
+    slopes: dict[str, float]
+    effects: dict[str, list[float]]
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        numeric: Sequence[str] = (),
+        levels: Mapping[str, int] | None = None,
+        ridge: float = RIDGE,
+    ) -> "LogisticModel":
+        """Fit to rows with a `label`, a `weight`, the `numeric` columns, and columns with so many `levels`.
+
+        Half an example of each label is added where all terms are 0. That weak prior keeps the model defined when
+        the data has one label only, or none.
+        """
+        levels = levels or {}
+        terms = [*numeric, *(f"{name} = {level}" for name, count in levels.items() for level in range(count))]
+        given = examples.selectExpr("label", "weight", f"array({', '.join(f'double({term})' for term in terms)}) AS x")
+        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+            "int(id)", "0.5D", f"array_repeat(0D, {len(terms)})"
+        )
+        training = checkpoint(given.union(prior).hint("rebalance")).withColumn("features", array_to_vector("x"))
+        fitted = LogisticRegression(weightCol="weight", regParam=ridge).fit(training)
+        coefficients = iter(fitted.coefficients.toArray().tolist())
+        slopes = dict(zip(numeric, coefficients))
+        return cls(fitted.intercept, slopes, {name: list(islice(coefficients, n)) for name, n in levels.items()})
+
+    def score(self) -> Column:
+        """The probability of label 1, as the column `score`."""
+        terms = [f"{self.intercept}D", *(f"{slope}D * {name}" for name, slope in self.slopes.items())]
+        terms += [f"array({'D, '.join(map(str, effects))}D)[{name}]" for name, effects in self.effects.items()]
+        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)}))) AS score")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file."""
+        Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
 
-def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `score`, the model's probability of label 1."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
+        """A model that was saved."""
+        return cls(**json.loads(Location(spark, path).read_text()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.analyses.cohort import variant_copies
-from genosieve.functions.variants import is_autosome, variant_hash
+from genosieve.functions.variants import is_autosomal, variant_hash
 from genosieve.operators.joins import skew_join
 from genosieve.sources.storage import materialize
 
@@ -28,7 +28,7 @@ class MarkerPanel:
     @classmethod
     def of(cls, carried: DataFrame, cohort_size: int, min_frequency: float = 0.05) -> "MarkerPanel":
         """The panel of the variants whose two alleles both have at least `min_frequency` in the cohort."""
-        autosomal = variant_copies(carried.where(is_autosome(F.col("chromosome"))))
+        autosomal = variant_copies(carried.where(is_autosomal()))
         copies = materialize(autosomal.select("biospecimen_id", variant_hash().alias("marker"), "copies"))
         frequencies = copies.groupBy("marker").agg(
             F.try_divide(F.sum("copies"), F.lit(2 * cohort_size)).alias("allele_frequency")

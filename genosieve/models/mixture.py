@@ -4,8 +4,6 @@ Calls with the same read counts are interchangeable, so expectation-maximisation
 size depends on the range of depths, not on the number of calls.
 """
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,7 +24,8 @@ def read_count_histogram(calls: DataFrame, deliveries: DataFrame, min_reads: int
     """The number of `calls` per `caller` and pair of `ref` and `alt` reads, for calls with enough reads."""
     reads = calls.select("file_id", reference_reads("ad").alias("ref"), alternate_reads("ad").alias("alt"))
     usable = reads.where(f"ref >= 0 AND alt >= 0 AND bigint(ref) + alt >= {min_reads}")
-    return with_delivery_label(usable, deliveries, "caller").groupBy("caller", "ref", "alt").agg(F.count("*").alias("calls"))
+    labelled = with_delivery_label(usable, deliveries, "caller")
+    return labelled.groupBy("caller", "ref", "alt").agg(F.count("*").alias("calls"))
 
 
 def fit_mixtures(histogram: DataFrame, iterations: int = 20, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
@@ -37,11 +36,11 @@ def fit_mixtures(histogram: DataFrame, iterations: int = 20, cells_per_task: int
     histogram = checkpoint(histogram)
     if histogram.groupBy("caller").count().where(F.col("count") > cells_per_task).isEmpty():
         schema = "caller string, component int, fraction double, weight double, observations long"
-        return histogram.groupBy("caller").applyInPandas(partial(_fit_in_task, iterations=iterations), schema)
+        return histogram.groupBy("caller").applyInPandas(lambda cells: _fit_in_task(cells, iterations), schema)
     return _fit_across_tasks(histogram, iterations)
 
 
-def _fit_in_task(cells: pd.DataFrame, *, iterations: int) -> pd.DataFrame:
+def _fit_in_task(cells: pd.DataFrame, iterations: int) -> pd.DataFrame:
     ref, alt, calls = (cells[name].to_numpy(float) for name in ("ref", "alt", "calls"))
     fractions = np.array(START_FRACTIONS)
     weights = np.full(len(fractions), 1 / len(fractions))

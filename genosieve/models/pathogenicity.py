@@ -1,13 +1,11 @@
 """One damage score, learned from the single predictors and ClinVar's classifications."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.annotations import BENIGN_TERMS, damage_ratio, has_significance, is_pathogenic
 from genosieve.functions.statistics import finite
-from genosieve.models.logistic import fit_logistic, is_held_out, with_score
+from genosieve.models.logistic import LogisticModel, is_held_out
 from genosieve.schema import VARIANT
 
 # Each predictor's usual range. It is mapped to -1..1, and a missing value to the undecided 0.
@@ -21,7 +19,7 @@ PREDICTOR_RANGES = {
 
 
 def predictor_examples(dbnsfp: DataFrame, clinvar: DataFrame) -> DataFrame:
-    """Per dbNSFP variant its mean predictors, `held_out`, and `label`: 1 if only called pathogenic, 0 if only benign."""
+    """Per variant its mean predictors, `held_out`, and `label`: 1 if only called pathogenic, 0 if only benign."""
     scaled = (
         F.coalesce((2 * F.avg(finite(F.col(name))) - low - high) / (high - low), F.lit(0.0)).alias(name)
         for name, (low, high) in PREDICTOR_RANGES.items()
@@ -32,12 +30,12 @@ def predictor_examples(dbnsfp: DataFrame, clinvar: DataFrame) -> DataFrame:
     return predictors.join(labels, list(VARIANT), "left").withColumn("held_out", is_held_out())
 
 
-def fit_pathogenicity(examples: DataFrame) -> PipelineModel:
+def fit_pathogenicity(examples: DataFrame) -> LogisticModel:
     """Learn from the labelled `predictor_examples` that are not held out."""
-    training = examples.where("label IS NOT NULL AND NOT held_out").selectExpr("label", "1D AS weight", *PREDICTOR_RANGES)
-    return fit_logistic(training, VectorAssembler(inputCols=list(PREDICTOR_RANGES), outputCol="features"))
+    labelled = examples.where("label IS NOT NULL AND NOT held_out")
+    return LogisticModel.fit(labelled.withColumn("weight", F.lit(1.0)), numeric=list(PREDICTOR_RANGES))
 
 
-def score_variants(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def score_variants(examples: DataFrame, model: LogisticModel) -> DataFrame:
     """Each variant's chance of being pathogenic (`score`)."""
-    return with_score(examples, model).select(*VARIANT, "label", "held_out", "score")
+    return examples.select(*VARIANT, "label", "held_out", model.score())

@@ -17,6 +17,8 @@ from genosieve.schema import CLINVAR_COLUMNS, CONSEQUENCE_COLUMNS, DAMAGE_COLUMN
 from genosieve.sources.annotations import AnnotationSources
 
 KNOWN_ID_COLUMNS = ("variation_id", "hgmd_id")
+# Stored annotation of up to this many rows, about 80 MB, is broadcast.
+BROADCAST_ROWS = 250_000
 
 # With the position first, a sort-merge join settles nearly every comparison on one number.
 _JOIN_KEY = ["start", "chromosome", "reference", "alternate"]
@@ -30,17 +32,20 @@ class Annotation:
         rows: one row per combination of canonical consequence, prediction and pathogenic entries of a variant.
         known: passes the variants that a database would keep; None if no database is in use.
         scope: passes the variants in `rows`; set where these are few, as for a gene list.
+        is_small: whether `rows` were counted and are few enough to broadcast.
     """
 
     rows: DataFrame
     known: VariantScreen | None = None
     scope: VariantScreen | None = None
+    is_small: bool = False
 
     @classmethod
     def stored(cls, rows: DataFrame) -> "Annotation":
         """The annotation for combined rows that were read back from a table."""
         has_ids = any(name in rows.columns for name in KNOWN_ID_COLUMNS)
-        return cls(rows, VariantScreen.of(rows.where(is_known(rows))) if has_ids else None)
+        known = VariantScreen.of(rows.where(is_known(rows))) if has_ids else None
+        return cls(rows, known, is_small=rows.count() <= BROADCAST_ROWS)
 
 
 def is_known(rows: DataFrame) -> Column:

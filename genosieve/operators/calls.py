@@ -6,11 +6,9 @@ from pyspark.sql.types import ArrayType
 
 from genosieve.functions.genotypes import adjusted_calls, allele_fraction, is_carried
 from genosieve.functions.variants import chromosome_name, only_alternate
-from genosieve.schema import require_columns
+from genosieve.schema import GENOTYPE_FIELDS, SITE_COLUMNS, require_columns
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 
-SITE_COLUMNS = ("contig_name", "start", "reference_allele", "alternate_alleles")
-
 
 def prepare_variants(records: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add the variant key to records and make each frequency column one number. No record is dropped.
@@ -35,7 +33,7 @@ def prepare_variants(records: DataFrame, settings: FilterSettings = DEFAULT_SETT
 
 def with_genotype(variants: DataFrame, genotype: str) -> DataFrame:
     """Spread one genotype, given as a SQL expression, into `biospecimen_id`, `ad`, `dp` and `calls`."""
-    fields = {"biospecimen_id": "sample_id", "ad": "allele_depths", "dp": "depth", "calls": "calls"}
+    fields = {"biospecimen_id": "sample_id"} | GENOTYPE_FIELDS
     return variants.selectExpr("*", *(f"{genotype}.{field} AS {name}" for name, field in fields.items()))
 
 

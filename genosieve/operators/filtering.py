@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genosieve.functions.text import lists_as_text
 from genosieve.operators.annotation import Annotation, combine_for_genes, is_known
 from genosieve.operators.calls import carried_calls
-from genosieve.operators.joins import skew_join
+from genosieve.operators.joins import broadcast_join, skew_join
 from genosieve.operators.screens import VariantScreen
 from genosieve.schema import REPORT_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
@@ -51,8 +51,10 @@ def keep_deleterious(
     """The filter on calls: `judge_candidates` for those that can pass.
 
     A common call can only pass as a known variant, so the screen of those removes the bulk of a real cohort, and
-    its hot variants, before the one shuffle.
+    its hot variants, before the one shuffle. With small annotation there is no shuffle, and no need for a screen.
     """
+    if annotation.is_small:
+        return judge_candidates(calls, annotation.rows, settings, broadcast_join)
     if annotation.scope:
         calls = annotation.scope.apply(calls)
     candidates = mark_candidates(calls, annotation.known, settings).where("candidate").drop("candidate")
@@ -86,17 +88,15 @@ def variant_verdicts(annotation: Annotation, settings: FilterSettings = DEFAULT_
     )
 
 
-def sample_names(calls: DataFrame, consequences: DataFrame, counts: Column | None = None) -> DataFrame:
+def sample_names(calls: DataFrame, consequences: DataFrame) -> DataFrame:
     """Per file of `calls`, its number of `records` and the `sample_name` that its report is named by.
 
-    That is the least sample with a call that `counts` on a chromosome of `consequences`, else "unknown". By default
-    the unsplit, carried calls count.
+    That is the least sample with an unsplit, carried call on a chromosome of `consequences`, else "unknown".
     """
-    counts = F.expr("carried AND NOT split_from_multi_allelic") if counts is None else counts
-    per_chromosome = calls.groupBy("file_id", "chromosome", F.when(counts, F.col("biospecimen_id")).alias("sample"))
+    sample = F.expr("CASE WHEN carried AND NOT split_from_multi_allelic THEN biospecimen_id END AS sample")
     annotated = consequences.selectExpr("chromosome", "true AS annotated").distinct()
     return (
-        skew_join(per_chromosome.count(), annotated, ["chromosome"], "left")
+        skew_join(calls.groupBy("file_id", "chromosome", sample).count(), annotated, ["chromosome"], "left")
         .groupBy("file_id")
         .agg(
             F.expr(f"coalesce(min(sample) FILTER (WHERE annotated), '{UNKNOWN_SAMPLE}') AS sample_name"),

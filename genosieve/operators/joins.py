@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+SALTS = 16
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join like `left.join(right, keys, how)`, in a form in which Spark can always split hot keys.
@@ -18,6 +21,23 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return _with_key_hash(left, keys).join(_with_key_hash(right, keys), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = SALTS) -> DataFrame:
+    """An inner join that spreads each key of `left` over several tasks, at the price of copying `right` as often.
+
+    This is for stateful streams, which run without adaptive execution. The salt is a row's input split, which
+    parts even equal rows and stays the same when a task is retried.
+    """
+    salted = left.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = right.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def broadcast_join(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join without any shuffle. The caller must have checked the size of `small`."""
+    return left.join(F.broadcast(small), list(keys))
+
+
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    widened = (f"CAST({key} AS BIGINT)" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys)
-    return rows.selectExpr("*", f"xxhash64({', '.join(widened)}) AS _key_hash")
+    # Positions and ids tell most keys apart by themselves, and are far cheaper to hash than text.
+    numbers = [f"bigint({key})" for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    return rows.selectExpr("*", f"xxhash64({', '.join(numbers or keys)}) AS _key_hash")

@@ -32,7 +32,7 @@ def split_records(records: DataFrame) -> DataFrame:
     own_values = {
         "alt_depth": "get(ad, allele_no)",
         "other_depth": f"aggregate({other_depths}, CAST(NULL AS BIGINT), (total, reads) -> coalesce(total, 0) + reads)",
-        "calls": "transform(calls, called -> CASE WHEN called = allele_no THEN 1 WHEN called > 0 THEN 0 ELSE called END)",
+        "calls": "transform(calls, called -> if(called > 0, int(called = allele_no), called))",
         GNOMAD_FREQUENCY: "try_cast(get(frequencies, place) AS DOUBLE)",
     }
     split = alleles.withColumns({name: F.expr(value) for name, value in own_values.items()})

@@ -13,6 +13,8 @@ BROADCAST_WORDS = 1 << 20
 # With six bits per variant, four variants to a word let about 0.4% of the other variants through.
 BITS_PER_VARIANT = 6
 VARIANTS_PER_WORD = 4
+# So many variants fit a screen that can be broadcast.
+BROADCAST_VARIANTS = BROADCAST_WORDS * VARIANTS_PER_WORD
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class VariantScreen:
 
 
 def _with_probe(rows: DataFrame, size: int) -> DataFrame:
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(BITS_PER_VARIANT))
+    # Each six of the hash's top bits choose one bit of the word.
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {58 - 6 * n}) & 63))" for n in range(BITS_PER_VARIANT))
     hashed = rows.withColumn("_hash", variant_hash())
-    return hashed.selectExpr("*", f"int(pmod(xxhash64(_hash), {size})) AS word_no", f"{bits} AS _bits")
+    return hashed.selectExpr("*", f"pmod(_hash, {size}) AS word_no", f"{bits} AS _bits")

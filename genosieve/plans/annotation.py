@@ -68,7 +68,7 @@ def known_pathogenic_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_known_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small screen of the known variants, and return the carried variants that pass it: all known, few others."""
+    """Store a small screen of the known variants, and return the carried ones that pass: all known, few others."""
     data = DataFolder(spark, data_dir)
     screen = write_screen(data.known(), output_path(spark, output, "known_screen"))
     return sample_counts(screen.apply(data.carried()))

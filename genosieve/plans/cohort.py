@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genosieve.analyses.cohort import allele_counts, burden_test, variant_copies
+from genosieve.analyses.cohort import allele_counts, burden_test, gene_carriers, variant_copies
 from genosieve.analyses.summaries import sketch_estimates, study_sketches
 from genosieve.plans.folder import DataFolder
 from genosieve.sources.storage import output_path, write_table
@@ -18,7 +18,7 @@ def cohort_variant_counts(spark: SparkSession, data_dir: str, output: str | None
 def gene_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gene's test for more carriers of deleterious variants among affected than among unaffected people."""
     data = DataFolder(spark, data_dir)
-    return burden_test(data.deleterious(), data.biospecimens, data.sequenced())
+    return burden_test(gene_carriers(data.deleterious()), data.biospecimens, data.sequenced())
 
 
 def approx_study_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genosieve.analyses import families
 from genosieve.analyses.findings import finding_carriers
 from genosieve.analyses.relatedness import duplicate_samples, related_groups
+from genosieve.analyses.zygosity import homozygous_stretches
 from genosieve.plans.folder import DataFolder
 
 
@@ -38,6 +39,11 @@ def finding_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.carrier_ancestry(finding_carriers(data.deleterious()), data.biospecimens)
 
 
+def homozygosity_runs(spark: SparkSession, data_dir: str, min_sites: int = 5, min_length: int = 1_000_000) -> DataFrame:
+    """Each biospecimen's long homozygous stretches, which point to related parents and harbour recessive causes."""
+    return homozygous_stretches(DataFolder(spark, data_dir).carried(), min_sites, min_length)
+
+
 def approx_duplicate_samples(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
     """Pairs of biospecimens that are probably the same person, from the overlap of their variants."""
     return duplicate_samples(DataFolder(spark, data_dir).carried(), min_similarity)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from genosieve.analyses.tuning import record_fates, sweep_thresholds
 from genosieve.functions.text import lists_as_text
+from genosieve.jobs.annotation_store import read_annotation_store, write_annotation_store
 from genosieve.operators.annotation import combine
 from genosieve.operators.calls import every_sample_calls, is_carried_call
 from genosieve.operators.filtering import keep_deleterious, report_layout
@@ -16,6 +17,7 @@ from genosieve.operators.multiallelic import carried_split_calls
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
+from genosieve.sources.storage import Location, output_path
 
 STRICT_SETTINGS = FilterSettings(max_frequency=0.00005, max_damage=0.8, min_fraction=0.3, known_sources=())
 
@@ -48,6 +50,14 @@ def filter_strict_no_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_all_genes(spark, data_dir, STRICT_SETTINGS)
 
 
+def filter_stored_annotation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The all-gene filter with one join instead of four, on the annotation store in `output`, built if need be."""
+    data, path = DataFolder(spark, data_dir), output_path(spark, output, "annotation_store")
+    is_built = Location(spark, path).exists()
+    annotation = read_annotation_store(spark, path) if is_built else write_annotation_store(data.sources, path)
+    return report_layout(keep_deleterious(data.carried(), annotation))
+
+
 def filter_study_cohorts(
     spark: SparkSession, data_dir: str, studies: Sequence[str] = ("ST_VORNEL", "ST_KASPIT")
 ) -> DataFrame:

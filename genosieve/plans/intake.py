@@ -1,15 +1,17 @@
 """Taking in deliveries: reading and checking VCF text, and preparing records for the filter."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genosieve.analyses.intake import audit_gene_lists, file_checks
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.carried_store import CarriedStore
 from genosieve.jobs.quarantine import quarantine_lines
+from genosieve.jobs.record_table import write_record_table
 from genosieve.operators import calls
 from genosieve.operators.multiallelic import split_records
 from genosieve.plans.folder import DataFolder
-from genosieve.schema import GNOMAD_FREQUENCY, VARIANT
+from genosieve.schema import GNOMAD_FREQUENCY, SITE_COLUMNS, VARIANT
 from genosieve.sources.storage import output_path
 from genosieve.sources.vcf import parse_samples
 from genosieve.sources.vcf_headers import declared_fields, read_headers
@@ -20,12 +22,22 @@ def vcf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = DataFolder(spark, data_dir).lines
     return lists_as_text(
         parse_samples(lines, read_headers(lines)).selectExpr(
-            *("file_id", "line_no", "sample_no", *calls.SITE_COLUMNS, "qual", "filters", "split_from_multi_allelic"),
+            *("file_id", "line_no", "sample_no", *SITE_COLUMNS, "qual", "filters", "split_from_multi_allelic"),
             *(GNOMAD_FREQUENCY, "sample_id", "calls", "allele_depths", "depth"),
         )
     )
 
 
+def vcf_records_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the delivered VCF text in the layout of `vcf_records`, and return how much of each file was loaded."""
+    records = write_record_table(DataFolder(spark, data_dir).lines, output_path(spark, output, "vcf_records"))
+    return records.groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.expr("sum(size(genotypes)) AS genotypes"),
+        F.expr("sum(size(filter(genotypes.calls, calls -> array_max(calls) > 0))) AS variant_genotypes"),
+    )
+
+
 def vcf_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store unreadable VCF lines apart from the good ones and return them, so that no bad line stops a run."""
     return quarantine_lines(DataFolder(spark, data_dir).lines, output_path(spark, output, "checked_lines"))

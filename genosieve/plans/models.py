@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from genosieve.analyses.cohort import gene_carriers
 from genosieve.analyses.quality import biallelic_calls
 from genosieve.analyses.relatedness import rare_variant_links
 from genosieve.models.ancestry import assign_ancestry
@@ -12,6 +13,7 @@ from genosieve.models.markers import MarkerPanel
 from genosieve.models.mixture import fit_mixtures, read_count_histogram
 from genosieve.models.pathogenicity import fit_pathogenicity, predictor_examples, score_variants
 from genosieve.plans.folder import DataFolder
+from genosieve.session import side_by_side
 from genosieve.sources.storage import materialize, output_path
 
 
@@ -20,7 +22,7 @@ def pathogenicity_model(spark: SparkSession, data_dir: str, output: str | None =
     data = DataFolder(spark, data_dir)
     examples = materialize(predictor_examples(data.table("dbnsfp"), data.table("clinvar")))
     model = fit_pathogenicity(examples)
-    model.save(output_path(spark, output, "pathogenicity_model"))
+    model.save(spark, output_path(spark, output, "pathogenicity_model.json"))
     return score_variants(examples, model)
 
 
@@ -28,12 +30,12 @@ def call_quality_model(spark: SparkSession, data_dir: str, output: str | None =
     """Learn and save which calls fail their filters, and score every call, also those that were never filtered."""
     examples = call_examples(DataFolder(spark, data_dir).records)
     model = fit_call_quality(examples)
-    model.save(output_path(spark, output, "call_quality_model"))
+    model.save(spark, output_path(spark, output, "call_quality_model.json"))
     return score_calls(examples, model)
 
 
 def allele_fraction_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each calling program's noise, heterozygous and homozygous calls lie, to calibrate the fraction threshold."""
+    """Where each caller's noise, heterozygous and homozygous calls lie, to calibrate the fraction threshold."""
     data = DataFolder(spark, data_dir)
     return fit_mixtures(read_count_histogram(biallelic_calls(data.records), data.deliveries))
 
@@ -56,6 +58,10 @@ def ancestry_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_gene_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gene's association with disease, allowing for ancestry, sex, study, and declared and hidden kinship."""
     data = DataFolder(spark, data_dir)
-    related = with_kin_group(data.biospecimens, rare_variant_links(data.carried()))
-    people, covariates = with_covariates(related.where("affected IS NOT NULL"), ancestry_components(spark, data_dir))
-    return association_test(data.deleterious(), people, covariates)
+    carriers, related, components = side_by_side(
+        spark,
+        lambda: materialize(gene_carriers(data.deleterious())),
+        lambda: with_kin_group(data.biospecimens, rare_variant_links(data.carried())),
+        lambda: materialize(ancestry_components(spark, data_dir)),
+    )
+    return association_test(carriers, *with_covariates(related.where("affected IS NOT NULL"), components))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses import quality
-from genosieve.analyses.cohort import likely_artifacts
+from genosieve.analyses.cohort import allele_counts, likely_artifacts, variant_copies
 from genosieve.analyses.summaries import assay_quantiles
+from genosieve.analyses.zygosity import contamination, heterozygote_balance
 from genosieve.plans.folder import DataFolder
 
 
@@ -31,6 +32,18 @@ def sex_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.infer_sex(data.carried(), data.biospecimens)
 
 
+def sample_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's share of reads from somebody else, which lowers allele fractions and makes false heterozygotes."""
+    return contamination(DataFolder(spark, data_dir).carried())
+
+
+def hardy_weinberg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's heterozygotes beside the number that its frequency predicts, to expose mapping artifacts."""
+    data = DataFolder(spark, data_dir)
+    cohort_size = data.sequenced().count()
+    return heterozygote_balance(allele_counts(variant_copies(data.carried()), cohort_size), cohort_size)
+
+
 def redelivery_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each re-delivered file against the biospecimen's previous one, to catch mix-ups before it replaces results."""
     data = DataFolder(spark, data_dir)

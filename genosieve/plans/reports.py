@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses import findings
+from genosieve.jobs.cohort_run import CohortRun
 from genosieve.operators.annotation import canonical_consequences
 from genosieve.operators.calls import first_sample_calls
 from genosieve.operators.filtering import report_layout, sample_names
@@ -22,6 +23,20 @@ def sorted_cohort_report(
     return with_sort_rank(rows)
 
 
+def cohort_run_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, sittings: int = 2
+) -> DataFrame:
+    """Filter all loaded files in several sittings, and return the ledger of finished files.
+
+    Each sitting stops after its share of the files. The next starts anew from nothing but the stored ledger, just
+    as it would after a failure.
+    """
+    data, path = DataFolder(spark, data_dir), output_path(spark, output, "cohort_run")
+    for left in range(sittings, 0, -1):
+        CohortRun(spark, path).run(data.records, data.sources, batches=left, stop_after=1)
+    return CohortRun(spark, path).ledger()
+
+
 def report_sample_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample that each loaded file's report would be named after, to spot files that would be "unknown"."""
     data = DataFolder(spark, data_dir)

@@ -48,6 +48,6 @@ def same_residue_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinical_evidence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finding graded from benign to pathogenic by frequency, predictions, databases, inheritance and segregation."""
+    """Every finding graded from benign to pathogenic by frequency, predictions, databases and family evidence."""
     data = DataFolder(spark, data_dir)
     return grade(gather_evidence(data.records, data.sources, data.biospecimens))

@@ -1,0 +1,7 @@
+SELECT file_id, count(*) AS sites,
+       sum(ad[1]) / sum((ad[1]::BIGINT + ad[2]) * (1 - max_gnomad_topmed)) AS foreign_share,
+       CASE WHEN sites >= 5 THEN foreign_share > 0.05 END AS contaminated
+FROM {{carried}}
+WHERE chromosome IN (SELECT range::VARCHAR FROM range(1, 23)) AND variant_allele_fraction > 0.8
+      AND max_gnomad_topmed BETWEEN 0.1 AND 0.9 AND ad[1]::BIGINT + ad[2] >= 20
+GROUP BY file_id

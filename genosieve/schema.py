@@ -9,6 +9,11 @@ from genosieve.errors import InputError
 # A variant: chromosome without "chr", 1-based start, reference allele and one alternate allele.
 VARIANT = ("chromosome", "start", "reference", "alternate")
 
+# Where a VCF record lies and what it changes; this `start` is 0-based.
+SITE_COLUMNS = ("contig_name", "start", "reference_allele", "alternate_alleles")
+# The columns of a call, and the field of a record's genotype that each is taken from.
+GENOTYPE_FIELDS = {"ad": "allele_depths", "dp": "depth", "calls": "calls"}
+
 GNOMAD_FREQUENCY = "info_gnomad_3_1_1_af"
 TOPMED_FREQUENCY = "info_topmed_af"
 

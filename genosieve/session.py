@@ -1,10 +1,20 @@
-"""A Spark session with the settings that these jobs run best with. Results do not depend on any of them."""
+"""The Spark session: the settings these jobs run best with, and running independent steps at the same time."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
+# No result depends on any of these.
 RECOMMENDED = {
     # Report names carry the session's date.
     "spark.sql.session.timeZone": "UTC",
+    # The rows of one hot variant compress tenfold, so Spark's default of 256 MB would leave minutes of work unsplit.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The JVM never compiles a longer method, and separate operators beat an interpreted whole stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that must never repeat an alert keep state without end, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,3 +30,14 @@ def get_session(name: str = "genosieve") -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other at the same time, and return their results in order.
+
+    One step's tasks fill the executors that another leaves idle. If a step fails, its error is raised once all
+    have ended. Jobs stay in the caller's job group, so cancelling that cancels them.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

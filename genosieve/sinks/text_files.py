@@ -1,61 +1,67 @@
-"""Writing many named, ordered text files at once."""
+"""Writing many named, ordered text files at once.
+
+Spark's own writers choose their file names, and renaming afterwards would be a loop over all files on one
+machine. Here Spark groups and sorts the lines, and each task streams them into files under their final names.
+"""
 
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.sources import bgzf
 from genosieve.sources.storage import Location, task_file_system
 
 
-def write_text_files(
-    rows: DataFrame, line: Column, order: Sequence[Column | str], folder: str, gzip_level: int = 6
-) -> None:
-    """Write each row's `line` to the file `name` below `folder`, in the given order; as BGZF if the name ends in .gz.
+def write_text_files(lines: DataFrame, order: Sequence[str], folder: str, header: str | None = None) -> None:
+    """Write each `line` to the file `name` below `folder`, ordered by the given columns and after the header.
 
-    Spark's own writers choose their file names and give a file to one task. Here the lines of all files are
-    sorted and compressed together in ranges, so a huge file is shared by many tasks. Only the finished chunks
-    meet in one task, which streams them into the file; gzip members may simply follow each other.
+    A name that ends in .gz gives block gzip. A null line writes nothing, but makes its file exist. A file is
+    written by one task; see `write_text_pieces` for files that are too large for that.
     """
-    ordered = rows.orderBy("name", *order).select("name", F.monotonically_increasing_id(), line)
-    chunks = ordered.mapInArrow(partial(_pack_chunks, gzip_level), "name string, place long, content binary")
-    write = partial(_write_chunks, Location(rows.sparkSession, folder).uri())
-    written = chunks.repartition("name").sortWithinPartitions("name", "place").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    _write_sorted(lines.repartition("name").sortWithinPartitions("name", *order), folder, header)
 
 
-def _pack_chunks(gzip_level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names, places, lines = batch.columns
-        runs = pc.run_end_encode(names)
-        borders = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
-        texts = pc.binary_join(pa.ListArray.from_arrays(borders, lines.cast(pa.binary())), b"\n")
-        contents = [
-            bgzf.compress(text + b"\n", gzip_level) if name.endswith(".gz") else text + b"\n"
-            for name, text in zip(runs.values.to_pylist(), texts.to_pylist())
-        ]
-        yield pa.record_batch({"name": runs.values, "place": places.take(borders[:-1]), "content": contents})
-
-
-def _write_chunks(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_text_pieces(
+    lines: DataFrame, order: Sequence[str], folder: str, suffix: str, header: str | None = None
+) -> None:
+    """Like `write_text_files`, but each `name` becomes a folder of pieces in name order, written by many tasks."""
+    piece = F.format_string("%s/part-%06d%s", "name", F.spark_partition_id(), F.lit(suffix))
+    _write_sorted(lines.orderBy("name", *order).withColumn("name", piece), folder, header)
+
+
+def _write_sorted(lines: DataFrame, folder: str, header: str | None) -> None:
+    opening = [] if header is None else [f"{header}\n".encode()]
+    write = partial(_write_files, Location(lines.sparkSession, folder).uri(), opening)
+    ended = lines.selectExpr("name", r"binary(coalesce(concat(line, '\n'), '')) AS text")
+    ended.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _write_files(folder_uri: str, opening: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = task_file_system(folder_uri)
-    chunks = (chunk for batch in batches for chunk in zip(batch["name"].to_pylist(), batch["content"]))
-    for name, own_chunks in groupby(chunks, key=lambda chunk: chunk[0]):
+    for name, runs in groupby(_runs(batches), key=itemgetter(0)):
         path = posixpath.join(folder, name)
+        texts = chain(opening, (text for _, text in runs))
         # A task that is lost halfway leaves only a hidden draft; its retry writes the file anew.
         draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
         files.create_dir(posixpath.dirname(path))
         with files.open_output_stream(draft, compression=None) as stream:
-            for _, content in own_chunks:
-                stream.write(content.as_buffer())
-            if name.endswith(".gz"):
-                stream.write(bgzf.compress(b""))
+            stream.writelines(bgzf.compress(texts) if name.endswith(".gz") else texts)
         files.move(draft, path)
         yield pa.record_batch({"name": [name]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The name and the joined text of each run of lines that go to the same file."""
+    for batch in batches:
+        names = pc.run_end_encode(batch["name"])
+        borders = pa.array([0, *names.run_ends.to_pylist()], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"].cast(pa.binary())), b"")
+        yield from zip(names.values.to_pylist(), texts.to_pylist())

@@ -1,17 +1,17 @@
 """The four annotation sources, and ways to cut them down before they are combined."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from genosieve.errors import InputError
 from genosieve.functions.annotations import first_gene, is_canonical, is_disease_causing, is_pathogenic
 from genosieve.operators.joins import skew_join
 from genosieve.schema import CONSEQUENCE_COLUMNS, VARIANT
+from genosieve.session import side_by_side
 from genosieve.settings import KNOWN_SOURCES
 from genosieve.sources.tables import read_table
 
@@ -85,11 +85,10 @@ class AnnotationPaths:
     def read(self, spark: SparkSession, known_sources: Sequence[str] = KNOWN_SOURCES) -> AnnotationSources:
         """Open the needed sources side by side. A database that is not in `known_sources` is not touched."""
 
-        @inheritable_thread_target(spark)
         def open_source(name: str) -> DataFrame:
             table_format = self.formats.get(name, self.table_format)
             return read_table(spark, name, getattr(self, name), table_format, REQUIRED_COLUMNS[name])
 
         names = ("consequences", "dbnsfp", *known_sources)
-        with ThreadPoolExecutor(len(names)) as pool:
-            return AnnotationSources(**dict(zip(names, pool.map(open_source, names))))
+        opened = side_by_side(spark, *(partial(open_source, name) for name in names))
+        return AnnotationSources(**dict(zip(names, opened)))

@@ -6,13 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.errors import InputError
-from genosieve.sources.storage import Location
+from genosieve.sources.storage import Location, escape_glob
 
 _PREFIX = "batch-"
 
 
 class BatchFolder:
-    """A folder laid out as `batch-<number>/<table>/*.parquet`.
+    """A folder laid out as `batch-<number>/<table>/*.parquet`, with numbers that count up from 0.
 
     A batch is written under a hidden name and then renamed, so all its tables appear together or not at all.
     Published batches never change. Like a streaming checkpoint, this needs one writer at a time and a file
@@ -23,39 +23,45 @@ class BatchFolder:
         self.spark = spark
         self.folder = Location(spark, path)
 
-    def numbers(self) -> list[int]:
-        """The numbers of the published batches, rising."""
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX))
+    def count(self) -> int:
+        """How many batches are published."""
+        return sum(name.startswith(_PREFIX) for name in self.folder.names())
 
     def has(self, number: int) -> bool:
         """Whether this batch is published."""
-        return self._batch(number).exists()
+        return self.location(number).exists()
+
+    def is_empty(self) -> bool:
+        """Whether nothing is published yet."""
+        return not self.has(0)
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Give a path to write a batch's tables under, and publish them if the block ends without an error."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
+        target = self.location(self.count() if number is None else number)
         attempt = self.folder.new_folder(".attempt")
         try:
             yield attempt.path
-            attempt.move_to(self._batch(number))
+            attempt.move_to(target)
         except BaseException:
             attempt.remove()
             raise
 
-    def read(self, table: str) -> DataFrame:
-        """One table's rows from all published batches."""
-        return self._read(table, self.numbers())
+    def read(self, table: str, number: int | None = None) -> DataFrame:
+        """One table's rows from the given batch, or from all that are published by now."""
+        if self.is_empty():
+            raise InputError(f"nothing has been written to {self.folder.path} yet")
+        batch = f"{_PREFIX}*" if number is None else _batch_name(number)
+        return self.spark.read.parquet(f"{escape_glob(self.folder.path)}/{batch}/{table}")
 
     def read_latest(self, table: str) -> DataFrame:
         """One table's rows from the newest batch, for tables that each batch writes whole."""
-        return self._read(table, self.numbers()[-1:])
+        return self.read(table, self.count() - 1)
+
+    def location(self, number: int) -> Location:
+        """The folder of a batch."""
+        return self.folder.child(_batch_name(number))
 
-    def _read(self, table: str, numbers: list[int]) -> DataFrame:
-        if not numbers:
-            raise InputError(f"nothing has been written to {self.folder.path} yet")
-        return self.spark.read.parquet(*(f"{self._batch(number).path}/{table}" for number in numbers))
 
-    def _batch(self, number: int) -> Location:
-        return self.folder.child(f"{_PREFIX}{number:06d}")
+def _batch_name(number: int) -> str:
+    return f"{_PREFIX}{number:06d}"

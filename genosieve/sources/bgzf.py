@@ -25,17 +25,22 @@ _HEADER_BYTES, _TRAILER_BYTES, _MAX_BLOCK_BYTES = 18, 8, 1 << 16
 # So much text fits a block even if it does not compress at all.
 BLOCK_TEXT_BYTES = 0xFF00
 _BUFFER_BYTES = 1 << 20
+# About twice as fast as the default level, for files that are a few percent larger.
+_COMPRESSION_LEVEL = 4
 
 
-def compress(text: bytes, level: int = 6, block_text_bytes: int = BLOCK_TEXT_BYTES) -> bytes:
-    """The text as BGZF blocks. Empty text gives the empty block that marks the end of a file."""
-    blocks = []
-    for begin in range(0, max(len(text), 1), block_text_bytes):
-        piece = text[begin : begin + block_text_bytes]
-        packed = zlib.compress(piece, level, wbits=-zlib.MAX_WBITS)
-        size = _HEADER_BYTES + len(packed) + _TRAILER_BYTES
-        blocks += [_HEADER, struct.pack("<H", size - 1), packed, struct.pack("<II", zlib.crc32(piece), len(piece))]
-    return b"".join(blocks)
+def compress(texts: Iterable[bytes], block_text_bytes: int = BLOCK_TEXT_BYTES) -> Iterator[bytes]:
+    """The texts, one after the other, as the blocks of a BGZF file, with the empty block that marks its end."""
+    for text in texts:
+        for begin in range(0, len(text), block_text_bytes):
+            yield _block(text[begin : begin + block_text_bytes])
+    yield _block(b"")
+
+
+def _block(text: bytes) -> bytes:
+    packed = zlib.compress(text, _COMPRESSION_LEVEL, wbits=-zlib.MAX_WBITS)
+    size = _HEADER_BYTES + len(packed) + _TRAILER_BYTES
+    return _HEADER + struct.pack("<H", size - 1) + packed + struct.pack("<II", zlib.crc32(text), len(text))
 
 
 def read_lines(files: DataFrame, split_bytes: int) -> DataFrame:

@@ -50,6 +50,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Create a folder under a name that no other run uses."""
         return OwnFolder(self, prefix)
@@ -105,7 +113,7 @@ def output_path(spark: SparkSession, path: str | None, name: str) -> str:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from genosieve.functions import vcf
 from genosieve.functions.text import to_number
 from genosieve.operators.joins import skew_join
-from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY
+from genosieve.schema import GENOTYPE_FIELDS, GNOMAD_FREQUENCY, SITE_COLUMNS, TOPMED_FREQUENCY, require_columns
+from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 
 # What can be wrong with a data line by itself, whatever its file's header says.
 _OWN_PROBLEM = rf"""
@@ -44,18 +45,16 @@ def parse_records(lines: DataFrame, headers: DataFrame, info_types: Mapping[str,
 
     The two frequencies are always there. Each further key of `info_types` adds a column `info_<key>` of that type.
     """
-    good = _good_lines(lines, headers)
-    genotypes = F.zip_with(
-        "samples",
-        F.transform("sample_fields", lambda sample: F.split(sample, ":")),
-        lambda name, values: vcf.parse_genotype(name, F.col("format_keys"), values),
-    )
+    fields = ", ".join(f"{value} AS {name}" for name, value in vcf.genotype_fields().items())
+    genotypes = f"""
+        zip_with(samples, transform(sample_fields, sample -> split(sample, ':')),
+                 (name, sample_values) -> struct(name AS sample_id, {fields}))"""
     columns = _site_columns("array<double>")
     for key, column_type in (info_types or {}).items():
         name = "info_" + re.sub(r"\W", "_", key).lower()
-        columns.setdefault(name, vcf.info_value(F.get("fields", vcf.INFO), key, column_type))
-    parsed = good.withColumns(columns | {"parsed": genotypes})
-    return parsed.select("file_id", "line_no", *columns, vcf.evaluated_once(F.col("parsed")).alias("genotypes"))
+        columns.setdefault(name, vcf.info_value(_field(vcf.INFO), key, column_type))
+    parsed = _good_lines(lines, headers).withColumns(columns)
+    return parsed.selectExpr("file_id", "line_no", *columns, f"{_evaluated_once(genotypes)} AS genotypes")
 
 
 def parse_samples(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -67,31 +66,46 @@ def parse_samples(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode_outer(sample_fields) AS (place, sample)")
         .selectExpr("*", "coalesce(place + 1, 0) AS sample_no", "split(sample, ':') AS sample_values")
     )
-    genotype = vcf.parse_genotype(F.get("samples", "place"), F.col("format_keys"), F.col("sample_values"))
-    return sampled.withColumn("genotype", genotype).select("file_id", "line_no", "sample_no", *site, "genotype.*")
+    genotype = (f"{value} AS {name}" for name, value in vcf.genotype_fields().items())
+    return sampled.selectExpr("file_id", "line_no", "sample_no", *site, "get(samples, place) AS sample_id", *genotype)
 
 
-def parse_without_header(lines: DataFrame) -> DataFrame:
-    """Add to every line the record that it seems to be, with its first sample only, and that one unnamed.
+def parse_without_header(lines: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add to every line the site that it seems to describe, and the `ad`, `dp` and `calls` of its first sample.
 
-    The record is real if the line is `well_formed` and its `field_count` equals that of its file's header.
+    These are real if the line is `well_formed` and its `field_count` equals that of its file's header.
     """
     split = _split_fields(lines, all_samples=False).selectExpr(
         "*",
         f"split(get(fields, {vcf.FORMAT}), ':') AS format_keys",
         f"split(get(fields, {vcf.FIRST_SAMPLE}), ':') AS sample_values",
     )
-    genotype = vcf.parse_genotype(F.lit(None).cast("string"), F.col("format_keys"), F.col("sample_values"))
-    well_formed = vcf.is_data_line() & F.expr(_OWN_PROBLEM).isNull()
-    return split.withColumns(_site_columns("double") | {"genotypes": F.array(genotype), "well_formed": well_formed})
+    genotype = vcf.genotype_fields()
+    call = {name: F.expr(genotype[field]) for name, field in GENOTYPE_FIELDS.items()}
+    well_formed = vcf.is_data_line() & F.expr(f"{_OWN_PROBLEM} IS NULL")
+    parsed = split.withColumns(_site_columns("double") | call | {"well_formed": well_formed})
+    site = (*SITE_COLUMNS, "filters", "split_from_multi_allelic", *settings.frequency_columns)
+    needed = ", ".join((*lines.columns, "field_count", "well_formed", *site, *call))
+    require_columns(parsed, site, "VCF text")
+    return parsed.selectExpr(f"{_evaluated_once(f'struct({needed})')} AS parsed").select("parsed.*")
+
+
+def _evaluated_once(value: str) -> str:
+    """The same SQL value, behind a one-row generator.
+
+    Spark copies a column's expression into every later filter that mentions it, which would parse a line a dozen
+    times, but it cannot move a filter below a generator. The generator also begins a new method in the generated
+    code, which keeps each one short enough for the JVM to compile.
+    """
+    return f"explode(array({value}))"
 
 
 def _split_fields(lines: DataFrame, all_samples: bool) -> DataFrame:
-    fields = F.split(vcf.line_text(), "\t", -1 if all_samples else vcf.FIRST_SAMPLE + 2)
+    fields = rf"split(text, '\t', {-1 if all_samples else vcf.FIRST_SAMPLE + 2})"
     rest = f"get(fields, {vcf.FIRST_SAMPLE + 1})"
     unsplit_tabs = rf"coalesce(octet_length({rest}) - octet_length(replace({rest}, '\t')), 0)"
-    split = lines.select("*", vcf.evaluated_once(fields).alias("fields"))
-    return split.selectExpr("*", f"size(fields) + {unsplit_tabs} AS field_count")
+    split = lines.withColumn("text", vcf.line_text()).selectExpr("*", f"{_evaluated_once(fields)} AS fields")
+    return split.selectExpr("* EXCEPT (text)", f"size(fields) + {unsplit_tabs} AS field_count")
 
 
 def _good_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -103,15 +117,19 @@ def _good_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _field(place: int) -> Column:
+    return F.expr(f"get(fields, {place})")
+
+
 def _site_columns(gnomad_type: str) -> dict[str, Column]:
-    info = F.get("fields", vcf.INFO)
+    info = _field(vcf.INFO)
     return {
-        "contig_name": F.get("fields", vcf.CHROM),
+        "contig_name": _field(vcf.CHROM),
         "start": F.expr(f"try_cast(get(fields, {vcf.POS}) AS INT) - 1L"),
-        "reference_allele": F.get("fields", vcf.REF),
-        "alternate_alleles": vcf.split_list(F.get("fields", vcf.ALT), ","),
-        "qual": to_number(F.get("fields", vcf.QUAL), allow_nan=True),
-        "filters": vcf.split_list(F.get("fields", vcf.FILTER), ";"),
+        "reference_allele": _field(vcf.REF),
+        "alternate_alleles": vcf.split_list(_field(vcf.ALT), ","),
+        "qual": to_number(_field(vcf.QUAL), allow_nan=True),
+        "filters": vcf.split_list(_field(vcf.FILTER), ";"),
         "split_from_multi_allelic": vcf.info_value(info, vcf.SPLIT_KEY, "boolean"),
         GNOMAD_FREQUENCY: vcf.info_value(info, vcf.GNOMAD_KEY, gnomad_type),
         TOPMED_FREQUENCY: vcf.info_value(info, vcf.TOPMED_KEY, "double"),

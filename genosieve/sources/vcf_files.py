@@ -44,9 +44,8 @@ class VcfFiles:
         uris = pa.array([uri.replace(":///", ":/", 1) for uri in text.inputFiles()], pa.string())
 
         # Spark applies a filter on these columns while it lists the files, so each file is opened by one reader only.
-        unpacked_here = F.expr(
-            f"_metadata.file_name LIKE '%.bgz' OR _metadata.file_name LIKE '%.gz' AND _metadata.file_size > {split_bytes}"
-        )
+        is_large_gzip = f"_metadata.file_name LIKE '%.gz' AND _metadata.file_size > {split_bytes}"
+        unpacked_here = F.expr(f"_metadata.file_name LIKE '%.bgz' OR ({is_large_gzip})")
         lines = text.where(~unpacked_here).selectExpr(
             "_metadata.file_path AS file_id",
             "_metadata.file_block_start AS block",

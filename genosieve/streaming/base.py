@@ -1,17 +1,25 @@
 """What all streaming jobs share: exactly-once tables, joins with tables that stand still, and first sightings."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from genosieve.operators.joins import broadcast_join, salted_join
 from genosieve.sources.batches import BatchFolder
 from genosieve.sources.storage import materialize
 
 # The rows of a table that stands still are narrow; up to this many are broadcast.
 BROADCAST_ROWS = 1_000_000
-SALTS = 8
+
+
+class MicroBatch(NamedTuple):
+    """A micro-batch's number, from 0, and the path that its tables are to be written under."""
+
+    number: int
+    path: str
 
 
 class StreamJob:
@@ -29,16 +37,16 @@ class StreamJob:
         self.batches = BatchFolder(spark, f"{path}/tables")
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def _start(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Start the stream. `write(rows, path)` stores one micro-batch's tables below the given path."""
+    def _start(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, MicroBatch], None]) -> StreamingQuery:
+        """Start the stream. `write(rows, batch)` stores one micro-batch's tables."""
 
         def publish(rows: DataFrame, number: int) -> None:
             if self.batches.has(number):
                 # A stop came between publishing and checkpointing. The rows must still flow, to rebuild the state.
                 rows.write.format("noop").mode("append").save()
                 return
-            with self.batches.publish(number) as batch:
-                write(rows, batch)
+            with self.batches.publish(number) as path:
+                write(rows, MicroBatch(number, path))
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}/checkpoint")
         return writer.trigger(**self.trigger).foreachBatch(publish).start()
@@ -47,17 +55,10 @@ class StreamJob:
 def join_static(
     stream: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """An inner join with a table that stands still, which is computed once instead of in every micro-batch.
-
-    Stateful streams run without adaptive execution, so nothing would split a hot key. A table that is too large
-    to broadcast is therefore salted. The salt depends only on a row's values, which makes retries safe.
-    """
+    """An inner join with a table that stands still, which is computed once instead of in every micro-batch."""
     stored = materialize(table)
-    if stored.count() <= broadcast_rows:
-        return stream.join(F.broadcast(stored), list(keys))
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
-    copies = stored.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    join = broadcast_join if stored.count() <= broadcast_rows else salted_join
+    return join(stream, stored, keys)
 
 
 def sightings(stream: DataFrame) -> DataFrame:

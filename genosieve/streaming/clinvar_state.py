@@ -19,7 +19,8 @@ class ClinvarStateStream(StreamJob):
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow a stream of changes."""
         deleted = F.col("change_type") == "delete"
-        change = F.struct("changed_at", "change_id", deleted.alias("deleted"), (~deleted & is_pathogenic()).alias("pathogenic"))
+        pathogenic = ~deleted & is_pathogenic()
+        change = F.struct("changed_at", "change_id", deleted.alias("deleted"), pathogenic.alias("pathogenic"))
         states = (
             changes.where(is_valid_change())
             .select("name", "change_id", change.alias("change"))
@@ -27,10 +28,11 @@ class ClinvarStateStream(StreamJob):
             .groupBy("name")
             .agg(F.max("change").alias("deciding"), F.count("*").alias("change_count"))
         )
-        return self._start(states, "update", lambda rows, batch: rows.write.parquet(f"{batch}/states"))
+        return self._start(states, "update", lambda rows, batch: rows.write.parquet(f"{batch.path}/states"))
 
     def states(self) -> DataFrame:
         """Per name: its deciding change, whether that `deleted` it or left it `pathogenic`, and its `change_count`."""
-        newest = self.batches.read("states").groupBy("name").agg(*(F.max(c).alias(c) for c in ("deciding", "change_count")))
+        versions = self.batches.read("states").groupBy("name")
+        newest = versions.agg(F.max("deciding").alias("deciding"), F.max("change_count").alias("change_count"))
         fields = (f"deciding.{field}" for field in ("change_id", "changed_at", "deleted", "pathogenic"))
         return newest.select("name", *fields, "change_count")

@@ -1,6 +1,7 @@
 """Incoming records by day of calling and assay."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.operators.calls import first_sample_calls, is_carried_call
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.streaming.base import StreamJob, join_static
+from genosieve.streaming.base import MicroBatch, StreamJob
 
 
 class DailyIntakeStream(StreamJob):
     """Counts records, carried ones and late ones per UTC day and assay.
 
-    A late record still counts for its own day, so there is no watermark; the state grows by a few rows a day.
+    A micro-batch is folded to one row per file before it meets the delivery log, so no record is ever shuffled. The
+    result is added to the stored counts. A late record thus counts for its own day, however late it comes.
     """
 
     def start(
@@ -25,24 +27,26 @@ class DailyIntakeStream(StreamJob):
         late_after: datetime.timedelta = datetime.timedelta(hours=48),
     ) -> StreamingQuery:
         """Count a stream of `records`. Those of files that `deliveries` does not list are ignored."""
+        late_after_micros = late_after // datetime.timedelta(microseconds=1)
         days = deliveries.selectExpr(
             "file_id",
             "date_from_unix_date(int(floor(unix_seconds(called_at) / 86400))) AS call_date",
             "coalesce(assay, 'unknown') AS assay",
-            f"unix_micros(received_at) - unix_micros(called_at) > {late_after // datetime.timedelta.resolution} AS late",
+            f"unix_micros(received_at) - unix_micros(called_at) > {late_after_micros} AS late",
         )
-        calls = first_sample_calls(records, settings).select("file_id", "start", is_carried_call().alias("carried"))
-        counts = (
-            join_static(calls, days, ["file_id"])
-            .groupBy("call_date", "assay")
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if("carried").alias("carried"),
-                F.count_if("late").alias("late_records"),
-            )
-        )
-        return self._start(counts, "complete", lambda rows, batch: rows.write.parquet(f"{batch}/counts"))
+        calls = first_sample_calls(records, settings).select("file_id", is_carried_call().alias("carried"))
+        return self._start(calls, "append", partial(self._write_counts, days))
 
     def counts(self) -> DataFrame:
         """The counts after the latest micro-batch."""
         return self.batches.read_latest("counts")
+
+    def _write_counts(self, days: DataFrame, calls: DataFrame, batch: MicroBatch) -> None:
+        per_file = calls.groupBy("file_id").agg(F.count("*").alias("records"), F.count_if("carried").alias("carried"))
+        counts = per_file.join(days, "file_id").selectExpr(
+            "call_date", "assay", "records", "carried", "if(late, records, 0) AS late_records"
+        )
+        if batch.number > 0:
+            counts = counts.unionByName(self.batches.read("counts", batch.number - 1))
+        totals = (F.sum(name).alias(name) for name in ("records", "carried", "late_records"))
+        counts.groupBy("call_date", "assay").agg(*totals).write.parquet(f"{batch.path}/counts")

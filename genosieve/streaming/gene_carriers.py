@@ -1,7 +1,5 @@
 """Running counts of deleterious variants and their carriers per gene."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from genosieve.operators.annotation import KNOWN_ID_COLUMNS, Annotation
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.filtering import keep_deleterious
+from genosieve.operators.joins import salted_join
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.streaming.base import StreamJob, join_static, sightings
+from genosieve.sources.storage import materialize
+from genosieve.streaming.base import MicroBatch, StreamJob, sightings
 
 
 class GeneCarrierStream(StreamJob):
@@ -21,12 +21,14 @@ class GeneCarrierStream(StreamJob):
     members is ever held in one row. Each micro-batch adds its new members to the previous counts.
     """
 
-    def start(self, records: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
+    ) -> StreamingQuery:
         """Filter a stream of `records` and count what is kept."""
-        needed = {*VARIANT, "symbol", "pred_count_ratio_d2t", *KNOWN_ID_COLUMNS}
-        in_genes = annotation.rows.where("symbol IS NOT NULL").select([c for c in annotation.rows.columns if c in needed])
-        calls = carried_calls(records, settings).select("file_id", "biospecimen_id", *VARIANT, "max_gnomad_topmed")
-        members = keep_deleterious(calls, replace(annotation, rows=in_genes), settings, join=join_static).selectExpr(
+        ids = (name for name in KNOWN_ID_COLUMNS if name in annotation.rows.columns)
+        in_genes = annotation.rows.where("symbol IS NOT NULL").select(*VARIANT, "symbol", "pred_count_ratio_d2t", *ids)
+        stored = Annotation.stored(materialize(in_genes))
+        members = keep_deleterious(carried_calls(records, settings), stored, settings, salted_join).selectExpr(
             "symbol",
             f"stack(3, 'row', '', 'sample', biospecimen_id, 'variant', to_json(struct({', '.join(VARIANT)})))"
             " AS (kind, member)",
@@ -37,14 +39,14 @@ class GeneCarrierStream(StreamJob):
         """Per `symbol`: `report_rows`, `samples` and `variants` so far."""
         return self.batches.read_latest("counts")
 
-    def _write_counts(self, members: DataFrame, batch: str) -> None:
+    def _write_counts(self, members: DataFrame, batch: MicroBatch) -> None:
         changes = members.selectExpr(
             "symbol",
             "if(kind = 'row', seen, 0) AS report_rows",
             "bigint(kind = 'sample' AND is_new) AS samples",
             "bigint(kind = 'variant' AND is_new) AS variants",
         )
-        if self.batches.numbers():
-            changes = changes.unionByName(self.counts())
+        if batch.number > 0:
+            changes = changes.unionByName(self.batches.read("counts", batch.number - 1))
         totals = ("max(report_rows) AS report_rows", "sum(samples) AS samples", "sum(variants) AS variants")
-        changes.groupBy("symbol").agg(*map(F.expr, totals)).write.parquet(f"{batch}/counts")
+        changes.groupBy("symbol").agg(*map(F.expr, totals)).write.parquet(f"{batch.path}/counts")

@@ -16,13 +16,15 @@ class KnownAlertStream(StreamJob):
     per alert, not per record.
     """
 
-    def start(self, records: DataFrame, catalogue: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> StreamingQuery:
+    def start(
+        self, records: DataFrame, catalogue: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
+    ) -> StreamingQuery:
         """Watch a stream of `records` for the variants of `analyses.known_variants.known_catalogue`."""
-        calls = carried_calls(records, settings).where("biospecimen_id IS NOT NULL AND array_contains(adjusted_calls, 1)")
-        matches = join_static(calls.select("file_id", "biospecimen_id", *VARIANT), catalogue, VARIANT)
+        calls = carried_calls(records, settings).where("array_contains(adjusted_calls, 1)")
+        matches = join_static(calls.select("biospecimen_id", *VARIANT).dropna(), catalogue, VARIANT)
         columns = ["biospecimen_id", *catalogue.columns]
         alerts = sightings(matches.select(*columns)).where("is_new").select(*columns)
-        return self._start(alerts, "update", lambda rows, batch: rows.write.parquet(f"{batch}/alerts"))
+        return self._start(alerts, "update", lambda rows, batch: rows.write.parquet(f"{batch.path}/alerts"))
 
     def alerts(self) -> DataFrame:
         """All alerts so far."""

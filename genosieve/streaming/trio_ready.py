@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genosieve.analyses.families import trios
 from genosieve.operators.joins import skew_join
 from genosieve.sources.storage import write_table
-from genosieve.streaming.base import StreamJob
+from genosieve.streaming.base import MicroBatch, StreamJob
 
 
 class TrioReadyStream(StreamJob):
@@ -29,10 +29,10 @@ class TrioReadyStream(StreamJob):
         """Per ready child, its `family_id` and when the first (`first_at`) and the last member (`ready_at`) arrived."""
         return self.batches.read("announcements")
 
-    def _write(self, files: DataFrame, members: DataFrame, batch: str) -> None:
+    def _write(self, files: DataFrame, members: DataFrame, batch: MicroBatch) -> None:
         firsts = files.groupBy("member").agg(F.min("received_at").alias("arrived_at"))
-        earlier = self.batches.read("arrivals") if self.batches.numbers() else firsts.limit(0)
-        newcomers = write_table(firsts.join(earlier, "member", "left_anti"), f"{batch}/arrivals")
+        earlier = self.batches.read("arrivals") if batch.number > 0 else firsts.limit(0)
+        newcomers = write_table(firsts.join(earlier, "member", "left_anti"), f"{batch.path}/arrivals")
         arrived = newcomers.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false AS is_new"))
         ready = (
             skew_join(members, arrived, ["member"])
@@ -43,4 +43,4 @@ class TrioReadyStream(StreamJob):
                 F.expr("count(*) = 3 AND bool_or(is_new) AS just_completed"),
             )
         )
-        ready.where("just_completed").drop("just_completed").write.parquet(f"{batch}/announcements")
+        ready.where("just_completed").drop("just_completed").write.parquet(f"{batch.path}/announcements")

@@ -9,11 +9,12 @@ from genosieve.jobs.text_scan import scan_text
 from genosieve.jobs.vcf_reports import log_refusals
 from genosieve.operators.annotation import Annotation
 from genosieve.operators.filtering import judge_candidates, mark_candidates, report_layout
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.storage import escape_glob, working_folder, write_table
 from genosieve.sources.vcf_files import VcfFiles
 from genosieve.sources.vcf_headers import file_verdicts
-from genosieve.streaming.base import StreamJob
+from genosieve.streaming.base import MicroBatch, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # A moved file keeps its time stamp, and by default Spark would skip one that is a week older than the newest.
@@ -40,13 +41,18 @@ class VcfFilterStream(StreamJob):
         """
         mark = partial(mark_candidates, known=annotation.known, settings=settings)
 
-        def write(arrivals: DataFrame, batch: str) -> None:
+        def write(arrivals: DataFrame, batch: MicroBatch) -> None:
             paths = [escape_glob(file.path) for file in arrivals.collect()]
             files = VcfFiles.open(self.spark, paths) if paths else VcfFiles.none(self.spark)
             with working_folder(self.spark) as folder:
                 scan = scan_text(files.lines, settings, mark, folder)
-                report_layout(judge_candidates(scan.calls, annotation.rows, settings)).write.parquet(f"{batch}/rows")
-                log_refusals(write_table(file_verdicts(files.listed, scan.headers), f"{batch}/files"))
+                rows = report_layout(scan.confirmed(judge_candidates(scan.calls, annotation.rows, settings)))
+                verdicts = file_verdicts(files.listed, scan.headers)
+                side_by_side(
+                    self.spark,
+                    lambda: rows.write.parquet(f"{batch.path}/rows"),
+                    lambda: log_refusals(write_table(verdicts, f"{batch.path}/files")),
+                )
 
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE).load(inbox)

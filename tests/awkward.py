@@ -52,7 +52,8 @@ CONTIGS = {
     "900112v1": ["chrUn_ZQ900112v1"],
 }
 POSITIONS = [1, 500, 1500, 2500, 2501, 131_071, 131_072, 261_500, 262_143, 262_144, 262_500, 900_000, 5_000_000]
-ALLELES = [("A", "G"), ("A", "C"), ("C", "T"), ("c", "t"), ("AT", "A"), ("G", "GTT"), ("A", "*"), ("N", "A"), ("T", "T")]
+ODD_POSITIONS = ["0", "-5", "+5", " 5", "1e3", "", "2147483647", "2147483648", "٣"]
+ALLELES = [tuple(change.split(">")) for change in ("A>G", "A>C", "C>T", "c>t", "AT>A", "G>GTT", "A>*", "N>A", "T>T")]
 SYMBOLS = ["GENA", "GENB", "GENC", "Gena", "GEND", "GÉNE", "", None]
 FREQUENCIES = [None, None, 0.0, 0.00001, 0.00002, 0.00005, 0.0001, 0.0009, 0.001, 0.01, 0.3, -1.0, math.nan]
 DEPTHS = [[10, 10]] * 6 + [[20, 0]] * 5 + [[0, 30]] * 2 + [[8, 2], [2, 8], [7, 3], [3, 7], [9, 1], [95, 5], [50, 6]]
@@ -64,7 +65,8 @@ SIGNIFICANCES = [["Pathogenic"]] * 3 + [
     *(["Pathogenic/Likely_pathogenic"], ["pathogenic"], [None], None, ["other/LIKELY_PATHOGENIC"], [" Pathogenic"]),
 ]
 DISEASES = ["Ataxia, early", " ataxia, EARLY ? ?", 'Ödem ("mild")', "tab\tand\\slash", "Not provided", "", "?", None]
-PROTEIN_CHANGES = ["p.Ala41Thr", "p.Ala41Gly", "p.Ala41Ter", "p.Ala410Thr", "p.Gly7Arg", "p.Ala41=", "p.Ala41Thrfs", None]
+PROTEIN_CHANGES = ["p.Ala41Thr", "p.Ala41Gly", "p.Ala41Ter", "p.Ala410Thr", "p.Gly7Arg"]
+PROTEIN_CHANGES += ["p.Ala41=", "p.Ala41Thrfs", None]
 FREQUENCY_LINE = '##INFO=<ID=gnomad_3_1_1_AF,Number=A,Type=Float,Description="Frequency">'
 OTHER_HEADER_LINES = [
     '##INFO=<ID=LCR,Number=0,Type=Flag,Description="Repeat">',
@@ -78,7 +80,8 @@ OTHER_HEADER_LINES = [
     "# a comment",
 ]
 INFOS = [
-    *(".", "", "AF=0.5", "gnomad_3_1_1_AF=0.2", "gnomad_3_1_1_AF=1e-05,0.4", "gnomad_3_1_1_AF=.", "gnomad_3_1_1_AF=NaN"),
+    *(".", "", "AF=0.5"),
+    *("gnomad_3_1_1_AF=0.2", "gnomad_3_1_1_AF=1e-05,0.4", "gnomad_3_1_1_AF=.", "gnomad_3_1_1_AF=NaN"),
     *("gnomad_3_1_1_AF_popmax=0.5;gnomad_3_1_1_AF=.00002", "gnomad_3_1_1_AF=0;gnomad_3_1_1_AF=1", "gnomad_3_1_1_AF=1d"),
     *("gnomad_3_1_1_AF;gnomad_3_1_1_AF=1", "x_gnomad_3_1_1_AF=0.5", "OLD_MULTIALLELIC", "A=1;OLD_MULTIALLELIC=1:2:A/C"),
     *("NOTE=OLD_MULTIALLELIC", "OLD_MULTIALLELIC_X=1", "gnomad_3_1_1_AF=inf", "NOTE=" + "é" * 3000),
@@ -114,16 +117,18 @@ class _Maker:
         chromosomes = ["1", "1", "1", "2", "2", "X", *CONTIGS]
         self.variants = [(self.pick(chromosomes), self.pick(POSITIONS), *self.pick(ALLELES)) for _ in range(150)]
         self.people = [f"S{number:02d}" for number in range(24)] + ["s/ü"]
-        self.parents = {child: (self.pick([*self.people, None]), self.pick([*self.people, "gone"])) for child in self.people}
+        fathers, mothers = [*self.people, None], [*self.people, "gone"]
+        self.parents = {child: (self.pick(fathers), self.pick(mothers)) for child in self.people}
         self.owners = {file_id: self.pick([*self.people, "stranger", None]) for file_id in range(1, 61)}
         self.mutations = [self._mutation() for _ in range(40)]
 
     def vcf_records(self) -> list[tuple]:
         sizes = {file_id: self.pick([1, 5, 40, 40, 50, 60, 200]) for file_id in range(1, 45)}
-        return self._with_repeats([self._record(file_id) for file_id, size in sizes.items() for _ in range(size)])
+        records = [self._record(file_id) for file_id, size in sizes.items() for _ in range(size)]
+        return self._with_repeats(records) + self._homozygous_stretches()
 
     def vcf_lines(self) -> list[tuple]:
-        return [(file_id, *numbered) for file_id in range(45, 61) for numbered in enumerate(self._text(file_id), start=1)]
+        return [(file_id, *line) for file_id in range(45, 61) for line in enumerate(self._text(file_id), start=1)]
 
     def vcf_files(self) -> list[tuple]:
         rows = []
@@ -216,11 +221,13 @@ class _Maker:
     def _mutation(self) -> tuple:
         variant = tuple(self.pick([part] * 25 + [None]) for part in self._variant())
         name = self.pick([*(f"H{number}" for number in range(30)), "A1", None, None])
-        return (*variant, name, self.pick(["DM", "DM", "DM?", "dm", "DFP", None]), self.pick(DISEASES), self.pick(SYMBOLS))
+        variant_class = self.pick(["DM", "DM", "DM?", "dm", "DFP", None])
+        return (*variant, name, variant_class, self.pick(DISEASES), self.pick(SYMBOLS))
 
     def _genotype(self, sample: str | None) -> dict | None:
         depths = self.pick([*DEPTHS * 3, *ODD_DEPTHS, HUGE_DEPTHS])
-        values = (sample, self.pick(CALLS), False, depths, self.pick([None, -1, 0, 20, 21, 35, 90]), self.pick([None, 5, 99]))
+        calls, depth = self.pick(CALLS), self.pick([None, -1, 0, 20, 21, 35, 90])
+        values = (sample, calls, False, depths, depth, self.pick([None, 5, 99]))
         return self.pick([dict(zip(_GENOTYPE, values))] * 40 + [None])
 
     def _record(self, file_id: int) -> tuple:
@@ -242,6 +249,12 @@ class _Maker:
             *(frequencies, self.pick(FREQUENCIES), self.pick([genotypes] * 40 + [None, []])),
         )
 
+    def _homozygous_stretches(self) -> list[tuple]:
+        """One sample that is homozygous at every position of chromosome 3, and called heterozygous at one as well."""
+        depths = [(start, [0, 30]) for start in POSITIONS] + [(2500, [15, 15])]
+        genotypes = [(start, dict(zip(_GENOTYPE, ("S00", [1, 1], False, reads, 30, 99)))) for start, reads in depths]
+        return [(44, "chr3", start, "A", ["G"], 50.0, ["PASS"], False, [0.3], 0.3, [own]) for start, own in genotypes]
+
     def _text(self, file_id: int) -> list[str]:
         samples = [self.owners[file_id] or "", "father", "mother"][: (1, 3, 1, 1, 0)[file_id % 5]]
         names = "#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT".split()[: 9 if samples or file_id % 2 else 8] + samples
@@ -256,7 +269,7 @@ class _Maker:
         keys = self.pick([["GT", "AD", "DP", "GQ"]] * 4 + [["DP", "GT", "GQ", "AD"], ["GT"], ["AD", "AD", "GT"]])
         fields = [
             self.pick(CONTIGS[chromosome]),
-            self.pick([str(start)] * 40 + [f"00{start}", "0", "-5", "+5", " 5", "1e3", "", "2147483647", "2147483648", "٣"]),
+            self.pick([str(start)] * 40 + [f"00{start}", *ODD_POSITIONS]),
             ".",
             self.pick([reference] * 30 + ["", ".", "AR"]),
             self.pick([alternate] * 12 + [".", f"{alternate},C", ""]),

@@ -17,7 +17,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection.sql(sql).to_arrow_table()
 
 
@@ -30,7 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -19,6 +19,8 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that any result which depends on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -29,20 +31,19 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Changes session settings for one test."""
-    before = {}
+    """Changes session settings for one test. Whatever else the test changes is put back too."""
+    before = spark.conf.getAll
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
-        if value is None:
+    for key, value in spark.conf.getAll.items():
+        if key not in before:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+        elif value != before[key]:
+            spark.conf.set(key, before[key])
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +61,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["supplied", "awkward"])
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["supplied", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

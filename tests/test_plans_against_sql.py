@@ -1,24 +1,43 @@
-"""Every plan that SQL can state returns what that SQL returns, on the supplied and on the awkward tables."""
+"""Every plan that SQL can state returns what that SQL returns, and every plan copes with empty tables."""
 
-import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
-from genosieve.plans import annotation, cohort, families, filtering, intake, quality, reports, second_look, sql
+from genosieve.plans import sql
+from genosieve.plans.catalogue import PLANS
 from tests.comparison import assert_same_rows, run_sql
 
-PLANS = {
-    name: plan
-    for module in (annotation, cohort, families, filtering, intake, quality, reports, second_look)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__
-}
 STATED = sorted(entry.name.removesuffix(".sql") for entry in files(sql).iterdir() if entry.name.endswith(".sql"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the plans of all selected tests, a few at a time, since one small plan leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, data_dir):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["supplied_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_plan_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(sql.statement(name), data_dir)
+def test_plan_equals_its_sql(request, results, name, folder):
+    expected = run_sql(sql.statement(name), request.getfixturevalue(folder))
     assert expected.num_rows > 0, "the tables do not exercise this plan"
-    assert_same_rows(PLANS[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_runs_on_empty_tables(results, name, folder):
+    assert results[name, folder].result().num_rows == (36 if name == "threshold_sweep" else 0)
