@@ -1,9 +1,9 @@
 """Counting over the whole cohort: carriers, allele frequencies, artifacts and gene burden."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.genotypes import alternate_copies, passed_filters
+from genosieve.functions.genotypes import passed_filters
 from genosieve.functions.statistics import log_factorial
 from genosieve.operators.filtering import is_rare
 from genosieve.operators.joins import skew_join
@@ -28,8 +28,7 @@ def with_sample_counts(variants: DataFrame, carried: DataFrame) -> DataFrame:
 
 def variant_copies(carried: DataFrame) -> DataFrame:
     """Each biospecimen's `copies` (1 or 2) of each variant it has; the most that any of its files shows."""
-    called = carried.withColumn("copies", alternate_copies("adjusted_calls"))
-    per_sample = called.where("biospecimen_id IS NOT NULL").groupBy("biospecimen_id", *VARIANT)
+    per_sample = carried.where("biospecimen_id IS NOT NULL").groupBy("biospecimen_id", *VARIANT)
     return per_sample.agg(F.max("copies").alias("copies")).where("copies > 0")
 
 
@@ -99,9 +98,13 @@ def with_fisher_p_value(tables: DataFrame) -> DataFrame:
         "greatest(case_carriers, expected - reach) AS lowest",
         "least(drawn, cases, greatest(case_carriers, expected) + reach) AS highest",
     )
-    margins = ("cases", "controls", "drawn", "cases + controls - drawn")
-    cells = ("hits", "cases - hits", "drawn - hits", "controls - drawn + hits", "cases + controls")
-    tail = F.least(F.sum(F.exp(sum(map(log_factorial, margins)) - sum(map(log_factorial, cells)))), F.lit(1.0))
+    margins = _log_factorials("cases, controls, drawn, cases + controls - drawn")
+    cells = _log_factorials("hits, cases - hits, drawn - hits, controls - drawn + hits, cases + controls")
+    tail = F.least(F.sum(F.exp(margins - cells)), F.lit(1.0))
     terms = spans.withColumn("hits", F.explode(F.sequence("lowest", "highest")))
     summed = terms.groupBy(*tables.columns).agg(tail.alias("p_value"))
     return summed.withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE}D, 0D, p_value)"))
+
+
+def _log_factorials(numbers: str) -> Column:
+    return F.aggregate(F.expr(f"array({numbers})"), F.lit(0.0), lambda total, n: total + log_factorial(n))

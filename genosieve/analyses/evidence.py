@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.analyses.families import is_de_novo, parental_origin, segregation, trio_calls
+from genosieve.analyses.findings import finding_carriers
 from genosieve.analyses.known_variants import COHORT_FREQUENCIES, benign_variants, known_entries
 from genosieve.analyses.proximity import residue_support
 from genosieve.functions.annotations import impact_name, impact_rank
 from genosieve.functions.statistics import finite
 from genosieve.functions.text import joined_distinct
 from genosieve.functions.variants import variant_hash
+from genosieve.operators.annotation import combine
 from genosieve.operators.calls import sequenced_samples
 from genosieve.operators.filtering import filter_variants, is_rare
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
 from genosieve.sources.storage import materialize
@@ -79,21 +82,11 @@ def gather_evidence(
     records: DataFrame, sources: AnnotationSources, biospecimens: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per finding, all that the criteria ask about; null where nothing is known. Needs both databases."""
-    frequencies = (finite(F.col(name)) for name in ("max_gnomad_topmed", *COHORT_FREQUENCIES))
-    rows = materialize(
-        filter_variants(records, sources, settings)
-        .where("biospecimen_id IS NOT NULL")
-        .select(
-            *FINDING,
-            "symbol",
-            "pred_count_ratio_d2t",
-            impact_rank(F.col("vep_impact")).alias("impact"),
-            is_rare(settings).alias("rare"),
-            F.greatest(*frequencies).alias("frequency"),
-            F.expr("variation_id IS NOT NULL AS in_clinvar"),
-            F.expr("hgmd_id IS NOT NULL AND variant_class = 'DM' AS in_hgmd"),
-            F.expr("array_contains(adjusted_calls, 1) AS called"),
-        )
+    known = known_entries(sources.clinvar, sources.hgmd)
+    rows, residues = side_by_side(
+        records.sparkSession,
+        lambda: materialize(_row_evidence(filter_variants(records, sources, settings), settings)),
+        lambda: residue_support(sources.consequences, known),
     )
     findings = rows.groupBy(*FINDING).agg(
         joined_distinct("symbol").alias("symbols"),
@@ -102,12 +95,12 @@ def gather_evidence(
         F.max("frequency").alias("max_frequency"),
         *(F.bool_or(flag).alias(flag) for flag in ("rare", "in_clinvar", "in_hgmd")),
     )
-    residues = residue_support(sources.consequences, known_entries(sources.clinvar, sources.hgmd))
-    families = segregation(rows.where("called").select(*FINDING).distinct(), biospecimens, sequenced_samples(records))
+    inheritance = _inheritance(trio_calls(records, biospecimens, settings, combine(sources)), rows, settings)
+    families = segregation(finding_carriers(rows), biospecimens, sequenced_samples(records))
+    supported = residues.groupBy(*VARIANT).agg(F.bool_or("same_change").alias("same_change"))
+    findings = findings.join(inheritance, list(FINDING), "left")
     for facts, keys in (
-        (_inheritance(trio_calls(records, biospecimens, settings), rows, settings), FINDING),
-        (residues.groupBy(*VARIANT).agg(F.bool_or("same_change").alias("same_change")), VARIANT),
-        (benign_variants(sources.clinvar), VARIANT),
+        (supported.join(benign_variants(sources.clinvar), list(VARIANT), "full"), VARIANT),
         (biospecimens.select("biospecimen_id", "family_id", "affected"), ["biospecimen_id"]),
         (families, ["family_id", *VARIANT]),
     ):
@@ -115,6 +108,18 @@ def gather_evidence(
     return findings
 
 
+def _row_evidence(deleterious: DataFrame, settings: FilterSettings) -> DataFrame:
+    frequencies = (finite(F.col(name)) for name in ("max_gnomad_topmed", *COHORT_FREQUENCIES))
+    return deleterious.where("biospecimen_id IS NOT NULL").select(
+        *(*FINDING, "symbol", "copies", "pred_count_ratio_d2t"),
+        impact_rank(F.col("vep_impact")).alias("impact"),
+        is_rare(settings).alias("rare"),
+        F.greatest(*frequencies).alias("frequency"),
+        F.expr("variation_id IS NOT NULL AS in_clinvar"),
+        F.expr("hgmd_id IS NOT NULL AND variant_class = 'DM' AS in_hgmd"),
+    )
+
+
 def _inheritance(calls: DataFrame, rows: DataFrame, settings: FilterSettings) -> DataFrame:
     """Per finding in a trio: `de_novo`, and `in_trans` if the other parent gave another finding in the same gene."""
     gene = ["biospecimen_id", "symbol"]

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.genotypes import allele_fraction, alternate_reads, copies_by_fraction, informative_reads
+from genosieve.functions.genotypes import (
+    allele_fraction,
+    alternate_reads,
+    copies_by_fraction,
+    informative_reads,
+    reference_reads,
+)
 from genosieve.functions.text import joined_distinct
 from genosieve.functions.variants import is_autosomal, variant_label
 from genosieve.operators.annotation import Annotation
 from genosieve.operators.calls import first_sample_calls, is_plain_site
-from genosieve.operators.filtering import keep_deleterious
+from genosieve.operators.filtering import judge_candidates, screen_calls
 from genosieve.operators.graphs import shortest_paths
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
@@ -24,29 +30,35 @@ def trios(biospecimens: DataFrame) -> DataFrame:
     return biospecimens.where("father_id != mother_id AND biospecimen_id NOT IN (father_id, mother_id)")
 
 
-def trio_calls(records: DataFrame, biospecimens: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The first-sample calls at plain sites whose record also holds both parents, with the parents' depths."""
+def trio_calls(
+    records: DataFrame,
+    biospecimens: DataFrame,
+    settings: FilterSettings = DEFAULT_SETTINGS,
+    screened_for: Annotation | None = None,
+) -> DataFrame:
+    """The children's calls at plain sites of jointly called files, with each parent's depths in the same record.
+
+    A parent whom the record does not hold has null depths. With `screened_for`, calls that cannot pass the filter
+    on that annotation are dropped before they meet the sample sheet.
+    """
     joint = first_sample_calls(records.where("size(genotypes) >= 3"), settings).where(is_plain_site())
-    parents = trios(biospecimens).select("biospecimen_id", "father_id", "mother_id")
+    if screened_for:
+        joint = screen_calls(joint, screened_for, settings)
     slim = joint.selectExpr(
         "* EXCEPT (genotypes)", "genotypes.sample_id AS members", "genotypes.allele_depths AS member_depths"
     )
-    return (
-        skew_join(slim, parents, ["biospecimen_id"])
-        .where("array_contains(members, father_id) AND array_contains(members, mother_id)")
-        .selectExpr(
-            "* EXCEPT (members, member_depths)",
-            "get(member_depths, int(array_position(members, father_id)) - 1) AS father_ad",
-            "get(member_depths, int(array_position(members, mother_id)) - 1) AS mother_ad",
-        )
+    parents = trios(biospecimens).select("biospecimen_id", "father_id", "mother_id")
+    return skew_join(slim, parents, ["biospecimen_id"]).selectExpr(
+        "* EXCEPT (members, member_depths)",
+        "get(member_depths, int(array_position(members, father_id)) - 1) AS father_ad",
+        "get(member_depths, int(array_position(members, mother_id)) - 1) AS mother_ad",
     )
 
 
 def is_de_novo(min_reads: int = 10) -> Column:
     """Whether the child of a trio call carries a variant of which neither well-covered parent has a single read."""
-    child, father, mother = (informative_reads(depths) >= min_reads for depths in TRIO_DEPTHS)
-    unseen = (alternate_reads("father_ad") == 0) & (alternate_reads("mother_ad") == 0)
-    return F.col("carried") & child & father & mother & unseen
+    father, mother = ((alternate_reads(ad) == 0) & (reference_reads(ad) >= min_reads) for ad in TRIO_DEPTHS[1:])
+    return F.col("carried") & (informative_reads("ad") >= min_reads) & father & mother
 
 
 def parental_origin(settings: FilterSettings = DEFAULT_SETTINGS) -> Column:
@@ -61,27 +73,29 @@ def _trio_copies(settings: FilterSettings) -> list[Column]:
 
 
 def de_novo_variants(
-    calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
+    records: DataFrame, biospecimens: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Per file and child, the deleterious variants among the trio `calls` that arose anew."""
+    """Per file and child, the deleterious variants that arose anew."""
+    calls = trio_calls(records, biospecimens, settings, screened_for=annotation)
     return (
-        keep_deleterious(calls.where(is_de_novo()), annotation, settings)
+        judge_candidates(calls.where(is_de_novo()), annotation.rows, settings)
         .groupBy("file_id", "biospecimen_id", *VARIANT)
         .agg(F.max("variant_allele_fraction").alias("child_fraction"), joined_distinct("symbol").alias("symbols"))
     )
 
 
 def compound_heterozygotes(
-    calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
+    records: DataFrame, biospecimens: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per child and gene, each pair of deleterious variants of which one is from each parent.
 
     Both sides are distinct before they meet, so the join forms no pair that is not a row of the result.
     """
     gene = ["biospecimen_id", "symbol"]
+    calls = trio_calls(records, biospecimens, settings, screened_for=annotation)
     phased = calls.withColumn("origin", parental_origin(settings)).where("origin IS NOT NULL")
     inherited = checkpoint(
-        keep_deleterious(phased, annotation, settings)
+        judge_candidates(phased, annotation.rows, settings)
         .where("symbol IS NOT NULL")
         .select(*gene, "origin", variant_label().alias("variant"))
         .distinct()

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genosieve.functions.annotations import impact_name, impact_rank
-from genosieve.functions.genotypes import alternate_copies
 from genosieve.functions.text import joined_distinct
 from genosieve.operators.annotation import is_known
 from genosieve.operators.joins import skew_join
@@ -36,8 +35,8 @@ def fold_findings(deleterious: DataFrame) -> DataFrame:
 
 def finding_carriers(deleterious: DataFrame) -> DataFrame:
     """The findings whose calls do show the alternate allele, which uncalled genotypes don't."""
-    called = deleterious.where("biospecimen_id IS NOT NULL AND array_contains(adjusted_calls, 1)")
-    return called.select("biospecimen_id", *VARIANT).distinct()
+    findings = deleterious.where("biospecimen_id IS NOT NULL").groupBy("biospecimen_id", *VARIANT)
+    return findings.agg(F.max("copies").alias("copies")).where("copies > 0").drop("copies")
 
 
 def shortlist(findings: DataFrame, length: int = 10) -> DataFrame:
@@ -96,7 +95,7 @@ def two_hit_genes(deleterious: DataFrame) -> DataFrame:
     copies = (
         deleterious.where("biospecimen_id IS NOT NULL AND symbol IS NOT NULL")
         .groupBy("biospecimen_id", "symbol", *VARIANT)
-        .agg(F.max(alternate_copies("adjusted_calls")).alias("copies"))
+        .agg(F.max("copies").alias("copies"))
     )
     return (
         copies.groupBy("biospecimen_id", "symbol")

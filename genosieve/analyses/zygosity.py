@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.genotypes import alternate_copies, copies_by_fraction, informative_reads, reference_reads
+from genosieve.functions.genotypes import copies_by_fraction, informative_reads, reference_reads
 from genosieve.functions.variants import is_autosomal
 from genosieve.operators.ordered import position_block, sum_before, with_running
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
+from genosieve.sources.storage import materialize
 
 
 def contamination(
@@ -48,18 +49,18 @@ def heterozygote_balance(counts: DataFrame, cohort_size: int, min_inbreeding: fl
     return balance.withColumn("excess", F.col("inbreeding") < min_inbreeding)
 
 
-def homozygous_stretches(carried: DataFrame, min_sites: int = 5, min_length: int = 1_000_000) -> DataFrame:
+def homozygous_stretches(carried: DataFrame) -> DataFrame:
     """Each biospecimen's autosomal stretches of homozygous sites that no heterozygous site interrupts.
 
     A site is heterozygous if any call there is. Sites with equally many heterozygous sites before them lie in the
     same stretch, so one running count finds all stretches.
     """
     strand = ["biospecimen_id", "chromosome"]
-    called = carried.withColumn("copies", alternate_copies("adjusted_calls"))
-    sites = (
-        called.where(is_autosomal() & F.expr("biospecimen_id IS NOT NULL AND copies > 0"))
+    sites = materialize(
+        carried.where(is_autosomal() & F.col("biospecimen_id").isNotNull())
         .groupBy(*strand, "start")
-        .agg(F.expr("int(min(copies) = 1) AS heterozygous"))
+        .agg(F.expr("int(min(nullif(copies, 0)) = 1) AS heterozygous"))
+        .where("heterozygous IS NOT NULL")
     )
     numbered = with_running(
         sites, strand, ["start"], position_block("start"), stretch=sum_before(F.col("heterozygous"))
@@ -68,6 +69,18 @@ def homozygous_stretches(carried: DataFrame, min_sites: int = 5, min_length: int
         numbered.where("heterozygous = 0")
         .groupBy(*strand, "stretch")
         .agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"), F.count("*").alias("sites"))
-        .where(f"sites >= {min_sites} AND last_start - first_start + 1 >= {min_length}")
         .drop("stretch")
     )
+
+
+def run_totals(stretches: DataFrame, min_sites: int = 5, min_length: int = 1_000_000) -> DataFrame:
+    """Per biospecimen, its homozygous sites and its `runs`: the stretches with enough sites and enough bases."""
+    measured = stretches.selectExpr(
+        "*", "last_start - first_start + 1 AS bases", f"sites >= {min_sites} AND bases >= {min_length} AS is_run"
+    )
+    return measured.groupBy("biospecimen_id").agg(
+        F.expr("sum(sites) AS homozygous_sites"),
+        F.expr("max(sites) AS most_in_a_row"),
+        F.expr("count_if(is_run) AS runs"),
+        F.expr("sum(if(is_run, bases, 0)) AS run_bases"),
+    )

@@ -40,9 +40,10 @@ def is_carried(fraction: Column, calls: Column, min_fraction: float) -> Column:
     return F.coalesce(fraction >= min_fraction, calls != F.expr("array(0, 0)"))
 
 
-def alternate_copies(calls: Column | str) -> Column:
-    """How many of the calls name the alternate allele, at most 2."""
-    return F.least(F.size(calls) - F.size(F.array_remove(calls, 1)), F.lit(2))
+def alternate_copies(fraction: Column, calls: Column, min_fraction: float) -> Column:
+    """How many of the adjusted calls name the alternate allele, at most 2. An uncalled genotype has none."""
+    called = F.zeroifnull(F.size(calls) - F.size(F.array_remove(calls, 1)))
+    return F.coalesce(copies_by_fraction(fraction, min_fraction), F.least(called, F.lit(2)))
 
 
 def passed_filters(filters: Column) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def log_factorial(n: str) -> Column:
-    """ln(n!) of a SQL expression: exact up to 20, by Stirling's series above, good to double precision."""
-    x = f"CAST({n} AS DOUBLE)"
-    series = f"1 / (12 * {x}) - 1 / (360 * pow({x}, 3)) + 1 / (1260 * pow({x}, 5)) - 1 / (1680 * pow({x}, 7))"
-    stirling = f"({x} + 0.5D) * ln({x}) - {x} + {math.log(2 * math.pi) / 2}D + {series}"
-    return F.expr(f"if({x} <= 20, ln(factorial(CAST({n} AS INT))), {stirling})")
+def log_factorial(n: Column) -> Column:
+    """ln(n!): exact up to 20, by Stirling's series above, good to double precision."""
+    x = n.cast("double")
+    series = 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
+    stirling = (x + 0.5) * F.ln(x) - x + math.log(2 * math.pi) / 2 + series
+    return F.when(n <= 20, F.ln(F.factorial(n.cast("int")))).otherwise(stirling)
 
 
 def finite(value: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from genosieve.functions.genotypes import adjusted_calls, allele_fraction, is_carried
+from genosieve.functions.genotypes import adjusted_calls, allele_fraction, alternate_copies, is_carried
 from genosieve.functions.variants import chromosome_name, only_alternate
 from genosieve.schema import GENOTYPE_FIELDS, SITE_COLUMNS, require_columns
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
@@ -38,7 +38,7 @@ def with_genotype(variants: DataFrame, genotype: str) -> DataFrame:
 
 
 def with_adjusted_calls(genotyped: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add the allele fraction, the calls it supports, `carried` and the population frequency (0 if unknown)."""
+    """Add the allele fraction, the calls it supports, `copies`, `carried` and the frequency (0 if unknown)."""
     measured = genotyped.withColumns(
         {
             "variant_allele_fraction": allele_fraction("ad"),
@@ -46,7 +46,8 @@ def with_adjusted_calls(genotyped: DataFrame, settings: FilterSettings = DEFAULT
         }
     )
     evidence = (F.col("variant_allele_fraction"), F.col("calls"), settings.min_fraction)
-    return measured.withColumns({"adjusted_calls": adjusted_calls(*evidence), "carried": is_carried(*evidence)})
+    verdicts = {"adjusted_calls": adjusted_calls, "copies": alternate_copies, "carried": is_carried}
+    return measured.withColumns({name: verdict(*evidence) for name, verdict in verdicts.items()})
 
 
 def first_sample_calls(records: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:

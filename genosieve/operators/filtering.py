@@ -37,6 +37,16 @@ def mark_candidates(
     return screened.withColumn("candidate", is_rare(settings) | F.col("candidate"))
 
 
+def screen_calls(calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The calls that can pass at all, found without shuffling any.
+
+    A common call can only pass as a known variant, so the screen of those removes the bulk of a real cohort, and
+    with it the hot variants.
+    """
+    in_scope = annotation.scope.apply(calls) if annotation.scope else calls
+    return mark_candidates(in_scope, annotation.known, settings).where("candidate").drop("candidate")
+
+
 def judge_candidates(
     candidates: DataFrame, annotated: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS, join: Join = skew_join
 ) -> DataFrame:
@@ -48,17 +58,10 @@ def judge_candidates(
 def keep_deleterious(
     calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS, join: Join = skew_join
 ) -> DataFrame:
-    """The filter on calls: `judge_candidates` for those that can pass.
-
-    A common call can only pass as a known variant, so the screen of those removes the bulk of a real cohort, and
-    its hot variants, before the one shuffle. With small annotation there is no shuffle, and no need for a screen.
-    """
+    """The filter on calls. Small annotation is broadcast; otherwise only the calls that pass the screens `join` it."""
     if annotation.is_small:
         return judge_candidates(calls, annotation.rows, settings, broadcast_join)
-    if annotation.scope:
-        calls = annotation.scope.apply(calls)
-    candidates = mark_candidates(calls, annotation.known, settings).where("candidate").drop("candidate")
-    return judge_candidates(candidates, annotation.rows, settings, join)
+    return judge_candidates(screen_calls(calls, annotation, settings), annotation.rows, settings, join)
 
 
 def filter_variants(

@@ -5,20 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from genosieve.analyses import families
 from genosieve.analyses.findings import finding_carriers
 from genosieve.analyses.relatedness import duplicate_samples, related_groups
-from genosieve.analyses.zygosity import homozygous_stretches
+from genosieve.analyses.zygosity import homozygous_stretches, run_totals
 from genosieve.plans.folder import DataFolder
 
 
 def trio_de_novo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleterious variants that a child carries and neither jointly called parent shows."""
     data = DataFolder(spark, data_dir)
-    return families.de_novo_variants(families.trio_calls(data.records, data.biospecimens), data.annotation())
+    return families.de_novo_variants(data.records, data.biospecimens, data.annotation())
 
 
 def trio_compound_het(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of deleterious variants in one gene of which a child has one from each parent."""
     data = DataFolder(spark, data_dir)
-    return families.compound_heterozygotes(families.trio_calls(data.records, data.biospecimens), data.annotation())
+    return families.compound_heterozygotes(data.records, data.biospecimens, data.annotation())
 
 
 def trio_mendel_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def finding_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homozygosity_runs(spark: SparkSession, data_dir: str, min_sites: int = 5, min_length: int = 1_000_000) -> DataFrame:
-    """Each biospecimen's long homozygous stretches, which point to related parents and harbour recessive causes."""
-    return homozygous_stretches(DataFolder(spark, data_dir).carried(), min_sites, min_length)
+    """How much of each genome lies in long homozygous runs, which point to related parents and a recessive cause."""
+    return run_totals(homozygous_stretches(DataFolder(spark, data_dir).carried()), min_sites, min_length)
 
 
 def approx_duplicate_samples(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT chromosome, start, reference, alternate, carriers - homozygous AS heterozygous,
-       2 * allele_frequency * (1 - allele_frequency) * (SELECT count(*) FROM {{sequenced}}) AS expected_heterozygous,
+       2 * allele_frequency * (1 - allele_frequency) * cohort_size AS expected_heterozygous,
        1 - heterozygous / nullif(expected_heterozygous, 0) AS inbreeding, inbreeding < -0.3::DOUBLE AS excess
-FROM {{cohort_variant_counts}}
+FROM {{cohort_variant_counts}}, (SELECT count(*) AS cohort_size FROM {{sequenced}})
 WHERE chromosome IN (SELECT range::VARCHAR FROM range(1, 23))

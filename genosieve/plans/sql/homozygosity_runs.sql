@@ -1,5 +1,6 @@
 WITH positions AS (
-    SELECT biospecimen_id, chromosome, start, bool_and(len(list_filter(adjusted_calls, lambda c: c = 1)) > 1) AS homozygous
+    SELECT biospecimen_id, chromosome, start,
+           bool_and(len(list_filter(adjusted_calls, lambda c: c = 1)) > 1) AS homozygous
     FROM {{carried}}
     WHERE biospecimen_id IS NOT NULL AND list_contains(adjusted_calls, 1)
           AND chromosome IN (SELECT range::VARCHAR FROM range(1, 23))
@@ -7,8 +8,11 @@ WITH positions AS (
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY biospecimen_id, chromosome ORDER BY start)
               - row_number() OVER (PARTITION BY biospecimen_id, chromosome, homozygous ORDER BY start) AS island
-    FROM positions)
-SELECT biospecimen_id, chromosome, min(start) AS first_start, max(start) AS last_start, count(*) AS sites
-FROM islands WHERE homozygous
-GROUP BY biospecimen_id, chromosome, island
-HAVING sites >= 5 AND last_start - first_start + 1 >= 1000000
+    FROM positions),
+stretches AS (
+    SELECT biospecimen_id, count(*) AS sites, max(start) - min(start) + 1 AS bases,
+           sites >= 5 AND bases >= 1000000 AS is_run
+    FROM islands WHERE homozygous GROUP BY biospecimen_id, chromosome, island)
+SELECT biospecimen_id, sum(sites)::BIGINT AS homozygous_sites, max(sites) AS most_in_a_row,
+       count(*) FILTER (is_run) AS runs, coalesce(sum(bases) FILTER (is_run), 0)::BIGINT AS run_bases
+FROM stretches GROUP BY biospecimen_id

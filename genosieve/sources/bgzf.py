@@ -49,7 +49,7 @@ def read_lines(files: DataFrame, split_bytes: int) -> DataFrame:
     Ordinary gzip can only be unpacked from its start. One task does that, and a shuffle spreads the text over many
     tasks for the far costlier parsing.
     """
-    is_blocked = F.udf(_is_blocked, "boolean")
+    is_blocked = F.udf(_is_blocked, "boolean", useArrow=False)
     files = checkpoint(files.withColumn("blocked", is_blocked("file_id")))
     splits = dict(files.groupBy("blocked").agg(F.sum(F.ceil(F.col("size") / split_bytes))).collect())
     schema = "file_id string, block long, first_row long, text binary"

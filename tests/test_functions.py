@@ -56,6 +56,11 @@ def test_without_a_fraction_only_reference_calls_are_not_carried(check):
     check(genotypes.is_carried(F.lit(None).cast("double"), F.col("x"), 0.2), cases, "array<int>")
 
 
+def test_without_a_fraction_copies_are_counted_from_the_calls(check):
+    cases = [([1, 0], 1), ([1], 1), ([1, 1, 1], 2), ([2, 2], 0), ([-1, None], 0), (None, 0)]
+    check(genotypes.alternate_copies(F.lit(None).cast("double"), F.col("x"), 0.2), cases, "array<int>")
+
+
 def test_damage_ratio_is_null_for_anything_but_two_numbers(check):
     unreadable = dict.fromkeys(["3_0", "0_0", "7", ".", "._.", "n_12", "NaN_4", "", None])
     check(annotations.damage_ratio("x"), {"5_8": 0.625, "0_4": 0.0, "9_6": 1.5, "6_8_1": 0.75} | unreadable)
@@ -95,4 +100,4 @@ def test_lists_become_text(spark):
 
 def test_log_factorial_is_good_to_double_precision(check):
     numbers = (0, 1, 20, 21, 500, 10**10)
-    check(log_factorial("x"), {n: pytest.approx(math.lgamma(n + 1), rel=1e-14) for n in numbers}, "long")
+    check(log_factorial(F.col("x")), {n: pytest.approx(math.lgamma(n + 1), rel=1e-14) for n in numbers}, "long")
