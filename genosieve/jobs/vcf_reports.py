@@ -140,4 +140,5 @@ def _own_folder(uri: Column) -> Column:
 
 
 def _path_safe(text: Column) -> Column:
-    return F.regexp_replace(text, r"[/\\:\p{Cntrl}]", "_")
+    """Part of a file name: no separators or control characters, and short enough for any file system."""
+    return F.regexp_replace(F.left(text, F.lit(150)), r"[/\\:\p{Cntrl}]", "_")

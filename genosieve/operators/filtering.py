@@ -56,12 +56,12 @@ def judge_candidates(
 
 
 def keep_deleterious(
-    calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS, join: Join = skew_join
+    calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The filter on calls. Small annotation is broadcast; otherwise only the calls that pass the screens `join` it."""
+    """The filter on calls. Small annotation is broadcast; otherwise the calls that pass the screens are shuffled."""
     if annotation.is_small:
         return judge_candidates(calls, annotation.rows, settings, broadcast_join)
-    return judge_candidates(screen_calls(calls, annotation, settings), annotation.rows, settings, join)
+    return judge_candidates(screen_calls(calls, annotation, settings), annotation.rows, settings)
 
 
 def filter_variants(

@@ -13,6 +13,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # The rows of one hot variant compress tenfold, so Spark's default of 256 MB would leave minutes of work unsplit.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Also splits a key that is hot within the annotation sources, whose joins share one shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and separate operators beat an interpreted whole stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that must never repeat an alert keep state without end, which belongs on disk and not on the heap.

@@ -80,7 +80,10 @@ def write_file_reports(
 
 
 def with_sort_rank(stored: DataFrame) -> DataFrame:
-    """Put `sort_rank` (1 plus the number of rows that sort strictly earlier) and `sort_key` in front of the rows."""
+    """Put `sort_rank` (1 plus the number of rows that sort strictly earlier) and `sort_key` in front of the rows.
+
+    Rows are counted per position first. The only step in one task adds up one total per block of the genome.
+    """
     place = ["sort_key", "start"]
     keyed = stored.select(report_order()[0], "*")
     counts = keyed.groupBy(*place).agg(F.count("*").alias("rows"))

@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from genosieve.errors import InputError
 from genosieve.functions.annotations import first_gene, is_canonical, is_disease_causing, is_pathogenic
 from genosieve.operators.joins import skew_join
-from genosieve.schema import CONSEQUENCE_COLUMNS, VARIANT
+from genosieve.operators.literals import few_values, is_one_of
+from genosieve.schema import CONSEQUENCE_COLUMNS, VARIANT, require_columns
 from genosieve.session import side_by_side
 from genosieve.settings import KNOWN_SOURCES
 from genosieve.sources.tables import read_table
@@ -22,6 +24,11 @@ REQUIRED_COLUMNS = {
     "hgmd": (*VARIANT, "id", "variant_class", "phen"),
 }
 
+# Up to this many genes or chromosomes become a filter on literals.
+MAX_LITERALS = 2000
+# More genes than this lie on nearly every chromosome anyway.
+FEW_GENES = 50
+
 
 @dataclass(frozen=True)
 class AnnotationSources:
@@ -54,21 +61,38 @@ class AnnotationSources:
         return self.map(lambda name, rows: rows.where(tests[name]()) if name in tests else rows)
 
     def in_genes(self, genes: DataFrame) -> "AnnotationSources":
-        """The rows whose gene is a `symbol` of `genes`. Predictions name no gene and stay as they are."""
-        return self._join_genes(genes.selectExpr("symbol AS _gene"), "left_semi")
+        """The rows whose gene is a `symbol` of `genes`: a filter in the scans, or a join if the list is long.
+
+        Predictions name no gene. For a few genes they are cut down to the chromosomes that these lie on.
+        """
+        symbols = few_values(genes, "symbol", MAX_LITERALS)
+        if symbols is None:
+            wanted = genes.selectExpr("symbol AS _gene")
+            return self._by_gene(lambda rows: skew_join(rows, wanted, ["_gene"], "left_semi"))
+        listed = self._by_gene(lambda rows: rows.where(is_one_of("_gene", symbols)))
+        if len(symbols) > FEW_GENES:
+            return listed
+        chromosomes = few_values(listed.consequences.select("chromosome").distinct(), "chromosome", MAX_LITERALS)
+        if chromosomes is None:
+            return listed
+        return replace(listed, dbnsfp=listed.dbnsfp.where(is_one_of("chromosome", chromosomes)))
 
     def per_gene_list(self, gene_lists: DataFrame) -> "AnnotationSources":
         """Like `in_genes` for many lists: a row comes once, with `list_name`, for each list that has its gene."""
-        return self._join_genes(gene_lists.selectExpr("list_name", "symbol AS _gene"), "inner")
+        wanted = gene_lists.selectExpr("list_name", "symbol AS _gene")
+        return self._by_gene(lambda rows: skew_join(rows, wanted, ["_gene"]))
+
+    def _by_gene(self, restrict: Callable[[DataFrame], DataFrame]) -> "AnnotationSources":
+        """Apply `restrict` to each source that names genes, with a row's own gene as the column `_gene`."""
 
-    def _join_genes(self, genes: DataFrame, how: str) -> "AnnotationSources":
-        def restrict(name: str, rows: DataFrame) -> DataFrame:
+        def change(name: str, rows: DataFrame) -> DataFrame:
             if name == "dbnsfp":
                 return rows
+            named = require_columns(rows, ["geneinfo" if name == "clinvar" else "symbol"], name)
             gene = first_gene("geneinfo") if name == "clinvar" else F.col("symbol")
-            return skew_join(rows.withColumn("_gene", gene), genes, ["_gene"], how).drop("_gene")
+            return restrict(named.withColumn("_gene", gene)).drop("_gene")
 
-        return self.map(restrict)
+        return self.map(change)
 
 
 @dataclass(frozen=True)
@@ -87,7 +111,10 @@ class AnnotationPaths:
 
         def open_source(name: str) -> DataFrame:
             table_format = self.formats.get(name, self.table_format)
-            return read_table(spark, name, getattr(self, name), table_format, REQUIRED_COLUMNS[name])
+            rows = read_table(spark, name, getattr(self, name), table_format, REQUIRED_COLUMNS[name])
+            # In a table with a folder per chromosome and no X among them, Spark takes the names for numbers.
+            is_text = rows.schema["chromosome"].dataType == StringType()
+            return rows if is_text else rows.withColumn("chromosome", F.expr("string(chromosome)"))
 
         names = ("consequences", "dbnsfp", *known_sources)
         opened = side_by_side(spark, *(partial(open_source, name) for name in names))

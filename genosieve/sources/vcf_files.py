@@ -17,6 +17,8 @@ from genosieve.sources.vcf_headers import declared_info_types, read_headers
 
 # A larger gzip file is shared by several tasks. This much unpacks to about the size of a split of plain text.
 GZIP_SPLIT_BYTES = 16 << 20
+# Indexes and checksums are delivered along with VCF files, and are passed over.
+SIDE_FILE_ENDINGS = (".tbi", ".csi", ".idx", ".md5")
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,13 @@ class VcfFiles:
             text = spark.read.text(paths, lineSep="\n")
         except AnalysisException as error:
             raise InputError(f"cannot read the VCF input: {error.getMessage()}") from error
-        uris = pa.array([uri.replace(":///", ":/", 1) for uri in text.inputFiles()], pa.string())
+        uris = [uri.replace(":///", ":/", 1) for uri in text.inputFiles() if not uri.endswith(SIDE_FILE_ENDINGS)]
 
         # Spark applies a filter on these columns while it lists the files, so each file is opened by one reader only.
         is_large_gzip = f"_metadata.file_name LIKE '%.gz' AND _metadata.file_size > {split_bytes}"
         unpacked_here = F.expr(f"_metadata.file_name LIKE '%.bgz' OR ({is_large_gzip})")
-        lines = text.where(~unpacked_here).selectExpr(
+        is_side_file = F.expr(f"_metadata.file_name LIKE ANY {tuple(f'%{ending}' for ending in SIDE_FILE_ENDINGS)}")
+        lines = text.where(~unpacked_here & ~is_side_file).selectExpr(
             "_metadata.file_path AS file_id",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS row",
@@ -57,7 +60,7 @@ class VcfFiles:
         if not packed.isEmpty():
             lines = lines.union(bgzf.read_lines(packed, split_bytes))
         ordered = lines.selectExpr("file_id", "struct(block, row) AS line_no", "line")
-        return cls(spark.createDataFrame(pa.table({"file_id": uris})), ordered)
+        return cls(spark.createDataFrame(pa.table({"file_id": pa.array(uris, pa.string())})), ordered)
 
     @classmethod
     def none(cls, spark: SparkSession) -> "VcfFiles":

@@ -61,8 +61,8 @@ def join_static(
     return join(stream, stored, keys)
 
 
-def sightings(stream: DataFrame) -> DataFrame:
-    """In update mode: each distinct row of a micro-batch, how often it was `seen` so far, and whether it `is_new`.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the micro-batch that first shows it.
 
     This is an aggregation where `dropDuplicates` would do, because an aggregation folds copies before the
     shuffle. A row is new if the first and the latest micro-batch that showed it have the same time stamp.
@@ -70,5 +70,7 @@ def sightings(stream: DataFrame) -> DataFrame:
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.count("*").alias("seen"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
     )

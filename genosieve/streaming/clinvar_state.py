@@ -6,33 +6,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.analyses.clinvar_feed import is_valid_change
 from genosieve.functions.annotations import is_pathogenic
-from genosieve.streaming.base import StreamJob
+from genosieve.streaming.base import MicroBatch, StreamJob, first_sightings
 
 
 class ClinvarStateStream(StreamJob):
     """Keeps each name's deciding change, so that a late or repeated change never undoes a newer one.
 
-    No change may be dropped for being late, so there is no watermark. Each micro-batch stores only the names it
-    touched.
+    No change may be dropped for being late, so there is no watermark. A micro-batch adds one row to the state table
+    for each name it touches and rewrites nothing; a name's rows are merged when the table is read.
     """
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow a stream of changes."""
         deleted = F.col("change_type") == "delete"
-        pathogenic = ~deleted & is_pathogenic()
-        change = F.struct("changed_at", "change_id", deleted.alias("deleted"), pathogenic.alias("pathogenic"))
-        states = (
-            changes.where(is_valid_change())
-            .select("name", "change_id", change.alias("change"))
-            .dropDuplicates(["change_id"])
-            .groupBy("name")
-            .agg(F.max("change").alias("deciding"), F.count("*").alias("change_count"))
-        )
-        return self._start(states, "update", lambda rows, batch: rows.write.parquet(f"{batch.path}/states"))
+        effects = (deleted.alias("deleted"), (~deleted & is_pathogenic()).alias("pathogenic"))
+        valid = changes.where(is_valid_change()).select("name", "changed_at", "change_id", *effects)
+        return self._start(first_sightings(valid), "update", _write_states)
 
     def states(self) -> DataFrame:
         """Per name: its deciding change, whether that `deleted` it or left it `pathogenic`, and its `change_count`."""
-        versions = self.batches.read("states").groupBy("name")
-        newest = versions.agg(F.max("deciding").alias("deciding"), F.max("change_count").alias("change_count"))
-        fields = (f"deciding.{field}" for field in ("change_id", "changed_at", "deleted", "pathogenic"))
-        return newest.select("name", *fields, "change_count")
+        return _merged(self.batches.read("states"))
+
+
+def _write_states(changes: DataFrame, batch: MicroBatch) -> None:
+    _merged(changes.withColumn("change_count", F.lit(1))).write.parquet(f"{batch.path}/states")
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    per_name = states.groupBy("name").agg(
+        F.expr("max(struct(changed_at, change_id, deleted, pathogenic)) AS deciding"),
+        F.sum("change_count").alias("change_count"),
+    )
+    fields = (f"deciding.{field}" for field in ("change_id", "changed_at", "deleted", "pathogenic"))
+    return per_name.select("name", *fields, "change_count")

@@ -4,49 +4,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from genosieve.operators.annotation import KNOWN_ID_COLUMNS, Annotation
+from genosieve.operators.annotation import Annotation
 from genosieve.operators.calls import carried_calls
-from genosieve.operators.filtering import keep_deleterious
-from genosieve.operators.joins import salted_join
+from genosieve.operators.filtering import judge_candidates, keep_deleterious, screen_calls
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import materialize
-from genosieve.streaming.base import MicroBatch, StreamJob, sightings
+from genosieve.sources.storage import materialize, working_folder, write_table
+from genosieve.streaming.base import MicroBatch, StreamJob
+
+# What a kept row adds to each count of its gene: a member, which counts only once, or null, which always counts.
+_MEMBERS = {"report_rows": "NULL", "samples": "biospecimen_id", "variants": f"to_json(struct({', '.join(VARIANT)}))"}
+_MEMBER_KEY = ["symbol", "counter", "member"]
 
 
 class GeneCarrierStream(StreamJob):
     """Keeps exact counts of rows, biospecimens and variants per gene.
 
-    The state is keyed by gene and member, not by gene, so a large gene is spread over all tasks and no set of
-    members is ever held in one row. Each micro-batch adds its new members to the previous counts.
+    Each micro-batch publishes the members that it shows for the first time, one row each, and the counts that result.
+    They are tables and not Spark's state, because a stateful stream runs without adaptive execution, and nothing
+    would split a hot variant in the join with the annotation.
     """
 
     def start(
         self, records: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
     ) -> StreamingQuery:
-        """Filter a stream of `records` and count what is kept."""
-        ids = (name for name in KNOWN_ID_COLUMNS if name in annotation.rows.columns)
-        in_genes = annotation.rows.where("symbol IS NOT NULL").select(*VARIANT, "symbol", "pred_count_ratio_d2t", *ids)
-        stored = Annotation.stored(materialize(in_genes))
-        members = keep_deleterious(carried_calls(records, settings), stored, settings, salted_join).selectExpr(
-            "symbol",
-            f"stack(3, 'row', '', 'sample', biospecimen_id, 'variant', to_json(struct({', '.join(VARIANT)})))"
-            " AS (kind, member)",
-        )
-        return self._start(sightings(members.where("member IS NOT NULL")), "update", self._write_counts)
+        """Filter a stream of `records` and count what is kept. Every micro-batch reads `annotation`, so store it."""
+
+        def write(calls: DataFrame, batch: MicroBatch) -> None:
+            with working_folder(self.spark) as folder:
+                if annotation.is_small:
+                    kept = keep_deleterious(calls, annotation, settings)
+                else:
+                    # Once stored, a few candidates are broadcast and the annotation is only scanned.
+                    candidates = materialize(screen_calls(calls, annotation, settings), folder)
+                    kept = judge_candidates(candidates, annotation.rows, settings)
+                added = write_table(self._additions(kept, batch, folder), f"{batch.path}/additions")
+            self._write_counts(added, batch)
+
+        calls = carried_calls(records, settings).select("biospecimen_id", *VARIANT, "max_gnomad_topmed")
+        return self._start(calls, "append", write)
 
     def counts(self) -> DataFrame:
         """Per `symbol`: `report_rows`, `samples` and `variants` so far."""
         return self.batches.read_latest("counts")
 
-    def _write_counts(self, members: DataFrame, batch: MicroBatch) -> None:
-        changes = members.selectExpr(
-            "symbol",
-            "if(kind = 'row', seen, 0) AS report_rows",
-            "bigint(kind = 'sample' AND is_new) AS samples",
-            "bigint(kind = 'variant' AND is_new) AS variants",
+    def _additions(self, kept: DataFrame, batch: MicroBatch, folder: str) -> DataFrame:
+        members = ", ".join(f"'{counter}', {member}" for counter, member in _MEMBERS.items())
+        shown = (
+            kept.selectExpr("symbol", f"stack({len(_MEMBERS)}, {members}) AS (counter, member)")
+            .where("symbol IS NOT NULL AND (member IS NOT NULL OR counter = 'report_rows')")
+            .groupBy(*_MEMBER_KEY)
+            .agg(F.expr("if(member IS NULL, count(*), 1) AS amount"))
         )
+        if batch.number == 0:
+            return shown
+        # The many earlier members are cut down to those shown again first, so that they need not be shuffled.
+        shown = materialize(shown, folder)
+        again = self.batches.read("additions").join(shown, _MEMBER_KEY, "left_semi")
+        return shown.join(again, _MEMBER_KEY, "left_anti")
+
+    def _write_counts(self, added: DataFrame, batch: MicroBatch) -> None:
+        counts = added.selectExpr("symbol", *(f"if(counter = '{name}', amount, 0) AS {name}" for name in _MEMBERS))
         if batch.number > 0:
-            changes = changes.unionByName(self.batches.read("counts", batch.number - 1))
-        totals = ("max(report_rows) AS report_rows", "sum(samples) AS samples", "sum(variants) AS variants")
-        changes.groupBy("symbol").agg(*map(F.expr, totals)).write.parquet(f"{batch.path}/counts")
+            counts = counts.unionByName(self.batches.read("counts", batch.number - 1))
+        totals = counts.groupBy("symbol").agg(*(F.sum(name).alias(name) for name in _MEMBERS))
+        totals.write.parquet(f"{batch.path}/counts")

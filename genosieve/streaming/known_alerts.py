@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genosieve.operators.calls import carried_calls
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.streaming.base import StreamJob, join_static, sightings
+from genosieve.streaming.base import StreamJob, first_sightings, join_static
 
 
 class KnownAlertStream(StreamJob):
@@ -20,10 +20,9 @@ class KnownAlertStream(StreamJob):
         self, records: DataFrame, catalogue: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
     ) -> StreamingQuery:
         """Watch a stream of `records` for the variants of `analyses.known_variants.known_catalogue`."""
-        calls = carried_calls(records, settings).where("array_contains(adjusted_calls, 1)")
+        calls = carried_calls(records, settings).where("copies > 0")
         matches = join_static(calls.select("biospecimen_id", *VARIANT).dropna(), catalogue, VARIANT)
-        columns = ["biospecimen_id", *catalogue.columns]
-        alerts = sightings(matches.select(*columns)).where("is_new").select(*columns)
+        alerts = first_sightings(matches.select("biospecimen_id", *catalogue.columns))
         return self._start(alerts, "update", lambda rows, batch: rows.write.parquet(f"{batch.path}/alerts"))
 
     def alerts(self) -> DataFrame:

@@ -12,6 +12,7 @@ from genosieve.operators.calls import carried_calls, prepare_variants
 from genosieve.operators.filtering import keep_deleterious
 from genosieve.operators.screens import VariantScreen
 from genosieve.schema import CLINVAR_COLUMNS, GNOMAD_FREQUENCY, HGMD_COLUMNS, REPORT_COLUMNS
+from genosieve.sources.annotations import FEW_GENES, MAX_LITERALS
 from genosieve.sources.tables import snake_case_columns
 from tests.rows import assertion, consequence, genotype, mutation, prediction, record, sources, table, values
 
@@ -73,11 +74,12 @@ def test_repeats_multiply(spark):
     assert kept(spark, [record(1)] * 2, **repeated).count() == 2 * 3 * 5 * 7
 
 
-def test_a_database_entry_counts_only_if_its_own_gene_is_listed(spark):
+@pytest.mark.parametrize("other_genes", [0, FEW_GENES, MAX_LITERALS])
+def test_a_database_entry_counts_only_if_its_own_gene_is_listed(spark, other_genes):
     rows = kept(
         spark,
         [*(record(start, COMMON) for start in range(1, 5)), record(5), record(6)],
-        genes=["GENA", "GENB", "GENA"],
+        genes=[*(f"OTHER{number}" for number in range(other_genes)), "GENA", "GENB", "GENA", "it's\\${é}", None],
         consequences=[*ANNOTATED[:5], consequence(6, symbol="GENC")],
         clinvar=[assertion(1, geneinfo="GENB:2|GENC:3"), assertion(2, geneinfo="GENC:3|GENA:1")],
         hgmd=[mutation(3), mutation(4, symbol="gena"), mutation(5, symbol=None)],

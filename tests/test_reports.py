@@ -69,6 +69,7 @@ def test_each_file_gets_its_own_sorted_report_or_a_reason(spark, annotation, tmp
         "no_frequency.vcf": [vcf_header("S4")[-1], vcf_line(9)],
         "no_columns.vcf": [*vcf_header()[:-1], vcf_line(9)],
         "empty.vcf": [],
+        "first.vcf.idx": [*vcf_header("S5"), vcf_line(9)],
     }
     output = tmp_path / "my reports"
     run = write_all_gene_reports(spark, deliver(tmp_path / "vcf", files), annotation, str(output), **RUN)

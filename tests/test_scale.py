@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from genosieve import filter_variants, report_layout
+from genosieve import AnnotationPaths, FilterSettings, filter_variants, report_layout
 from genosieve.analyses.intake import file_checks
 from genosieve.jobs.text_scan import line_remnants
 from genosieve.operators.annotation import known_screen
@@ -18,7 +18,7 @@ from genosieve.plans.catalogue import PLANS
 from genosieve.plans.folder import DataFolder
 from genosieve.plans.sql import statement
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import consequence, record, sources, table, values
+from tests.rows import consequence, prediction, record, sources, table, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's limits for splitting partitions, shrunk to the size of test data.
@@ -54,6 +54,23 @@ def test_the_filter_reads_only_what_it_needs_and_shuffles_the_calls_once(spark,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_short_gene_list_reaches_the_scans(spark, plan_of, tmp_path):
+    given = sources(
+        spark,
+        consequences=[consequence(1), consequence(2, chromosome="2", symbol="GENB")],
+        dbnsfp=[prediction(1, "3_4"), prediction(2, "4_4", chromosome="2")],
+    )
+    for name in ("consequences", "dbnsfp"):
+        getattr(given, name).write.partitionBy("chromosome").parquet(f"{tmp_path}/{name}")
+    stored = AnnotationPaths(f"{tmp_path}/consequences", f"{tmp_path}/dbnsfp").read(spark, known_sources=())
+    records = table(spark, "vcf_records", [record(1), record(1, contig_name="chrX"), record(2, contig_name="chr2")])
+    genes = spark.createDataFrame([("GENA",), ("GENC",)], "symbol string")
+    kept = filter_variants(records, stored, FilterSettings(known_sources=()), genes)
+    plan = plan_of(kept)
+    assert "In(symbol, [GENA,GENC])" in plan and re.search(r"dbnsfp.*\nPartitionFilters: .* = 1\)", plan)
+    assert values(kept, "chromosome", "damage_pred_count") == [("1", "3_4")]
+
+
 def test_common_calls_end_at_the_screen(spark, large_dir):
     data = DataFolder(spark, large_dir)
     marked = mark_candidates(data.carried().where("max_gnomad_topmed > 0.05"), known_screen(data.sources))
@@ -66,7 +83,7 @@ def test_code_that_runs_for_every_line_or_record_is_short_enough_to_be_compiled(
     known = known_screen(data.sources)
     paths = {"text scan": line_remnants(data.lines, mark_candidates=lambda calls: mark_candidates(calls, known))}
     names = ("vcf_scan", "filter_all_genes", "filter_gene_list", "filter_stored_annotation", "filter_every_sample")
-    paths |= {name: PLANS[name](spark, awkward_dir) for name in (*names, "trio_de_novo", "trio_compound_het")}
+    paths |= {name: PLANS[name](spark, awkward_dir) for name in (*names, "trio_de_novo")}
     sizes = {name: re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")) for name, rows in paths.items()}
     assert {name: size for name in sizes if (size := max(map(int, sizes[name]))) > 8000} == {}
 

@@ -3,6 +3,7 @@
 import datetime
 import gzip
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -66,9 +67,11 @@ def test_an_alert_is_raised_once_in_the_batch_that_first_shows_it(spark, tmp_pat
     assert feed.job.alerts().count() == 3
 
 
-def test_carriers_and_variants_are_counted_once_over_the_whole_stream(spark, tmp_path):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_carriers_and_variants_are_counted_once_over_the_whole_stream(spark, tmp_path, is_small):
     genes = [consequence(1), consequence(2), consequence(3, symbol="GENB"), consequence(4, symbol=None)]
-    feed = Feed(spark, tmp_path, "vcf_records", GeneCarrierStream, combine(sources(spark, consequences=genes)))
+    annotation = replace(combine(sources(spark, consequences=genes)), is_small=is_small)
+    feed = Feed(spark, tmp_path, "vcf_records", GeneCarrierStream, annotation)
     columns = ("symbol", "report_rows", "samples", "variants")
     feed.deliver(record(1), record(1), record(3, sample=None), record(4))
     assert values(feed.job.counts(), *columns) == [("GENA", 2, 1, 1), ("GENB", 1, 0, 1)]
