@@ -124,8 +124,8 @@ def _inheritance(calls: DataFrame, rows: DataFrame, settings: FilterSettings) ->
     """Per finding in a trio: `de_novo`, and `in_trans` if the other parent gave another finding in the same gene."""
     gene = ["biospecimen_id", "symbol"]
     traced = calls.select(*FINDING, is_de_novo().alias("de_novo"), parental_origin(settings).alias("origin"))
-    telling = traced.where("de_novo OR origin IS NOT NULL").distinct().withColumn("variant", variant_hash())
-    hits = materialize(skew_join(telling, rows.select(*FINDING, "symbol").distinct(), FINDING))
+    in_genes = rows.select(*FINDING, "symbol").distinct()
+    hits = materialize(skew_join(traced.distinct(), in_genes, FINDING).withColumn("variant", variant_hash()))
     from_other_parent = (
         hits.where("origin IS NOT NULL")
         .groupBy(*gene, F.expr("if(origin = 'paternal', 'maternal', 'paternal') AS origin"))

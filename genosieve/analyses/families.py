@@ -63,13 +63,9 @@ def is_de_novo(min_reads: int = 10) -> Column:
 
 def parental_origin(settings: FilterSettings = DEFAULT_SETTINGS) -> Column:
     """For a heterozygous child's trio call, "paternal" or "maternal" if just that parent carries it; else null."""
-    child, father, mother = _trio_copies(settings)
-    origin = F.when((father > 0) & (mother == 0), "paternal").when((father == 0) & (mother > 0), "maternal")
-    return F.when(child == 1, origin)
-
-
-def _trio_copies(settings: FilterSettings) -> list[Column]:
-    return [copies_by_fraction(allele_fraction(depths), settings.min_fraction) for depths in TRIO_DEPTHS]
+    (child, father, mother), least = map(allele_fraction, TRIO_DEPTHS), settings.min_fraction
+    from_one_parent = child.between(least, 1 - least) & ((father >= least) != (mother >= least))
+    return F.when(from_one_parent, F.when(father >= least, "paternal").otherwise("maternal"))
 
 
 def de_novo_variants(
@@ -93,30 +89,34 @@ def compound_heterozygotes(
     """
     gene = ["biospecimen_id", "symbol"]
     calls = trio_calls(records, biospecimens, settings, screened_for=annotation)
-    phased = calls.withColumn("origin", parental_origin(settings)).where("origin IS NOT NULL")
+    origins = ("paternal", "maternal")
     inherited = checkpoint(
-        judge_candidates(phased, annotation.rows, settings)
+        judge_candidates(calls.withColumn("origin", parental_origin(settings)), annotation.rows, settings)
         .where("symbol IS NOT NULL")
-        .select(*gene, "origin", variant_label().alias("variant"))
-        .distinct()
-    )
-    paternal, maternal = (
-        inherited.where(F.col("origin") == origin).selectExpr(*gene, f"variant AS {origin}_variant")
-        for origin in ("paternal", "maternal")
+        .groupBy(*gene, variant_label().alias("variant"))
+        .agg(*(F.expr(f"bool_or(origin = '{origin}') AS {origin}") for origin in origins))
     )
+    paternal, maternal = (inherited.where(side).selectExpr(*gene, f"variant AS {side}_variant") for side in origins)
     return skew_join(paternal, maternal, gene).where("paternal_variant != maternal_variant")
 
 
 def mendel_errors(calls: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per file and child, the share of autosomal trio `calls` whose genotypes cannot have been inherited."""
-    copies = calls.where(is_autosomal()).select("file_id", "biospecimen_id", *_trio_copies(settings))
-    impossible = "child NOT BETWEEN int(father = 2) + int(mother = 2) AND int(father > 0) + int(mother > 0)"
+    """Per file and child, the share of autosomal trio `calls` whose genotypes cannot have been inherited.
+
+    A child has at least as many copies as it has homozygous parents, and at most as many as it has carrying ones.
+    Calls in which one of the three has no allele fraction don't count.
+    """
+    members = dict(zip(("child", "father", "mother"), TRIO_DEPTHS))
+    impossible = "greatest(int(father = 2) + int(mother = 2) - child, child - int(father > 0) - int(mother > 0)) > 0"
     return (
-        copies.toDF("file_id", "biospecimen_id", "child", "father", "mother")
-        .dropna()
+        calls.where(is_autosomal())
+        .withColumns({member: allele_fraction(depths) for member, depths in members.items()})
+        .withColumns({member: copies_by_fraction(F.col(member), settings.min_fraction) for member in members})
+        .withColumn("impossible", F.expr(impossible))
         .groupBy("file_id", "biospecimen_id")
-        .agg(F.count("*").alias("records"), F.expr(f"count_if({impossible}) AS errors"))
-        .selectExpr("*", "errors / records AS error_rate")
+        .agg(F.count("impossible").alias("records"), F.count_if("impossible").alias("errors"))
+        .where("records > 0")
+        .selectExpr("*", "try_divide(errors, records) AS error_rate")
     )
 
 

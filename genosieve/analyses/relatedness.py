@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genosieve.functions.variants import variant_hash
 from genosieve.operators.graphs import connected_components
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
@@ -23,8 +24,11 @@ def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFr
     sets = members.where("sample = set_id").select("set_id", "size")
     elements = skew_join(held.withColumnRenamed("sample", "set_id"), sets, ["set_id"])
 
-    candidates = _candidate_pairs(elements, Fraction(str(min_similarity)))
-    first, second = (elements.selectExpr(f"set_id AS set_{side}", *VARIANT) for side in "ab")
+    hashed = elements.select("set_id", "size", variant_hash().alias("variant"))
+    candidates = materialize(_candidate_pairs(hashed, Fraction(str(min_similarity))))
+    paired = candidates.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct()
+    compared = skew_join(held.withColumnRenamed("sample", "set_id"), paired, ["set_id"], "left_semi")
+    first, second = (compared.selectExpr(f"set_id AS set_{side}", *VARIANT) for side in "ab")
     similar = (
         skew_join(skew_join(candidates, first, ["set_a"]), second, ["set_b", *VARIANT], "left_semi")
         .groupBy("set_a", "set_b", "size_a", "size_b")
@@ -50,32 +54,36 @@ def _equal_sets(held: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets, smaller one first, that share a variant among the rarest of both.
+    """The pairs of sets that can be similar, to judge by the rarest variants of both.
 
-    A similar pair shares at least t of the larger set and 2t / (1 + t) of the smaller one. Its rarest shared
-    variant therefore has at least that many variants of each set that are no rarer than itself (`rest`).
+    A set's suffix is its commonest variants, less than `threshold` of all; the rarer ones are its prefix. What two
+    sets share outside their prefixes lies in the suffix of one of them, which alone is never enough. A similar pair
+    therefore meets in its prefixes, and often enough to make up the difference. `variant` is a hash here; two
+    variants with the same one can add a candidate, but never lose one.
     """
     over, under = threshold.numerator, threshold.denominator
-    carriers = elements.groupBy(*VARIANT).agg(F.count("*").alias("carriers")).where("carriers > 1")
-    counted = materialize(skew_join(elements, carriers, VARIANT))
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("carriers"))
-    levels = (
+    carriers = elements.groupBy("variant").agg(F.count("*").alias("carriers")).where("carriers > 1")
+    counted = materialize(skew_join(elements, carriers, ["variant"]))
+    own_set = Window.partitionBy("set_id")
+    prefix_levels = (
         counted.groupBy("set_id", "size", "carriers")
         .count()
-        .withColumn("rest", F.sum("count").over(commonest_first))
-        .where(f"rest * {under} >= size * {over}")
+        .withColumn("no_rarer", F.sum("count").over(own_set.orderBy(F.desc("carriers"))))
+        .where(f"no_rarer * {under} >= size * {over}")
+        .select("set_id", "carriers", F.min(F.expr("no_rarer - count")).over(own_set).alias("suffix"))
     )
-    prefixes = checkpoint(skew_join(counted, levels.select("set_id", "carriers", "rest"), ["set_id", "carriers"]))
-    smaller, larger = (
-        prefixes.selectExpr(*VARIANT, f"set_id AS set_{side}", f"size AS size_{side}", f"rest AS rest_{side}")
+    prefixes = checkpoint(skew_join(counted, prefix_levels, ["set_id", "carriers"]))
+    first, second = (
+        prefixes.selectExpr("variant", f"set_id AS set_{side}", f"size AS size_{side}", f"suffix AS suffix_{side}")
         for side in "ab"
     )
     return (
-        skew_join(smaller.where(f"rest_a * {over + under} >= size_a * {2 * over}"), larger, VARIANT)
-        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"least(rest_a, rest_b) * {over + under} >= (size_a + size_b) * {over}")
-        .select("set_a", "set_b", "size_a", "size_b")
-        .distinct()
+        skew_join(first, second, ["variant"])
+        .where(f"set_a < set_b AND least(size_a, size_b) * {under} >= greatest(size_a, size_b) * {over}")
+        .groupBy("set_a", "set_b", "size_a", "size_b")
+        .agg(F.expr("count(*) + max(greatest(suffix_a, suffix_b)) AS most_shared"))
+        .where(f"most_shared * {over + under} >= (size_a + size_b) * {over}")
+        .drop("most_shared")
     )
 
 
@@ -92,7 +100,7 @@ def rare_variant_links(
     about kinship. Carriers are counted before they are gathered, so no list is longer than that.
     """
     rare = carried.where(F.col("biospecimen_id").isNotNull() & (F.col("max_gnomad_topmed") < max_frequency))
-    held = rare.select("biospecimen_id", *VARIANT).distinct()
+    held = materialize(rare.select("biospecimen_id", *VARIANT).distinct())
     too_common = held.groupBy(*VARIANT).count().where(F.col("count") > max_carriers)
     informative = checkpoint(
         skew_join(held, too_common, VARIANT, "left_anti")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.genotypes import passed_filters
+from genosieve.functions.genotypes import allele_fraction, passed_filters
 from genosieve.functions.variants import chromosome_name
 from genosieve.models.logistic import LogisticModel, is_held_out
 
@@ -30,7 +30,7 @@ INPUTS = {
     "site_quality": _steps("2 * log2(1 + qual)", 26),
     "read_depth": _steps("2 * log2(1D + genotype.depth)", 20),
     "genotype_quality": _steps("genotype.genotype_quality / 10", 10),
-    "alternate_share": _steps("10 * try_divide(reads - get(genotype.allele_depths, 0), reads)", 11),
+    "allele_fraction": _steps("10 * fraction", 11),
     "zygosity": Levels(
         4,
         """CASE WHEN coalesce(array_min(genotype.calls), -1) < 0 THEN 0
@@ -55,7 +55,7 @@ def call_examples(records: DataFrame) -> DataFrame:
         {
             "chromosome": chromosome_name("contig_name"),
             "genotype": F.get("genotypes", 0),
-            "reads": F.expr("aggregate(get(genotypes, 0).allele_depths, 0L, (total, n) -> total + coalesce(n, 0))"),
+            "fraction": allele_fraction(F.get("genotypes", 0).allele_depths),
             "label": F.when(F.size("filters") > 0, (~passed_filters(F.col("filters"))).cast("int")),
         }
     ).withColumn("held_out", is_held_out())

@@ -77,15 +77,10 @@ def disease_mutations(hgmd: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def annotation_rows(sources: AnnotationSources) -> DataFrame:
-    """Join the usable rows of all sources. Repeated variants multiply, so that no evidence is lost.
-
-    Sources from `per_gene_list` are matched within each `list_name`.
-    """
-    by_list = ["list_name"] if "list_name" in sources.consequences.columns else []
-    rows = canonical_consequences(sources.consequences, *by_list).where(has_whole_variant())
-    rows = rows.join(damage_predictions(sources.dbnsfp), _JOIN_KEY, "left")
-    for entries in _database_entries(sources, *by_list):
-        rows = rows.join(entries, _JOIN_KEY + by_list, "left")
+    """Join the usable rows of all sources. Repeated variants multiply, so that no evidence is lost."""
+    rows = _predicted_consequences(sources)
+    for entries in _database_entries(sources):
+        rows = rows.join(entries, _JOIN_KEY, "left")
     return rows
 
 
@@ -95,7 +90,12 @@ def known_screen(sources: AnnotationSources) -> VariantScreen | None:
     return VariantScreen.of(reduce(DataFrame.union, variants)) if variants else None
 
 
-def _database_entries(sources: AnnotationSources, *extra: str) -> list[DataFrame]:
+def _predicted_consequences(sources: AnnotationSources, *extra: str) -> DataFrame:
+    rows = canonical_consequences(sources.consequences, *extra).where(has_whole_variant())
+    return rows.join(damage_predictions(sources.dbnsfp), _JOIN_KEY, "left")
+
+
+def _database_entries(sources: AnnotationSources, *extra: Column) -> list[DataFrame]:
     databases = ((pathogenic_assertions, sources.clinvar), (disease_mutations, sources.hgmd))
     return [entries(database, *extra) for entries, database in databases if database is not None]
 
@@ -115,3 +115,20 @@ def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> An
     listed = sources.in_genes(genes)
     scope = VariantScreen.of(listed.usable().consequences)
     return replace(combine(replace(listed, dbnsfp=scope.apply(listed.dbnsfp))), scope=scope)
+
+
+def combine_for_gene_lists(sources: AnnotationSources, gene_lists: DataFrame) -> Annotation:
+    """`combine_for_genes` for many lists at once. No row is copied per list; it names its lists in `list_names`.
+
+    A database entry goes with a consequence under the lists that have the genes of both. Under the lists that have
+    none of a variant's entries, the consequence stands alone.
+    """
+    listed = sources.with_list_names(gene_lists)
+    rows = _predicted_consequences(listed, "list_names")
+    narrowed = "coalesce(array_intersect(list_names, with_entry), array_except(list_names, with_any), list_names)"
+    for entries in _database_entries(listed, F.col("list_names").alias("with_entry")):
+        per_list = entries.selectExpr(*VARIANT, "explode(with_entry) AS list_name")
+        no_entry = per_list.groupBy(*VARIANT).agg(F.collect_set("list_name").alias("with_any"))
+        joined = rows.join(entries.unionByName(no_entry, allowMissingColumns=True), _JOIN_KEY, "left")
+        rows = joined.withColumn("list_names", F.expr(narrowed)).drop("with_entry", "with_any")
+    return Annotation(rows.where("size(list_names) > 0"), known_screen(sources))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from genosieve.analyses.tuning import record_fates, sweep_thresholds
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.annotation_store import read_annotation_store, write_annotation_store
-from genosieve.operators.annotation import combine
+from genosieve.operators.annotation import combine_for_gene_lists
 from genosieve.operators.calls import every_sample_calls, is_carried_call
 from genosieve.operators.filtering import keep_deleterious, report_layout
 from genosieve.operators.joins import skew_join
@@ -70,8 +70,8 @@ def filter_study_cohorts(
 def filter_every_gene_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of `filter_gene_list` for every stored list, from one pass over the calls."""
     data = DataFolder(spark, data_dir)
-    annotation = combine(data.sources.per_gene_list(data.gene_lists()))
-    return report_layout(keep_deleterious(data.carried(), annotation), first=["list_name", "file_id"])
+    kept = keep_deleterious(data.carried(), combine_for_gene_lists(data.sources, data.gene_lists()))
+    return report_layout(kept.withColumn("list_name", F.explode("list_names")), first=["list_name", "file_id"])
 
 
 def filter_every_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,9 @@ class AnnotationSources:
             return listed
         return replace(listed, dbnsfp=listed.dbnsfp.where(is_one_of("chromosome", chromosomes)))
 
-    def per_gene_list(self, gene_lists: DataFrame) -> "AnnotationSources":
-        """Like `in_genes` for many lists: a row comes once, with `list_name`, for each list that has its gene."""
-        wanted = gene_lists.selectExpr("list_name", "symbol AS _gene")
+    def with_list_names(self, gene_lists: DataFrame) -> "AnnotationSources":
+        """The rows whose gene is on any of the lists, with the `list_names` of those that have it."""
+        wanted = gene_lists.groupBy(F.col("symbol").alias("_gene")).agg(F.collect_set("list_name").alias("list_names"))
         return self._by_gene(lambda rows: skew_join(rows, wanted, ["_gene"]))
 
     def _by_gene(self, restrict: Callable[[DataFrame], DataFrame]) -> "AnnotationSources":

@@ -21,8 +21,8 @@ def gene_symbols(lines: DataFrame) -> DataFrame:
 
 
 def named_gene_lists(lines: DataFrame) -> DataFrame:
-    """The distinct (`list_name`, `symbol`) of several lists."""
-    return lines.select("list_name", gene_symbol("value").alias("symbol")).distinct()
+    """The `list_name` and `symbol` of each line of several lists."""
+    return lines.select("list_name", gene_symbol("value").alias("symbol"))
 
 
 def read_gene_list(spark: SparkSession, path: str | None) -> DataFrame:
