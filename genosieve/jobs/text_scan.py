@@ -5,13 +5,14 @@ reading and unpacking all text twice, each line is parsed by itself and a small
 come from the remnants, and sort out the lines that did not fit.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genosieve.operators.annotation import Annotation
 from genosieve.operators.calls import prepare_variants, with_adjusted_calls
+from genosieve.operators.filtering import mark_candidates
 from genosieve.operators.joins import skew_join
 from genosieve.schema import CALL_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
@@ -19,8 +20,6 @@ from genosieve.sources.storage import materialize
 from genosieve.sources.vcf import parse_without_header
 from genosieve.sources.vcf_headers import accepted_headers, is_needed_header_line, read_headers
 
-MarkCandidates = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class TextScan:
@@ -50,16 +49,16 @@ class TextScan:
 def scan_text(
     lines: DataFrame,
     settings: FilterSettings = DEFAULT_SETTINGS,
-    mark_candidates: MarkCandidates | None = None,
+    screened_for: Annotation | None = None,
     folder: str | None = None,
 ) -> TextScan:
     """Read the lines once.
 
     Args:
-        mark_candidates: adds to calls the flag `candidate`, which says whether a call is wanted; by default all are.
+        screened_for: only calls that can pass the filter on this annotation are wanted; by default all are.
         folder: where to put the working tables, if they need not last as long as the application.
     """
-    stored = materialize(line_remnants(lines, settings, mark_candidates), folder)
+    stored = materialize(line_remnants(lines, settings, screened_for), folder)
     return TextScan(
         headers=read_headers(stored.selectExpr("file_id", "header.*"), folder),
         calls=stored.where("call.start IS NOT NULL").selectExpr("file_id", "field_count", "call.*"),
@@ -68,11 +67,14 @@ def scan_text(
 
 
 def line_remnants(
-    lines: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS, mark_candidates: MarkCandidates | None = None
+    lines: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS, screened_for: Annotation | None = None
 ) -> DataFrame:
     """What has to be kept of each line. Most leave only nulls and repeated values, which take no room in Parquet."""
     parsed = with_adjusted_calls(prepare_variants(parse_without_header(lines, settings), settings), settings)
-    marked = mark_candidates(parsed) if mark_candidates else parsed.withColumn("candidate", F.lit(True))
+    if screened_for:
+        marked = mark_candidates(parsed, screened_for, settings)
+    else:
+        marked = parsed.withColumn("candidate", F.lit(True))
     call = ", ".join(name for name in VARIANT + CALL_COLUMNS if name != "biospecimen_id")
     return marked.selectExpr("*", "well_formed AND carried AND NOT split_from_multi_allelic AS counts").select(
         "file_id",

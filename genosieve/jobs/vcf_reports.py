@@ -4,15 +4,14 @@ import datetime
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
 from genosieve.jobs.text_scan import TextScan, scan_text
-from genosieve.operators.annotation import annotation_rows, known_screen
-from genosieve.operators.filtering import UNKNOWN_SAMPLE, judge_candidates, mark_candidates, report_layout
+from genosieve.operators.annotation import annotation_rows, combine_for_genes
+from genosieve.operators.filtering import UNKNOWN_SAMPLE, judge_candidates, report_layout
 from genosieve.operators.joins import skew_join
 from genosieve.operators.screens import BROADCAST_VARIANTS, VariantScreen
 from genosieve.session import side_by_side
@@ -85,30 +84,34 @@ def _write_reports(
 ) -> ReportRun:
     inputs = VcfFiles.open(spark, vcf_paths)
     sources = annotation_paths.read(spark, settings.known_sources).usable()
-    if genes is not None:
-        sources = sources.in_genes(genes)
     if Location(spark, output_dir).names():
         raise InputError(f"the output folder {output_dir} is not empty")
 
-    scan = scan_text(inputs.lines, settings, partial(mark_candidates, known=known_screen(sources), settings=settings))
-    rows, files = side_by_side(
-        spark,
-        lambda: materialize(_report_rows(scan, sources, settings)),
-        lambda: write_table(_report_names(inputs, scan, sources, stem, genes is None), f"{output_dir}/files.parquet"),
-    )
+    annotation = combine_for_genes(sources, genes)
+    scan = scan_text(inputs.lines, settings, annotation)
+
+    def store_rows() -> DataFrame:
+        annotated = annotation.rows if annotation.scope else annotation_rows(_cut_to_calls(sources, scan.calls))
+        return materialize(report_layout(scan.confirmed(judge_candidates(scan.calls, annotated, settings))))
+
+    def store_names() -> DataFrame:
+        names = _report_names(inputs, scan, sources, stem, with_sample=genes is None)
+        return write_table(names, f"{output_dir}/files.parquet")
+
+    rows, files = side_by_side(spark, store_rows, store_names)
     log_refusals(files)
     write_file_reports(rows, files.where("report IS NOT NULL"), rows.columns[1:], output_dir)
     Location(spark, output_dir).child("_SUCCESS").write_text("")
     return ReportRun(rows, files)
 
 
-def _report_rows(scan: TextScan, sources: AnnotationSources, settings: FilterSettings) -> DataFrame:
-    # A delivery is often tiny beside the annotation, of which only the called variants then need to be shuffled.
-    calls, consequences = side_by_side(scan.calls.sparkSession, scan.calls.count, sources.consequences.count)
-    if calls <= BROADCAST_VARIANTS and calls * SCREENING_RATIO < consequences:
-        called = VariantScreen.of(scan.calls)
-        sources = sources.map(lambda _, source: called.apply(source))
-    return report_layout(scan.confirmed(judge_candidates(scan.calls, annotation_rows(sources), settings)))
+def _cut_to_calls(sources: AnnotationSources, calls: DataFrame) -> AnnotationSources:
+    """A delivery is often tiny beside the annotation, of which only the called variants then need to be shuffled."""
+    called, annotated = side_by_side(calls.sparkSession, calls.count, sources.consequences.count)
+    if called > BROADCAST_VARIANTS or called * SCREENING_RATIO > annotated:
+        return sources
+    screen = VariantScreen.of(calls)
+    return sources.map(lambda _, source: screen.apply(source))
 
 
 def _report_names(

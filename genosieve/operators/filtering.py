@@ -9,7 +9,6 @@ from genosieve.functions.text import lists_as_text
 from genosieve.operators.annotation import Annotation, combine_for_genes, is_known
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import broadcast_join, skew_join
-from genosieve.operators.screens import VariantScreen
 from genosieve.schema import REPORT_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
@@ -29,12 +28,14 @@ def is_damaging(settings: FilterSettings = DEFAULT_SETTINGS) -> Column:
     return F.coalesce(F.col("pred_count_ratio_d2t").between(settings.min_damage, settings.max_damage), F.lit(True))
 
 
-def mark_candidates(
-    calls: DataFrame, known: VariantScreen | None, settings: FilterSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Add `candidate`: whether a call can pass at all, because it is rare or the screen says it may be known."""
-    screened = known.mark(calls, "candidate") if known else calls.withColumn("candidate", F.lit(False))
-    return screened.withColumn("candidate", is_rare(settings) | F.col("candidate"))
+def mark_candidates(calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add `candidate`: whether a call can pass at all, as it is rare or may be known, and may be within scope."""
+    candidate = is_rare(settings)
+    if annotation.known:
+        calls, candidate = annotation.known.mark(calls, "_known"), candidate | F.col("_known")
+    if annotation.scope:
+        calls, candidate = annotation.scope.mark(calls, "_in_scope"), candidate & F.col("_in_scope")
+    return calls.withColumn("candidate", candidate).drop("_known", "_in_scope")
 
 
 def screen_calls(calls: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -43,8 +44,7 @@ def screen_calls(calls: DataFrame, annotation: Annotation, settings: FilterSetti
     A common call can only pass as a known variant, so the screen of those removes the bulk of a real cohort, and
     with it the hot variants.
     """
-    in_scope = annotation.scope.apply(calls) if annotation.scope else calls
-    return mark_candidates(in_scope, annotation.known, settings).where("candidate").drop("candidate")
+    return mark_candidates(calls, annotation, settings).where("candidate").drop("candidate")
 
 
 def judge_candidates(

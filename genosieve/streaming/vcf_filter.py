@@ -1,14 +1,12 @@
 """Filtering VCF files as they land in a folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.jobs.text_scan import scan_text
 from genosieve.jobs.vcf_reports import log_refusals
 from genosieve.operators.annotation import Annotation
-from genosieve.operators.filtering import judge_candidates, mark_candidates, report_layout
+from genosieve.operators.filtering import judge_candidates, report_layout
 from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.storage import escape_glob, working_folder, write_table
@@ -39,13 +37,12 @@ class VcfFilterStream(StreamJob):
         The stream carries only the paths of new files, at most `files_per_batch` at a time. The ordinary reader
         then takes them in splits, each with its own header.
         """
-        mark = partial(mark_candidates, known=annotation.known, settings=settings)
 
         def write(arrivals: DataFrame, batch: MicroBatch) -> None:
             paths = [escape_glob(file.path) for file in arrivals.collect()]
             files = VcfFiles.open(self.spark, paths) if paths else VcfFiles.none(self.spark)
             with working_folder(self.spark) as folder:
-                scan = scan_text(files.lines, settings, mark, folder)
+                scan = scan_text(files.lines, settings, annotation, folder)
                 rows = report_layout(scan.confirmed(judge_candidates(scan.calls, annotation.rows, settings)))
                 verdicts = file_verdicts(files.listed, scan.headers)
                 side_by_side(

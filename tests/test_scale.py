@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from genosieve import AnnotationPaths, FilterSettings, filter_variants, report_layout
 from genosieve.analyses.intake import file_checks
 from genosieve.jobs.text_scan import line_remnants
-from genosieve.operators.annotation import known_screen
+from genosieve.operators.annotation import combine_for_genes
 from genosieve.operators.filtering import mark_candidates
 from genosieve.operators.joins import salted_join, skew_join
 from genosieve.operators.ordered import exact_median, max_before, min_after, sum_before, with_running
@@ -73,15 +73,15 @@ def test_a_short_gene_list_reaches_the_scans(spark, plan_of, tmp_path):
 
 def test_common_calls_end_at_the_screen(spark, large_dir):
     data = DataFolder(spark, large_dir)
-    marked = mark_candidates(data.carried().where("max_gnomad_topmed > 0.05"), known_screen(data.sources))
+    marked = mark_candidates(data.carried().where("max_gnomad_topmed > 0.05"), data.annotation())
     assert marked.agg(F.avg(F.col("candidate").cast("int"))).first()[0] < 0.1
 
 
 def test_code_that_runs_for_every_line_or_record_is_short_enough_to_be_compiled(spark, configure, plan_of, awkward_dir):
     configure({"spark.sql.adaptive.enabled": "false"})
     data = DataFolder(spark, awkward_dir)
-    known = known_screen(data.sources)
-    paths = {"text scan": line_remnants(data.lines, mark_candidates=lambda calls: mark_candidates(calls, known))}
+    both_screens = combine_for_genes(data.sources, data.gene_list("cardiac"))
+    paths = {"text scan": line_remnants(data.lines, screened_for=both_screens)}
     names = ("vcf_scan", "filter_all_genes", "filter_gene_list", "filter_stored_annotation", "filter_every_sample")
     paths |= {name: PLANS[name](spark, awkward_dir) for name in (*names, "trio_de_novo")}
     sizes = {name: re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")) for name, rows in paths.items()}
