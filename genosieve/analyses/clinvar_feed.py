@@ -12,7 +12,7 @@ from genosieve.operators.joins import skew_join
 from genosieve.operators.ordered import min_after, sum_before, time_block, with_running
 from genosieve.operators.screens import VariantScreen
 from genosieve.schema import VARIANT
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 ASSERTION_COLUMNS = (*VARIANT, "name", "clin_sig", "conditions", "geneinfo")
 

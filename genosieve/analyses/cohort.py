@@ -10,7 +10,7 @@ from genosieve.operators.joins import skew_join
 from genosieve.operators.screens import VariantScreen
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 SMALLEST_P_VALUE = 1e-300
 

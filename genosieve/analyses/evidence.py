@@ -25,7 +25,7 @@ from genosieve.schema import VARIANT
 from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 FINDING = ("biospecimen_id", *VARIANT)
 

@@ -19,7 +19,7 @@ from genosieve.operators.graphs import shortest_paths
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import checkpoint, materialize
+from genosieve.storage.working import checkpoint, materialize
 
 # The allele depths of child, father and mother in the result of `trio_calls`.
 TRIO_DEPTHS = ("ad", "father_ad", "mother_ad")

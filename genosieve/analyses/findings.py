@@ -12,7 +12,7 @@ from genosieve.functions.text import joined_distinct
 from genosieve.operators.annotation import is_known
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
-from genosieve.sources.storage import checkpoint
+from genosieve.storage.working import checkpoint
 
 
 def fold_findings(deleterious: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from genosieve.functions.annotations import is_canonical
 from genosieve.operators.joins import skew_join
 from genosieve.operators.ordered import max_before, min_after, position_block, sum_before, with_running
 from genosieve.schema import VARIANT
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 # A change of one amino acid to another, such as p.Ala41Thr. A change to a stop (Ter) is none.
 MISSENSE = r"\Ap[.][A-Z][a-z]{2}[0-9]+(?!Ter)[A-Z][a-z]{2}\z"

@@ -9,7 +9,7 @@ from genosieve.operators.joins import skew_join
 from genosieve.operators.ordered import exact_median, max_before, time_block, with_running
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import checkpoint, materialize
+from genosieve.storage.working import checkpoint, materialize
 
 OUTLIER_METRICS = ("variants", "ti_tv_ratio", "het_hom_ratio", "mean_dp")
 # Turns a median absolute deviation into the standard deviation of a normal distribution.

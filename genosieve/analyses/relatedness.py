@@ -9,7 +9,7 @@ from genosieve.functions.variants import variant_hash
 from genosieve.operators.graphs import connected_components
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
-from genosieve.sources.storage import checkpoint, materialize
+from genosieve.storage.working import checkpoint, materialize
 
 
 def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFrame:

@@ -8,7 +8,7 @@ from genosieve.functions.variants import is_autosomal
 from genosieve.operators.ordered import position_block, sum_before, with_running
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 
 def contamination(

@@ -12,8 +12,8 @@ from genosieve.operators.joins import skew_join
 from genosieve.operators.screens import VARIANTS_PER_WORD, VariantScreen
 from genosieve.schema import ANNOTATION_COLUMNS, VARIANT
 from genosieve.sources.annotations import AnnotationSources
-from genosieve.sources.storage import write_table
 from genosieve.sources.tables import read_table
+from genosieve.storage.working import write_table
 
 MIN_SCREEN_WORDS = 1024
 

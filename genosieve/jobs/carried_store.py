@@ -8,9 +8,9 @@ from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.batches import BatchFolder
-from genosieve.sources.storage import materialize
 from genosieve.sources.vcf_headers import accepted_headers
+from genosieve.storage.batches import BatchFolder
+from genosieve.storage.working import materialize
 
 
 class CarriedStore:

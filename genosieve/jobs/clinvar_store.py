@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses.clinvar_feed import apply_changes, deciding_changes, is_valid_change
-from genosieve.sources.batches import BatchFolder
-from genosieve.sources.storage import write_table
+from genosieve.storage.batches import BatchFolder
+from genosieve.storage.working import write_table
 
 
 class ClinvarStore:

@@ -14,8 +14,9 @@ from genosieve.operators.joins import skew_join
 from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
-from genosieve.sources.batches import BatchFolder
-from genosieve.sources.storage import Location, write_table
+from genosieve.storage.batches import BatchFolder
+from genosieve.storage.locations import Location
+from genosieve.storage.working import write_table
 
 
 class CohortRun:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from genosieve.sources.storage import write_table
 from genosieve.sources.vcf import parse_records
 from genosieve.sources.vcf_headers import accepted_headers, read_headers
+from genosieve.storage.working import write_table
 
 
 def write_record_table(lines: DataFrame, path: str) -> DataFrame:

@@ -16,9 +16,9 @@ from genosieve.operators.filtering import mark_candidates
 from genosieve.operators.joins import skew_join
 from genosieve.schema import CALL_COLUMNS, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import materialize
 from genosieve.sources.vcf import parse_without_header
 from genosieve.sources.vcf_headers import accepted_headers, is_needed_header_line, read_headers
+from genosieve.storage.working import materialize
 
 
 @dataclass(frozen=True)

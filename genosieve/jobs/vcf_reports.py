@@ -19,9 +19,10 @@ from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sinks.reports import SUFFIX, report_stem, write_file_reports
 from genosieve.sources.annotations import AnnotationPaths, AnnotationSources
 from genosieve.sources.gene_lists import read_gene_list
-from genosieve.sources.storage import Location, materialize, write_table
 from genosieve.sources.vcf_files import VcfFiles
 from genosieve.sources.vcf_headers import file_verdicts
+from genosieve.storage.locations import Location
+from genosieve.storage.working import materialize, write_table
 
 DEFAULT_BASENAME = "variant-filtering"
 REFUSALS_IN_LOG = 100

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from genosieve.errors import InputError
 from genosieve.models.markers import MarkerPanel
 from genosieve.operators.joins import skew_join
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 # A group's allele counts are pulled towards the whole cohort's with the weight of this many chromosomes.
 PRIOR_CHROMOSOMES = 10

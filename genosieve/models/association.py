@@ -18,7 +18,7 @@ from genosieve.models.linear import gram_matrix, vector_sum
 from genosieve.models.logistic import LogisticModel
 from genosieve.operators.joins import skew_join
 from genosieve.session import side_by_side
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import checkpoint, materialize
 
 # The largest studies get a term of their own; any further ones share the intercept.
 STUDY_TERMS = 50
@@ -50,7 +50,7 @@ def association_test(carriers: DataFrame, people: DataFrame, covariates: list[st
 
     `people` has `biospecimen_id`, a non-null `affected`, the kin `group_id` and the covariates. `z` and `p_value`
     are null where the covariates alone tell who the carriers are. They rest on the normal approximation, and so
-    are rough for genes with only a handful of carriers.
+    are rough for genes with only a handful of carriers. `corrected_p_value` allows for the number of genes tested.
     """
     width = len(covariates) + 1
     fitted = _fit_null_model(materialize(people), covariates)
@@ -91,7 +91,9 @@ def association_test(carriers: DataFrame, people: DataFrame, covariates: list[st
     )
     inverse = np.linalg.pinv(information, rcond=1e-10, hermitian=True)
     test = partial(_score_tests, inverse, kin_gram, min(max(correlation, 0.0), MAX_KIN_CORRELATION))
-    return per_gene.mapInPandas(test, _RESULT)
+    tested = checkpoint(per_gene.mapInPandas(test, _RESULT))
+    bonferroni = F.col("p_value") * tested.agg(F.count("p_value")).scalar()
+    return tested.withColumn("corrected_p_value", F.when(bonferroni > 1, 1.0).otherwise(bonferroni))
 
 
 def _fit_null_model(people: DataFrame, covariates: list[str]) -> DataFrame:

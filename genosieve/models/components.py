@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from genosieve.models.linear import gram_matrix, vector_sum
 from genosieve.models.markers import MarkerPanel
 from genosieve.operators.joins import skew_join
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 # Up to this many markers, their covariance matrix (72 MB) is built in one pass and decomposed exactly.
 DIRECT_MARKERS = 3000

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosieve.functions.variants import AUTOSOMES
-from genosieve.sources.storage import Location, checkpoint
+from genosieve.storage.locations import Location
+from genosieve.storage.working import checkpoint
 
 RIDGE = 0.001
 

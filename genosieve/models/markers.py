@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from genosieve.analyses.cohort import variant_copies
 from genosieve.functions.variants import is_autosomal, variant_hash
 from genosieve.operators.joins import skew_join
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from genosieve.analyses.quality import with_delivery_label
 from genosieve.functions.genotypes import alternate_reads, reference_reads
 from genosieve.operators.joins import skew_join
-from genosieve.sources.storage import checkpoint, materialize
+from genosieve.storage.working import checkpoint, materialize
 
 START_FRACTIONS = (0.1, 0.5, 0.9)
 LEAST_FRACTION, GREATEST_FRACTION = 0.001, 0.999

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.operators.joins import skew_join
-from genosieve.sources.storage import checkpoint
+from genosieve.storage.working import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node joins the neighbour with the least hash, and the graph of these groups replaces the
     old one (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A new hash in each
-    pass shrinks even a long chain by a constant factor.
+    pass shrinks even a long chain by a constant factor. The first pass goes by the nodes themselves, which at once
+    settles the groups whose members all point to their least one.
     """
     edges = checkpoint(edges.select("source", "target"))
     labels = None
@@ -23,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = edges.selectExpr(
             "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
         ).selectExpr("node", "explode(array(node, other)) AS choice")
-        leaders = checkpoint(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({step}, choice)) AS leader")))
+        leader = F.expr(f"min_by(choice, xxhash64({step}, choice))") if step else F.min("choice")
+        leaders = checkpoint(choices.groupBy("node").agg(leader.alias("leader")))
         labels = leaders.toDF("node", "label") if labels is None else _follow(labels, "label", leaders)
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders).where("source != target")
         edges = checkpoint(

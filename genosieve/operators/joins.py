@@ -18,7 +18,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     of its own, and lets it sort by one number instead of by text. A small side is still broadcast by Spark's
     own size check.
     """
-    return _with_key_hash(left, keys).join(_with_key_hash(right, keys), ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash = f"xxhash64({', '.join(_hashed_parts(left, right, keys))}) AS _key_hash"
+    joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = SALTS) -> DataFrame:
@@ -37,7 +39,8 @@ def broadcast_join(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> Da
     return left.join(F.broadcast(small), list(keys))
 
 
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Positions and ids tell most keys apart by themselves, and are far cheaper to hash than text.
-    numbers = [f"bigint({key})" for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
-    return rows.selectExpr("*", f"xxhash64({', '.join(numbers or keys)}) AS _key_hash")
+def _hashed_parts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Parts of the key that hash alike on both sides; the whole numbers if there are any, as they are cheapest."""
+    types = {key: (left.schema[key].dataType, right.schema[key].dataType) for key in keys}
+    numbers = [f"bigint({key})" for key, pair in types.items() if all(isinstance(kind, IntegralType) for kind in pair)]
+    return numbers or [key for key, (first, second) in types.items() if first == second] or ["0"]

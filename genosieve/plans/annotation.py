@@ -15,7 +15,7 @@ from genosieve.jobs.clinvar_store import ClinvarStore
 from genosieve.operators import annotation
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import VARIANT
-from genosieve.sources.storage import output_path, write_table
+from genosieve.storage.working import output_path, write_table
 
 
 def canonical_consequences(spark: SparkSession, data_dir: str) -> DataFrame:

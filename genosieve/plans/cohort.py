@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from genosieve.analyses.cohort import allele_counts, burden_test, gene_carriers, variant_copies
 from genosieve.analyses.summaries import sketch_estimates, study_sketches
 from genosieve.plans.folder import DataFolder
-from genosieve.sources.storage import output_path, write_table
+from genosieve.storage.working import output_path, write_table
 
 
 def cohort_variant_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

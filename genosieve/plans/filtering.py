@@ -11,13 +11,14 @@ from genosieve.functions.text import lists_as_text
 from genosieve.jobs.annotation_store import read_annotation_store, write_annotation_store
 from genosieve.operators.annotation import combine_for_gene_lists
 from genosieve.operators.calls import every_sample_calls, is_carried_call
-from genosieve.operators.filtering import keep_deleterious, report_layout
+from genosieve.operators.filtering import judge_candidates, keep_deleterious, report_layout, screen_calls
 from genosieve.operators.joins import skew_join
 from genosieve.operators.multiallelic import carried_split_calls
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY, VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import Location, output_path
+from genosieve.storage.locations import Location
+from genosieve.storage.working import output_path
 
 STRICT_SETTINGS = FilterSettings(max_frequency=0.00005, max_damage=0.8, min_fraction=0.3, known_sources=())
 
@@ -53,7 +54,7 @@ def filter_strict_no_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_stored_annotation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The all-gene filter with one join instead of four, on the annotation store in `output`, built if need be."""
     data, path = DataFolder(spark, data_dir), output_path(spark, output, "annotation_store")
-    is_built = Location(spark, path).exists()
+    is_built = Location(spark, path).child("_SUCCESS").exists()
     annotation = read_annotation_store(spark, path) if is_built else write_annotation_store(data.sources, path)
     return report_layout(keep_deleterious(data.carried(), annotation))
 
@@ -64,7 +65,9 @@ def filter_study_cohorts(
     """The deleterious variants of the biospecimens enrolled in the given studies."""
     data = DataFolder(spark, data_dir)
     enrolled = data.biospecimens.where(F.col("study_id").isin(list(studies))).select("biospecimen_id", "study_id")
-    return report_layout(skew_join(data.deleterious(), enrolled, ["biospecimen_id"]), first=["study_id", "file_id"])
+    annotation = data.annotation()
+    candidates = skew_join(screen_calls(data.carried(), annotation), enrolled, ["biospecimen_id"])
+    return report_layout(judge_candidates(candidates, annotation.rows), first=["study_id", "file_id"])
 
 
 def filter_every_gene_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from genosieve.operators import calls
 from genosieve.operators.multiallelic import split_records
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import GNOMAD_FREQUENCY, SITE_COLUMNS, VARIANT
-from genosieve.sources.storage import output_path
 from genosieve.sources.vcf import parse_samples
 from genosieve.sources.vcf_headers import declared_fields, read_headers
+from genosieve.storage.working import output_path
 
 
 def vcf_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from genosieve.models.mixture import fit_mixtures, read_count_histogram
 from genosieve.models.pathogenicity import fit_pathogenicity, predictor_examples, score_variants
 from genosieve.plans.folder import DataFolder
 from genosieve.session import side_by_side
-from genosieve.sources.storage import materialize, output_path
+from genosieve.storage.working import materialize, output_path
 
 
 def pathogenicity_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

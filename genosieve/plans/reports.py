@@ -10,7 +10,8 @@ from genosieve.operators.filtering import report_layout, sample_names
 from genosieve.plans.folder import DataFolder
 from genosieve.sinks.reports import report_stem, with_sort_rank, write_report
 from genosieve.sinks.sites_vcf import site_lines, write_sites_vcf
-from genosieve.sources.storage import Location, materialize, output_path
+from genosieve.storage.locations import Location
+from genosieve.storage.working import materialize, output_path
 
 
 def sorted_cohort_report(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.sources import bgzf
-from genosieve.sources.storage import Location, task_file_system
+from genosieve.storage.locations import Location, task_file_system
 
 
 def write_text_files(lines: DataFrame, order: Sequence[str], folder: str, header: str | None = None) -> None:
@@ -39,12 +39,17 @@ def write_text_pieces(
 
 def _write_sorted(lines: DataFrame, folder: str, header: str | None) -> None:
     opening = [] if header is None else [f"{header}\n".encode()]
-    write = partial(_write_files, Location(lines.sparkSession, folder).uri(), opening)
+    target = Location(lines.sparkSession, folder)
+    target.make_folder()
+    write = partial(stream_into_files, target.uri(), opening)
     ended = lines.selectExpr("name", r"binary(coalesce(concat(line, '\n'), '')) AS text")
     ended.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def _write_files(folder_uri: str, opening: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stream_into_files(
+    folder_uri: str, opening: list[bytes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What one task does: write each `text` to its file, whose `name`s come sorted, and yield the names written."""
     files, folder = task_file_system(folder_uri)
     for name, runs in groupby(_runs(batches), key=itemgetter(0)):
         path = posixpath.join(folder, name)

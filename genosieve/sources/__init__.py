@@ -1 +1 @@
-"""Readers for tables, VCF text and gene lists, and access to shared storage."""
+"""Readers for tables, VCF text and gene lists."""

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.sources.storage import checkpoint, task_file_system
+from genosieve.storage.locations import task_file_system
+from genosieve.storage.working import checkpoint
 
 # A block's gzip header, up to the two bytes that hold the block's size less one.
 _HEADER = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x06\x00BC\x02\x00"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
-from genosieve.sources.storage import Location
+from genosieve.storage.locations import Location
 
 # Characters that pasting from documents leaves in a line: the no-break space and the line feed.
 STRAY_CHARACTERS = "\N{NO-BREAK SPACE}\n"

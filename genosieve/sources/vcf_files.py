@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from genosieve.errors import InputError
 from genosieve.operators.joins import skew_join
 from genosieve.sources import bgzf
-from genosieve.sources.storage import materialize
 from genosieve.sources.vcf import parse_records
 from genosieve.sources.vcf_headers import declared_info_types, read_headers
+from genosieve.storage.working import materialize
 
 # A larger gzip file is shared by several tasks. This much unpacks to about the size of a split of plain text.
 GZIP_SPLIT_BYTES = 16 << 20
@@ -36,7 +37,7 @@ class VcfFiles:
     @classmethod
     def open(cls, spark: SparkSession, paths: str | Sequence[str], split_bytes: int = GZIP_SPLIT_BYTES) -> "VcfFiles":
         """Open files, folders or glob patterns. A file is plain text unless its name ends in .gz or .bgz."""
-        paths = [paths] if isinstance(paths, str) else [str(path) for path in paths or ()]
+        paths = [str(paths)] if isinstance(paths, str | PathLike) else [str(path) for path in paths or ()]
         if not paths or not all(paths):
             raise InputError("the VCF input is needed, but no path was given for it")
         try:

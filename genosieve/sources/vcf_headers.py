@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
 from genosieve.functions.vcf import FIRST_SAMPLE, GNOMAD_KEY, line_text
-from genosieve.sources.storage import materialize
+from genosieve.storage.working import materialize
 
 COLUMN_HEADER = "#CHROM"
 FREQUENCY_DECLARATION = f"##INFO=<ID={GNOMAD_KEY},"

@@ -1,18 +1,10 @@
-"""Shared storage: file operations on any Hadoop file system, and working folders for jobs.
-
-Intermediate results are written below `spark.checkpoint.dir`, so they outlive any executor.
-"""
+"""Files and folders on any file system that Spark can reach."""
 
 import re
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
-
-from genosieve.errors import SettingsError
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -58,6 +50,10 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Create a folder under a name that no other run uses."""
         return OwnFolder(self, prefix)
@@ -68,7 +64,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def move_to(self, target: Location) -> None:
         """Rename the folder. An existing target is an error."""
@@ -92,53 +88,3 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path, even if it has characters such as [ or *."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def shared_root(spark: SparkSession) -> Location:
-    """The folder that all machines share. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise SettingsError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="genosieve-"))
-    return Location(spark, configured or context.getCheckpointDir())
-
-
-def output_path(spark: SparkSession, path: str | None, name: str) -> str:
-    """`path` if the caller chose one, else a new place in the shared folder."""
-    return str(path) if path else f"{shared_root(spark).new_folder('output').path}/{name}"
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
-
-
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute `rows` once into a working table, which lasts as long as the `working_folder` or else the application.
-
-    Later steps get column pruning and the table's true size, by which Spark decides on broadcasts.
-    """
-    if folder is None:
-        own = shared_root(rows.sparkSession).new_folder("work")
-        own.remove_at_exit()
-        folder = own.path
-    return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
-
-
-@contextmanager
-def working_folder(spark: SparkSession) -> Iterator[str]:
-    """A new shared folder that is removed when the block ends, for jobs that run on and must not pile up tables."""
-    folder = shared_root(spark).new_folder("work")
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows in a loop."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.operators.joins import broadcast_join, salted_join
-from genosieve.sources.batches import BatchFolder
-from genosieve.sources.storage import materialize
+from genosieve.storage.batches import BatchFolder
+from genosieve.storage.working import materialize
 
 # The rows of a table that stands still are narrow; up to this many are broadcast.
 BROADCAST_ROWS = 1_000_000
@@ -31,10 +31,13 @@ class StreamJob:
             and ends.
     """
 
+    # The tables to which each micro-batch adds only a few rows; see `BatchFolder`.
+    packed_tables: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
         self.spark = spark
         self.path = path
-        self.batches = BatchFolder(spark, f"{path}/tables")
+        self.batches = BatchFolder(spark, f"{path}/tables", self.packed_tables)
         self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def _start(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, MicroBatch], None]) -> StreamingQuery:

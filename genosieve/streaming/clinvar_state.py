@@ -16,6 +16,8 @@ class ClinvarStateStream(StreamJob):
     for each name it touches and rewrites nothing; a name's rows are merged when the table is read.
     """
 
+    packed_tables = ("states",)
+
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow a stream of changes."""
         deleted = F.col("change_type") == "delete"

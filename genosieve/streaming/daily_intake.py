@@ -47,6 +47,6 @@ class DailyIntakeStream(StreamJob):
             "call_date", "assay", "records", "carried", "if(late, records, 0) AS late_records"
         )
         if batch.number > 0:
-            counts = counts.unionByName(self.batches.read("counts", batch.number - 1))
+            counts = counts.unionByName(self.batches.read_batch("counts", batch.number - 1))
         totals = (F.sum(name).alias(name) for name in ("records", "carried", "late_records"))
         counts.groupBy("call_date", "assay").agg(*totals).write.parquet(f"{batch.path}/counts")

@@ -9,7 +9,7 @@ from genosieve.operators.calls import carried_calls
 from genosieve.operators.filtering import judge_candidates, keep_deleterious, screen_calls
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import materialize, working_folder, write_table
+from genosieve.storage.working import materialize, working_folder, write_table
 from genosieve.streaming.base import MicroBatch, StreamJob
 
 # What a kept row adds to each count of its gene: a member, which counts only once, or null, which always counts.
@@ -25,6 +25,8 @@ class GeneCarrierStream(StreamJob):
     would split a hot variant in the join with the annotation.
     """
 
+    packed_tables = ("additions",)
+
     def start(
         self, records: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
     ) -> StreamingQuery:
@@ -66,6 +68,6 @@ class GeneCarrierStream(StreamJob):
     def _write_counts(self, added: DataFrame, batch: MicroBatch) -> None:
         counts = added.selectExpr("symbol", *(f"if(counter = '{name}', amount, 0) AS {name}" for name in _MEMBERS))
         if batch.number > 0:
-            counts = counts.unionByName(self.batches.read("counts", batch.number - 1))
+            counts = counts.unionByName(self.batches.read_batch("counts", batch.number - 1))
         totals = counts.groupBy("symbol").agg(*(F.sum(name).alias(name) for name in _MEMBERS))
         totals.write.parquet(f"{batch.path}/counts")

@@ -16,6 +16,8 @@ class KnownAlertStream(StreamJob):
     per alert, not per record.
     """
 
+    packed_tables = ("alerts",)
+
     def start(
         self, records: DataFrame, catalogue: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
     ) -> StreamingQuery:

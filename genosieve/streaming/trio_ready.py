@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.analyses.families import trios
 from genosieve.operators.joins import skew_join
-from genosieve.sources.storage import write_table
+from genosieve.storage.working import write_table
 from genosieve.streaming.base import MicroBatch, StreamJob
 
 
@@ -17,6 +17,8 @@ class TrioReadyStream(StreamJob):
     to. These arrivals are a table that is published together with the announcements.
     """
 
+    packed_tables = ("arrivals", "announcements")
+
     def start(self, deliveries: DataFrame, biospecimens: DataFrame) -> StreamingQuery:
         """Follow the delivery log, a stream in the order of `received_at`."""
         members = trios(biospecimens).selectExpr(

@@ -9,9 +9,10 @@ from genosieve.operators.annotation import Annotation
 from genosieve.operators.filtering import judge_candidates, report_layout
 from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.sources.storage import escape_glob, working_folder, write_table
 from genosieve.sources.vcf_files import VcfFiles
 from genosieve.sources.vcf_headers import file_verdicts
+from genosieve.storage.locations import escape_glob
+from genosieve.storage.working import working_folder, write_table
 from genosieve.streaming.base import MicroBatch, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -25,6 +26,8 @@ class VcfFilterStream(StreamJob):
     Files must appear whole, for example by being moved into the folder.
     """
 
+    packed_tables = ("files",)
+
     def start(
         self,
         inbox: str,

@@ -115,10 +115,11 @@ def test_an_overfull_screen_changes_nothing(spark):
     assert values(keep_deleterious(calls, replace(combine(given), known=passes_all)), "start") == [10, 11, 12]
 
 
-def test_sources_may_have_narrow_positions_and_flags_as_text(spark):
+@pytest.mark.parametrize("position_type", ["int", "string"])
+def test_sources_may_have_other_types_of_position_and_flag(spark, position_type):
     given = sources(spark, consequences=[consequence(1)], hgmd=[mutation(1)])
-    narrow = given.map(lambda _, rows: rows.withColumn("start", F.col("start").cast("int")))
-    as_text = replace(narrow, consequences=narrow.consequences.withColumn("original_canonical", F.lit("true")))
+    retyped = given.map(lambda _, rows: rows.withColumn("start", F.col("start").cast(position_type)))
+    as_text = replace(retyped, consequences=retyped.consequences.withColumn("original_canonical", F.lit("true")))
     assert filter_variants(table(spark, "vcf_records", [record(1, COMMON)]), as_text).count() == 1
 
 

@@ -184,6 +184,7 @@ def test_association_finds_a_cause_but_not_what_study_or_kinship_explain(spark):
     genes = association_test(*inputs, ["study"]).toPandas().set_index("symbol")
     assert genes.z["causal"] > 4 and genes.p_value["causal"] < 1e-4
     assert genes.p_value["confounded"] > 0.01 and math.isnan(genes.z["same as study"])
+    assert list(genes.index[genes.corrected_p_value < 0.05]) == ["causal"]
     assert genes.z.filter(like="chance").std() == pytest.approx(1, abs=0.2)
 
 

@@ -5,6 +5,7 @@ import datetime
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from genosieve import AnnotationPaths, InputError, SettingsError, write_all_gene_reports, write_gene_list_reports
@@ -14,6 +15,7 @@ from genosieve.plans.catalogue import PLANS
 from genosieve.schema import REPORT_COLUMNS
 from genosieve.sinks.reports import write_file_reports
 from genosieve.sinks.sites_vcf import HEADER_LINES
+from genosieve.sinks.text_files import stream_into_files
 from tests.rows import assertion, consequence, mutation, prediction, sources, values, vcf_header, vcf_line, vcf_text
 
 RUN = dict(basename="run", run_date=datetime.date(2024, 5, 6))
@@ -130,6 +132,21 @@ def test_a_large_report_becomes_ordered_pieces(spark, configure, tmp_path):
     assert [int(row[0]) for piece in pieces for row in piece[1:]] == [min(start, 400) for start in range(1, 1001)]
 
 
+def test_a_writer_that_dies_halfway_leaves_no_report_and_its_retry_a_whole_one(tmp_path):
+    lines = pa.record_batch({"name": ["report.tsv.gz"] * 2, "text": [b"1\n", b"2\n"]})
+
+    def dies_halfway():
+        yield lines
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(stream_into_files(tmp_path.as_uri(), [b"start\n"], dies_halfway()))
+    assert all(path.name.startswith(".") for path in tmp_path.iterdir())
+    for _ in range(2):
+        list(stream_into_files(tmp_path.as_uri(), [b"start\n"], iter([lines, lines])))
+    assert read_report(tmp_path / "report.tsv.gz") == [["start"], ["1"], ["2"], ["1"], ["2"]]
+
+
 def test_the_cohort_report_holds_the_returned_rows_in_order(spark, configure, awkward_dir, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     returned = reports.sorted_cohort_report(spark, awkward_dir, str(tmp_path), "all").drop("sort_rank", "sort_key")

@@ -14,8 +14,8 @@ from genosieve.jobs.cohort_run import CohortRun
 from genosieve.plans.filtering import filter_stored_annotation
 from genosieve.plans.folder import DataFolder
 from genosieve.plans.sql import statement
-from genosieve.sources.batches import BatchFolder
-from genosieve.sources.storage import materialize, working_folder
+from genosieve.storage.batches import BatchFolder
+from genosieve.storage.working import materialize, working_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import (
     assertion,
@@ -51,6 +51,16 @@ def test_a_batch_appears_whole_or_not_at_all(spark, tmp_path):
     assert batches.folder.names() == ["batch-000000", "batch-000001"]
 
 
+def test_packed_tables_keep_every_row_in_fewer_files(spark, tmp_path):
+    batches = BatchFolder(spark, str(tmp_path), packed=["numbers"], per_pack=3)
+    for number in range(8):
+        assert batches.count() == number
+        with batches.publish() as batch:
+            spark.range(number, number + 1, numPartitions=1).write.parquet(f"{batch}/numbers")
+        assert values(batches.read("numbers"), "id") == list(range(number + 1))
+    assert len(batches.read("numbers").inputFiles()) == 4
+
+
 def test_working_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, configure, tmp_path):
     (tmp_path / "not ours").touch()
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})

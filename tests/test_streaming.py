@@ -62,7 +62,8 @@ def test_an_alert_is_raised_once_in_the_batch_that_first_shows_it(spark, tmp_pat
     feed.deliver(record(1, file_id=2), record(2, 0.5), record(2, sample=None))
     forget_commit(feed.job, 1)
     feed.deliver(record(2), record(1, sample="S2"))
-    alerts = [values(feed.job.batches.read("alerts", n), "biospecimen_id", "start", "sources") for n in range(3)]
+    per_batch = (feed.job.batches.read_batch("alerts", number) for number in range(3))
+    alerts = [values(rows, "biospecimen_id", "start", "sources") for rows in per_batch]
     assert alerts == [[("S1", 1, "both")], [("S1", 2, "hgmd")], [("S2", 1, "both")]]
     assert feed.job.alerts().count() == 3
 

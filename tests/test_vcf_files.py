@@ -23,7 +23,7 @@ def block_gzip(text: bytes, block_text_bytes: int = bgzf.BLOCK_TEXT_BYTES) -> by
 
 
 def numbered(spark, path, **options) -> list[tuple]:
-    return values(VcfFiles.open(spark, str(path), **options).numbered_lines(), "line_no", "line")
+    return values(VcfFiles.open(spark, path, **options).numbered_lines(), "line_no", "line")
 
 
 def test_each_file_is_read_with_its_own_samples(spark, tmp_path):
