@@ -36,12 +36,12 @@ class VcfFiles:
 
     @classmethod
     def open(cls, spark: SparkSession, paths: str | Sequence[str], split_bytes: int = GZIP_SPLIT_BYTES) -> "VcfFiles":
-        """Open files, folders or glob patterns. A file is plain text unless its name ends in .gz or .bgz."""
-        paths = [str(paths)] if isinstance(paths, str | PathLike) else [str(path) for path in paths or ()]
+        """Open files, folders with all below them, or glob patterns. Names that end in .gz or .bgz mean gzip."""
+        paths = [str(paths)] if isinstance(paths, str | PathLike) else sorted({str(path) for path in paths or ()})
         if not paths or not all(paths):
             raise InputError("the VCF input is needed, but no path was given for it")
         try:
-            text = spark.read.text(paths, lineSep="\n")
+            text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         except AnalysisException as error:
             raise InputError(f"cannot read the VCF input: {error.getMessage()}") from error
         uris = [uri.replace(":///", ":/", 1) for uri in text.inputFiles() if not uri.endswith(SIDE_FILE_ENDINGS)]
@@ -56,7 +56,7 @@ class VcfFiles:
             "monotonically_increasing_id() AS row",
             "value AS line",
         )
-        packed = spark.read.format("binaryFile").load(paths).where(unpacked_here)
+        packed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).where(unpacked_here)
         packed = packed.selectExpr("_metadata.file_path AS file_id", "length AS size")
         if not packed.isEmpty():
             lines = lines.union(bgzf.read_lines(packed, split_bytes))

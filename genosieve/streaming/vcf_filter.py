@@ -55,7 +55,7 @@ class VcfFilterStream(StreamJob):
                 )
 
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        arrivals = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE).load(inbox)
+        arrivals = reader.load(inbox, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         return self._start(arrivals.select("path"), "append", write)
 
     def rows(self) -> DataFrame:

@@ -126,8 +126,9 @@ def test_arriving_files_are_filtered_once_however_old_they_are(spark, tmp_path):
     (inbox / "headless.vcf").write_bytes(vcf_text([vcf_line(1)]))
     job.start(str(inbox), annotation).awaitTermination()
     forget_commit(job, 0)
-    (inbox / "b.vcf.gz").write_bytes(gzip.compress(vcf_text([*vcf_header("S2"), vcf_line(2)])))
-    os.utime(inbox / "b.vcf.gz", (day(0).timestamp(),) * 2)
+    (inbox / "old").mkdir()
+    (inbox / "old" / "b.vcf.gz").write_bytes(gzip.compress(vcf_text([*vcf_header("S2"), vcf_line(2)])))
+    os.utime(inbox / "old" / "b.vcf.gz", (day(0).timestamp(),) * 2)
     job.start(str(inbox), annotation).awaitTermination()
     assert values(job.rows(), "biospecimen_id", "start") == [("S1", 1), ("S1", 1), ("S2", 2)]
     assert [(Path(uri).name, reason) for uri, reason in job.refused().collect()] == [("headless.vcf", "no_header")]

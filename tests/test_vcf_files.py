@@ -30,7 +30,8 @@ def test_each_file_is_read_with_its_own_samples(spark, tmp_path):
     trio = [*vcf_header("child", "father"), vcf_line(2, samples=["1|1:0,9:9", "./."]), vcf_line(9), "not a record"]
     (tmp_path / "a.vcf").write_bytes(vcf_text([f"{line}\r" for line in (*vcf_header("S1"), vcf_line(1))]))
     (tmp_path / "b.vcf.gz").write_bytes(gzip.compress(vcf_text(trio)))
-    (tmp_path / "c.vcf.bgz").write_bytes(block_gzip(vcf_text([*vcf_header(), vcf_line(3, samples=[])])))
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "c.vcf.bgz").write_bytes(block_gzip(vcf_text([*vcf_header(), vcf_line(3, samples=[])])))
     records = read_vcf(spark, str(tmp_path)).selectExpr("start", "genotypes.sample_id", "genotypes.calls")
     assert values(records, "start", "sample_id", "calls") == [
         (0, ["S1"], [[0, 1]]),
