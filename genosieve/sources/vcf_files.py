@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
+from genosieve.functions.vcf import GNOMAD_KEY
 from genosieve.operators.joins import skew_join
 from genosieve.sources import bgzf
 from genosieve.sources.vcf import parse_records
@@ -79,10 +80,17 @@ class VcfFiles:
         return numbered.selectExpr("file_id", "row + offset AS line_no", "line")
 
 
-def read_vcf(spark: SparkSession, paths: str | Sequence[str], all_info: bool = False) -> DataFrame:
+def read_vcf(
+    spark: SparkSession, paths: str | Sequence[str], all_info: bool = False, needs_frequency: bool = True
+) -> DataFrame:
     """The records of VCF files, each file with its own samples. Unreadable lines are skipped.
 
-    With `all_info`, every INFO field that a header declares becomes a column `info_<key>` of the declared type.
+    Args:
+        all_info: makes every INFO field that a header declares a column `info_<key>` of the declared type.
+        needs_frequency: makes a file without the frequency field an error, as all its variants would pass as rare.
     """
     lines = VcfFiles.open(spark, paths).lines
-    return parse_records(lines, read_headers(lines), declared_info_types(lines) if all_info else {}).drop("line_no")
+    headers = read_headers(lines)
+    if needs_frequency and (lacking := headers.where("NOT af_declared").select("file_id").first()):
+        raise InputError(f"{lacking.file_id} does not declare the INFO field {GNOMAD_KEY}")
+    return parse_records(lines, headers, declared_info_types(lines) if all_info else {}).drop("line_no")

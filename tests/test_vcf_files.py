@@ -40,6 +40,13 @@ def test_each_file_is_read_with_its_own_samples(spark, tmp_path):
     ]
 
 
+def test_a_file_without_the_frequency_field_is_read_only_on_request(spark, tmp_path):
+    (tmp_path / "bare.vcf").write_bytes(vcf_text([vcf_header("S1")[-1], vcf_line(1)]))
+    with pytest.raises(InputError, match="bare.vcf does not declare"):
+        read_vcf(spark, str(tmp_path))
+    assert read_vcf(spark, str(tmp_path), needs_frequency=False).count() == 1
+
+
 def test_info_fields_get_a_type_that_fits_every_file(spark, tmp_path):
     files = {
         "a.vcf": (["DB,Number=0,Type=Flag", "MQ,Number=1,Type=Integer"], vcf_line(1, info="DB;MQ=60")),
