@@ -17,9 +17,10 @@ from genosieve.operators.calls import first_sample_calls, is_plain_site
 from genosieve.operators.filtering import judge_candidates, screen_calls
 from genosieve.operators.graphs import shortest_paths
 from genosieve.operators.joins import skew_join
+from genosieve.operators.pairs import block_join
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.storage.working import checkpoint, materialize
+from genosieve.storage.working import materialize
 
 # The allele depths of child, father and mother in the result of `trio_calls`.
 TRIO_DEPTHS = ("ad", "father_ad", "mother_ad")
@@ -85,19 +86,20 @@ def compound_heterozygotes(
 ) -> DataFrame:
     """Per child and gene, each pair of deleterious variants of which one is from each parent.
 
-    Both sides are distinct before they meet, so the join forms no pair that is not a row of the result.
+    Both sides are distinct before they meet, so the join forms no pair that is not a row of the result. The pairs of
+    a child with very many variants in one gene are formed in blocks, by many tasks.
     """
     gene = ["biospecimen_id", "symbol"]
     calls = trio_calls(records, biospecimens, settings, screened_for=annotation)
     origins = ("paternal", "maternal")
-    inherited = checkpoint(
+    inherited = materialize(
         judge_candidates(calls.withColumn("origin", parental_origin(settings)), annotation.rows, settings)
         .where("symbol IS NOT NULL")
         .groupBy(*gene, variant_label().alias("variant"))
         .agg(*(F.expr(f"bool_or(origin = '{origin}') AS {origin}") for origin in origins))
     )
     paternal, maternal = (inherited.where(side).selectExpr(*gene, f"variant AS {side}_variant") for side in origins)
-    return skew_join(paternal, maternal, gene).where("paternal_variant != maternal_variant")
+    return block_join(paternal, maternal, gene).where("paternal_variant != maternal_variant")
 
 
 def mendel_errors(calls: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:

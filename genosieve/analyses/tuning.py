@@ -38,9 +38,10 @@ def record_fates(records: DataFrame, annotation: Annotation, settings: FilterSet
     calls = first_sample_calls(records, settings).select(
         "file_id", *VARIANT, is_rare(settings).alias("rare"), F.expr(f"CASE {early} END AS fate")
     )
-    judged = skew_join(calls, variant_verdicts(annotation, settings), VARIANT, "left")
+    judged = skew_join(calls.where("fate IS NULL"), variant_verdicts(annotation, settings), VARIANT, "left")
+    settled = calls.where("fate IS NOT NULL").select("file_id", "fate")
+    fates = settled.union(judged.selectExpr("file_id", f"CASE {late} END"))
     counts = (F.expr(f"count_if(fate = {number}) AS {name}") for number, name in enumerate(FATES))
-    fates = judged.selectExpr("file_id", f"coalesce(fate, CASE {late} END) AS fate")
     return fates.groupBy("file_id").agg(F.count("*").alias("records"), *counts)
 
 

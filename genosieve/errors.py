@@ -1,4 +1,4 @@
-"""Errors that stop a job before it starts any work."""
+"""Errors that stop a job rather than let it give a doubtful result."""
 
 
 class InputError(ValueError):
@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class SettingsError(ValueError):
     """A threshold or option has a value that cannot be used."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterated fit did not reach its promised accuracy."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from genosieve.functions.variants import has_whole_variant
-from genosieve.operators.annotation import Annotation, annotation_rows
+from genosieve.operators.annotation import Annotation, balanced_annotation_rows
 from genosieve.operators.joins import skew_join
 from genosieve.operators.screens import VARIANTS_PER_WORD, VariantScreen
 from genosieve.schema import ANNOTATION_COLUMNS, VARIANT
@@ -20,7 +20,7 @@ MIN_SCREEN_WORDS = 1024
 
 def write_annotation_store(sources: AnnotationSources, path: str) -> Annotation:
     """Combine the sources and store them with a folder per chromosome, each file sorted by position."""
-    rows = annotation_rows(sources)
+    rows = balanced_annotation_rows(sources)
     balanced = rows.hint("rebalance", "chromosome").sortWithinPartitions("chromosome", "start")
     balanced.write.partitionBy("chromosome").parquet(path)
     return _stored_annotation(rows.sparkSession, path, rows.schema)

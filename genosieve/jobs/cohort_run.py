@@ -75,7 +75,7 @@ class CohortRun:
         began_with = self.setup.location(0).child("settings.json").read_text()
         if json.loads(began_with) != json.loads(settings):
             raise SettingsError(f"this run began with other settings: {began_with}")
-        return Annotation.stored(self.setup.read("annotation")), self.setup.read("chromosomes")
+        return Annotation.stored(self.setup.read("annotation")).with_stored_screens(), self.setup.read("chromosomes")
 
     def _publish(self, calls: DataFrame, annotation: Annotation, chromosomes: DataFrame) -> None:
         rows = report_layout(keep_deleterious(calls.where(is_carried_call()), annotation, self.settings))

@@ -1,16 +1,44 @@
 """Loading VCF text into the table of records that the cohort analyses read."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from genosieve.functions.vcf import is_data_line
 from genosieve.sources.vcf import parse_records
-from genosieve.sources.vcf_headers import accepted_headers, read_headers
+from genosieve.sources.vcf_headers import accepted_headers, read_headers, refusal_reason
 from genosieve.storage.working import write_table
 
 
-def write_record_table(lines: DataFrame, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class RecordLoad:
+    """What a load gave.
+
+    Attributes:
+        records: the stored table.
+        files: for every file, the `reason` why it was refused or null, its `records`, `genotypes` and
+            `variant_genotypes`, and the data lines that were `skipped`.
+    """
+
+    records: DataFrame
+    files: DataFrame
+
+
+def write_record_table(lines: DataFrame, path: str) -> RecordLoad:
     """Store the readable lines of the accepted files as records, with the genotypes of all their samples.
 
-    Text is parsed once, and later runs read only the columns they need. Files without the frequency field are left
-    out, since all their variants would pass as rare.
+    Text is parsed once, and later runs read only the columns they need. Files without the frequency field are
+    refused, since all their variants would pass as rare.
     """
-    return write_table(parse_records(lines, accepted_headers(read_headers(lines))).drop("line_no"), path)
+    headers = read_headers(lines)
+    records = write_table(parse_records(lines, accepted_headers(headers)).drop("line_no"), path)
+    loaded = records.groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.expr("sum(size(genotypes)) AS genotypes"),
+        F.expr("sum(size(filter(genotypes.calls, calls -> array_max(calls) > 0))) AS variant_genotypes"),
+    )
+    delivered = lines.groupBy("file_id").agg(F.count_if(is_data_line()).alias("data_lines"))
+    files = delivered.join(headers, "file_id", "left").join(loaded, "file_id", "left").fillna(0, loaded.columns[1:])
+    skipped = F.expr("data_lines - records AS skipped")
+    return RecordLoad(records, files.select("file_id", refusal_reason().alias("reason"), *loaded.columns[1:], skipped))

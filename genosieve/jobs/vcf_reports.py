@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
 from genosieve.jobs.text_scan import TextScan, scan_text
-from genosieve.operators.annotation import annotation_rows, combine_for_genes
+from genosieve.operators.annotation import annotation_rows, combine_for_genes, cut_to_calls
 from genosieve.operators.filtering import UNKNOWN_SAMPLE, judge_candidates, report_layout
 from genosieve.operators.joins import skew_join
-from genosieve.operators.screens import BROADCAST_VARIANTS, VariantScreen
 from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
+from genosieve.sinks.file_names import digest, file_name, is_too_long
 from genosieve.sinks.reports import SUFFIX, report_stem, write_file_reports
 from genosieve.sources.annotations import AnnotationPaths, AnnotationSources
 from genosieve.sources.gene_lists import read_gene_list
@@ -26,8 +26,6 @@ from genosieve.storage.working import materialize, write_table
 
 DEFAULT_BASENAME = "variant-filtering"
 REFUSALS_IN_LOG = 100
-# Screening the annotation pays once it has this many times more rows than there are calls.
-SCREENING_RATIO = 10
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +37,7 @@ class ReportRun:
     Attributes:
         rows: the rows of all reports, each with the `file_id` (the URI) of its VCF file.
         files: per VCF file, either its `report` (a path below the output folder) or the `reason` it was refused.
+            `shortened` is true where the report's name could not hold the whole `sample`.
     """
 
     rows: DataFrame
@@ -89,10 +88,11 @@ def _write_reports(
         raise InputError(f"the output folder {output_dir} is not empty")
 
     annotation = combine_for_genes(sources, genes)
-    scan = scan_text(inputs.lines, settings, annotation)
+    inputs, scan = inputs.read_through(lambda lines: scan_text(lines, settings, annotation))
 
     def store_rows() -> DataFrame:
-        annotated = annotation.rows if annotation.scope else annotation_rows(_cut_to_calls(sources, scan.calls))
+        called = sources if annotation.scope else cut_to_calls(sources, scan.calls)
+        annotated = annotation.rows if called is sources else annotation_rows(called)
         return materialize(report_layout(scan.confirmed(judge_candidates(scan.calls, annotated, settings))))
 
     def store_names() -> DataFrame:
@@ -106,26 +106,23 @@ def _write_reports(
     return ReportRun(rows, files)
 
 
-def _cut_to_calls(sources: AnnotationSources, calls: DataFrame) -> AnnotationSources:
-    """A delivery is often tiny beside the annotation, of which only the called variants then need to be shuffled."""
-    called, annotated = side_by_side(calls.sparkSession, calls.count, sources.consequences.count)
-    if called > BROADCAST_VARIANTS or called * SCREENING_RATIO > annotated:
-        return sources
-    screen = VariantScreen.of(calls)
-    return sources.map(lambda _, source: screen.apply(source))
-
-
 def _report_names(
     inputs: VcfFiles, scan: TextScan, sources: AnnotationSources, stem: str, with_sample: bool
 ) -> DataFrame:
-    files, name = file_verdicts(inputs.listed, scan.headers), F.lit(stem)
+    files, sample = file_verdicts(inputs.listed, scan.headers), F.lit(None).cast("string")
     if with_sample:
         chromosomes = sources.consequences.select("chromosome").distinct()
         on_annotated = skew_join(scan.confirmed(scan.chromosomes.distinct()), chromosomes, ["chromosome"])
         files = files.join(on_annotated.select("file_id", "biospecimen_id").distinct(), "file_id", "left")
-        name = F.concat_ws("_", name, _path_safe(F.coalesce("biospecimen_id", F.lit(UNKNOWN_SAMPLE))))
-    report = F.format_string(f"%s/%s{SUFFIX}", _own_folder(F.col("file_id")), name)
-    return files.select("file_id", F.when(F.col("reason").isNull(), report).alias("report"), "reason")
+        sample = F.coalesce("biospecimen_id", F.lit(UNKNOWN_SAMPLE))
+    name = F.concat_ws("_", F.lit(stem), sample)
+    if_accepted = {
+        "report": F.concat_ws("/", _own_folder(F.col("file_id")), file_name(name, SUFFIX)),
+        "sample": sample,
+        "shortened": is_too_long(name, SUFFIX),
+    }
+    columns = (F.when(F.col("reason").isNull(), value).alias(column) for column, value in if_accepted.items())
+    return files.select("file_id", *columns, "reason")
 
 
 def log_refusals(files: DataFrame) -> None:
@@ -140,9 +137,4 @@ def log_refusals(files: DataFrame) -> None:
 def _own_folder(uri: Column) -> Column:
     """The input's name and a digest of its whole path, so that no two inputs share a folder."""
     name = F.regexp_replace(F.substring_index(uri, "/", -1), r"(\.vcf)?(\.b?gz)?\z", "")
-    return F.concat_ws("-", _path_safe(name), F.left(F.sha2(uri, 256), F.lit(20)))
-
-
-def _path_safe(text: Column) -> Column:
-    """Part of a file name: no separators or control characters, and short enough for any file system."""
-    return F.regexp_replace(F.left(text, F.lit(150)), r"[/\\:\p{Cntrl}]", "_")
+    return file_name(F.concat_ws("-", name, digest(uri)))

@@ -11,14 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.annotations import damage_ratio, is_canonical, is_disease_causing, is_pathogenic
-from genosieve.functions.variants import has_whole_variant
+from genosieve.functions.variants import has_whole_variant, variant_hash
+from genosieve.operators.joins import skew_join
+from genosieve.operators.pairs import block_join
 from genosieve.operators.screens import VariantScreen
+from genosieve.operators.sizes import estimated_bytes, fits_broadcast
 from genosieve.schema import CLINVAR_COLUMNS, CONSEQUENCE_COLUMNS, DAMAGE_COLUMNS, HGMD_COLUMNS, VARIANT
-from genosieve.sources.annotations import AnnotationSources
+from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationSources
+from genosieve.storage.working import materialize
 
 KNOWN_ID_COLUMNS = ("variation_id", "hgmd_id")
-# Stored annotation of up to this many rows, about 80 MB, is broadcast.
-BROADCAST_ROWS = 250_000
+# Sources of less than this on storage are joined outright. Looking into them first would cost more than it can save.
+SMALL_SOURCE_BYTES = 16 << 20
+# A variant that gives more rows than this is joined by several tasks.
+HOT_ROWS = 250_000
+# Cutting the sources down to the called variants pays once they are this many times larger than the calls.
+SCREENING_RATIO = 10
 
 # With the position first, a sort-merge join settles nearly every comparison on one number.
 _JOIN_KEY = ["start", "chromosome", "reference", "alternate"]
@@ -32,7 +40,7 @@ class Annotation:
         rows: one row per combination of canonical consequence, prediction and pathogenic entries of a variant.
         known: passes the variants that a database would keep; None if no database is in use.
         scope: passes the variants in `rows`; set where these are few, as for a gene list.
-        is_small: whether `rows` were counted and are few enough to broadcast.
+        is_small: whether `rows` were measured and are small enough to broadcast.
     """
 
     rows: DataFrame
@@ -45,7 +53,11 @@ class Annotation:
         """The annotation for combined rows that were read back from a table."""
         has_ids = any(name in rows.columns for name in KNOWN_ID_COLUMNS)
         known = VariantScreen.of(rows.where(is_known(rows))) if has_ids else None
-        return cls(rows, known, is_small=rows.count() <= BROADCAST_ROWS)
+        return cls(rows, known, is_small=fits_broadcast(rows))
+
+    def with_stored_screens(self) -> "Annotation":
+        """The same annotation with its screens built once, for jobs that use it batch after batch."""
+        return replace(self, known=self.known and self.known.stored(), scope=self.scope and self.scope.stored())
 
 
 def is_known(rows: DataFrame) -> Column:
@@ -78,10 +90,55 @@ def disease_mutations(hgmd: DataFrame, *extra: Column | str) -> DataFrame:
 
 def annotation_rows(sources: AnnotationSources) -> DataFrame:
     """Join the usable rows of all sources. Repeated variants multiply, so that no evidence is lost."""
-    rows = _predicted_consequences(sources)
-    for entries in _database_entries(sources):
-        rows = rows.join(entries, _JOIN_KEY, "left")
-    return rows
+    if _source_bytes(sources) < SMALL_SOURCE_BYTES:
+        return _join_on_one_shuffle(_usable_parts(sources))
+    return balanced_annotation_rows(sources)
+
+
+def balanced_annotation_rows(sources: AnnotationSources, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """`annotation_rows`, after a count of the keys has found the variants that would multiply within one task.
+
+    Those are joined in blocks, whichever source repeats them. All others share one shuffle of each source.
+    """
+    parts = _usable_parts(sources)
+    keys = (part.select(variant_hash().alias("key"), F.lit(number).alias("part")) for number, part in enumerate(parts))
+    product = " * ".join(f"greatest(count_if(part = {number}), 1D)" for number in range(len(parts)))
+    counted = reduce(DataFrame.union, keys).groupBy("key").agg(F.expr(product).alias("rows"))
+    hot_keys = materialize(counted.where(F.col("rows") > hot_rows))
+    if hot_keys.isEmpty():
+        return _join_on_one_shuffle(parts)
+    screen = VariantScreen.of_hashes(hot_keys, F.col("key")).stored()
+    marked = [screen.mark(part, "_hot") for part in parts]
+    hot = reduce(_left_join_in_blocks, (part.where("_hot").drop("_hot") for part in marked))
+    return _join_on_one_shuffle([part.where("NOT _hot").drop("_hot") for part in marked]).unionByName(hot)
+
+
+def cut_to_calls(sources: AnnotationSources, calls: DataFrame) -> AnnotationSources:
+    """Calls are often few beside the annotation, of which only the called variants then need to be shuffled."""
+    source_bytes = _source_bytes(sources)
+    if source_bytes < SMALL_SOURCE_BYTES or source_bytes < SCREENING_RATIO * estimated_bytes(calls):
+        return sources
+    screen = VariantScreen.of(calls).stored()
+    return sources.map(lambda _, source: screen.apply(source))
+
+
+def _source_bytes(sources: AnnotationSources) -> int:
+    return sum(map(estimated_bytes, sources.tables().values()))
+
+
+def _usable_parts(sources: AnnotationSources) -> list[DataFrame]:
+    consequences = canonical_consequences(sources.consequences).where(has_whole_variant())
+    return [consequences, damage_predictions(sources.dbnsfp), *_database_entries(sources)]
+
+
+def _join_on_one_shuffle(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, part: rows.join(part, _JOIN_KEY, "left"), parts)
+
+
+def _left_join_in_blocks(rows: DataFrame, part: DataFrame) -> DataFrame:
+    rows, part = materialize(rows), materialize(part)
+    unmatched = skew_join(rows, part.select(*_JOIN_KEY).distinct(), _JOIN_KEY, "left_anti")
+    return block_join(rows, part, _JOIN_KEY).unionByName(unmatched, allowMissingColumns=True)
 
 
 def known_screen(sources: AnnotationSources) -> VariantScreen | None:
@@ -108,13 +165,18 @@ def combine(sources: AnnotationSources) -> Annotation:
 def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> Annotation:
     """`combine` within the given genes, or for all genes if there is no list.
 
-    Predictions and calls name no gene, so they are cut down by a screen of the listed genes' variants.
+    The listed genes' annotation is stored once. It is nearly always small enough to be broadcast, so that no call is
+    shuffled. Predictions name no gene, so a large table of them is cut down by a screen of the listed variants.
     """
     if genes is None:
         return combine(sources)
     listed = sources.in_genes(genes)
-    scope = VariantScreen.of(listed.usable().consequences)
-    return replace(combine(replace(listed, dbnsfp=scope.apply(listed.dbnsfp))), scope=scope)
+    if estimated_bytes(listed.dbnsfp) >= SMALL_SOURCE_BYTES:
+        consequences = materialize(listed.usable().consequences)
+        dbnsfp = materialize(VariantScreen.of(consequences).apply(listed.dbnsfp.select(*REQUIRED_COLUMNS["dbnsfp"])))
+        listed = replace(listed, consequences=consequences, dbnsfp=dbnsfp)
+    rows = materialize(annotation_rows(listed))
+    return replace(Annotation.stored(rows), scope=VariantScreen.of(rows))
 
 
 def combine_for_gene_lists(sources: AnnotationSources, gene_lists: DataFrame) -> Annotation:

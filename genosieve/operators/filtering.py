@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.text import lists_as_text
-from genosieve.operators.annotation import Annotation, combine_for_genes, is_known
+from genosieve.operators.annotation import Annotation, combine, combine_for_genes, cut_to_calls, is_known
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import broadcast_join, skew_join
 from genosieve.schema import REPORT_COLUMNS, VARIANT
@@ -74,8 +74,9 @@ def filter_variants(
 
     The result keeps all columns of the records, and lists stay lists; `report_layout` shapes it for a report.
     """
-    annotation = combine_for_genes(sources.with_known_sources(settings.known_sources), genes)
-    return keep_deleterious(carried_calls(records, settings), annotation, settings)
+    calls, sources = carried_calls(records, settings), sources.with_known_sources(settings.known_sources)
+    annotation = combine(cut_to_calls(sources, calls)) if genes is None else combine_for_genes(sources, genes)
+    return keep_deleterious(calls, annotation, settings)
 
 
 def report_layout(rows: DataFrame, first: Sequence[str] = ("file_id",), last: Sequence[str] = ()) -> DataFrame:

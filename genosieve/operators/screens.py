@@ -2,19 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.variants import variant_hash
 from genosieve.operators.joins import skew_join
+from genosieve.operators.sizes import estimated_bytes
+from genosieve.storage.working import materialize
 
-# A screen of up to this many 64-bit words is broadcast: 16 MB of rows at most, however large its source is.
-BROADCAST_WORDS = 1 << 20
+# A screen of up to this many 64-bit words is broadcast: 128 MB of rows at most, however large its source is.
+BROADCAST_WORDS = 1 << 23
 # With six bits per variant, four variants to a word let about 0.4% of the other variants through.
 BITS_PER_VARIANT = 6
 VARIANTS_PER_WORD = 4
-# So many variants fit a screen that can be broadcast.
-BROADCAST_VARIANTS = BROADCAST_WORDS * VARIANTS_PER_WORD
+# A source of up to so many bytes is not counted. So many words are enough for it, and only those in use take room.
+UNCOUNTED_BYTES = 8 << 20
+UNCOUNTED_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -29,14 +32,24 @@ class VariantScreen:
     size: int
 
     @classmethod
-    def of(cls, variants: DataFrame, size: int = BROADCAST_WORDS) -> "VariantScreen":
-        """The screen of the given variants, which may repeat."""
-        words = _with_probe(variants, size).groupBy("word_no").agg(F.expr("bit_or(_bits) AS word"))
+    def of(cls, variants: DataFrame, size: int | None = None) -> "VariantScreen":
+        """The screen of the given variants, which may repeat; by default sized for them, up to what is broadcast."""
+        return cls.of_hashes(variants, variant_hash(), size)
+
+    @classmethod
+    def of_hashes(cls, rows: DataFrame, hashed: Column, size: int | None = None) -> "VariantScreen":
+        """Like `of`, for rows that hold only the `variant_hash` of their variants."""
+        size = size or min(_words_needed(rows, hashed), BROADCAST_WORDS)
+        words = _with_probe(rows, hashed, size).groupBy("word_no").agg(F.expr("bit_or(_bits) AS word"))
         return cls(words, size)
 
+    def stored(self) -> "VariantScreen":
+        """The same screen, built once into a working table instead of in every job that uses it."""
+        return VariantScreen(materialize(self.words), self.size)
+
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the flag `name`: whether the row's variant may be in the set."""
-        probes = _with_probe(rows, self.size)
+        probes = _with_probe(rows, variant_hash(), self.size)
         if self.size <= BROADCAST_WORDS:
             probed = probes.join(F.broadcast(self.words), "word_no", "left")
         else:
@@ -48,8 +61,13 @@ class VariantScreen:
         return self.mark(rows, "_passes").where("_passes").drop("_passes")
 
 
-def _with_probe(rows: DataFrame, size: int) -> DataFrame:
+def _words_needed(rows: DataFrame, hashed: Column) -> int:
+    if estimated_bytes(rows) <= UNCOUNTED_BYTES:
+        return UNCOUNTED_WORDS
+    return rows.agg(F.approx_count_distinct(hashed)).first()[0] // VARIANTS_PER_WORD + 1
+
+
+def _with_probe(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
     # Each six of the hash's top bits choose one bit of the word.
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {58 - 6 * n}) & 63))" for n in range(BITS_PER_VARIANT))
-    hashed = rows.withColumn("_hash", variant_hash())
-    return hashed.selectExpr("*", f"pmod(_hash, {size}) AS word_no", f"{bits} AS _bits")
+    return rows.withColumn("_hash", hashed).selectExpr("*", f"pmod(_hash, {size}) AS word_no", f"{bits} AS _bits")

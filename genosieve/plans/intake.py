@@ -1,7 +1,6 @@
 """Taking in deliveries: reading and checking VCF text, and preparing records for the filter."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from genosieve.analyses.intake import audit_gene_lists, file_checks
 from genosieve.functions.text import lists_as_text
@@ -12,6 +11,7 @@ from genosieve.operators import calls
 from genosieve.operators.multiallelic import split_records
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import GNOMAD_FREQUENCY, SITE_COLUMNS, VARIANT
+from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.vcf import parse_samples
 from genosieve.sources.vcf_headers import declared_fields, read_headers
 from genosieve.storage.working import output_path
@@ -29,13 +29,8 @@ def vcf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vcf_records_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the delivered VCF text in the layout of `vcf_records`, and return how much of each file was loaded."""
-    records = write_record_table(DataFolder(spark, data_dir).lines, output_path(spark, output, "vcf_records"))
-    return records.groupBy("file_id").agg(
-        F.count("*").alias("records"),
-        F.expr("sum(size(genotypes)) AS genotypes"),
-        F.expr("sum(size(filter(genotypes.calls, calls -> array_max(calls) > 0))) AS variant_genotypes"),
-    )
+    """Store the delivered VCF text like `vcf_records`, and return what each file gave or why it was refused."""
+    return write_record_table(DataFolder(spark, data_dir).lines, output_path(spark, output, "vcf_records")).files
 
 
 def vcf_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,9 +61,9 @@ def prepare_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.selectExpr("file_id", *VARIANT, "split_from_multi_allelic", GNOMAD_FREQUENCY)
 
 
-def carried_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def carried_variants(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The variants that each file's first sample carries by its read depths, before any annotation."""
-    carried = DataFolder(spark, data_dir).carried()
+    carried = DataFolder(spark, data_dir, settings).carried()
     return lists_as_text(
         carried.selectExpr(
             *("file_id", "biospecimen_id", *VARIANT, "ad", "dp", "variant_allele_fraction"),

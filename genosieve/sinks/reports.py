@@ -10,11 +10,9 @@ from genosieve.errors import SettingsError
 from genosieve.functions.variants import karyotype_key
 from genosieve.operators.joins import skew_join
 from genosieve.operators.ordered import position_block, sum_before, with_running
-from genosieve.sinks.text_files import write_text_files, write_text_pieces
+from genosieve.sinks.text_files import write_text_files
 
 SUFFIX = ".tsv.gz"
-# A report of up to this many rows, more than a genome has variants, is one file.
-ROWS_PER_FILE = 5_000_000
 
 # The report format. Values with tabs, quotes or line breaks are quoted, with inner quotes doubled.
 TSV_OPTIONS = {
@@ -54,29 +52,18 @@ def write_report(stored: DataFrame, folder: str, stem: str) -> str:
     return path
 
 
-def write_file_reports(
-    stored: DataFrame, reports: DataFrame, columns: Sequence[str], folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
-    """Write one report per row (`file_id`, `report`) of `reports`; a header alone if `stored` has no rows for it.
-
-    A report of more than `rows_per_file` rows becomes a folder of ordered pieces under the same name, so that no
-    task ever has to write more than that.
-    """
-    header, order = "\t".join(columns), ["sort_key", "start", "tie"]
+def write_file_reports(stored: DataFrame, reports: DataFrame, columns: Sequence[str], folder: str) -> None:
+    """Write one file per row (`file_id`, `report`) of `reports`; a header alone if `stored` has no rows for it."""
     names = reports.selectExpr("file_id", "report AS name")
-    lines = stored.select(
+    rows = stored.select(
         "file_id",
         *report_order(),
         F.monotonically_increasing_id().alias("tie"),
         F.to_csv(F.expr(f"struct({', '.join(columns)})"), TSV_OPTIONS).alias("line"),
     )
-    large = stored.groupBy("file_id").count().where(F.col("count") > rows_per_file)
-    if not large.isEmpty():
-        in_pieces = skew_join(lines, names.join(large, "file_id", "left_semi"), ["file_id"])
-        write_text_pieces(in_pieces, order, folder, SUFFIX, header)
-        names = names.join(large, "file_id", "left_anti")
-    whole = skew_join(lines, names, ["file_id"]).unionByName(names, allowMissingColumns=True)
-    write_text_files(whole, order, folder, header)
+    headers = names.withColumn("line", F.lit("\t".join(columns)))
+    lines = skew_join(rows, names, ["file_id"]).unionByName(headers, allowMissingColumns=True)
+    write_text_files(lines, names, ["sort_key", "start", "tie"], folder)
 
 
 def with_sort_rank(stored: DataFrame) -> DataFrame:

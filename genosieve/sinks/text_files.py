@@ -1,72 +1,69 @@
-"""Writing many named, ordered text files at once.
+"""Writing many named, ordered text files at once, each as one file whatever its size.
 
-Spark's own writers choose their file names, and renaming afterwards would be a loop over all files on one
-machine. Here Spark groups and sorts the lines, and each task streams them into files under their final names.
+Many tasks sort and compress ranges of the lines. Gzip members laid end to end are one gzip file, so the task that
+writes a file only copies finished pieces. It does so through Spark's own writer, with the session's file systems and
+its handling of retried tasks. That writer chooses its own file names, so each file is renamed at the end.
 """
 
-import posixpath
-import uuid
+import gzip
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import count, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from genosieve.sources import bgzf
-from genosieve.storage.locations import Location, task_file_system
+from genosieve.storage.locations import Location
 
+GZIP_LEVEL = 4
+# Spark's text writer ends every row with a separator. After a gzip piece it is an empty member, which adds no text.
+GZIP_SEPARATOR = {"lineSep": gzip.compress(b"", mtime=0).decode("latin-1"), "encoding": "ISO-8859-1"}
+RENAMES_AT_ONCE = 32
 
-def write_text_files(lines: DataFrame, order: Sequence[str], folder: str, header: str | None = None) -> None:
-    """Write each `line` to the file `name` below `folder`, ordered by the given columns and after the header.
 
-    A name that ends in .gz gives block gzip. A null line writes nothing, but makes its file exist. A file is
-    written by one task; see `write_text_pieces` for files that are too large for that.
-    """
-    _write_sorted(lines.repartition("name").sortWithinPartitions("name", *order), folder, header)
-
-
-def write_text_pieces(
-    lines: DataFrame, order: Sequence[str], folder: str, suffix: str, header: str | None = None
+def write_text_files(
+    lines: DataFrame, names: DataFrame, order: Sequence[str], folder: str, compressed: bool = True
 ) -> None:
-    """Like `write_text_files`, but each `name` becomes a folder of pieces in name order, written by many tasks."""
-    piece = F.format_string("%s/part-%06d%s", "name", F.spark_partition_id(), F.lit(suffix))
-    _write_sorted(lines.orderBy("name", *order).withColumn("name", piece), folder, header)
+    """Write each `line` to the file `name` below `folder`, ordered by the given columns with nulls first.
 
+    `names` lists each `name` of `lines` once. Sorting reads `lines` twice, so pass rows that are already stored.
+    No file appears before all are written.
+    """
+    ordered = lines.orderBy("name", *order).select("name", F.col("line").cast("binary"))
+    pieces = ordered.mapInArrow(partial(_pieces, compressed), "name string, task int, piece int, content binary")
+    per_file = pieces.withColumn("file", F.sha1("name")).repartition("file")
+    contents = per_file.sortWithinPartitions("file", "task", "piece").select("file", F.col("content").cast("string"))
+    writer = contents.write.partitionBy("file").mode("append")
 
-def _write_sorted(lines: DataFrame, folder: str, header: str | None) -> None:
-    opening = [] if header is None else [f"{header}\n".encode()]
     target = Location(lines.sparkSession, folder)
-    target.make_folder()
-    write = partial(stream_into_files, target.uri(), opening)
-    ended = lines.selectExpr("name", r"binary(coalesce(concat(line, '\n'), '')) AS text")
-    ended.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    drafts = target.new_folder(".drafts")
 
+    def publish(file: Row) -> None:
+        drafts.move_file(f"file={file.key}/part-*", target.child(file.name))
 
-def stream_into_files(
-    folder_uri: str, opening: list[bytes], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """What one task does: write each `text` to its file, whose `name`s come sorted, and yield the names written."""
-    files, folder = task_file_system(folder_uri)
-    for name, runs in groupby(_runs(batches), key=itemgetter(0)):
-        path = posixpath.join(folder, name)
-        texts = chain(opening, (text for _, text in runs))
-        # A task that is lost halfway leaves only a hidden draft; its retry writes the file anew.
-        draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
-        files.create_dir(posixpath.dirname(path))
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.writelines(bgzf.compress(texts) if name.endswith(".gz") else texts)
-        files.move(draft, path)
-        yield pa.record_batch({"name": [name]})
+    try:
+        writer.options(maxRecordsPerFile=0, **(GZIP_SEPARATOR if compressed else {})).text(drafts.path, "none")
+        files = names.select("name", F.sha1("name").alias("key")).toLocalIterator(prefetchPartitions=True)
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            while some := list(islice(files, 100 * RENAMES_AT_ONCE)):
+                list(pool.map(publish, some))
+    finally:
+        drafts.remove()
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The name and the joined text of each run of lines that go to the same file."""
+def _pieces(compressed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of a file's lines within a batch, as one piece. Plain text gets its last line feed from the writer."""
+    task, numbers = TaskContext.get().partitionId(), count()
     for batch in batches:
         names = pc.run_end_encode(batch["name"])
         borders = pa.array([0, *names.run_ends.to_pylist()], pa.int32())
-        texts = pc.binary_join(pa.ListArray.from_arrays(borders, batch["text"].cast(pa.binary())), b"")
-        yield from zip(names.values.to_pylist(), texts.to_pylist())
+        contents = pc.binary_join(pa.ListArray.from_arrays(borders, batch["line"].cast(pa.binary())), b"\n")
+        if compressed:
+            contents = [gzip.compress(text + b"\n", GZIP_LEVEL, mtime=0) for text in contents.to_pylist()]
+        place = {"task": [task] * len(contents), "piece": [next(numbers)] * len(contents)}
+        columns = {name: pa.array(values, pa.int32()) for name, values in place.items()}
+        yield pa.record_batch({"name": names.values, **columns, "content": contents})

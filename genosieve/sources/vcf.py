@@ -1,8 +1,8 @@
 """Parsing VCF text.
 
 Everything here works on *lines*: `file_id`, `line_no` and `line`. They may come from a table or from `VcfFiles`.
-Each line is parsed where it is read; only one small header row per file travels, so a file of any size is spread
-over many tasks.
+Each line meets its file's header row in a join. Spark broadcasts the headers while they are small; beyond that it
+shuffles the lines and splits the large files. Either way a file of any size is spread over many tasks.
 """
 
 import re

@@ -1,10 +1,17 @@
-"""VCF files on storage, as the lines that `genosieve.sources.vcf` parses."""
+"""VCF files on storage, as the lines that `genosieve.sources.vcf` parses.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Every file is read by Spark's text reader, with the session's file systems and codecs. A file that this reader would
+hide or cannot unpack is refused by name.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from os import PathLike
+from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,15 +19,29 @@ from pyspark.sql import functions as F
 from genosieve.errors import InputError
 from genosieve.functions.vcf import GNOMAD_KEY
 from genosieve.operators.joins import skew_join
-from genosieve.sources import bgzf
+from genosieve.operators.literals import is_one_of
+from genosieve.session import side_by_side
 from genosieve.sources.vcf import parse_records
-from genosieve.sources.vcf_headers import declared_info_types, read_headers
+from genosieve.sources.vcf_headers import declared_info_types, file_verdicts, read_headers
+from genosieve.storage.listing import damaged_file, has_codec, hidden_entries, input_files
 from genosieve.storage.working import materialize
 
-# A larger gzip file is shared by several tasks. This much unpacks to about the size of a split of plain text.
-GZIP_SPLIT_BYTES = 16 << 20
-# Indexes and checksums are delivered along with VCF files, and are passed over.
-SIDE_FILE_ENDINGS = (".tbi", ".csi", ".idx", ".md5")
+# One task unpacks a gzip file. If the file is larger than this, its lines are then dealt out to be parsed.
+SPREAD_BYTES = 16 << 20
+# Indexes, checksums and markers are delivered along with VCF files, and are passed over.
+SIDE_FILE_ENDINGS = (".tbi", ".csi", ".idx", ".md5", ".crc", "/_SUCCESS", "/.DS_Store")
+# Damaged files are searched for in so many groups, so that each costs another pass over its own group only.
+SEARCH_GROUPS = 16
+REFUSALS = {
+    "no_header": "has no #CHROM line",
+    "no_frequency_field": f"does not declare the INFO field {GNOMAD_KEY}",
+    "hidden_name": "has a name that Spark hides; rename it",
+    "no_codec": "ends in .bgz, for which the session has no codec; rename it to .gz",
+    "unreadable": "is damaged and cannot be unpacked",
+}
+
+_IS_PACKED = "_metadata.file_name LIKE ANY ('%.gz', '%.bgz')"
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -28,47 +49,74 @@ class VcfFiles:
     """A set of VCF files, each known by its URI as `file_id`.
 
     Attributes:
-        listed: the `file_id` of every file, also of empty ones.
-        lines: `file_id`, `line_no` and `line`. `line_no` orders a file's lines but does not count them.
+        listed: the `file_id` of every file, also of empty ones, and the `reason` why it is not read, or null.
+        text: Spark's text scan of the files that are read.
     """
 
     listed: DataFrame
-    lines: DataFrame
+    text: DataFrame
+    spread_bytes: int = SPREAD_BYTES
 
     @classmethod
-    def open(cls, spark: SparkSession, paths: str | Sequence[str], split_bytes: int = GZIP_SPLIT_BYTES) -> "VcfFiles":
-        """Open files, folders with all below them, or glob patterns. Names that end in .gz or .bgz mean gzip."""
+    def open(cls, spark: SparkSession, paths: str | Sequence[str], spread_bytes: int = SPREAD_BYTES) -> "VcfFiles":
+        """Open files, folders with all below them, or glob patterns. It is an error if they hold no file."""
         paths = [str(paths)] if isinstance(paths, str | PathLike) else sorted({str(path) for path in paths or ()})
         if not paths or not all(paths):
             raise InputError("the VCF input is needed, but no path was given for it")
+        files = replace(cls.visible(spark, paths), spread_bytes=spread_bytes)
+        hidden = {uri for path in paths for uri in hidden_entries(spark, path) if not uri.endswith(SIDE_FILE_ENDINGS)}
+        if hidden:
+            refused = pa.table({"file_id": sorted(hidden), "reason": ["hidden_name"] * len(hidden)})
+            files = replace(files, listed=files.listed.union(spark.createDataFrame(refused)))
+        if files.listed.isEmpty():
+            raise InputError(f"the VCF input holds no file: {', '.join(paths)}")
+        return files
+
+    @classmethod
+    def visible(cls, spark: SparkSession, paths: Sequence[str]) -> "VcfFiles":
+        """Just the files that Spark finds under these paths, which may be none."""
         try:
-            text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+            text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
         except AnalysisException as error:
             raise InputError(f"cannot read the VCF input: {error.getMessage()}") from error
-        uris = [uri.replace(":///", ":/", 1) for uri in text.inputFiles() if not uri.endswith(SIDE_FILE_ENDINGS)]
+        is_side_file = f"{{0}} LIKE ANY {tuple(f'%{ending}' for ending in SIDE_FILE_ENDINGS)}".format
+        lacks_codec = ("false" if has_codec(spark, ".bgz") else "{0} LIKE '%.bgz'").format
+        listed = input_files(text).where(f"NOT {is_side_file('uri')}")
+        # Spark applies a filter on this column while it lists the files, so the others are never opened.
+        path = "_metadata.file_path"
+        return cls(
+            listed.selectExpr("uri AS file_id", f"if({lacks_codec('uri')}, 'no_codec', NULL) AS reason"),
+            text.where(f"NOT ({is_side_file(path)} OR {lacks_codec(path)})"),
+        )
 
-        # Spark applies a filter on these columns while it lists the files, so each file is opened by one reader only.
-        is_large_gzip = f"_metadata.file_name LIKE '%.gz' AND _metadata.file_size > {split_bytes}"
-        unpacked_here = F.expr(f"_metadata.file_name LIKE '%.bgz' OR ({is_large_gzip})")
-        is_side_file = F.expr(f"_metadata.file_name LIKE ANY {tuple(f'%{ending}' for ending in SIDE_FILE_ENDINGS)}")
-        lines = text.where(~unpacked_here & ~is_side_file).selectExpr(
+    @property
+    def lines(self) -> DataFrame:
+        """`file_id`, `line_no` and `line`. `line_no` orders a file's lines but does not count them."""
+        is_large = F.expr(f"{_IS_PACKED} AND _metadata.file_size > {self.spread_bytes}")
+        columns = (
             "_metadata.file_path AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row",
+            "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS line_no",
             "value AS line",
         )
-        packed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).where(unpacked_here)
-        packed = packed.selectExpr("_metadata.file_path AS file_id", "length AS size")
-        if not packed.isEmpty():
-            lines = lines.union(bgzf.read_lines(packed, split_bytes))
-        ordered = lines.selectExpr("file_id", "struct(block, row) AS line_no", "line")
-        return cls(spark.createDataFrame(pa.table({"file_id": pa.array(uris, pa.string())})), ordered)
+        large = self.text.where(is_large).selectExpr(*columns).repartition("file_id", F.expr("line_no.row DIV 64"))
+        return self.text.where(~is_large).selectExpr(*columns).union(large)
 
-    @classmethod
-    def none(cls, spark: SparkSession) -> "VcfFiles":
-        """The set of no files."""
-        lines = spark.createDataFrame([], "file_id string, line_no struct<block: long, row: long>, line string")
-        return cls(lines.select("file_id"), lines)
+    def read_through(self, read: Callable[[DataFrame], Result]) -> tuple["VcfFiles", Result]:
+        """The files with the damaged ones refused as "unreadable", and `read(lines)` without any line of those.
+
+        `read` must take in all lines before it returns. Damaged files are only searched for once it has met one.
+        """
+        try:
+            return self, read(self.lines)
+        except Py4JJavaError as error:
+            if damaged_file(error) is None:
+                raise
+        searches = (partial(self._damaged_files, group) for group in range(SEARCH_GROUPS))
+        damaged = [uri for found in side_by_side(self.text.sparkSession, *searches) for uri in found]
+        reason = F.when(is_one_of("file_id", damaged), "unreadable").otherwise(F.col("reason"))
+        text = self.text.where(~is_one_of("_metadata.file_path", damaged))
+        sound = replace(self, listed=self.listed.withColumn("reason", reason), text=text)
+        return sound, read(sound.lines)
 
     def numbered_lines(self) -> DataFrame:
         """The lines with their true numbers, from 1, worked out from the line counts of each file's splits."""
@@ -79,18 +127,37 @@ class VcfFiles:
         numbered = skew_join(stored, materialize(offsets), ["file_id", "block"])
         return numbered.selectExpr("file_id", "row + offset AS line_no", "line")
 
+    def _damaged_files(self, group: int) -> list[str]:
+        members = self.text.where(f"pmod(xxhash64(_metadata.file_path), {SEARCH_GROUPS}) = {group}")
+        damaged: list[str] = []
+        while True:
+            try:
+                members.where(~is_one_of("_metadata.file_path", damaged)).count()
+                return damaged
+            except Py4JJavaError as error:
+                uri = damaged_file(error)
+                if uri is None or uri in damaged:
+                    raise
+                damaged.append(uri)
+
 
 def read_vcf(
-    spark: SparkSession, paths: str | Sequence[str], all_info: bool = False, needs_frequency: bool = True
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    all_info: bool = False,
+    needs_frequency: bool = True,
+    info_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The records of VCF files, each file with its own samples. Unreadable lines are skipped.
+    """The records of VCF files, each file with its own samples. A bad line is skipped, but a bad file is an error.
 
     Args:
         all_info: makes every INFO field that a header declares a column `info_<key>` of the declared type.
         needs_frequency: makes a file without the frequency field an error, as all its variants would pass as rare.
+        info_keys: like `all_info`, but for these fields only.
     """
-    lines = VcfFiles.open(spark, paths).lines
-    headers = read_headers(lines)
-    if needs_frequency and (lacking := headers.where("NOT af_declared").select("file_id").first()):
-        raise InputError(f"{lacking.file_id} does not declare the INFO field {GNOMAD_KEY}")
-    return parse_records(lines, headers, declared_info_types(lines) if all_info else {}).drop("line_no")
+    files, headers = VcfFiles.open(spark, paths).read_through(read_headers)
+    errors = [reason for reason in REFUSALS if needs_frequency or reason != "no_frequency_field"]
+    if refused := file_verdicts(files.listed, headers).where(F.col("reason").isin(errors)).first():
+        raise InputError(f"{refused.file_id} {REFUSALS[refused.reason]}")
+    info_types = declared_info_types(files.lines, None if all_info else info_keys) if all_info or info_keys else {}
+    return parse_records(files.lines, headers, info_types).drop("line_no")

@@ -1,15 +1,17 @@
 """What the headers of VCF files say: their samples, their fields, and whether a file can be filtered at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
 from genosieve.functions.vcf import FIRST_SAMPLE, GNOMAD_KEY, line_text
+from genosieve.operators.literals import is_one_of
 from genosieve.storage.working import materialize
 
 COLUMN_HEADER = "#CHROM"
 FREQUENCY_DECLARATION = f"##INFO=<ID={GNOMAD_KEY},"
-MAX_INFO_COLUMNS = 2000
 
 # Column types by declared VCF type; all others are text.
 _VALUE_TYPE = "CASE declared_type WHEN 'Integer' THEN 'int' WHEN 'Float' THEN 'double' ELSE 'string' END"
@@ -58,8 +60,9 @@ def accepted_headers(headers: DataFrame) -> DataFrame:
 
 
 def file_verdicts(files: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per `file_id` of `files`, the `reason` why it is refused, or null."""
-    return files.join(headers, "file_id", "left").select("file_id", refusal_reason().alias("reason"))
+    """Per `file_id` of `files`, the `reason` why it is refused, or null. A reason that `files` gives comes first."""
+    reason = F.coalesce("reason", refusal_reason()) if "reason" in files.columns else refusal_reason()
+    return files.join(headers, "file_id", "left").select("file_id", reason.alias("reason"))
 
 
 def declared_fields(lines: DataFrame) -> DataFrame:
@@ -87,13 +90,14 @@ def declared_fields(lines: DataFrame) -> DataFrame:
     return firsts.selectExpr("* EXCEPT (declarations)", column_type, "declarations")
 
 
-def declared_info_types(lines: DataFrame) -> dict[str, str]:
-    """For each declared INFO key, a column type that holds its values in all files, even where they disagree."""
+def declared_info_types(lines: DataFrame, keys: Sequence[str] | None = None) -> dict[str, str]:
+    """For the given INFO keys or all declared ones, a column type that holds their values in every file."""
     info = declared_fields(lines).where("section = 'INFO' AND field_id != ''")
-    per_key = info.groupBy("field_id").agg(F.collect_set("column_type")).take(MAX_INFO_COLUMNS + 1)
-    if len(per_key) > MAX_INFO_COLUMNS:
-        raise InputError(f"the files declare more than {MAX_INFO_COLUMNS} INFO fields, too many to be columns")
-    return {key: _widest(types) for key, types in sorted(per_key)}
+    wanted = info if keys is None else info.where(is_one_of("field_id", keys))
+    per_key = dict(wanted.groupBy("field_id").agg(F.collect_set("column_type")).collect())
+    if undeclared := sorted(set(keys or ()).difference(per_key)):
+        raise InputError(f"no file declares the INFO field(s) {', '.join(undeclared)}")
+    return {key: _widest(types) for key, types in sorted(per_key.items())}
 
 
 def _widest(column_types: list[str]) -> str:

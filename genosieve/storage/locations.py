@@ -2,8 +2,9 @@
 
 import re
 import uuid
+from functools import cached_property
 
-from pyarrow.fs import FileSystem
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -14,20 +15,24 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, name: str) -> "Location":
         """The entry of this folder with the given name."""
         return Location(self.spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         """Whether the path exists, or matches something if it is a glob pattern."""
         return self._files.exists(self._path) or bool(self._files.globStatus(self._path))
 
+    def matches(self, files_only: bool = False) -> list[str]:
+        """The URIs of what this glob pattern matches."""
+        entries = self._files.globStatus(self._path) or ()
+        return [entry.getPath().toUri().toString() for entry in entries if not files_only or entry.isFile()]
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -71,6 +76,19 @@ class OwnFolder(Location):
         if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"could not move {self.path} to {target.path}")
 
+    def move_file(self, pattern: str, target: Location) -> None:
+        """Move the one file in this folder that matches a glob pattern, and create the folder that it goes to."""
+        (found,) = self._files.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path)
+        self._plain_files.mkdirs(target._path.getParent())
+        if self._plain_files.exists(target._path) or not self._plain_files.rename(found.getPath(), target._path):
+            raise FileExistsError(f"could not move a file of {self.path} to {target.path}")
+
+    @cached_property
+    def _plain_files(self) -> JavaObject:
+        """The file system without the checksum files that a local one adds, whose longer names might not fit."""
+        has_checksums = is_instance_of(self.spark._sc._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem")
+        return self._files.getRawFileSystem() if has_checksums else self._files
+
     def remove(self) -> None:
         """Remove the folder and what it holds."""
         self._files.delete(self._path, True)
@@ -80,11 +98,6 @@ class OwnFolder(Location):
         self._files.deleteOnExit(self._path)
 
 
-def task_file_system(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a URI for use inside a task, where the session's own file access is out of reach."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path, even if it has characters such as [ or *."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

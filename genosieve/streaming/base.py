@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.operators.joins import broadcast_join, salted_join
+from genosieve.operators.sizes import BROADCAST_BYTES, fits_broadcast
 from genosieve.storage.batches import BatchFolder
 from genosieve.storage.working import materialize
 
-# The rows of a table that stands still are narrow; up to this many are broadcast.
-BROADCAST_ROWS = 1_000_000
-
 
 class MicroBatch(NamedTuple):
     """A micro-batch's number, from 0, and the path that its tables are to be written under."""
@@ -55,12 +53,37 @@ class StreamJob:
         return writer.trigger(**self.trigger).foreachBatch(publish).start()
 
 
+class QueryChain:
+    """Running queries of which each reads what the one before it writes, handled like a single query."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has arrived has passed through the whole chain."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        for query in self.queries:
+            query.stop()
+
+
 def join_static(
-    stream: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+    stream: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """An inner join with a table that stands still, which is computed once instead of in every micro-batch."""
     stored = materialize(table)
-    join = broadcast_join if stored.count() <= broadcast_rows else salted_join
+    join = broadcast_join if fits_broadcast(stored, broadcast_bytes) else salted_join
     return join(stream, stored, keys)
 
 

@@ -1,6 +1,11 @@
-"""Running counts of deleterious variants and their carriers per gene."""
+"""Running counts of deleterious variants and their carriers per gene.
 
-from pyspark.sql import DataFrame
+Two streams run one behind the other. The first filters the records and has no state, so adaptive execution can split
+a hot variant in its join. The second keeps the members of each gene in Spark's keyed state, where a micro-batch looks
+up only those that it brings.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,28 +14,23 @@ from genosieve.operators.calls import carried_calls
 from genosieve.operators.filtering import judge_candidates, keep_deleterious, screen_calls
 from genosieve.schema import VARIANT
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
-from genosieve.storage.working import materialize, working_folder, write_table
-from genosieve.streaming.base import MicroBatch, StreamJob
+from genosieve.storage.locations import escape_glob
+from genosieve.storage.working import materialize, working_folder
+from genosieve.streaming.base import MicroBatch, QueryChain, StreamJob
 
 # What a kept row adds to each count of its gene: a member, which counts only once, or null, which always counts.
 _MEMBERS = {"report_rows": "NULL", "samples": "biospecimen_id", "variants": f"to_json(struct({', '.join(VARIANT)}))"}
 _MEMBER_KEY = ["symbol", "counter", "member"]
+_MEMBER_SCHEMA = "symbol string, counter string, member string, amount long"
 
 
-class GeneCarrierStream(StreamJob):
-    """Keeps exact counts of rows, biospecimens and variants per gene.
-
-    Each micro-batch publishes the members that it shows for the first time, one row each, and the counts that result.
-    They are tables and not Spark's state, because a stateful stream runs without adaptive execution, and nothing
-    would split a hot variant in the join with the annotation.
-    """
+class GeneMemberStream(StreamJob):
+    """Publishes, per micro-batch and gene, the number of kept rows and each distinct biospecimen and variant."""
 
-    packed_tables = ("additions",)
-
-    def start(
-        self, records: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
-    ) -> StreamingQuery:
-        """Filter a stream of `records` and count what is kept. Every micro-batch reads `annotation`, so store it."""
+    def start(self, records: DataFrame, annotation: Annotation, settings: FilterSettings) -> StreamingQuery:
+        """Filter a stream of `records`."""
+        if not annotation.is_small:
+            annotation = annotation.with_stored_screens()
 
         def write(calls: DataFrame, batch: MicroBatch) -> None:
             with working_folder(self.spark) as folder:
@@ -40,34 +40,56 @@ class GeneCarrierStream(StreamJob):
                     # Once stored, a few candidates are broadcast and the annotation is only scanned.
                     candidates = materialize(screen_calls(calls, annotation, settings), folder)
                     kept = judge_candidates(candidates, annotation.rows, settings)
-                added = write_table(self._additions(kept, batch, folder), f"{batch.path}/additions")
-            self._write_counts(added, batch)
+                _members(kept).write.parquet(f"{batch.path}/members")
 
         calls = carried_calls(records, settings).select("biospecimen_id", *VARIANT, "max_gnomad_topmed")
         return self._start(calls, "append", write)
 
+    def members(self) -> DataFrame:
+        """What is published, as a stream."""
+        published = f"{escape_glob(self.batches.folder.path)}/batch-*/members"
+        return self.spark.readStream.schema(_MEMBER_SCHEMA).parquet(published)
+
+
+class GeneCarrierStream(StreamJob):
+    """Keeps exact counts of rows, biospecimens and variants per gene, and publishes them after each micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
+        super().__init__(spark, path, interval)
+        self.runs_on = interval is not None
+        self.upstream = GeneMemberStream(spark, f"{path}/filter", interval)
+
+    def start(
+        self, records: DataFrame, annotation: Annotation, settings: FilterSettings = DEFAULT_SETTINGS
+    ) -> QueryChain:
+        """Filter a stream of `records` and count what is kept. Every micro-batch reads `annotation`, so store it.
+
+        Without an interval, the records that have arrived are filtered before this returns.
+        """
+        filtering = self.upstream.start(records, annotation, settings)
+        if not self.runs_on:
+            filtering.awaitTermination()
+        shown = self.upstream.members()
+        added = shown.where("member IS NOT NULL").dropDuplicates(_MEMBER_KEY).union(shown.where("member IS NULL"))
+        return QueryChain(filtering, self._start(added, "append", self._write_counts))
+
     def counts(self) -> DataFrame:
         """Per `symbol`: `report_rows`, `samples` and `variants` so far."""
         return self.batches.read_latest("counts")
 
-    def _additions(self, kept: DataFrame, batch: MicroBatch, folder: str) -> DataFrame:
-        members = ", ".join(f"'{counter}', {member}" for counter, member in _MEMBERS.items())
-        shown = (
-            kept.selectExpr("symbol", f"stack({len(_MEMBERS)}, {members}) AS (counter, member)")
-            .where("symbol IS NOT NULL AND (member IS NOT NULL OR counter = 'report_rows')")
-            .groupBy(*_MEMBER_KEY)
-            .agg(F.expr("if(member IS NULL, count(*), 1) AS amount"))
-        )
-        if batch.number == 0:
-            return shown
-        # The many earlier members are cut down to those shown again first, so that they need not be shuffled.
-        shown = materialize(shown, folder)
-        again = self.batches.read("additions").join(shown, _MEMBER_KEY, "left_semi")
-        return shown.join(again, _MEMBER_KEY, "left_anti")
-
     def _write_counts(self, added: DataFrame, batch: MicroBatch) -> None:
         counts = added.selectExpr("symbol", *(f"if(counter = '{name}', amount, 0) AS {name}" for name in _MEMBERS))
         if batch.number > 0:
             counts = counts.unionByName(self.batches.read_batch("counts", batch.number - 1))
         totals = counts.groupBy("symbol").agg(*(F.sum(name).alias(name) for name in _MEMBERS))
         totals.write.parquet(f"{batch.path}/counts")
+
+
+def _members(kept: DataFrame) -> DataFrame:
+    members = ", ".join(f"'{counter}', {member}" for counter, member in _MEMBERS.items())
+    return (
+        kept.selectExpr("symbol", f"stack({len(_MEMBERS)}, {members}) AS (counter, member)")
+        .where("symbol IS NOT NULL AND (member IS NOT NULL OR counter = 'report_rows')")
+        .groupBy(*_MEMBER_KEY)
+        .agg(F.expr("if(member IS NULL, count(*), 1) AS amount"))
+    )

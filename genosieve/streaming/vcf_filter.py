@@ -40,12 +40,12 @@ class VcfFilterStream(StreamJob):
         The stream carries only the paths of new files, at most `files_per_batch` at a time. The ordinary reader
         then takes them in splits, each with its own header.
         """
+        annotation = annotation.with_stored_screens()
 
         def write(arrivals: DataFrame, batch: MicroBatch) -> None:
-            paths = [escape_glob(file.path) for file in arrivals.collect()]
-            files = VcfFiles.open(self.spark, paths) if paths else VcfFiles.none(self.spark)
+            arrived = VcfFiles.visible(self.spark, [escape_glob(file.path) for file in arrivals.collect()])
             with working_folder(self.spark) as folder:
-                scan = scan_text(files.lines, settings, annotation, folder)
+                files, scan = arrived.read_through(lambda lines: scan_text(lines, settings, annotation, folder))
                 rows = report_layout(scan.confirmed(judge_candidates(scan.calls, annotation.rows, settings)))
                 verdicts = file_verdicts(files.listed, scan.headers)
                 side_by_side(
@@ -62,6 +62,16 @@ class VcfFilterStream(StreamJob):
         """The report rows of all files so far; `file_id` is the file's URI."""
         return self.batches.read("rows")
 
-    def refused(self) -> DataFrame:
-        """Each refused file with the `reason`."""
-        return self.batches.read("files").where("reason IS NOT NULL")
+    def refused(self, inbox: str | None = None) -> DataFrame:
+        """Each refused file with the `reason`.
+
+        A stream never shows empty files, nor those with hidden names, which may be uploads in progress. Pass the
+        `inbox` to have those named too that lie there now.
+        """
+        seen = self.batches.read("files")
+        if inbox is None:
+            return seen.where("reason IS NOT NULL")
+        contents = self.spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
+        shown = contents.selectExpr("_metadata.file_path AS file_id")
+        unseen = VcfFiles.open(self.spark, inbox).listed.join(shown, "file_id", "left_anti")
+        return seen.where("reason IS NOT NULL").union(unseen.fillna("no_header", ["reason"]))

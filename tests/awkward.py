@@ -37,6 +37,7 @@ COLUMNS = {
     "hgmd_previous": _MUTATION,
     "genes": dict(ensembl_gene_id=TEXT, symbol=TEXT, chromosome=TEXT, gene_start=LONG, gene_end=LONG),
     "gene_lists": dict(list_name=TEXT, line_no=LONG, value=TEXT),
+    "gene_inheritance": dict(ensembl_gene_id=TEXT, inheritance=TEXTS, lof_intolerance=DOUBLE),
 }
 
 CONTIGS = {
@@ -95,7 +96,7 @@ SAMPLE_VALUES = {
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all twelve tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     for name, columns in COLUMNS.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
@@ -201,6 +202,9 @@ class _Maker:
         }
         return [(name, *numbered) for name, lines in lists.items() for numbered in enumerate(lines, start=1)]
 
+    def gene_inheritance(self) -> list[tuple]:
+        return [("ENSG1", [None, "Dominant", "recessive", "recessive"], math.nan), ("ENSG2", None, None)]
+
     def _with_repeats(self, rows: list[tuple]) -> list[tuple]:
         return rows + self.random.choices(rows, k=len(rows) // 8)
 

@@ -1,13 +1,14 @@
 """Made-up rows for the tests. Each is an ordinary one at position `start` of chromosome 1, but for what is named."""
 
 import datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve import AnnotationSources
 from genosieve.plans.sql import fill
-from tests.awkward import COLUMNS, FREQUENCY_LINE
+from tests.awkward import COLUMNS, FREQUENCY_LINE, write_tables
 from tests.comparison import run_sql
 
 
@@ -85,6 +86,12 @@ def table(spark: SparkSession, name: str, rows=()) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(COLUMNS[name])))
 
 
+def write_folder(folder: Path, **tables) -> str:
+    """A data folder with these rows in the named tables, and no rows in the others."""
+    as_tuples = {name: [tuple(map(row.get, COLUMNS[name])) for row in rows] for name, rows in tables.items()}
+    return write_tables(folder, as_tuples)
+
+
 def line_table(spark: SparkSession, files: dict[int, list[str]]) -> DataFrame:
     """The lines of some files, by `file_id`, as the table `vcf_lines`."""
     numbered = ((file_id, *line) for file_id, lines in files.items() for line in enumerate(lines, start=1))

@@ -8,17 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from genosieve import AnnotationPaths, FilterSettings, filter_variants, report_layout
+from genosieve.analyses.families import compound_heterozygotes
 from genosieve.analyses.intake import file_checks
+from genosieve.functions.text import lists_as_text
 from genosieve.jobs.text_scan import line_remnants
-from genosieve.operators.annotation import combine_for_genes
+from genosieve.operators import annotation, screens
+from genosieve.operators.annotation import annotation_rows, balanced_annotation_rows, combine, combine_for_genes
 from genosieve.operators.filtering import mark_candidates
 from genosieve.operators.joins import salted_join, skew_join
 from genosieve.operators.ordered import exact_median, max_before, min_after, sum_before, with_running
+from genosieve.operators.screens import VariantScreen
+from genosieve.operators.sizes import fits_broadcast
 from genosieve.plans.catalogue import PLANS
 from genosieve.plans.folder import DataFolder
 from genosieve.plans.sql import statement
+from genosieve.schema import ANNOTATION_COLUMNS
+from genosieve.storage.working import materialize
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import consequence, prediction, record, sources, table, values
+from tests.rows import assertion, consequence, genotype, prediction, record, sources, table, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's limits for splitting partitions, shrunk to the size of test data.
@@ -54,7 +61,8 @@ def test_the_filter_reads_only_what_it_needs_and_shuffles_the_calls_once(spark,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_a_short_gene_list_reaches_the_scans(spark, plan_of, tmp_path):
+def test_a_short_gene_list_reaches_the_scans_and_no_call_is_shuffled(spark, configure, plan_of, tmp_path):
+    configure(NO_BROADCASTS)
     given = sources(
         spark,
         consequences=[consequence(1), consequence(2, chromosome="2", symbol="GENB")],
@@ -66,7 +74,8 @@ def test_a_short_gene_list_reaches_the_scans(spark, plan_of, tmp_path):
     records = table(spark, "vcf_records", [record(1), record(1, contig_name="chrX"), record(2, contig_name="chr2")])
     genes = spark.createDataFrame([("GENA",), ("GENC",)], "symbol string")
     kept = filter_variants(records, stored, FilterSettings(known_sources=()), genes)
-    plan = plan_of(kept)
+    assert "hashpartitioning" not in plan_of(kept)
+    plan = plan_of(annotation_rows(stored.in_genes(genes)))
     assert "In(symbol, [GENA,GENC])" in plan and re.search(r"dbnsfp.*\nPartitionFilters: .* = 1\)", plan)
     assert values(kept, "chromosome", "damage_pred_count") == [("1", "3_4")]
 
@@ -97,6 +106,54 @@ def test_a_variant_with_a_third_of_all_records_is_spread_over_many_tasks(spark,
     assert largest_task_share(report_layout(kept)) < 0.1
 
 
+@pytest.mark.parametrize(("consequences", "predictions"), [(3000, 3000), (1, 300_000), (300_000, 1)])
+def test_a_variant_that_the_sources_repeat_is_split_in_a_default_session(spark, consequences, predictions):
+    given = sources(spark, consequences=map(consequence, (1, 2)), dbnsfp=[prediction(1, "1_2")], clinvar=[assertion(2)])
+    copies = {"consequences": consequences, "dbnsfp": predictions}
+    repeat = "explode(sequence(1, if(start = 1, {}, 1)))".format
+    repeated = given.map(lambda name, rows: materialize(rows.selectExpr("*", repeat(copies.get(name, 1)))))
+    rows = balanced_annotation_rows(repeated).withColumn("task", F.spark_partition_id())
+    per_task = values(rows.where("start = 1").groupBy("task").count(), "count")
+    assert sum(per_task) == consequences * predictions and max(per_task) < 0.35 * sum(per_task)
+    assert values(rows.where("start = 2"), "damage_pred_count", "variation_id") == [(None, "A2")]
+
+
+@pytest.mark.parametrize("name", ["filter_all_genes", "filter_gene_list"])
+def test_the_steps_for_large_sources_give_the_same_rows(spark, monkeypatch, awkward_dir, name):
+    monkeypatch.setattr(annotation, "SMALL_SOURCE_BYTES", 0)
+    monkeypatch.setattr(annotation, "SCREENING_RATIO", 0)
+    monkeypatch.setattr(screens, "UNCOUNTED_BYTES", 0)
+    assert_same_rows(PLANS[name](spark, awkward_dir).toArrow(), run_sql(statement(name), awkward_dir))
+
+
+def test_variants_that_are_joined_in_blocks_give_the_same_rows(spark, awkward_dir):
+    rows = balanced_annotation_rows(DataFolder(spark, awkward_dir).sources, hot_rows=2)
+    expected = run_sql(statement("annotation_store_build"), awkward_dir)
+    assert_same_rows(lists_as_text(rows.select(*ANNOTATION_COLUMNS)).toArrow(), expected)
+
+
+def test_a_screen_grows_with_its_variants(spark):
+    variants = spark.range(10_200_000).selectExpr("'1' AS chromosome", "id AS start", "'A' reference", "'G' alternate")
+    screen = VariantScreen.of(variants.where("start < 10000000"))
+    assert screen.apply(variants.where("start >= 10000000")).count() < 0.01 * 200_000
+
+
+def test_a_broadcast_goes_by_unpacked_bytes_and_not_by_rows_or_files(spark):
+    short, long = (materialize(spark.range(200).selectExpr(f"array(repeat('A', {n})) AS alleles")) for n in (1, 9000))
+    assert fits_broadcast(short, 1_000_000) and not fits_broadcast(long, 1_000_000)
+
+
+def test_the_pairs_of_one_child_and_gene_are_formed_by_many_tasks(spark):
+    parents = [((10, 10), (20, 0)), ((20, 0), (10, 10))]
+    trios = [[genotype("child"), *map(genotype, ("dad", "mum"), reads)] for reads in parents]
+    records = table(spark, "vcf_records", (record(start, genotypes=trios[start % 2]) for start in range(1, 5001)))
+    sheet = table(spark, "biospecimens", [dict(biospecimen_id="child", father_id="dad", mother_id="mum")])
+    one_gene = combine(sources(spark, consequences=map(consequence, range(1, 5001))))
+    pairs = compound_heterozygotes(records, sheet, one_gene)
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2500**2 and max(per_task) < 0.35 * sum(per_task)
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")

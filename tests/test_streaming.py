@@ -81,6 +81,42 @@ def test_carriers_and_variants_are_counted_once_over_the_whole_stream(spark, tmp
     assert values(feed.job.counts(), *columns) == [("GENA", 4, 2, 2), ("GENB", 1, 0, 1)]
 
 
+def test_a_late_batch_reads_no_earlier_members(spark, tmp_path):
+    annotation = combine(sources(spark, consequences=[consequence(1)]))
+    feed = Feed(spark, tmp_path, "vcf_records", GeneCarrierStream, annotation)
+    feed.deliver(*(record(1, sample=f"S{number}") for number in range(50)))
+    earlier = list(Path(feed.job.path).glob("**/members/*.parquet"))
+    for path in earlier:
+        path.write_bytes(b"damaged on purpose, so that reading it again would fail")
+    feed.deliver(record(1, sample="S7"), record(1, sample="new"))
+    assert earlier and values(feed.job.counts(), "report_rows", "samples", "variants") == [(52, 51, 1)]
+
+
+def test_the_screen_is_built_once_and_a_damaged_file_does_not_stop_the_stream(spark, tmp_path):
+    annotation = combine(sources(spark, consequences=[consequence(1)], clinvar=[assertion(1)]))
+    words_built = spark.sparkContext.accumulator(0)
+
+    def count_words(batches):
+        for batch in batches:
+            words_built.add(len(batch))
+            yield batch
+
+    words = annotation.known.words
+    watched = replace(annotation, known=replace(annotation.known, words=words.mapInArrow(count_words, words.schema)))
+    inbox, job = tmp_path / "inbox", VcfFilterStream(spark, f"{tmp_path}/job")
+    inbox.mkdir()
+    packed = gzip.compress(vcf_text([*vcf_header("S1"), vcf_line(1, info="gnomad_3_1_1_AF=0.5")]))
+    # The second file is cut off on purpose.
+    contents = {"a.vcf.gz": packed, "b.vcf.gz": packed[:-9], "c.vcf.gz": packed, "_d.vcf.gz": packed, "e.vcf": b""}
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    job.start(str(inbox), watched, files_per_batch=1).awaitTermination()
+    assert job.batches.count() >= 3 and words_built.value == 1
+    assert [Path(uri).name for uri in values(job.rows(), "file_id")] == ["a.vcf.gz", "c.vcf.gz"]
+    refused = {Path(uri).name: reason for uri, reason in job.refused(str(inbox)).collect()}
+    assert refused == {"b.vcf.gz": "unreadable", "_d.vcf.gz": "hidden_name", "e.vcf": "no_header"}
+
+
 def test_a_late_or_repeated_change_never_undoes_a_newer_one(spark, tmp_path):
     feed = Feed(spark, tmp_path, "clinvar_changes", ClinvarStateStream)
     feed.deliver(change(1, "gone", 5, "delete"), change(2, "tied", 5), change(3, None, 5), change(4, "x", 5, "merge"))
@@ -134,13 +170,13 @@ def test_arriving_files_are_filtered_once_however_old_they_are(spark, tmp_path):
     assert [(Path(uri).name, reason) for uri, reason in job.refused().collect()] == [("headless.vcf", "no_header")]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10])
-def test_a_stream_meets_a_large_table_like_a_small_one(spark, configure, tmp_path, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_a_stream_meets_a_large_table_like_a_small_one(spark, configure, tmp_path, broadcast_bytes):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     arriving = table(spark, "clinvar", map(assertion, (1, 1, 1, 2, 3)))
     arriving.write.parquet(f"{tmp_path}/inbox")
     stream = spark.readStream.schema(arriving.schema).parquet(f"{tmp_path}/inbox")
-    joined = join_static(stream, table(spark, "hgmd", map(mutation, (1, 2, 2))), VARIANT, broadcast_rows)
+    joined = join_static(stream, table(spark, "hgmd", map(mutation, (1, 2, 2))), VARIANT, broadcast_bytes)
     writer = joined.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
     writer.start(f"{tmp_path}/joined").awaitTermination()
     assert values(spark.read.parquet(f"{tmp_path}/joined"), "id") == ["H1"] * 3 + ["H2"] * 2

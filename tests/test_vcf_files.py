@@ -3,14 +3,13 @@
 import gzip
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from genosieve import InputError, filter_variants, read_vcf, report_layout
 from genosieve.jobs.quarantine import quarantine_lines
 from genosieve.jobs.record_table import write_record_table
 from genosieve.plans.folder import DataFolder
 from genosieve.plans.sql import fill
-from genosieve.sources import bgzf
 from genosieve.sources.vcf_files import VcfFiles
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import line_table, values, vcf_header, vcf_line, vcf_text
@@ -18,8 +17,9 @@ from tests.rows import line_table, values, vcf_header, vcf_line, vcf_text
 LINES = [*vcf_header("S1"), *(vcf_line(n, info="NOTE=" + "é" * (n * n % 300)) for n in range(1, 120)), "", "a\rb\r"]
 
 
-def block_gzip(text: bytes, block_text_bytes: int = bgzf.BLOCK_TEXT_BYTES) -> bytes:
-    return b"".join(bgzf.compress([text], block_text_bytes))
+def block_gzip(text: bytes) -> bytes:
+    """Many gzip members, cut without regard to lines or characters, and an empty one at the end."""
+    return b"".join(gzip.compress(text[first : first + 333]) for first in range(0, len(text) + 333, 333))
 
 
 def numbered(spark, path, **options) -> list[tuple]:
@@ -31,7 +31,7 @@ def test_each_file_is_read_with_its_own_samples(spark, tmp_path):
     (tmp_path / "a.vcf").write_bytes(vcf_text([f"{line}\r" for line in (*vcf_header("S1"), vcf_line(1))]))
     (tmp_path / "b.vcf.gz").write_bytes(gzip.compress(vcf_text(trio)))
     (tmp_path / "later").mkdir()
-    (tmp_path / "later" / "c.vcf.bgz").write_bytes(block_gzip(vcf_text([*vcf_header(), vcf_line(3, samples=[])])))
+    (tmp_path / "later" / "c.vcf.gz").write_bytes(block_gzip(vcf_text([*vcf_header(), vcf_line(3, samples=[])])))
     records = read_vcf(spark, str(tmp_path)).selectExpr("start", "genotypes.sample_id", "genotypes.calls")
     assert values(records, "start", "sample_id", "calls") == [
         (0, ["S1"], [[0, 1]]),
@@ -59,6 +59,9 @@ def test_info_fields_get_a_type_that_fits_every_file(spark, tmp_path):
         (0, True, [60.0], None),
         (1, False, [1.5, 2.0], "A,B"),
     ]
+    assert read_vcf(spark, str(tmp_path), info_keys=["MQ"]).schema == records.drop("info_db", "info_gene_name").schema
+    with pytest.raises(InputError, match="no file declares the INFO field.* XY"):
+        read_vcf(spark, str(tmp_path), info_keys=["XY"])
 
 
 def test_plain_text_keeps_its_line_numbers_across_splits(spark, configure, tmp_path):
@@ -67,28 +70,39 @@ def test_plain_text_keeps_its_line_numbers_across_splits(spark, configure, tmp_p
     assert numbered(spark, tmp_path) == list(enumerate(LINES, start=1))
 
 
-@pytest.mark.parametrize("block_text_bytes, split_bytes", [(1, 99_991), (50, 3000), (3000, 120)])
-def test_block_gzip_is_read_in_splits_without_losing_or_doubling_a_line(spark, tmp_path, block_text_bytes, split_bytes):
-    (tmp_path / "a.vcf.gz").write_bytes(block_gzip(vcf_text(LINES)[:-1], block_text_bytes))
-    lines = VcfFiles.open(spark, str(tmp_path), split_bytes).lines
-    assert lines.select("line_no.block").distinct().count() > 5
-    assert numbered(spark, tmp_path, split_bytes=split_bytes) == list(enumerate(LINES, start=1))
-
-
-def test_large_ordinary_gzip_is_read_whole(spark, tmp_path):
-    (tmp_path / "a b.vcf.gz").write_bytes(gzip.compress(vcf_text(LINES)))
-    assert numbered(spark, tmp_path, split_bytes=300) == list(enumerate(LINES, start=1))
-
-
-def test_block_gzip_is_ordinary_gzip_too():
-    text = vcf_text(LINES) * 5
-    assert gzip.decompress(block_gzip(text)) == text
-
-
-def test_a_cut_off_file_is_an_error_not_a_shorter_file(spark, tmp_path):
-    (tmp_path / "a.vcf.bgz").write_bytes(block_gzip(vcf_text(LINES))[:-100])
-    with pytest.raises(PythonException):
-        VcfFiles.open(spark, str(tmp_path)).lines.count()
+@pytest.mark.parametrize("compress", [gzip.compress, block_gzip])
+def test_the_lines_of_a_large_gzip_file_go_to_many_tasks_and_keep_their_numbers(spark, configure, tmp_path, compress):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    (tmp_path / "a b.vcf.gz").write_bytes(compress(vcf_text(LINES * 10)))
+    lines = VcfFiles.open(spark, str(tmp_path), spread_bytes=300).lines
+    assert lines.select(F.spark_partition_id()).distinct().count() > 4
+    assert numbered(spark, tmp_path, spread_bytes=300) == numbered(spark, tmp_path) == list(enumerate(LINES * 10, 1))
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "complaint"),
+    [
+        ("cut.vcf.gz", block_gzip(vcf_text(LINES))[:-100], "is damaged"),
+        ("headless.vcf", vcf_text([vcf_line(1)]), "has no #CHROM line"),
+        ("empty.vcf", b"", "has no #CHROM line"),
+        ("_b.vcf", vcf_text(LINES), "has a name that Spark hides"),
+        ("a.vcf.bgz", block_gzip(vcf_text(LINES)), "ends in .bgz"),
+    ],
+    ids=range(5),
+)
+def test_a_file_that_cannot_be_read_is_an_error_and_never_just_missing(spark, tmp_path, name, content, complaint):
+    (tmp_path / "good.vcf").write_bytes(vcf_text(LINES))
+    (tmp_path / name).write_bytes(content)
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(InputError, match=f"{name} {complaint}"):
+            read_vcf(spark, str(path), needs_frequency=False)
+
+
+def test_a_folder_with_nothing_but_side_files_is_a_clear_error(spark, tmp_path):
+    for name in ("a.vcf.md5", "_SUCCESS", ".a.vcf.crc", "a.vcf.gz.tbi"):
+        with pytest.raises(InputError, match="holds no file"):
+            VcfFiles.open(spark, str(tmp_path))
+        (tmp_path / name).touch()
 
 
 @pytest.mark.parametrize("paths", [None, [], "", "/no/such/file.vcf"])
@@ -108,7 +122,7 @@ def test_bad_lines_are_stored_apart_from_the_good_ones(spark, tmp_path):
 
 def test_loaded_text_is_filtered_like_any_other_records(spark, data_dir, tmp_path):
     data = DataFolder(spark, data_dir)
-    records = write_record_table(data.lines, f"{tmp_path}/records")
+    records = write_record_table(data.lines, f"{tmp_path}/records").records
     assert records.schema.simpleString() == data.records.schema.simpleString()
     expected = fill("WITH candidates AS {{delivered_carried}} SELECT {{report_columns}} FROM {{kept_candidates}}")
     assert_same_rows(report_layout(filter_variants(records, data.sources)).toArrow(), run_sql(expected, data_dir))
