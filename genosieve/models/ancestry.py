@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genosieve.errors import InputError
 from genosieve.models.markers import MarkerPanel
 from genosieve.operators.joins import skew_join
+from genosieve.operators.pairs import block_join
 from genosieve.storage.working import materialize
 
 # A group's allele counts are pulled towards the whole cohort's with the weight of this many chromosomes.
 PRIOR_CHROMOSOMES = 10
-MAX_GROUPS = 1000
 
 
 def assign_ancestry(panel: MarkerPanel, biospecimens: DataFrame) -> DataFrame:
@@ -40,15 +39,11 @@ def _candidates(people: DataFrame, panel: MarkerPanel) -> DataFrame:
     labelled = people.where("reported IS NOT NULL").withColumnRenamed("reported", "candidate")
     tally = (F.count("*").alias("members"), F.sum("alleles").alias("total"))
     groups = materialize(labelled.groupBy("candidate").agg(*tally))
-    if groups.count() > MAX_GROUPS:
-        raise InputError(f"the sample sheet names more than {MAX_GROUPS} ancestry groups; it should hold a few")
     own = labelled.groupBy("unit", "candidate").agg(*tally).toDF("unit", "candidate", "own_members", "own_total")
-    with_groups = people.withColumns(
-        {
-            "groups": groups.agg(F.collect_list(F.struct("*"))).scalar(),
-            "prior": panel.markers.agg(F.sum("allele_frequency") * PRIOR_CHROMOSOMES).scalar(),
-        }
-    ).selectExpr("biospecimen_id", "unit", "alleles", "prior", "inline(groups)")
+    prior = (panel.markers.agg(F.sum("allele_frequency")).first()[0] or 0.0) * PRIOR_CHROMOSOMES
+    # Every person is scored against every group, as in any classifier; the join does that in blocks.
+    sides = (rows.withColumn("prior", F.lit(prior)) for rows in (people.drop("reported"), groups))
+    with_groups = block_join(*sides, ["prior"])
     return (
         skew_join(with_groups, own, ["unit", "candidate"], "left")
         .fillna(0, ["own_members", "own_total"])

@@ -1,7 +1,8 @@
-"""Gene-by-gene association with disease, allowing for covariates and kinship.
+"""Gene-by-gene association with disease, allowing for covariates, study and kinship.
 
-Disease is regressed on the covariates once. Each gene then needs only sums over its carriers: a score test
-whose variance lets relatives' outcomes be correlated (generalised estimating equations; Liang and Zeger, 1986).
+Disease is regressed on the covariates once, with each study as a stratum. Each gene then needs only sums over its
+carriers: a score test whose variance lets relatives' outcomes be correlated (generalised estimating equations; Liang
+and Zeger, 1986). Relatives in different studies add their correlation unadjusted, which errs on the safe side.
 """
 
 import math
@@ -15,13 +16,11 @@ from pyspark.sql import functions as F
 
 from genosieve.analyses.relatedness import with_group_id
 from genosieve.models.linear import gram_matrix, vector_sum
-from genosieve.models.logistic import LogisticModel
+from genosieve.models.strata import fit_within_studies
 from genosieve.operators.joins import skew_join
 from genosieve.session import side_by_side
 from genosieve.storage.working import checkpoint, materialize
 
-# The largest studies get a term of their own; any further ones share the intercept.
-STUDY_TERMS = 50
 MAX_KIN_CORRELATION = 0.95
 
 _COUNTS = ("case_carriers", "control_carriers", "expected_cases")
@@ -37,10 +36,8 @@ def with_kin_group(people: DataFrame, genetic_links: DataFrame) -> DataFrame:
 
 
 def with_covariates(people: DataFrame, components: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the ancestry components and indicators of sex and study to `people`; also return their names."""
-    largest = people.dropna(subset="study_id").groupBy("study_id").count().orderBy(F.desc("count"), "study_id")
-    levels = [("sex", "male"), ("sex", "female"), *(("study_id", row.study_id) for row in largest.take(STUDY_TERMS))]
-    indicators = {f"level_{n}": F.col(name).eqNullSafe(value).cast("double") for n, (name, value) in enumerate(levels)}
+    """Add the ancestry components and indicators of sex to `people`; also return their names."""
+    indicators = {f"is_{sex}": F.col("sex").eqNullSafe(sex).cast("double") for sex in ("male", "female")}
     axes = [name for name in components.columns if name.startswith("pc")]
     return people.join(components, "biospecimen_id").withColumns(indicators), [*axes, *indicators]
 
@@ -48,66 +45,76 @@ def with_covariates(people: DataFrame, components: DataFrame) -> tuple[DataFrame
 def association_test(carriers: DataFrame, people: DataFrame, covariates: list[str]) -> DataFrame:
     """Per gene, its `carriers` among `people`, the cases that the covariates expect, `z` and a two-sided `p_value`.
 
-    `people` has `biospecimen_id`, a non-null `affected`, the kin `group_id` and the covariates. `z` and `p_value`
-    are null where the covariates alone tell who the carriers are. They rest on the normal approximation, and so
-    are rough for genes with only a handful of carriers. `corrected_p_value` allows for the number of genes tested.
+    `people` has `biospecimen_id`, a non-null `affected`, `study_id`, the kin `group_id` and the covariates. `z` and
+    `p_value` are null where study and covariates alone tell who the carriers are. They rest on the normal
+    approximation, and so are rough for genes with only a handful of carriers. `corrected_p_value` allows for the number
+    of genes tested.
     """
-    width = len(covariates) + 1
-    fitted = _fit_null_model(materialize(people), covariates)
+    width = len(covariates)
+    # A list that holds a null is a value like any other, so people without a study form a stratum too.
+    needed = people.select("biospecimen_id", "affected", "group_id", F.array("study_id").alias("study"), *covariates)
+    fitted, inverse = fit_within_studies(materialize(needed), covariates)
     kin = materialize(
-        fitted.groupBy("group_id").agg(
+        fitted.groupBy("study", "group_id").agg(
             vector_sum("design", width).alias("kin_design"),
-            F.expr("pow(sum(residual / spread), 2) - sum(pow(residual / spread, 2)) AS pair_products"),
-            F.expr("count(*) * (count(*) - 1D) AS pairs"),
+            F.expr("sum(spread) AS kin_spread"),
+            F.expr("sum(spread * spread) AS variance"),
         )
     )
-    per_kin = (
-        skew_join(carriers, fitted, ["biospecimen_id"])
-        .groupBy("symbol", "group_id")
-        .agg(
-            F.expr("count_if(affected) AS case_carriers"),
-            F.expr("count_if(NOT affected) AS control_carriers"),
-            F.expr("sum(score) AS expected_cases"),
-            F.expr("sum(spread * spread) AS own_variance"),
-            F.expr("sum(spread) AS spread"),
-            vector_sum("design", width, "spread").alias("own_design"),
-        )
-    )
-    per_gene = (
-        skew_join(per_kin, kin, ["group_id"])
-        .groupBy("symbol")
-        .agg(
-            *(F.sum(name).alias(name) for name in (*_COUNTS, "own_variance")),
-            F.expr("sum(spread * spread) AS kin_variance"),
-            vector_sum("own_design", width).alias("own_design"),
-            vector_sum("kin_design", width, "spread").alias("kin_design"),
-        )
+    families = fitted.groupBy("group_id").agg(
+        F.expr("pow(sum(residual / spread), 2) - sum(pow(residual / spread, 2)) AS pair_products"),
+        F.expr("(count(*) - 1) * sum(pow(residual / spread, 2)) AS if_all_alike"),
     )
-    information, kin_gram, (correlation,) = side_by_side(
+    per_gene, kin_gram, (correlation,) = side_by_side(
         people.sparkSession,
-        partial(gram_matrix, fitted, "design", width),
+        partial(_gene_sums, skew_join(carriers, fitted, ["biospecimen_id"]), kin, width),
         partial(gram_matrix, kin, "kin_design", width),
-        kin.agg(F.expr("coalesce(try_divide(sum(pair_products), sum(pairs)), 0)")).first,
+        families.agg(F.expr("coalesce(try_divide(sum(pair_products), sum(if_all_alike)), 0)")).first,
     )
-    inverse = np.linalg.pinv(information, rcond=1e-10, hermitian=True)
     test = partial(_score_tests, inverse, kin_gram, min(max(correlation, 0.0), MAX_KIN_CORRELATION))
     tested = checkpoint(per_gene.mapInPandas(test, _RESULT))
     bonferroni = F.col("p_value") * tested.agg(F.count("p_value")).scalar()
     return tested.withColumn("corrected_p_value", F.when(bonferroni > 1, 1.0).otherwise(bonferroni))
 
 
-def _fit_null_model(people: DataFrame, covariates: list[str]) -> DataFrame:
-    """Per person: the chance of disease (`score`), its `residual` and `spread`, and the covariates times the spread."""
-    examples = people.selectExpr("int(affected) AS label", "1D AS weight", *covariates)
-    model = LogisticModel.fit(examples, covariates, ridge=1e-6)
-    return materialize(
-        people.select("*", model.score()).selectExpr(
-            *("biospecimen_id", "group_id", "affected", "score"),
-            "int(affected) - score AS residual",
-            "sqrt(greatest(score * (1 - score), 1e-12D)) AS spread",
-            f"array(spread, {', '.join(f'spread * {name}' for name in covariates)}) AS design",
+def _gene_sums(carriers: DataFrame, kin: DataFrame, width: int) -> DataFrame:
+    """Per gene, what `_score_tests` needs, with each study's `share` of carriers already taken out of the variances."""
+    studies = kin.groupBy("study").agg(
+        F.expr("sum(variance) AS study_variance"),
+        F.expr("sum(kin_spread * kin_spread) AS study_kin_variance"),
+        vector_sum("kin_design", width, "kin_spread").alias("study_design"),
+    )
+    in_kin = carriers.groupBy("symbol", "study", "group_id").agg(
+        F.expr("count_if(affected) AS case_carriers"),
+        F.expr("count_if(NOT affected) AS control_carriers"),
+        F.expr("sum(score) AS expected_cases"),
+        F.expr("sum(spread * spread) AS own_variance"),
+        F.expr("sum(spread) AS spread"),
+        vector_sum("design", width, "spread").alias("own_design"),
+    )
+    per_kin = materialize(skew_join(in_kin, kin, ["study", "group_id"]))
+    totals = (*(F.sum(name).alias(name) for name in _COUNTS), vector_sum("own_design", width).alias("own_design"))
+    per_study = per_kin.groupBy("symbol", "study").agg(
+        *totals,
+        F.expr("sum(own_variance) AS own_variance"),
+        F.expr("sum(spread * kin_spread) AS overlap"),
+        vector_sum("kin_design", width, "spread").alias("kin_design"),
+    )
+    per_gene = (
+        skew_join(per_study, studies, ["study"])
+        .withColumn("share", F.expr("own_variance / study_variance"))
+        .withColumn("kin_design", F.expr("zip_with(kin_design, study_design, (own, rest) -> own - share * rest)"))
+        .groupBy("symbol")
+        .agg(
+            *totals,
+            F.expr("sum(own_variance * (1 - share)) AS own_variance"),
+            F.expr("sum(share * (2 * overlap - share * study_kin_variance)) AS due_to_study"),
+            vector_sum("kin_design", width).alias("kin_design"),
         )
     )
+    whole_kin = per_kin.groupBy("symbol", "group_id").agg(F.sum("spread").alias("spread"))
+    unadjusted = whole_kin.groupBy("symbol").agg(F.expr("sum(spread * spread) AS unadjusted"))
+    return per_gene.join(unadjusted, "symbol").withColumn("kin_variance", F.expr("unadjusted - due_to_study"))
 
 
 def _score_tests(

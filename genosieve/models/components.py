@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genosieve.errors import ConvergenceError
 from genosieve.models.linear import gram_matrix, vector_sum
 from genosieve.models.markers import MarkerPanel
 from genosieve.operators.joins import skew_join
@@ -18,10 +19,12 @@ from genosieve.storage.working import materialize
 
 # Up to this many markers, their covariance matrix (72 MB) is built in one pass and decomposed exactly.
 DIRECT_MARKERS = 3000
-# Beyond that, a block of vectors is iterated: this many more than asked for, until the variances settle.
+# Beyond that, a block of vectors is iterated, with this many more than asked for.
 SPARE_VECTORS = 13
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-4
+MAX_ITERATIONS = 300
+# An axis is accepted once the covariance maps it onto its own multiple to within this share. That proves its variance
+# to be within 1% of a true one, and a correlation above 0.99 with the true axis if no other variance is within 10%.
+TOLERANCE = 0.01
 # A variance below this is rounding error: the component does not exist.
 NO_VARIANCE = 1e-10
 
@@ -29,7 +32,10 @@ NO_VARIANCE = 1e-10
 def principal_components(
     panel: MarkerPanel, samples: DataFrame, count: int = 3, direct_markers: int = DIRECT_MARKERS
 ) -> DataFrame:
-    """Per row of `samples`: `markers_carried` and its scores `pc1`, `pc2`, ... by falling variance."""
+    """Per row of `samples`: `markers_carried` and its scores `pc1`, `pc2`, ... by falling variance.
+
+    Axes that do not reach `TOLERANCE` are an error, never a result.
+    """
     few = panel.markers.count() <= direct_markers
     loadings = _direct_loadings(panel, count) if few else _iterated_loadings(panel, count)
     centre = loadings.agg(vector_sum("vector", count, "mean")).first()[0]
@@ -72,17 +78,17 @@ def _iterated_loadings(panel: MarkerPanel, count: int) -> DataFrame:
     width = count + SPARE_VECTORS
     start = f"transform(sequence(1, {width}), k -> xxhash64(marker, k) / pow(2, 63)) AS vector"
     block = panel.markers.selectExpr("marker", "2 * allele_frequency AS mean", start)
-    previous = np.zeros(count)
     for _ in range(MAX_ITERATIONS):
         paired = materialize(_with_image(panel, block, width))
         products = gram_matrix(paired, "concat(vector, image)", 2 * width)
         basis = _orthonormaliser(products[:width, :width])
         variances, axes = _main_axes(basis.T @ products[:width, width:] @ basis)
-        if np.allclose(variances[:count], previous, rtol=TOLERANCE, atol=NO_VARIANCE):
-            break
-        previous = variances[:count]
+        wanted, variances = basis @ axes[:, :count], variances[:count]
+        squared_misfits = (wanted * (products[width:, width:] @ wanted)).sum(axis=0) - variances**2
+        if np.all(squared_misfits <= (TOLERANCE * variances) ** 2 + NO_VARIANCE**2):
+            return materialize(_times(paired, "vector", wanted))
         block = materialize(_times(paired, "image", _orthonormaliser(products[width:, width:])))
-    return materialize(_times(paired, "vector", basis @ axes[:, :count]))
+    raise ConvergenceError(f"the principal components did not settle in {MAX_ITERATIONS} passes")
 
 
 def _with_image(panel: MarkerPanel, block: DataFrame, width: int) -> DataFrame:

@@ -5,12 +5,15 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from genosieve.analyses.quality import biallelic_calls
+from genosieve.errors import ConvergenceError
+from genosieve.models import components
 from genosieve.models.ancestry import assign_ancestry
-from genosieve.models.association import association_test
+from genosieve.models.association import association_test, with_covariates
 from genosieve.models.call_quality import call_examples, fit_call_quality
 from genosieve.models.components import principal_components
 from genosieve.models.logistic import LogisticModel
@@ -19,6 +22,7 @@ from genosieve.models.mixture import fit_mixtures, read_count_histogram
 from genosieve.models.pathogenicity import fit_pathogenicity, predictor_examples, score_variants
 from genosieve.plans import models
 from genosieve.plans.folder import DataFolder
+from genosieve.storage.working import materialize
 from tests.comparison import assert_same_rows
 from tests.rows import query
 
@@ -129,6 +133,28 @@ def test_components_of_many_markers_are_found_by_iteration(spark, awkward_dir):
     assert_equals_dense_components(found.toPandas(), awkward_dir)
 
 
+def test_components_of_thousands_of_markers_keep_their_bounds_or_raise(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    by_group = np.clip(random.uniform(0.1, 0.3, 3300) + random.normal(0, 0.1, (4, 3300)), 0.05, 0.95)
+    copies = random.binomial(2, by_group[np.repeat(range(4), [60, 30, 18, 12])])
+    people, markers = np.nonzero(copies)
+    tables = (
+        {"marker": range(3300), "allele_frequency": copies.mean(axis=0) / 2},
+        {"biospecimen_id": people, "marker": markers, "copies": copies[people, markers]},
+        {"biospecimen_id": range(120)},
+    )
+    frequencies, genotypes, samples = (materialize(spark.createDataFrame(pa.table(columns))) for columns in tables)
+    panel = MarkerPanel(frequencies, genotypes, 120)
+    found = principal_components(panel, samples).toPandas().sort_values("biospecimen_id")
+    axes, lengths, _ = np.linalg.svd(copies - copies.mean(axis=0), full_matrices=False)
+    for number, name in enumerate(("pc1", "pc2", "pc3")):
+        assert (found[name] ** 2).sum() == pytest.approx(lengths[number] ** 2, rel=0.02)
+        assert abs(np.corrcoef(found[name], axes[:, number])[0, 1]) >= 0.99
+    monkeypatch.setattr(components, "MAX_ITERATIONS", 1)
+    with pytest.raises(ConvergenceError):
+        principal_components(panel, samples)
+
+
 @pytest.mark.parametrize("direct_markers", [0, 10])
 def test_components_that_do_not_exist_are_zero(spark, direct_markers):
     genotypes = spark.createDataFrame([("a", 7, 2)], "biospecimen_id string, marker long, copies int")
@@ -167,6 +193,37 @@ def test_without_any_label_nothing_is_predicted(spark, awkward_dir):
     assert [row[1:] for row in rows] == [(None, None, None)] * sheet.count()
 
 
+def test_any_number_of_ancestry_groups_is_learnt(spark):
+    people = spark.range(2002).selectExpr("id AS biospecimen_id", "id AS family_id", "string(id DIV 2) AS ancestry")
+    genotypes = people.selectExpr("biospecimen_id", "bigint(ancestry) marker", "2 copies", "1e-3 allele_frequency")
+    panel = MarkerPanel(genotypes.select("marker", "allele_frequency").distinct(), genotypes, 2002)
+    assert assign_ancestry(panel, people).where("predicted = reported").count() == 2002
+
+
+def test_the_smallest_of_seventy_studies_are_adjusted_for_like_a_dense_model_would(spark):
+    random = np.random.default_rng(0)
+    study = np.repeat(range(70), [40] * 60 + [25] * 10)
+    is_small, ancestry = study >= 60, random.normal(study % 3, 1)
+    affected = random.random(len(study)) < 1 / (1 + np.exp(2.5 - 3.5 * is_small - 0.5 * ancestry))
+    affected[study == 0] = False
+    carries = random.random(len(study)) < np.where(is_small, 0.5, 0.03)
+    people = pd.DataFrame({"biospecimen_id": range(len(study)), "affected": affected, "sex": "male", "pc1": ancestry})
+    people = people.assign(group_id=people.biospecimen_id, study_id=[f"S{n}" if n < 69 else None for n in study])
+
+    sheet, scores = map(spark.createDataFrame, (people.drop(columns="pc1"), people[["biospecimen_id", "pc1"]]))
+    carriers = spark.createDataFrame(people[carries][["biospecimen_id"]].assign(symbol="no effect"))
+    gene = association_test(carriers, *with_covariates(sheet, scores)).first()
+
+    design, slopes = np.column_stack([np.eye(70)[study], ancestry]), np.zeros(71)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-design @ slopes))
+        weighted = design.T * chances * (1 - chances)
+        slopes += np.linalg.solve(weighted @ design, design.T @ (affected - chances))
+    unexplained = carries - design @ np.linalg.solve(weighted @ design, weighted @ carries)
+    z = carries @ (affected - chances) / math.sqrt(unexplained**2 @ (chances * (1 - chances)))
+    assert gene.p_value > 0.01 and gene.z == pytest.approx(z, abs=0.02)
+
+
 def test_association_finds_a_cause_but_not_what_study_or_kinship_explain(spark):
     random = np.random.default_rng(5)
     families, size = 600, 4
@@ -176,12 +233,12 @@ def test_association_finds_a_cause_but_not_what_study_or_kinship_explain(spark):
     carries |= {"causal": random.random(families) < 0.15, "same as study": in_risky_study}
     affected = random.random(families) < 0.15 + 0.4 * in_risky_study + 0.4 * carries["causal"]
     # All members of a family are alike, so that counting them as independent would double every z.
-    people = pd.DataFrame({"group_id": range(families), "affected": affected, "study": in_risky_study.astype(float)})
-    people = people.loc[people.index.repeat(size)].assign(biospecimen_id=range(families * size))
+    people = pd.DataFrame({"group_id": range(families), "affected": affected, "study_id": in_risky_study.astype(str)})
+    people = people.loc[people.index.repeat(size)].assign(biospecimen_id=range(families * size), pc1=0.0)
     carriers = pd.concat(people[np.repeat(has, size)].assign(symbol=symbol) for symbol, has in carries.items())
 
     inputs = map(spark.createDataFrame, (carriers[["biospecimen_id", "symbol"]], people))
-    genes = association_test(*inputs, ["study"]).toPandas().set_index("symbol")
+    genes = association_test(*inputs, ["pc1"]).toPandas().set_index("symbol")
     assert genes.z["causal"] > 4 and genes.p_value["causal"] < 1e-4
     assert genes.p_value["confounded"] > 0.01 and math.isnan(genes.z["same as study"])
     assert list(genes.index[genes.corrected_p_value < 0.05]) == ["causal"]
