@@ -1,10 +1,10 @@
 """Counting over the whole cohort: carriers, allele frequencies, artifacts and gene burden."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.genotypes import passed_filters
-from genosieve.functions.statistics import log_factorial
+from genosieve.functions.statistics import log_factorials
 from genosieve.operators.filtering import is_rare
 from genosieve.operators.joins import skew_join
 from genosieve.operators.screens import VariantScreen
@@ -98,13 +98,9 @@ def with_fisher_p_value(tables: DataFrame) -> DataFrame:
         "greatest(case_carriers, expected - reach) AS lowest",
         "least(drawn, cases, greatest(case_carriers, expected) + reach) AS highest",
     )
-    margins = _log_factorials("cases, controls, drawn, cases + controls - drawn")
-    cells = _log_factorials("hits, cases - hits, drawn - hits, controls - drawn + hits, cases + controls")
+    margins = log_factorials("cases, controls, drawn, cases + controls - drawn")
+    cells = log_factorials("hits, cases - hits, drawn - hits, controls - drawn + hits, cases + controls")
     tail = F.least(F.sum(F.exp(margins - cells)), F.lit(1.0))
     terms = spans.withColumn("hits", F.explode(F.sequence("lowest", "highest")))
     summed = terms.groupBy(*tables.columns).agg(tail.alias("p_value"))
     return summed.withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE}D, 0D, p_value)"))
-
-
-def _log_factorials(numbers: str) -> Column:
-    return F.aggregate(F.expr(f"array({numbers})"), F.lit(0.0), lambda total, n: total + log_factorial(n))

@@ -4,7 +4,7 @@ The criteria are those of the ACMG/AMP guideline (Richards et al., 2015) that th
 point scale of Tavtigian et al. (2020). The grade orders findings for an analyst; it is not a diagnosis.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,18 @@ from genosieve.operators.filtering import filter_variants, is_rare
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
 from genosieve.session import side_by_side
-from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
+from genosieve.settings import DEFAULT_SETTINGS, KNOWN_SOURCES, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
 from genosieve.storage.working import materialize
 
 FINDING = ("biospecimen_id", *VARIANT)
 
+_VARIANT_COLUMNS = "chromosome string, start long, reference string, alternate string"
+_DATABASES = {
+    "clinvar": f"{_VARIANT_COLUMNS}, name string, clin_sig array<string>, conditions array<string>, geneinfo string",
+    "hgmd": f"{_VARIANT_COLUMNS}, id string, variant_class string, phen string, symbol string",
+}
+
 
 @dataclass(frozen=True)
 class Criterion:
@@ -49,6 +55,7 @@ CRITERIA = (
     Criterion("PP1", 1, "segregates AND affected_carriers > 1"),
     Criterion("PP3", 1, "max_ratio >= 0.75 AND worst_impact IS DISTINCT FROM 'HIGH'"),
     Criterion("PP5_ClinVar", 4, "in_clinvar"),
+    Criterion("PP5_undisputed", 1, "in_clinvar AND called_benign IS NULL AND max_frequency < 0.01"),
     Criterion("PP5_HGMD", 2, "in_hgmd"),
     Criterion("BA1", -8, "max_frequency >= 0.05"),
     Criterion("BS1", -4, "max_frequency >= 0.01 AND max_frequency < 0.05"),
@@ -58,42 +65,64 @@ CRITERIA = (
     Criterion("BP7", -2, "worst_impact IN ('LOW', 'MODIFIER')"),
 )
 
-# A frequency of 5% makes a variant benign whatever else is known.
+# A frequency of 5% makes a variant benign whatever else is known. A call without any copy is never pathogenic.
 _EVIDENCE_CLASS = """
     CASE WHEN array_contains(met, 'BA1') OR points <= -7 THEN 'benign'
          WHEN points < 0 THEN 'likely_benign'
-         WHEN points < 6 THEN 'uncertain'
+         WHEN points < 6 OR copies = 0 THEN 'uncertain'
          WHEN points < 10 THEN 'likely_pathogenic'
          ELSE 'pathogenic'
     END AS evidence_class
 """
+_CLINVAR_VERDICT = """
+    CASE WHEN in_clinvar AND called_benign THEN 'conflicting'
+         WHEN surely_pathogenic THEN 'pathogenic'
+         WHEN in_clinvar THEN 'likely_pathogenic'
+         WHEN called_benign THEN 'benign'
+    END AS clinvar_verdict
+"""
 
 
-def grade(evidence: DataFrame) -> DataFrame:
-    """Per finding, the `criteria` it meets, their `points` and the `evidence_class` that these give."""
+def grade(evidence: DataFrame, *extra: str) -> DataFrame:
+    """Per finding, the `criteria` it meets, their `points` and the `evidence_class` that these give.
+
+    Beside the class stand the `copies` that were seen, 0 for an uncalled genotype, and ClinVar's own verdict.
+    """
     codes = ", ".join(f"if({criterion.test}, '{criterion.code}', NULL)" for criterion in CRITERIA)
     points = " + ".join(f"if({criterion.test}, {criterion.points}, 0)" for criterion in CRITERIA)
-    scored = evidence.selectExpr(*FINDING, "symbols", f"array({codes}) AS met", f"{points} AS points")
-    criteria = "nullif(array_join(met, ','), '') AS criteria"
-    return scored.selectExpr(*FINDING, "symbols", criteria, "points", _EVIDENCE_CLASS)
+    scored = evidence.selectExpr("*", f"array({codes}) AS met", f"{points} AS points")
+    verdicts = ("nullif(array_join(met, ','), '') AS criteria", "points", _EVIDENCE_CLASS, _CLINVAR_VERDICT)
+    return scored.selectExpr(*FINDING, "symbols", "copies", *verdicts, *extra)
 
 
 def gather_evidence(
-    records: DataFrame, sources: AnnotationSources, biospecimens: DataFrame, settings: FilterSettings = DEFAULT_SETTINGS
+    records: DataFrame,
+    sources: AnnotationSources,
+    biospecimens: DataFrame,
+    settings: FilterSettings = DEFAULT_SETTINGS,
+    genes: DataFrame | None = None,
 ) -> DataFrame:
-    """Per finding, all that the criteria ask about; null where nothing is known. Needs both databases."""
+    """Per finding in all genes or the given ones, all that the criteria ask about; null where nothing is known.
+
+    A database that is not in use counts as an empty one.
+    """
+    used = sources.with_known_sources(settings.known_sources).tables()
+    empty = {name: records.sparkSession.createDataFrame([], columns).limit(0) for name, columns in _DATABASES.items()}
+    sources, settings = AnnotationSources(**empty | used), replace(settings, known_sources=KNOWN_SOURCES)
     known = known_entries(sources.clinvar, sources.hgmd)
     rows, residues = side_by_side(
         records.sparkSession,
-        lambda: materialize(_row_evidence(filter_variants(records, sources, settings), settings)),
+        lambda: materialize(_row_evidence(filter_variants(records, sources, settings, genes), settings)),
         lambda: residue_support(sources.consequences, known),
     )
     findings = rows.groupBy(*FINDING).agg(
         joined_distinct("symbol").alias("symbols"),
+        F.collect_set("ensembl_gene_id").alias("gene_ids"),
+        F.max("copies").alias("copies"),
         impact_name(F.min("impact")).alias("worst_impact"),
         F.max("pred_count_ratio_d2t").alias("max_ratio"),
         F.max("frequency").alias("max_frequency"),
-        *(F.bool_or(flag).alias(flag) for flag in ("rare", "in_clinvar", "in_hgmd")),
+        *(F.bool_or(flag).alias(flag) for flag in ("rare", "in_clinvar", "surely_pathogenic", "in_hgmd")),
     )
     inheritance = _inheritance(trio_calls(records, biospecimens, settings, combine(sources)), rows, settings)
     families = segregation(finding_carriers(rows), biospecimens, sequenced_samples(records))
@@ -111,11 +140,12 @@ def gather_evidence(
 def _row_evidence(deleterious: DataFrame, settings: FilterSettings) -> DataFrame:
     frequencies = (finite(F.col(name)) for name in ("max_gnomad_topmed", *COHORT_FREQUENCIES))
     return deleterious.where("biospecimen_id IS NOT NULL").select(
-        *(*FINDING, "symbol", "copies", "pred_count_ratio_d2t"),
+        *(*FINDING, "symbol", "ensembl_gene_id", "copies", "pred_count_ratio_d2t"),
         impact_rank(F.col("vep_impact")).alias("impact"),
         is_rare(settings).alias("rare"),
         F.greatest(*frequencies).alias("frequency"),
         F.expr("variation_id IS NOT NULL AS in_clinvar"),
+        F.expr("variation_id IS NOT NULL AND array_contains(clin_sig, 'Pathogenic') AS surely_pathogenic"),
         F.expr("hgmd_id IS NOT NULL AND variant_class = 'DM' AS in_hgmd"),
     )
 

@@ -1,92 +1,14 @@
-"""Who is who: duplicate samples and hidden relatives, from the variants that biospecimens share."""
+"""Hidden relatives, from the rare variants that biospecimens share."""
 
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.variants import variant_hash
 from genosieve.operators.graphs import connected_components
 from genosieve.operators.joins import skew_join
 from genosieve.schema import VARIANT
 from genosieve.storage.working import checkpoint, materialize
 
 
-def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFrame:
-    """Every pair of biospecimens whose sets of variants have at least this Jaccard similarity, with exact values.
-
-    Equal sets are folded into one first, so that copies are never compared. The rest are paired only through
-    their rarest variants (prefix filtering; Xiao, Wang, Lin and Yu, 2008), which misses no pair and keeps common
-    variants out of the join.
-    """
-    held = materialize(carried.selectExpr("biospecimen_id AS sample", *VARIANT).where("sample IS NOT NULL").distinct())
-    members = _equal_sets(held)
-    sets = members.where("sample = set_id").select("set_id", "size")
-    elements = skew_join(held.withColumnRenamed("sample", "set_id"), sets, ["set_id"])
-
-    hashed = elements.select("set_id", "size", variant_hash().alias("variant"))
-    candidates = materialize(_candidate_pairs(hashed, Fraction(str(min_similarity))))
-    paired = candidates.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct()
-    compared = skew_join(held.withColumnRenamed("sample", "set_id"), paired, ["set_id"], "left_semi")
-    first, second = (compared.selectExpr(f"set_id AS set_{side}", *VARIANT) for side in "ab")
-    similar = (
-        skew_join(skew_join(candidates, first, ["set_a"]), second, ["set_b", *VARIANT], "left_semi")
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS similarity")
-        .where(F.col("similarity") >= min_similarity)
-    )
-    pairs = similar.union(members.where("sample != set_id").selectExpr("set_id", "set_id", "size", "1D").distinct())
-    for side in "ab":
-        pairs = skew_join(pairs, members.selectExpr(f"set_id AS set_{side}", f"sample AS {side}"), [f"set_{side}"])
-    return pairs.where("set_a != set_b OR a < b").selectExpr(
-        "least(a, b) AS sample_a", "greatest(a, b) AS sample_b", "shared", "similarity"
-    )
-
-
-def _equal_sets(held: DataFrame) -> DataFrame:
-    """Per `sample`, its set's `size` and `set_id`: the least sample with the same 128-bit fingerprint."""
-    fingerprint = ["size", "low_bits", "high_bits"]
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), *VARIANT)).alias(half) for half in fingerprint[1:])
-    samples = held.groupBy("sample").agg(F.count("*").alias("size"), *halves)
-    leaders = samples.groupBy(*fingerprint).agg(F.min("sample").alias("set_id"))
-    return materialize(skew_join(samples, leaders, fingerprint).select("sample", "set_id", "size"))
-
-
-def _candidate_pairs(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that can be similar, to judge by the rarest variants of both.
-
-    A set's suffix is its commonest variants, less than `threshold` of all; the rarer ones are its prefix. What two
-    sets share outside their prefixes lies in the suffix of one of them, which alone is never enough. A similar pair
-    therefore meets in its prefixes, and often enough to make up the difference. `variant` is a hash here; two
-    variants with the same one can add a candidate, but never lose one.
-    """
-    over, under = threshold.numerator, threshold.denominator
-    carriers = elements.groupBy("variant").agg(F.count("*").alias("carriers")).where("carriers > 1")
-    counted = materialize(skew_join(elements, carriers, ["variant"]))
-    own_set = Window.partitionBy("set_id")
-    prefix_levels = (
-        counted.groupBy("set_id", "size", "carriers")
-        .count()
-        .withColumn("no_rarer", F.sum("count").over(own_set.orderBy(F.desc("carriers"))))
-        .where(f"no_rarer * {under} >= size * {over}")
-        .select("set_id", "carriers", F.min(F.expr("no_rarer - count")).over(own_set).alias("suffix"))
-    )
-    prefixes = checkpoint(skew_join(counted, prefix_levels, ["set_id", "carriers"]))
-    first, second = (
-        prefixes.selectExpr("variant", f"set_id AS set_{side}", f"size AS size_{side}", f"suffix AS suffix_{side}")
-        for side in "ab"
-    )
-    return (
-        skew_join(first, second, ["variant"])
-        .where(f"set_a < set_b AND least(size_a, size_b) * {under} >= greatest(size_a, size_b) * {over}")
-        .groupBy("set_a", "set_b", "size_a", "size_b")
-        .agg(F.expr("count(*) + max(greatest(suffix_a, suffix_b)) AS most_shared"))
-        .where(f"most_shared * {over + under} >= (size_a + size_b) * {over}")
-        .drop("most_shared")
-    )
-
-
 def rare_variant_links(
     carried: DataFrame,
     max_frequency: float = 0.001,

@@ -1,83 +1,99 @@
 """What the mix of heterozygous and homozygous calls says about samples and variants."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.functions.genotypes import copies_by_fraction, informative_reads, reference_reads
+from genosieve.functions.statistics import log_factorials
 from genosieve.functions.variants import is_autosomal
-from genosieve.operators.ordered import position_block, sum_before, with_running
+from genosieve.operators.joins import skew_join
+from genosieve.operators.ordered import max_before, position_block, sum_before, with_running
 from genosieve.schema import VARIANT
-from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.storage.working import materialize
 
 
-def contamination(
-    carried: DataFrame,
-    settings: FilterSettings = DEFAULT_SETTINGS,
-    min_reads: int = 20,
-    min_sites: int = 5,
-    max_share: float = 0.05,
-) -> DataFrame:
-    """Per file, the estimated share of reads that come from somebody else, and whether it exceeds `max_share`.
+@dataclass(frozen=True)
+class RunRules:
+    """What makes a homozygous run: enough sites and bases, with no wide gap and no thin cover on average."""
 
-    Where a sample is homozygous for a common variant, a reference read is foreign or an error, and a foreign read
-    shows the reference as often as the population does (Lu et al., "CHARR", 2023). With fewer than `min_sites` such
-    sites, `contaminated` is null.
-    """
-    homozygous = copies_by_fraction(F.col("variant_allele_fraction"), settings.min_fraction) == 2
-    common = F.col("max_gnomad_topmed").between(0.1, 0.9)
-    sites = carried.where(is_autosomal() & homozygous & common & (informative_reads("ad") >= min_reads))
-    if_all_foreign = informative_reads("ad") * (1 - F.col("max_gnomad_topmed"))
-    per_file = sites.groupBy("file_id").agg(
-        F.count("*").alias("sites"), (F.sum(reference_reads("ad")) / F.sum(if_all_foreign)).alias("foreign_share")
-    )
-    return per_file.withColumn("contaminated", F.when(F.col("sites") >= min_sites, F.col("foreign_share") > max_share))
+    min_sites: int = 25
+    min_length: int = 1_000_000
+    max_gap: int = 1_000_000
+    max_bases_per_site: int = 50_000
 
 
-def heterozygote_balance(counts: DataFrame, cohort_size: int, min_inbreeding: float = -0.3) -> DataFrame:
+def heterozygote_balance(counts: DataFrame, cohort_size: int, max_p_value: float = 0.01) -> DataFrame:
     """Per autosomal variant of `cohort.allele_counts`, its heterozygotes against those that random mating gives.
 
-    `inbreeding` is 1 minus their ratio, and null where everyone is homozygous. Far too many heterozygotes mean that
-    reads of a similar stretch of the genome were mapped to the site.
+    `inbreeding` is 1 minus their ratio, and null where everyone is homozygous. `p_value` is the exact chance of so many
+    heterozygotes or more, and `excess` says that it is below `max_p_value`. That means that reads of a similar stretch
+    of the genome were mapped to the site. An artifact shows only once several homozygotes would be expected.
     """
-    balance = counts.where(is_autosomal()).selectExpr(
+    autosomal = materialize(counts.where(is_autosomal()))
+    tally = ["allele_count", "homozygous"]
+    tested = skew_join(autosomal, _with_excess_p_value(autosomal.select(*tally).distinct(), cohort_size), tally)
+    return tested.selectExpr(
         *VARIANT,
         "carriers - homozygous AS heterozygous",
         f"2 * allele_frequency * (1 - allele_frequency) * {cohort_size} AS expected_heterozygous",
         "1 - try_divide(heterozygous, expected_heterozygous) AS inbreeding",
+        "p_value",
+        f"p_value < {max_p_value}D AS excess",
     )
-    return balance.withColumn("excess", F.col("inbreeding") < min_inbreeding)
 
 
-def homozygous_stretches(carried: DataFrame) -> DataFrame:
-    """Each biospecimen's autosomal stretches of homozygous sites that no heterozygous site interrupts.
+def _with_excess_p_value(tallies: DataFrame, people: int) -> DataFrame:
+    """The chance of so few `homozygous` or fewer if the alleles are paired at random (Levene, 1949).
 
-    A site is heterozygous if any call there is. Sites with equally many heterozygous sites before them lie in the
-    same stretch, so one running count finds all stretches.
+    Terms further than 10 standard deviations from the largest one cannot change a double, and are left out.
     """
-    strand = ["biospecimen_id", "chromosome"]
+    spans = tallies.selectExpr(
+        "*",
+        f"bigint(allele_count / {4 * max(people, 1)} * allele_count) AS expected",
+        "bigint(10 * sqrt(expected)) + 30 AS reach",
+        f"greatest(0, allele_count - {people}, least(homozygous, expected) - reach) AS lowest",
+        "least(homozygous, expected + reach) AS highest",
+    )
+    margins = log_factorials(f"{people}, allele_count, {2 * people} - allele_count")
+    cells = log_factorials(f"{2 * people}, pairs, allele_count - 2 * pairs, {people} - allele_count + pairs")
+    term = F.exp(margins - cells + F.expr("(allele_count - 2 * pairs) * ln(2)"))
+    terms = spans.withColumn("pairs", F.explode(F.sequence("lowest", "highest")))
+    return terms.groupBy(*tallies.columns).agg(F.least(F.sum(term), F.lit(1.0)).alias("p_value"))
+
+
+def homozygous_stretches(carried: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
+    """Each biospecimen's autosomal stretches of homozygous sites, which end at a heterozygous site or a wide gap.
+
+    A site is heterozygous if any call there is. Sites with equally many such breaks up to them lie in the same
+    stretch, so one running count finds all stretches.
+    """
+    strand, along = ["biospecimen_id", "chromosome"], (["start"], position_block("start"))
     sites = materialize(
         carried.where(is_autosomal() & F.col("biospecimen_id").isNotNull())
         .groupBy(*strand, "start")
-        .agg(F.expr("int(min(nullif(copies, 0)) = 1) AS heterozygous"))
+        .agg(F.expr("min(nullif(copies, 0)) = 1 AS heterozygous"))
         .where("heterozygous IS NOT NULL")
     )
-    numbered = with_running(
-        sites, strand, ["start"], position_block("start"), stretch=sum_before(F.col("heterozygous"))
+    spaced = with_running(sites, strand, *along, previous=max_before(F.col("start"))).selectExpr(
+        *sites.columns, f"int(heterozygous OR start - coalesce(previous, start) > {rules.max_gap}) AS breaks"
     )
+    numbered = with_running(materialize(spaced), strand, *along, earlier_breaks=sum_before(F.col("breaks")))
     return (
-        numbered.where("heterozygous = 0")
-        .groupBy(*strand, "stretch")
+        numbered.where("NOT heterozygous")
+        .groupBy(*strand, F.expr("earlier_breaks + breaks AS stretch"))
         .agg(F.min("start").alias("first_start"), F.max("start").alias("last_start"), F.count("*").alias("sites"))
         .drop("stretch")
     )
 
 
-def run_totals(stretches: DataFrame, min_sites: int = 5, min_length: int = 1_000_000) -> DataFrame:
-    """Per biospecimen, its homozygous sites and its `runs`: the stretches with enough sites and enough bases."""
-    measured = stretches.selectExpr(
-        "*", "last_start - first_start + 1 AS bases", f"sites >= {min_sites} AND bases >= {min_length} AS is_run"
-    )
+def run_totals(stretches: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
+    """Per biospecimen, its homozygous sites and its `runs`: the stretches that are long and dense enough.
+
+    Sparse calls, such as those of a gene panel, give no run whoever the parents are.
+    """
+    is_run = f"sites >= {rules.min_sites} AND bases BETWEEN {rules.min_length} AND sites * {rules.max_bases_per_site}"
+    measured = stretches.selectExpr("*", "last_start - first_start + 1 AS bases", f"{is_run} AS is_run")
     return measured.groupBy("biospecimen_id").agg(
         F.expr("sum(sites) AS homozygous_sites"),
         F.expr("max(sites) AS most_in_a_row"),

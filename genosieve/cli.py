@@ -3,16 +3,27 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
 from genosieve.errors import InputError, SettingsError
 from genosieve.jobs.vcf_reports import DEFAULT_BASENAME, write_all_gene_reports, write_gene_list_reports
 from genosieve.plans.catalogue import PLANS
 from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY
 from genosieve.session import get_session
-from genosieve.settings import DEFAULT_SETTINGS, KNOWN_SOURCES, FilterSettings
+from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationPaths
 
+# The options of `run` that are handed to a plan, under the names of its parameters.
+PLAN_OPTIONS = ("output", "list_name", "gene_list", "studies")
+THRESHOLD_OPTIONS = (
+    ("--maf", "max_frequency", "rare means a population frequency below this"),
+    ("--dpc-l", "min_damage", "the least share of predictors that call a variant damaging"),
+    ("--dpc-u", "max_damage", "the greatest such share"),
+    ("--aaf", "min_fraction", "the least share of alternate reads of a carried variant"),
+)
+FILES_SHOWN = 20
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
@@ -26,11 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     _add_report_options(add_command("report", _report))
     add_command("plans", _list_plans)
-    run = add_command("run", _run_plan)
-    run.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name that the command `plans` lists")
-    run.add_argument("--data-dir", required=True, help="the folder of the cohort's tables")
-    run.add_argument("--result", help="a new Parquet table for the result; without it the first rows are shown")
-    run.add_argument("--output", help="where a plan that keeps a store, report or model puts it")
+    _add_run_options(add_command("run", _run_plan))
     return parser
 
 
@@ -55,30 +62,43 @@ def _add_report_options(parser: argparse.ArgumentParser) -> None:
     for name in REQUIRED_COLUMNS:
         sources.add_argument(f"--{name}", metavar="PATH", help=f"the {name} table")
         sources.add_argument(f"--{name}-format", default="parquet", metavar="FORMAT", help="its format, such as delta")
+    _add_rule_options(parser)
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name that the command `plans` lists")
+    parser.add_argument("--data-dir", required=True, help="the folder of the cohort's tables")
+    parser.add_argument("--result", help="a new Parquet table for the result; without it the first rows are shown")
+    parser.add_argument("--output", help="where a plan that keeps a store, report or model puts it; needed for those")
+    parser.add_argument("--studies", nargs="+", help="the studies whose biospecimens take part")
+    genes = parser.add_mutually_exclusive_group()
+    genes.add_argument("--list-name", help="one of the gene lists in the folder's table")
+    genes.add_argument("--gene-list", help="a text file with one gene symbol per line")
+    _add_rule_options(parser)
+
 
+def _add_rule_options(parser: argparse.ArgumentParser) -> None:
     rules = parser.add_argument_group("filter rules")
-    for option, setting, meaning in (
-        ("--maf", "max_frequency", "rare means a population frequency below this"),
-        ("--dpc-l", "min_damage", "the least share of predictors that call a variant damaging"),
-        ("--dpc-u", "max_damage", "the greatest such share"),
-        ("--aaf", "min_fraction", "the least share of alternate reads of a carried variant"),
-    ):
+    for option, setting, meaning in THRESHOLD_OPTIONS:
         default = getattr(DEFAULT_SETTINGS, setting)
-        rules.add_argument(option, dest=setting, type=float, default=default, help=f"{meaning} (default: {default})")
-    rules.add_argument("--known", nargs="*", default=KNOWN_SOURCES, help="databases whose pathogenic variants stay")
-    rules.add_argument("--with-topmed", action="store_true", help="judge rarity by the higher of gnomAD and TOPMed")
+        rules.add_argument(option, dest=setting, type=float, help=f"{meaning} (default: {default})")
+    rules.add_argument("--known", dest="known_sources", nargs="*", help="databases whose pathogenic variants stay")
+    rules.add_argument(
+        "--with-topmed",
+        dest="frequency_columns",
+        action="store_const",
+        const=(GNOMAD_FREQUENCY, TOPMED_FREQUENCY),
+        help="judge rarity by the higher of gnomAD and TOPMed",
+    )
+
+
+def _given(options: argparse.Namespace, names: Iterable[str]) -> dict[str, Any]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
 
 
 def _report(options: argparse.Namespace) -> None:
     """Report the rare and likely damaging, or known pathogenic, variants of each VCF file."""
-    settings = FilterSettings(
-        max_frequency=options.max_frequency,
-        min_damage=options.min_damage,
-        max_damage=options.max_damage,
-        min_fraction=options.min_fraction,
-        known_sources=options.known,
-        frequency_columns=(GNOMAD_FREQUENCY, TOPMED_FREQUENCY) if options.with_topmed else (GNOMAD_FREQUENCY,),
-    )
+    settings = FilterSettings(**_given(options, vars(DEFAULT_SETTINGS)))
     paths = AnnotationPaths(
         **{name: getattr(options, name) for name in REQUIRED_COLUMNS},
         formats={name: getattr(options, f"{name}_format") for name in REQUIRED_COLUMNS},
@@ -88,7 +108,9 @@ def _report(options: argparse.Namespace) -> None:
         run = write_all_gene_reports(get_session(), *job)
     else:
         run = write_gene_list_reports(get_session(), options.gene_list, *job)
-    for file in run.files.toLocalIterator():
+    reports, refusals = run.files.selectExpr("count(report)", "count(reason)").first()
+    print(f"{reports} report(s) written and {refusals} file(s) refused; {options.output_dir}/files.parquet names all")
+    for file in run.files.orderBy("report", "file_id").take(FILES_SHOWN):
         print(file.file_id, file.report or f"refused: {file.reason}", sep="\t")
 
 
@@ -101,10 +123,18 @@ def _list_plans(_: argparse.Namespace) -> None:
 def _run_plan(options: argparse.Namespace) -> None:
     """Run a ready-made plan over a folder of tables."""
     plan = PLANS[options.plan]
-    if options.output and "output" not in inspect.signature(plan).parameters:
-        raise SettingsError(f"{options.plan} keeps nothing but its result; use --result")
-    result = plan(get_session(), options.data_dir, **({"output": options.output} if options.output else {}))
+    parameters, arguments = inspect.signature(plan).parameters, _given(options, PLAN_OPTIONS)
+    if rules := _given(options, vars(DEFAULT_SETTINGS)):
+        arguments["settings"] = FilterSettings(**rules)
+    for name in arguments.keys() - parameters.keys():
+        option = "filter rules" if name == "settings" else f"--{name.replace('_', '-')}"
+        raise SettingsError(f"{options.plan} takes no {option}")
+    if "output" in parameters and not options.output:
+        raise SettingsError(f"{options.plan} keeps what it makes; say where with --output")
+    result = plan(get_session(), options.data_dir, **arguments)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(truncate=False)
+    for name, path in _given(options, ("output", "result")).items():
+        print(f"{name}: {path}")

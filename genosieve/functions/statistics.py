@@ -14,6 +14,11 @@ def log_factorial(n: Column) -> Column:
     return F.when(n <= 20, F.ln(F.factorial(n.cast("int")))).otherwise(stirling)
 
 
+def log_factorials(numbers: str) -> Column:
+    """The sum of ln(n!) over a SQL list of numbers."""
+    return F.aggregate(F.expr(f"array({numbers})"), F.lit(0.0), lambda total, n: total + log_factorial(n))
+
+
 def finite(value: Column) -> Column:
     """The value, or null for NaN and the infinities."""
     return F.when(F.abs(value) < math.inf, value)

@@ -3,45 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses import families
+from genosieve.analyses.duplicates import duplicate_samples
 from genosieve.analyses.findings import finding_carriers
-from genosieve.analyses.relatedness import duplicate_samples, related_groups
-from genosieve.analyses.zygosity import homozygous_stretches, run_totals
+from genosieve.analyses.relatedness import related_groups
+from genosieve.analyses.zygosity import RunRules, homozygous_stretches, run_totals
+from genosieve.jobs.family_vcf import write_family_vcfs
 from genosieve.plans.folder import DataFolder
+from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
+from genosieve.storage.working import output_path
 
 
-def trio_de_novo(spark: SparkSession, data_dir: str) -> DataFrame:
+def trio_de_novo(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Deleterious variants that a child carries and neither jointly called parent shows."""
-    data = DataFolder(spark, data_dir)
-    return families.de_novo_variants(data.records, data.biospecimens, data.annotation())
+    data = DataFolder(spark, data_dir, settings)
+    return families.de_novo_variants(data.records, data.biospecimens, data.annotation(), settings)
 
 
-def trio_compound_het(spark: SparkSession, data_dir: str) -> DataFrame:
+def trio_compound_het(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Pairs of deleterious variants in one gene of which a child has one from each parent."""
-    data = DataFolder(spark, data_dir)
-    return families.compound_heterozygotes(data.records, data.biospecimens, data.annotation())
+    data = DataFolder(spark, data_dir, settings)
+    return families.compound_heterozygotes(data.records, data.biospecimens, data.annotation(), settings)
 
 
-def trio_mendel_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def trio_mendel_errors(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Impossible inheritance in each jointly called trio, which betrays swapped samples and wrong parents."""
-    data = DataFolder(spark, data_dir)
-    return families.mendel_errors(families.trio_calls(data.records, data.biospecimens))
+    data = DataFolder(spark, data_dir, settings)
+    return families.mendel_errors(families.trio_calls(data.records, data.biospecimens, settings), settings)
 
 
-def family_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_segregation(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Whether each deleterious variant follows the disease within its family."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     return families.segregation(finding_carriers(data.deleterious()), data.biospecimens, data.sequenced())
 
 
-def finding_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def finding_lineage(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each deleterious variant traced up the pedigree to the earliest ancestor who carries it."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     return families.carrier_ancestry(finding_carriers(data.deleterious()), data.biospecimens)
 
 
-def homozygosity_runs(spark: SparkSession, data_dir: str, min_sites: int = 5, min_length: int = 1_000_000) -> DataFrame:
+def family_vcf_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Write one VCF and one pedigree file per family, for family analysis tools, and return the VCFs' sites."""
+    data = DataFolder(spark, data_dir, settings)
+    return write_family_vcfs(data.records, data.biospecimens, output_path(spark, output, "families"), settings)
+
+
+def homozygosity_runs(spark: SparkSession, data_dir: str, rules: RunRules = RunRules()) -> DataFrame:
     """How much of each genome lies in long homozygous runs, which point to related parents and a recessive cause."""
-    return run_totals(homozygous_stretches(DataFolder(spark, data_dir).carried()), min_sites, min_length)
+    return run_totals(homozygous_stretches(DataFolder(spark, data_dir).carried(), rules), rules)
 
 
 def approx_duplicate_samples(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:

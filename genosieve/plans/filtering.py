@@ -29,11 +29,18 @@ def filter_all_genes(spark: SparkSession, data_dir: str, settings: FilterSetting
 
 
 def filter_gene_list(
-    spark: SparkSession, data_dir: str, list_name: str = "cardiac", settings: FilterSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    list_name: str = "cardiac",
+    settings: FilterSettings = DEFAULT_SETTINGS,
+    gene_list: str | None = None,
 ) -> DataFrame:
-    """The filter within one gene list. A database entry counts only if its own gene is on the list."""
+    """The filter within a stored gene list, or within the one in the text file `gene_list`.
+
+    A database entry counts only if its own gene is on the list.
+    """
     data = DataFolder(spark, data_dir, settings)
-    return report_layout(data.deleterious(data.gene_list(list_name)))
+    return report_layout(data.deleterious(data.chosen_genes(list_name, gene_list)))
 
 
 def filter_clinvar_only(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -51,49 +58,60 @@ def filter_strict_no_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_all_genes(spark, data_dir, STRICT_SETTINGS)
 
 
-def filter_stored_annotation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def filter_stored_annotation(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The all-gene filter with one join instead of four, on the annotation store in `output`, built if need be."""
-    data, path = DataFolder(spark, data_dir), output_path(spark, output, "annotation_store")
+    data, path = DataFolder(spark, data_dir, settings), output_path(spark, output, "annotation_store")
     is_built = Location(spark, path).child("_SUCCESS").exists()
     annotation = read_annotation_store(spark, path) if is_built else write_annotation_store(data.sources, path)
-    return report_layout(keep_deleterious(data.carried(), annotation))
+    return report_layout(keep_deleterious(data.carried(), annotation, settings))
 
 
 def filter_study_cohorts(
-    spark: SparkSession, data_dir: str, studies: Sequence[str] = ("ST_VORNEL", "ST_KASPIT")
+    spark: SparkSession,
+    data_dir: str,
+    studies: Sequence[str] = ("ST_VORNEL", "ST_KASPIT"),
+    settings: FilterSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The deleterious variants of the biospecimens enrolled in the given studies."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     enrolled = data.biospecimens.where(F.col("study_id").isin(list(studies))).select("biospecimen_id", "study_id")
     annotation = data.annotation()
-    candidates = skew_join(screen_calls(data.carried(), annotation), enrolled, ["biospecimen_id"])
-    return report_layout(judge_candidates(candidates, annotation.rows), first=["study_id", "file_id"])
+    candidates = skew_join(screen_calls(data.carried(), annotation, settings), enrolled, ["biospecimen_id"])
+    return report_layout(judge_candidates(candidates, annotation.rows, settings), first=["study_id", "file_id"])
 
 
-def filter_every_gene_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_every_gene_list(
+    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The result of `filter_gene_list` for every stored list, from one pass over the calls."""
-    data = DataFolder(spark, data_dir)
-    kept = keep_deleterious(data.carried(), combine_for_gene_lists(data.sources, data.gene_lists()))
+    data = DataFolder(spark, data_dir, settings)
+    kept = keep_deleterious(data.carried(), combine_for_gene_lists(data.sources, data.gene_lists()), settings)
     return report_layout(kept.withColumn("list_name", F.explode("list_names")), first=["list_name", "file_id"])
 
 
-def filter_every_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_every_sample(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The filter for each sample of jointly called files, where `filter_all_genes` sees only the first."""
-    data = DataFolder(spark, data_dir)
-    calls = every_sample_calls(data.records).where(is_carried_call())
-    return report_layout(keep_deleterious(calls, data.annotation()), first=["sample_no", "file_id"])
+    data = DataFolder(spark, data_dir, settings)
+    calls = every_sample_calls(data.records, settings).where(is_carried_call())
+    return report_layout(keep_deleterious(calls, data.annotation(), settings), first=["sample_no", "file_id"])
 
 
-def filter_max_population_af(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_max_population_af(
+    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The filter with rarity judged by the higher of the gnomAD and the TOPMed frequency."""
-    settings = FilterSettings(frequency_columns=(GNOMAD_FREQUENCY, TOPMED_FREQUENCY))
+    settings = replace(settings, frequency_columns=(GNOMAD_FREQUENCY, TOPMED_FREQUENCY))
     return report_layout(DataFolder(spark, data_dir, settings).deleterious(), last=[TOPMED_FREQUENCY])
 
 
-def filter_multiallelic_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_multiallelic_sites(
+    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The deleterious variants that the filter loses because their record has several alternates."""
-    data = DataFolder(spark, data_dir)
-    kept = keep_deleterious(carried_split_calls(data.records), data.annotation())
+    data = DataFolder(spark, data_dir, settings)
+    kept = keep_deleterious(carried_split_calls(data.records, settings), data.annotation(), settings)
     return lists_as_text(
         kept.selectExpr(
             *("file_id", "biospecimen_id", *VARIANT, "allele_no", "consequence", "vep_impact", "symbol"),

@@ -11,7 +11,7 @@ from genosieve.operators.calls import carried_calls, sequenced_samples
 from genosieve.operators.filtering import filter_variants
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationPaths, AnnotationSources
-from genosieve.sources.gene_lists import gene_symbols, named_gene_lists
+from genosieve.sources.gene_lists import gene_symbols, named_gene_lists, read_gene_list
 from genosieve.sources.tables import read_table
 
 
@@ -68,6 +68,12 @@ class DataFolder:
         """The symbols of one of the stored gene lists."""
         return gene_symbols(self.table("gene_lists").where(F.col("list_name") == list_name))
 
+    def chosen_genes(self, list_name: str | None, path: str | None) -> DataFrame | None:
+        """The symbols of a gene list file if a `path` is given, else of the stored list; None without either."""
+        if path is not None:
+            return read_gene_list(self.spark, path)
+        return None if list_name is None else self.gene_list(list_name)
+
     def gene_lists(self) -> DataFrame:
         """The symbols of all stored gene lists, by `list_name`."""
         return named_gene_lists(self.table("gene_lists"))

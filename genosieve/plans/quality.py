@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses import quality
 from genosieve.analyses.cohort import allele_counts, likely_artifacts, variant_copies
+from genosieve.analyses.contamination import contamination
 from genosieve.analyses.summaries import assay_quantiles
-from genosieve.analyses.zygosity import contamination, heterozygote_balance
+from genosieve.analyses.zygosity import heterozygote_balance
 from genosieve.plans.folder import DataFolder
 
 
@@ -34,11 +35,12 @@ def sex_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's share of reads from somebody else, which lowers allele fractions and makes false heterozygotes."""
-    return contamination(DataFolder(spark, data_dir).carried())
+    data = DataFolder(spark, data_dir)
+    return contamination(data.carried(), data.records)
 
 
 def hardy_weinberg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's heterozygotes beside the number that its frequency predicts, to expose mapping artifacts."""
+    """Test each variant for more heterozygotes than its frequency predicts, to expose mapping artifacts."""
     data = DataFolder(spark, data_dir)
     cohort_size = data.sequenced().count()
     return heterozygote_balance(allele_counts(variant_copies(data.carried()), cohort_size), cohort_size)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.analyses import findings
+from genosieve.jobs.annotated_vcf import write_annotated_vcfs
 from genosieve.jobs.cohort_run import CohortRun
 from genosieve.operators.annotation import canonical_consequences
 from genosieve.operators.calls import first_sample_calls
 from genosieve.operators.filtering import report_layout, sample_names
 from genosieve.plans.folder import DataFolder
+from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sinks.reports import report_stem, with_sort_rank, write_report
 from genosieve.sinks.sites_vcf import site_lines, write_sites_vcf
 from genosieve.storage.locations import Location
@@ -15,76 +17,103 @@ from genosieve.storage.working import materialize, output_path
 
 
 def sorted_cohort_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, basename: str = "cohort"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    basename: str = "cohort",
+    settings: FilterSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write all loaded files' variants as one report, `<output>/DATE_BASENAME.tsv.gz`; return its rows with ranks."""
     stem = report_stem(spark, basename)
-    rows = materialize(report_layout(DataFolder(spark, data_dir).deleterious()))
+    rows = materialize(report_layout(DataFolder(spark, data_dir, settings).deleterious()))
     write_report(rows, output_path(spark, output, "reports"), stem)
     return with_sort_rank(rows)
 
 
-def cohort_run_resume(
-    spark: SparkSession, data_dir: str, output: str | None = None, sittings: int = 2
+def cohort_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = 8,
+    settings: FilterSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Filter all loaded files in several sittings, and return the ledger of finished files.
+    """Filter all loaded files batch by batch, and return the ledger of finished files.
 
-    Each sitting stops after its share of the files. The next starts anew from nothing but the stored ledger, just
-    as it would after a failure.
+    Started again on the same `output`, it goes on with the files that are not in the ledger.
     """
-    data, path = DataFolder(spark, data_dir), output_path(spark, output, "cohort_run")
-    for left in range(sittings, 0, -1):
-        CohortRun(spark, path).run(data.records, data.sources, batches=left, stop_after=1)
-    return CohortRun(spark, path).ledger()
+    data = DataFolder(spark, data_dir, settings)
+    run = CohortRun(spark, output_path(spark, output, "cohort_run"), settings)
+    run.run(data.records, data.sources, batches)
+    return run.ledger()
 
 
-def report_sample_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotated_vcf_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Write each delivered VCF back with genes, impact, databases and the verdict in INFO; return the data lines."""
+    data = DataFolder(spark, data_dir, settings)
+    return write_annotated_vcfs(data.lines, data.sources, output_path(spark, output, "annotated"), settings)
+
+
+def report_sample_names(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The sample that each loaded file's report would be named after, to spot files that would be "unknown"."""
-    data = DataFolder(spark, data_dir)
-    return sample_names(first_sample_calls(data.records), canonical_consequences(data.table("consequences")))
+    data = DataFolder(spark, data_dir, settings)
+    return sample_names(first_sample_calls(data.records, settings), canonical_consequences(data.table("consequences")))
 
 
-def vcf_sites_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def vcf_sites_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Write the cohort's filtered variants as a VCF without samples, for other tools, and return its data lines."""
-    sites = materialize(site_lines(DataFolder(spark, data_dir).deleterious()))
+    sites = materialize(site_lines(DataFolder(spark, data_dir, settings).deleterious()))
     write_sites_vcf(sites, output_path(spark, output, "sites.vcf"))
     return sites
 
 
-def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_findings(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The multiplied report rows folded into one line per biospecimen and variant."""
-    return findings.fold_findings(DataFolder(spark, data_dir).deleterious())
+    return findings.fold_findings(DataFolder(spark, data_dir, settings).deleterious())
 
 
-def top_findings_per_sample(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+def top_findings_per_sample(
+    spark: SparkSession, data_dir: str, length: int = 10, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The findings that an analyst should read first for each biospecimen."""
-    return findings.shortlist(report_findings(spark, data_dir), length)
+    return findings.shortlist(report_findings(spark, data_dir, settings), length)
 
 
-def study_findings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_findings_rollup(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Findings by study and impact, with subtotals and a grand total."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     return findings.study_rollup(findings.fold_findings(data.deleterious()), data.biospecimens)
 
 
-def condition_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_carriers(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The cohort's carriers and variants for each disease that either database names."""
-    return findings.disease_counts(DataFolder(spark, data_dir).deleterious())
+    return findings.disease_counts(DataFolder(spark, data_dir, settings).deleterious())
 
 
-def recessive_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def recessive_candidates(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The genes in which a biospecimen has two hits, as a recessive disease needs."""
-    return findings.two_hit_genes(DataFolder(spark, data_dir).deleterious())
+    return findings.two_hit_genes(DataFolder(spark, data_dir, settings).deleterious())
 
 
-def approx_frequent_variants(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_frequent_variants(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The few variants that flood the reports, as candidates for a block list."""
-    return findings.frequent_variants(DataFolder(spark, data_dir).deleterious(), min_share)
+    return findings.frequent_variants(DataFolder(spark, data_dir, settings).deleterious(), min_share)
 
 
-def greedy_gene_list(spark: SparkSession, data_dir: str, output: str | None = None, length: int = 15) -> DataFrame:
+def greedy_gene_list(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    length: int = 15,
+    settings: FilterSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Write a short gene list that covers as many affected people as possible, and return what each gene adds."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, settings)
     picks = findings.covering_genes(data.deleterious(), data.biospecimens, length)
     text = "".join(f"{pick.symbol}\n" for pick in picks.take(length))
     Location(spark, output_path(spark, output, "genes.txt")).write_text(text)

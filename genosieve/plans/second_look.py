@@ -1,14 +1,20 @@
 """A second look: what the filter misses, and what speaks for variants of unknown meaning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from genosieve.analyses import blind_spots
 from genosieve.analyses.cohort import with_sample_counts
+from genosieve.analyses.diagnoses import case_verdicts
 from genosieve.analyses.evidence import gather_evidence, grade
 from genosieve.analyses.known_variants import known_entries
 from genosieve.analyses.proximity import nearest_known, residue_support
 from genosieve.operators.filtering import keep_deleterious, report_layout
 from genosieve.plans.folder import DataFolder
+from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
+from genosieve.storage.working import output_path, write_table
 
 
 def mosaic_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,30 @@ def same_residue_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sample_counts(residue_support(data.table("consequences"), data.known()), data.carried())
 
 
-def clinical_evidence_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clinical_evidence_classes(
+    spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every finding graded from benign to pathogenic by frequency, predictions, databases and family evidence."""
-    data = DataFolder(spark, data_dir)
-    return grade(gather_evidence(data.records, data.sources, data.biospecimens))
+    data = DataFolder(spark, data_dir, settings)
+    return grade(gather_evidence(data.records, data.sources, data.biospecimens, settings))
+
+
+def case_diagnoses(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: FilterSettings = DEFAULT_SETTINGS,
+    list_name: str | None = None,
+    gene_list: str | None = None,
+    studies: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store and return each affected person's verdict: the genes that explain the disease, and the study's yield.
+
+    All genes and studies take part, unless a stored list, a gene list file or `studies` are named.
+    """
+    data = DataFolder(spark, data_dir, settings)
+    genes = data.chosen_genes(list_name, gene_list)
+    graded = grade(gather_evidence(data.records, data.sources, data.biospecimens, settings, genes), "gene_ids")
+    people = data.biospecimens if studies is None else data.biospecimens.where(F.col("study_id").isin(list(studies)))
+    verdicts = case_verdicts(graded, data.table("gene_inheritance"), people, data.sequenced())
+    return write_table(verdicts, output_path(spark, output, "case_diagnoses"))

@@ -47,6 +47,23 @@ def test_each_kind_of_evidence_adds_its_points(spark):
     ]
 
 
+def test_an_uncalled_genotype_is_never_pathogenic_and_clinvar_stands_beside_the_class(spark):
+    records = [record(1, genotypes=[genotype(reads=None, calls=(-1, -1))]), *map(record, (2, 3, 4))]
+    claims = {1: ["Pathogenic"], 2: ["Pathogenic"], 3: ["Likely_pathogenic"], 4: ["Pathogenic", "Benign"]}
+    given = sources(
+        spark,
+        consequences=[consequence(1, vep_impact="HIGH"), *map(consequence, (2, 3, 4))],
+        clinvar=[assertion(start, clin_sig=terms) for start, terms in claims.items()],
+    )
+    graded = grade(gather_evidence(table(spark, "vcf_records", records), given, table(spark, "biospecimens")))
+    assert values(graded, "start", "copies", "evidence_class", "clinvar_verdict") == [
+        (1, 0, "uncertain", "pathogenic"),
+        (2, 1, "likely_pathogenic", "pathogenic"),
+        (3, 1, "likely_pathogenic", "likely_pathogenic"),
+        (4, 1, "uncertain", "conflicting"),
+    ]
+
+
 def test_every_finding_is_graded_once(spark, data_dir):
     graded = clinical_evidence_classes(spark, data_dir).collect()
     assert sorted(row[:5] for row in graded) == sorted(row[:5] for row in query("FROM {{report_findings}}", data_dir))

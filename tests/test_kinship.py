@@ -4,13 +4,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from genosieve import read_gene_list
+from genosieve.analyses.duplicates import candidate_pairs
 from genosieve.operators.graphs import connected_components
 from genosieve.plans import families, reports
-from tests.awkward import COLUMNS, write_tables
-from tests.rows import consequence, query, record, values
+from tests.rows import consequence, query, record, values, write_folder
 
 KEY = "chromosome, start, reference, alternate"
 
@@ -34,8 +36,7 @@ def kin_dir(tmp_path_factory) -> str:
     ]
     tables = dict(vcf_records=[*records, *records[::7], record(1, sample=None)], biospecimens=sheet)
     tables["consequences"] = [consequence(start) for start in (1, 106, 112)]
-    as_tuples = {name: [tuple(map(row.get, COLUMNS[name])) for row in rows] for name, rows in tables.items()}
-    return write_tables(tmp_path_factory.mktemp("kin"), as_tuples)
+    return write_folder(tmp_path_factory.mktemp("kin"), **tables)
 
 
 @pytest.fixture(params=["supplied", "awkward", "kin"])
@@ -68,6 +69,25 @@ def test_duplicates_are_all_pairs_with_enough_overlap(spark, cohort_dir):
     assert sorted(families.approx_duplicate_samples(spark, cohort_dir).collect()) == expected
 
 
+def test_candidates_among_genomes_grow_with_the_duplicates_and_not_with_all_pairs(spark):
+    chance, found = np.random.default_rng(0), {}
+    frequencies = chance.beta(0.2, 0.8, 3000)
+    for count in (200, 2000):
+        held = chance.random((count, 3000)) < frequencies
+        # Every tenth sample is the one before it again, with over a quarter of its variants lost.
+        held[1::10] = held[::10] & (chance.random((count // 10, 3000)) < 0.73)
+        sizes, shared = held.sum(axis=1), held.astype(np.float32) @ held.T.astype(np.float32)
+        similarities = np.triu(shared / (sizes + sizes[:, None] - shared), 1)
+        assert similarities[0, 2:].mean() > 0.4
+
+        sets, variants = np.nonzero(held)
+        elements = spark.createDataFrame(pa.table({"set_id": sets, "size": sizes[sets], "variant": variants}))
+        found[count] = set(values(candidate_pairs(elements.repartition(8), 0.7), "set_a", "set_b"))
+        expected = set(zip(*np.nonzero(similarities >= 0.7)))
+        assert len(found[count] & expected) >= 0.97 * len(expected) > count / 15
+    assert len(found[2000]) <= 12 * len(found[200])
+
+
 def test_groups_are_connected_by_chains_of_links(spark, cohort_dir):
     everyone = sets_by_first(query("SELECT DISTINCT biospecimen_id FROM {{carried}}", cohort_dir))
     rare_calls = "{{carried}} WHERE max_gnomad_topmed < 0.001"

@@ -5,7 +5,6 @@ import datetime
 import gzip
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from genosieve import AnnotationPaths, InputError, SettingsError, write_all_gene_reports, write_gene_list_reports
@@ -15,8 +14,20 @@ from genosieve.plans.catalogue import PLANS
 from genosieve.schema import REPORT_COLUMNS
 from genosieve.sinks.reports import write_file_reports
 from genosieve.sinks.sites_vcf import HEADER_LINES
-from genosieve.sinks.text_files import stream_into_files
-from tests.rows import assertion, consequence, mutation, prediction, sources, values, vcf_header, vcf_line, vcf_text
+from genosieve.sinks.text_files import write_text_files
+from tests.rows import (
+    assertion,
+    consequence,
+    mutation,
+    prediction,
+    record,
+    sources,
+    values,
+    vcf_header,
+    vcf_line,
+    vcf_text,
+    write_folder,
+)
 
 RUN = dict(basename="run", run_date=datetime.date(2024, 5, 6))
 CHROMOSOMES = ["1", "2", "M", "10", "X", "MT"]
@@ -120,31 +131,64 @@ def test_a_run_stops_before_any_work_if_something_is_amiss(spark, annotation, tm
     assert not Path(output).exists()
 
 
-def test_a_large_report_becomes_ordered_pieces(spark, configure, tmp_path):
+def test_hidden_damaged_and_unknown_kinds_of_files_are_refused_by_name(spark, annotation, tmp_path):
+    lines = [*vcf_header("S1"), *(vcf_line(9, info=f"N={number}") for number in range(20_000))]
+    vcf = deliver(tmp_path / "vcf", {name: lines[:4] for name in ("good.vcf.gz", "_b.vcf", ".c.vcf")})
+    deliver(tmp_path / "vcf" / "_later", {"d.vcf": lines[:4]})
+    # These are damaged on purpose: cut off after many good lines, with a wrong checksum, and not packed at all.
+    packed = gzip.compress(vcf_text(lines))
+    odd = {"cut [1].vcf.gz": packed[:-50], "sum.vcf.gz": packed[:-8] + bytes(8), "plain.vcf.gz": vcf_text(lines)}
+    for name, content in (odd | {"e.vcf.bgz": packed}).items():
+        Path(vcf, name).write_bytes(content)
+    run = write_all_gene_reports(spark, vcf, annotation, f"{tmp_path}/out", **RUN)
+    assert {name: Path(outcome).name for name, outcome in outcomes(run).items()} == {
+        "good.vcf.gz": "2024-05-06_run_S1.tsv.gz",
+        **dict.fromkeys(("_b.vcf", ".c.vcf", "_later"), "hidden_name"),
+        **dict.fromkeys(("cut%20%5B1%5D.vcf.gz", "sum.vcf.gz", "plain.vcf.gz"), "unreadable"),
+        "e.vcf.bgz": "no_codec",
+    }
+    assert run.rows.count() == 1
+
+
+def test_a_name_is_shortened_only_if_it_cannot_fit(spark, annotation, tmp_path):
+    samples = ["a" * 200, "b" * 233, "b" * 234, "样" * 80, "x" + "样" * 80]
+    files = {f"{'é' * 100}{n}.vcf": [*vcf_header(sample), vcf_line(9)] for n, sample in enumerate(samples)}
+    run = write_all_gene_reports(spark, deliver(tmp_path / "vcf", files), annotation, f"{tmp_path}/out", **RUN)
+    written = run.files.sort("file_id").collect()
+    assert [(file.sample, file.shortened) for file in written] == list(zip(samples, [False, False, True, True, True]))
+    for file in written:
+        name = Path(file.report).name
+        assert 250 < len(name.encode()) <= 255 if file.shortened else name == f"2024-05-06_run_{file.sample}.tsv.gz"
+        assert file.sample[:60] in name and "\N{REPLACEMENT CHARACTER}" not in name
+        assert len(read_report(tmp_path / "out" / file.report)) == 2
+
+
+def test_files_are_read_and_written_through_the_session_s_own_file_systems(spark, annotation, configure, tmp_path):
+    configure({"fs.viewfs.mounttable.reports.link./all": tmp_path.as_uri()})
+    deliver(tmp_path / "vcf", {"a.vcf.gz": [*vcf_header("S1"), vcf_line(9)]})
+    run = write_all_gene_reports(spark, "viewfs://reports/all/vcf", annotation, "viewfs://reports/all/out", **RUN)
+    assert len(read_report(tmp_path / "out" / outcomes(run)["a.vcf.gz"])) == 2
+
+
+def test_a_report_that_many_tasks_compress_is_one_ordered_file_with_one_header(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50", "spark.sql.files.maxRecordsPerFile": "3"})
     rows = spark.range(1003).selectExpr("int(id < 3) AS file_id", "'1' AS chromosome", "least(1003 - id, 400) AS start")
     names = spark.createDataFrame([(0, "large.tsv.gz"), (1, "small.tsv.gz")], "file_id int, report string")
-    write_file_reports(rows, names, ["start"], str(tmp_path), rows_per_file=100)
+    write_file_reports(rows, names, ["start"], str(tmp_path))
 
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["large.tsv.gz", "small.tsv.gz"]
     assert read_report(tmp_path / "small.tsv.gz") == [["start"], *[["400"]] * 3]
-    pieces = [read_report(path) for path in sorted((tmp_path / "large.tsv.gz").iterdir())]
-    assert all(piece[0] == ["start"] and len(piece) < 250 for piece in pieces)
-    assert [int(row[0]) for piece in pieces for row in piece[1:]] == [min(start, 400) for start in range(1, 1001)]
-
+    expected = [["start"], *([str(min(start, 400))] for start in range(1, 1001))]
+    assert read_report(tmp_path / "large.tsv.gz") == expected
+    assert list(map(list, spark.read.text(f"{tmp_path}/large.tsv.gz").collect())) == expected
 
-def test_a_writer_that_dies_halfway_leaves_no_report_and_its_retry_a_whole_one(tmp_path):
-    lines = pa.record_batch({"name": ["report.tsv.gz"] * 2, "text": [b"1\n", b"2\n"]})
 
-    def dies_halfway():
-        yield lines
-        raise ConnectionError
-
-    with pytest.raises(ConnectionError):
-        list(stream_into_files(tmp_path.as_uri(), [b"start\n"], dies_halfway()))
-    assert all(path.name.startswith(".") for path in tmp_path.iterdir())
-    for _ in range(2):
-        list(stream_into_files(tmp_path.as_uri(), [b"start\n"], iter([lines, lines])))
-    assert read_report(tmp_path / "report.tsv.gz") == [["start"], ["1"], ["2"], ["1"], ["2"]]
+def test_a_writer_that_fails_halfway_leaves_nothing(spark, tmp_path):
+    lines = spark.range(100).selectExpr("'a.gz' AS name", "id", "if(id < 99, 'text', raise_error('made up')) AS line")
+    with pytest.raises(Exception, match="made up"):
+        write_text_files(lines, lines.select("name").distinct(), ["id"], str(tmp_path))
+    assert not [path for path in tmp_path.iterdir() if not path.name.startswith(".")]
 
 
 def test_the_cohort_report_holds_the_returned_rows_in_order(spark, configure, awkward_dir, tmp_path):
@@ -199,3 +243,26 @@ class TestCommandLine:
         loaded = sum(values(spark.read.parquet(f"{tmp_path}/result"), "records"))
         assert loaded == spark.read.parquet(f"{tmp_path}/records").count() > 0
         assert main(["run", "sex_check", *places]) == 2
+
+    def test_run_takes_thresholds_genes_and_studies_and_names_its_output(self, spark, tmp_path, capsys):
+        people = {"S1": "first", "S2": "first", "S3": "second"}
+        folder = write_folder(
+            tmp_path,
+            vcf_records=[record(1, 0.001), record(2, sample="S2"), record(1, sample="S3")],
+            consequences=[consequence(n, symbol=f"G{n}", ensembl_gene_id="E", vep_impact="HIGH") for n in (1, 2)],
+            gene_inheritance=[dict(ensembl_gene_id="E", inheritance=["dominant"])],
+            gene_lists=[dict(list_name="mine", line_no=1, value="G2")],
+            biospecimens=[dict(biospecimen_id=name, study_id=study, affected=True) for name, study in people.items()],
+        )
+        (tmp_path / "genes.txt").write_text("G1\n")
+        chosen = ["--maf", "0.01", "--known", "--gene-list", f"{tmp_path}/genes.txt", "--studies", "first"]
+        assert main(["run", "case_diagnoses", "--data-dir", folder, *chosen]) == 2
+        assert main(["run", "case_diagnoses", "--data-dir", folder, *chosen, "--output", f"{tmp_path}/cases"]) == 0
+        assert f"output: {tmp_path}/cases" in capsys.readouterr().out
+        verdicts = values(spark.read.parquet(f"{tmp_path}/cases"), "biospecimen_id", "status")
+        assert verdicts == [("S1", "explained"), ("S2", "unexplained")]
+
+        listed = ["--data-dir", folder, "--list-name", "mine", "--result", f"{tmp_path}/listed"]
+        assert main(["run", "filter_gene_list", *listed]) == 0
+        assert values(spark.read.parquet(f"{tmp_path}/listed"), "biospecimen_id") == ["S2"]
+        assert main(["run", "vcf_scan", "--data-dir", folder, "--maf", "0.01"]) == 2
