@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from genosieve.errors import SettingsError
@@ -26,8 +26,8 @@ from genosieve.llm.frames import identified_texts, settle, shuffle_partitions, t
 from genosieve.llm.words import Words, scramble
 
 WINDOW_WORDS = 50
-# A bucket gets the windows of so much text.
-BUCKET_BYTES = 4 << 20
+# A bucket gets the windows of at most so much text.
+BUCKET_BYTES = 8 << 20
 BUCKET_BASE = 0xD6E8FEB86659FD93
 # The windows of a document that begin at the words from `first` up to `end`.
 RUN = np.dtype([("doc_id", "<i8"), ("first", "<i4"), ("end", "<i4")])
@@ -63,14 +63,20 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 def _repeated_runs(texts: DataFrame, width: int) -> DataFrame:
     """Per document that has any, the `runs` of windows that an earlier one holds; of equal windows at least one."""
+    partitions = shuffle_partitions(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(text_bytes // BUCKET_BYTES, 4 * shuffle_partitions(texts.sparkSession))
+    buckets = partitions * (text_bytes // (partitions * BUCKET_BYTES) + 1)
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        """Buckets are dealt out in turn. Hashing their few numbers would give some tasks several and others none."""
+        return rows.repartitionById(partitions, F.col("bucket")).groupBy("bucket")
+
     entries = texts.mapInArrow(
         partial(_hash_windows, width=width, buckets=buckets),
-        "bucket long, hashes binary, doc_ids binary, places binary, settled binary",
+        "bucket int, hashes binary, doc_ids binary, places binary, settled binary",
     )
-    lost = entries.groupBy("bucket").applyInArrow(lambda rows: _lost_windows(rows, buckets), "bucket long, runs binary")
-    return lost.groupBy("bucket").applyInArrow(_runs_per_document, "doc_id long, runs binary")
+    lost = by_bucket(entries).applyInArrow(lambda rows: _lost_windows(rows, buckets), "bucket int, runs binary")
+    return by_bucket(lost).applyInArrow(_runs_per_document, "doc_id long, runs binary")
 
 
 def _hash_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +130,7 @@ def _deal(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Columns with one row for each bucket in use, which holds that bucket's values."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     offsets = run_offsets(buckets[order])
-    used = pa.array(buckets[order[offsets[:-1]]], pa.int64())
+    used = pa.array(buckets[order[offsets[:-1]]], pa.int32())
     return {"bucket": used} | {name: pack(values[order], offsets) for name, values in columns.items()}
 
 
