@@ -1,4 +1,4 @@
-"""A blocked Bloom filter of strings, built and probed with column expressions."""
+"""A blocked Bloom filter, built and probed with column expressions."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genosieve.operators.joins import skew_join
+from genosieve.llm.frames import unused_name
 
 # A block is one cache line of eight 64-bit words, and a key sets one bit in each word of its block.
 BLOCK_WORDS = 8
@@ -27,27 +27,42 @@ class BlockedBloomFilter:
     @classmethod
     def of(cls, keys: DataFrame, count: int, keys_per_block: int = KEYS_PER_BLOCK) -> "BlockedBloomFilter":
         """The filter of the column `key`, sized for `count` values."""
-        size = count // keys_per_block + 1
-        words = F.array(*map(F.bit_or, _masks()))
-        return cls(keys.groupBy(_block(size).alias("block")).agg(words.alias("words")), size)
+        size, key = count // keys_per_block + 1, F.col("key")
+        words = F.array(*map(F.bit_or, _masks(key)))
+        return cls(keys.groupBy(_block(key, size).alias("block")).agg(words.alias("words")), size)
 
-    def possible_hits(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `key` may be in the set."""
-        probes = rows.select(F.struct("*").alias("row"), "key", _block(self.size).alias("block"))
-        if self.size <= BROADCAST_BLOCKS:
-            probed = probes.join(F.broadcast(self.blocks), "block")
-        else:
-            probed = skew_join(probes, self.blocks, ["block"])
-        bits_set = (F.col("words")[word].bitwiseAND(mask) != 0 for word, mask in enumerate(_masks()))
-        return probed.where(reduce(and_, bits_set)).select("row.*")
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the filter is small enough to be probed without a shuffle."""
+        return self.size <= BROADCAST_BLOCKS
 
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key`, of the same type as the set's, may be in the set, and those whose key is not."""
+        name = unused_name(rows, "_block")
+        blocks = self.blocks.select(F.struct("block", "words").alias(name))
+        own_block = _block(key, self.size) == F.col(name)["block"]
+        probed = rows.join(F.broadcast(blocks) if self.is_broadcast else blocks, own_block, "left")
+        bits_set = (F.col(name)["words"][word].bitwiseAND(mask) != 0 for word, mask in enumerate(_masks(key)))
+        passes = reduce(and_, bits_set).eqNullSafe(True)
+        return probed.where(passes).drop(name), probed.where(~passes).drop(name)
 
-def _block(size: int) -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(size))
 
+def split_by_id(docs: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` whose `doc_id` may be in the `stored` table, and the others, which a join need not shuffle.
 
-def _masks() -> list[Column]:
+    If the ids are too many for a broadcast filter, every row may be among them.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    screen = BlockedBloomFilter.of(stored.select(doc_id.alias("key")), stored.count())
+    return screen.split(docs, doc_id) if screen.is_broadcast else (docs, docs.limit(0))
+
+
+def _block(key: Column, size: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(size))
+
+
+def _masks(key: Column) -> list[Column]:
     """For each word of the block, the key's bit in it. Each takes six bits of a second hash."""
-    bits = F.xxhash64("key", F.lit(1))
+    bits = F.xxhash64(key, F.lit(1))
     places = (F.shiftright(bits, 6 * word).bitwiseAND(63).cast("int") for word in range(BLOCK_WORDS))
     return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]

@@ -5,7 +5,7 @@
 2. Spark shuffles these entries into buckets by hash. Wherever a hash is counted twice or more, all but the document
    with the least id lose their window.
 3. The lost windows are shuffled by document and merged into maximal runs.
-4. The runs are joined to the texts, and the words that they cover are cut out.
+4. The runs are joined to the texts that have any, and the words that they cover are cut out.
 
 The number of buckets grows with the corpus, and a second hash chooses the bucket. A 64-bit hash is thus only compared
 with about a million others, and a window is mistaken for a repeat with a chance of about 1e-13 at any corpus size.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from genosieve.errors import SettingsError
 from genosieve.llm.arrays import offsets_of, owners, pack, ranges, run_offsets, text_slices, unpack
+from genosieve.llm.bloom import split_by_id
 from genosieve.llm.frames import identified_texts, settle, shuffle_partitions, text_or_empty, unused_name, with_fields
 from genosieve.llm.words import Words, scramble
 
@@ -48,8 +49,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     if window_words < 1:
         raise SettingsError(f"a window needs at least one word, not {window_words}")
     lost = unused_name(docs, "_lost")
-    runs = settle(_repeated_runs(identified_texts(docs), window_words)).select(F.struct("*").alias(lost))
-    joined = docs.join(runs, F.col("doc_id") == F.col(lost)["doc_id"], "left")
+    runs = settle(_repeated_runs(identified_texts(docs), window_words))
+    suspects, clean = split_by_id(docs, runs)
+    matched = suspects.join(runs.select(F.struct("*").alias(lost)), F.col("doc_id") == F.col(lost)["doc_id"], "left")
+    joined = matched.union(clean.select("*", F.lit(None)))
 
     @F.arrow_udf(CUT_SCHEMA)
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:

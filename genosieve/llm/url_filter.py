@@ -76,7 +76,7 @@ def judge_urls(
     if blocked_urls is not None:
         keys = F.array_append(keys, _page_key(F.col("url")))
     lookups = parts.select("url", "path", F.explode(keys).alias("key"))
-    candidates = BlockedBloomFilter.of(entries, summary.keys, keys_per_block).possible_hits(lookups)
+    candidates, _ = BlockedBloomFilter.of(entries, summary.keys, keys_per_block).split(lookups, F.col("key"))
     table = F.broadcast(entries) if summary.bytes <= BROADCAST_BYTES else entries.hint("shuffle_hash")
     hits = candidates.join(table, "key").where(F.col("path").startswith(F.col("prefix")))
 

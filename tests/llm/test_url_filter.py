@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from genosieve.errors import InputError
 from genosieve.llm import bloom, plans, statements, url_filter
@@ -70,7 +71,8 @@ def test_an_overfull_shuffled_filter_changes_no_verdict(spark, monkeypatch):
 
 def test_filter_passes_all_members_and_few_others(spark):
     keys = spark.range(220_000).selectExpr("id", "string(id) AS key")
-    passed = BlockedBloomFilter.of(keys.where("id < 20000"), 20_000).possible_hits(keys)
+    passed, stopped = BlockedBloomFilter.of(keys.where("id < 20000"), 20_000).split(keys, F.col("key"))
+    assert passed.count() + stopped.count() == 220_000
     assert passed.where("id < 20000").count() == 20_000
     assert 0 < passed.where("id >= 20000").count() < 400
 
