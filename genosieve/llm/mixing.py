@@ -6,6 +6,7 @@ the Poisson distribution with that mean. The draw is a hash of the document, so
 
 import math
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +84,10 @@ def source_rates(
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("size", F.lit(exponent)))
     else:
-        named = [(name, float(weight)) for name, weight in weights.items()]
-        wanted = docs.sparkSession.createDataFrame(named, "name string, weight double")
-        weighted = sizes.join(wanted, F.col("source").eqNullSafe(F.col("name")), "left").fillna({"weight": 0.0})
+        named = ((name, float(weight)) for name, weight in weights.items() if name is not None)
+        by_name = F.create_map(*map(F.lit, chain.from_iterable(named))).cast("map<string, double>")
+        weight = F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(by_name[F.col("source")])
+        weighted = sizes.withColumn("weight", F.zeroifnull(weight))
     weighted = settle(weighted)
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
