@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from genosieve.errors import SettingsError
 from genosieve.llm.arrays import offsets_of, owners, ranges, run_offsets
-from genosieve.llm.frames import bounded_sample, settle
+from genosieve.llm.frames import bounded_sample, settle, shuffle_partitions
 from genosieve.llm.kmeans_tree import KMeansTree
 from genosieve.operators.joins import skew_join
 
@@ -36,7 +36,8 @@ WIDENING = 1.1
 SAMPLE_VALUES = 1 << 22
 LEAF_ROWS = 128
 MIN_SAMPLED_LEAF_ROWS = 16
-# A cell holds about so many vectors, or fewer if they have more than so many numbers together.
+# A cell holds a task's share of the vectors, within these bounds, and never more than so many numbers.
+MIN_CELL_ROWS = 512
 CELL_ROWS = 8192
 CELL_VALUES = 1 << 19
 QUERY_BLOCK = 256
@@ -106,7 +107,8 @@ class VectorIndex:
         counts = np.zeros(len(tree.centres), np.int64)
         for leaf, count in in_leaves.groupBy("leaf").count().collect():
             counts[leaf] = count
-        layout = Layout.of(tree, counts, max(min(cell_rows, CELL_VALUES // dimensions), 1))
+        share = max(total // shuffle_partitions(spark), MIN_CELL_ROWS)
+        layout = Layout.of(tree, counts, max(min(share, cell_rows, CELL_VALUES // dimensions), 1))
         cell_ranges = spark.createDataFrame(
             pa.table({"leaf": np.arange(len(counts)), "first_cell": layout.first_cell, "cells": layout.cells})
         )
@@ -165,7 +167,10 @@ def nearest_neighbours(
         raise SettingsError(f"need neighbours from 1 and a recall above 0 and up to 1, not {neighbours} and {recall}")
     index = VectorIndex.build(rows)
     asked = settle(_usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding")))
-    return index.search(asked, index.calibrate(asked, recall, neighbours), neighbours).drop("leaf")
+    # Queries are few bytes but much work, so Spark would give them too few tasks by itself.
+    tasks = min(shuffle_partitions(rows.sparkSession), asked.count() // QUERY_BLOCK + 1)
+    visits = index.calibrate(asked, recall, neighbours)
+    return index.search(asked.repartition(tasks), visits, neighbours).drop("leaf")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
