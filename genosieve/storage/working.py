@@ -1,5 +1,8 @@
 """Working tables and checkpoints. They lie below `spark.checkpoint.dir`, so they outlive any executor."""
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from genosieve.errors import SettingsError
 from genosieve.storage.locations import Location, escape_glob
 
+log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder that all machines share. Only a local session may fall back on a temporary one."""
@@ -18,13 +23,22 @@ def shared_root(spark: SparkSession) -> Location:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="genosieve-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return Location(spark, configured or context.getCheckpointDir())
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="genosieve-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def output_path(spark: SparkSession, path: str | None, name: str) -> str:
-    """`path` if the caller chose one, else a new place in the shared folder."""
-    return str(path) if path else f"{shared_root(spark).new_folder('output').path}/{name}"
+    """`path` if the caller chose one, else a new place in the shared folder, which is logged."""
+    if not path:
+        path = f"{shared_root(spark).new_folder('output').path}/{name}"
+        log.info("no output path was given; writing to %s", path)
+    return str(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -56,6 +70,10 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows in a loop."""
+    """Compute `rows` once and cut their lineage. Cheaper than `materialize` for narrow rows in a loop.
+
+    Spark owns these files. It removes them once they are no longer in use only if the session was started with
+    `spark.cleaner.referenceTracking.cleanCheckpoints`.
+    """
     shared_root(rows.sparkSession)
     return rows.checkpoint()

@@ -48,14 +48,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, before[key])
 
 
+def supplied_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set the environment variable TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
