@@ -20,7 +20,7 @@ from genosieve.llm.tokens import DocumentEncoder
 
 CAPACITY = 2048
 # Pieces are ranked in about so many blocks of equal size, however common one length is. The table of blocks is
-# broadcast, and has at most this many rows plus one for each length.
+# fetched and broadcast, and has at most this many rows plus one for each length.
 RANK_BLOCKS = 1 << 15
 
 
@@ -114,11 +114,13 @@ def _with_rank(pieces: DataFrame, histogram: np.ndarray, name: str) -> DataFrame
     blocks_per_length = np.ceil(histogram / max(histogram.sum(), 1) * RANK_BLOCKS).astype(np.int64)
     blocks = F.from_json(F.lit(str(blocks_per_length.tolist())), "array<long>")[F.col("length").cast("int")]
     draw = F.xxhash64("doc_id", "piece")
-    block, earlier = unused_name(pieces, "_block"), unused_name(pieces, "_earlier")
+    block, first = unused_name(pieces, "_block"), unused_name(pieces, "_first")
     blocked = pieces.withColumn(block, F.col("length").cast("long") * RANK_BLOCKS + F.pmod(draw, blocks))
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy(block)) - F.col("count")
-    totals = blocked.groupBy("length", block).count().select(F.struct(block, before.alias("pieces")).alias(earlier))
-    ranked = blocked.withColumn(name, F.row_number().over(Window.partitionBy(block).orderBy(draw)) - 1)
-    joined = ranked.join(F.broadcast(totals), F.col(block) == F.col(earlier)[block])
-    return joined.withColumn(name, F.col(name) + F.col(earlier)["pieces"]).drop(block, earlier)
+    totals = blocked.groupBy(block).count().toArrow().sort_by(block)
+    lengths, before = totals[block].to_numpy() // RANK_BLOCKS, offsets_of(totals["count"].to_numpy())
+    firsts = pa.table({"block": totals[block], "rank": before[:-1] - before[np.searchsorted(lengths, lengths)]})
+    first_ranks = pieces.sparkSession.createDataFrame(firsts).select(F.struct("*").alias(first))
+    rank = F.col(first)["rank"] + F.row_number().over(Window.partitionBy(block).orderBy(draw)) - 1
+    joined = blocked.join(F.broadcast(first_ranks), F.col(block) == F.col(first)["block"])
+    return joined.withColumn(name, rank).drop(block, first)
