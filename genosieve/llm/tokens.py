@@ -16,8 +16,8 @@ from genosieve.llm.arrays import pack, stretches, unpack
 # A worker forgets the spans it has encoded when it knows this many, and never remembers a longer one: 200 MB at most.
 REMEMBERED_SPANS = 750_000
 REMEMBERED_BYTES = 24
-# The library needs some hundred bytes per token while it encodes, so it gets only this much text in a call.
-CALL_BYTES = 1 << 16
+# The library gets so much text in a call. Its results then stay in the processor's cache until they are read.
+CALL_BYTES = 2048
 # A text is cut before white space that follows other characters, and before these marks if they follow a letter.
 CUT_BLANKS = b" \n"
 CUT_MARKS = b".,"
