@@ -59,6 +59,20 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def narrow_records(*columns: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Whole numbers as one record per row, without the high bytes that are 0 throughout; and each column's width."""
+    unsigned = [column.astype("<u8") for column in columns]
+    widths = bytes(-(-int(column.max(initial=1)).bit_length() // 8) for column in unsigned)
+    parts = [column.view(np.uint8).reshape(-1, 8)[:, :width] for column, width in zip(unsigned, widths)]
+    return np.hstack(parts).view(f"V{sum(widths)}").ravel(), widths
+
+
+def widen_records(records: np.ndarray, widths: bytes) -> list[np.ndarray]:
+    """The columns of `narrow_records`, as signed 64-bit numbers."""
+    parts = np.split(records.view(np.uint8).reshape(-1, sum(widths)), np.cumsum(list(widths))[:-1], axis=1)
+    return [np.pad(part, ((0, 0), (0, 8 - part.shape[1]))).view("<i8").ravel() for part in parts]
+
+
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items whose sizes add up to less than `limit` plus the size of their last item."""
     return pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist())

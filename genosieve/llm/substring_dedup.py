@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from genosieve.errors import SettingsError
-from genosieve.llm.arrays import offsets_of, owners, pack, ranges, run_offsets, text_slices, unpack
+from genosieve.llm.arrays import (
+    narrow_records,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    run_offsets,
+    text_slices,
+    unpack,
+    widen_records,
+)
 from genosieve.llm.bloom import split_by_id
 from genosieve.llm.frames import identified_texts, settle, shuffle_partitions, text_or_empty, unused_name, with_fields
 from genosieve.llm.words import Words, scramble
@@ -32,6 +42,8 @@ BUCKET_BYTES = 8 << 20
 BUCKET_BASE = 0xD6E8FEB86659FD93
 # The windows of a document that begin at the words from `first` up to `end`.
 RUN = np.dtype([("doc_id", "<i8"), ("first", "<i4"), ("end", "<i4")])
+# A row has `settled` runs, or `entries` of a hash, a doc_id less `base` and a place, with so many bytes as in `widths`.
+BUCKET_SCHEMA = "bucket int, entries binary, base long, widths binary, settled binary"
 CUT_SCHEMA = "text binary, n_words long, n_removed long, removed_spans array<struct<first: long, end: long>>"
 
 
@@ -74,10 +86,7 @@ def _repeated_runs(texts: DataFrame, width: int) -> DataFrame:
         """Buckets are dealt out in turn. Hashing their few numbers would give some tasks several and others none."""
         return rows.repartitionById(partitions, F.col("bucket")).groupBy("bucket")
 
-    entries = texts.mapInArrow(
-        partial(_hash_windows, width=width, buckets=buckets),
-        "bucket int, hashes binary, doc_ids binary, places binary, settled binary",
-    )
+    entries = texts.mapInArrow(partial(_hash_windows, width=width, buckets=buckets), BUCKET_SCHEMA)
     lost = by_bucket(entries).applyInArrow(lambda rows: _lost_windows(rows, buckets), "bucket int, runs binary")
     return by_bucket(lost).applyInArrow(_runs_per_document, "doc_id long, runs binary")
 
@@ -92,12 +101,14 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
         repeated, leading = _compare_holders(hashes, doc_ids)
 
         bucket = scramble(words.rolling_hash(firsts[leading], width, BUCKET_BASE)) % buckets
-        entries = _deal(bucket, hashes=hashes[leading], doc_ids=doc_ids[leading], places=places[leading])
-        yield pa.record_batch(entries | {"settled": pa.nulls(len(entries["bucket"]), pa.binary())})
-
+        base = batch["doc_id"].to_numpy().min()
+        entries, widths = narrow_records(hashes[leading], doc_ids[leading] - base, places[leading])
         runs = _merge(_single_windows(doc_ids[repeated], places[repeated]))
-        settled = _deal(scramble(runs["doc_id"]) % buckets, settled=runs)
-        yield pa.record_batch(dict.fromkeys(entries, pa.nulls(len(settled["bucket"]), pa.binary())) | settled)
+        for dealt in (_deal(bucket, entries=entries), _deal(scramble(runs["doc_id"]) % buckets, settled=runs)):
+            count = len(dealt["bucket"])
+            nothing = pa.nulls(count, pa.binary())
+            layout = {"base": pa.repeat(base, count), "widths": pa.repeat(widths, count)}
+            yield pa.record_batch({"bucket": None, "entries": nothing, **layout, "settled": nothing} | dealt)
 
 
 def _compare_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +127,16 @@ def _compare_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarra
     return repeated, leading
 
 
-def _lost_windows(entries: pa.Table, buckets: int) -> pa.Table:
-    doc_ids, places = unpack(entries["doc_ids"], np.int64)[0], unpack(entries["places"], np.int32)[0]
-    repeated, _ = _compare_holders(unpack(entries["hashes"], np.uint64)[0], doc_ids)
-    runs = np.concatenate([_single_windows(doc_ids[repeated], places[repeated]), unpack(entries["settled"], RUN)[0]])
+def _lost_windows(bucket: pa.Table, buckets: int) -> pa.Table:
+    parts = []
+    for widths in pc.unique(bucket["widths"]).to_pylist():
+        rows = bucket.filter(pc.equal(bucket["widths"], widths))
+        entries, offsets = unpack(rows["entries"], f"V{sum(widths)}")
+        hashes, holders, places = widen_records(entries, widths)
+        parts.append((hashes, holders + rows["base"].to_numpy()[owners(offsets)], places))
+    hashes, doc_ids, places = map(np.concatenate, zip(*parts))
+    repeated, _ = _compare_holders(hashes, doc_ids)
+    runs = np.concatenate([_single_windows(doc_ids[repeated], places[repeated]), unpack(bucket["settled"], RUN)[0]])
     return pa.table(_deal(scramble(runs["doc_id"]) % buckets, runs=runs))
 
 

@@ -77,7 +77,7 @@ def test_no_rows(spark):
 def test_a_passage_in_every_document_is_shuffled_once_per_batch():
     batch = pa.record_batch({"doc_id": range(500), "text": [prose(1, 60).encode()] * 500})
     entries, _ = _hash_windows(iter([batch]), width=50, buckets=16)
-    assert sum(map(len, entries["hashes"].to_pylist())) == 11 * 8
+    assert sum(map(len, entries["entries"].to_pylist())) == 11 * (8 + 1 + 1)
 
 
 def test_plan_matches_sql(spark, supplied_dir):
