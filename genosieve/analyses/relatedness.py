@@ -46,7 +46,7 @@ def rare_variant_links(
 
 def with_group_id(samples: DataFrame, links: DataFrame) -> DataFrame:
     """Add `group_id`: the least biospecimen that a chain of links leads to, the biospecimen itself included."""
-    groups = connected_components(links).toDF("biospecimen_id", "group_id")
+    groups = connected_components(materialize(links)).toDF("biospecimen_id", "group_id")
     grouped = samples.join(groups, "biospecimen_id", "left")
     return grouped.withColumn("group_id", F.coalesce("group_id", "biospecimen_id"))
 

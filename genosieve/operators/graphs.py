@@ -1,43 +1,70 @@
 """Graph steps as repeated joins. Each needs a number of passes that grows only with the logarithm of the graph."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.operators.joins import skew_join
-from genosieve.storage.working import checkpoint
+from genosieve.storage.working import checkpoint, materialize
 
+# Once the passes have shrunk a graph to so few edges, one task merges what is left in place of the last passes.
+REMAINING_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, folder: str | None = None, remaining_edges: int = REMAINING_EDGES
+) -> DataFrame:
     """For each `node` of the undirected edges (`source`, `target`), the least node of its `component`.
 
     In each pass every node joins the neighbour with the least hash, and the graph of these groups replaces the
     old one (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A new hash in each
     pass shrinks even a long chain by a constant factor. The first pass goes by the nodes themselves, which at once
     settles the groups whose members all point to their least one.
+
+    `edges` is read twice, so store it first if it is costly. Working tables go to `folder`.
     """
-    edges = checkpoint(edges.select("source", "target"))
     labels = None
     for step in count():
         choices = edges.selectExpr(
             "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
         ).selectExpr("node", "explode(array(node, other)) AS choice")
         leader = F.expr(f"min_by(choice, xxhash64({step}, choice))") if step else F.min("choice")
-        leaders = checkpoint(choices.groupBy("node").agg(leader.alias("leader")))
+        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")), folder)
         labels = leaders.toDF("node", "label") if labels is None else _follow(labels, "label", leaders)
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders).where("source != target")
-        edges = checkpoint(
-            contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
-        )
-        if edges.isEmpty():
+        ordered = contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        edges = materialize(ordered.distinct(), folder)
+        if (left := edges.count()) <= remaining_edges:
             break
-    labels = checkpoint(labels)
+    if left:
+        labels = _follow(labels, "label", materialize(edges.coalesce(1).mapInArrow(_merge, leaders.schema), folder))
+    if step == 0:
+        return labels.selectExpr("node", "label AS component")
+    labels = materialize(labels, folder)
     least_nodes = labels.groupBy("label").agg(F.min("node").alias("component"))
     return skew_join(labels, least_nodes, ["label"]).select("node", "component")
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `node` of a few edges with the least node that it reaches as its `leader`, by union and find."""
+    edges, parents = pa.Table.from_batches(batches), {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for ends in zip(*edges.to_pydict().values()):
+        least, other = sorted(map(root, ends))
+        parents[other] = least
+    nodes, kind = list(parents), edges["source"].type
+    yield pa.record_batch({"node": pa.array(nodes, kind), "leader": pa.array(map(root, nodes), kind)})
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     followed = skew_join(rows, leaders.withColumnRenamed("node", column), [column], "left")
     return followed.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -117,9 +117,10 @@ def test_lineages_follow_carrying_parents_to_any_depth(spark, cohort_dir):
     assert sorted(families.finding_lineage(spark, cohort_dir).collect()) == sorted(lineage(*row) for row in carriers)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("remaining_edges", [0, 50, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, remaining_edges):
     edges = [(n, n + 1) for n in range(300)] + [(n, 1000) for n in range(500, 800)] + [(2000, 2000), (1, 0)]
-    components = connected_components(spark.createDataFrame(edges, "source int, target int"))
+    components = connected_components(spark.createDataFrame(edges, "source int, target int"), None, remaining_edges)
     assert Counter(values(components, "component")) == {0: 301, 500: 301, 2000: 1}
 
 
