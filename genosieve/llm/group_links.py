@@ -39,23 +39,22 @@ def components_within_groups(
     """For each `node` with a link, the least node of its `component`.
 
     `members` has `group`, `node` and a binary `payload`. Two nodes are linked if they share a group and `matcher`
-    passes their payloads. Working tables go to `folder`.
+    passes their payloads. The result and all other working tables are stored in `folder`.
     """
     room = F.greatest(F.lit(1 / block_members), F.length("payload") / BLOCK_BYTES)
     members = settle(members.select("group", "node", "payload", room.alias("room")), folder)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("room")).alias("blocks"))
     split = settle(sizes.where("blocks > 1"), folder)
     links = settle(_link_tiles(_block_tiles(members, split), matcher), folder)
-    components = connected_components(links)
+    components = settle(connected_components(links, folder), folder)
     if split.isEmpty():
         return components
 
-    components = settle(components, folder)
     in_split_groups = skew_join(members, split.select("group"), ["group"])
     missed = settle(_link_tiles(_stray_tiles(in_split_groups, components, folder), matcher), folder)
     if missed.isEmpty():
         return components
-    return connected_components(components.toDF("source", "target").union(missed))
+    return settle(connected_components(components.toDF("source", "target").union(missed), folder), folder)
 
 
 def _block_tiles(members: DataFrame, split: DataFrame) -> DataFrame:

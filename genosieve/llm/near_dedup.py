@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.llm.arrays import pack, text_slices
+from genosieve.llm.bloom import split_by_id
 from genosieve.llm.frames import identified_texts, settle
 from genosieve.llm.group_links import BLOCK_MEMBERS, components_within_groups
 from genosieve.llm.minhash import MinHash
@@ -42,7 +43,8 @@ def near_duplicate_groups(
         distinct = settle(_representatives(sketches), folder)
         clusters = components_within_groups(_band_buckets(distinct), minhash.estimate_matcher, folder, block_members)
 
-        suspects = skew_join(texts, clusters.toDF("doc_id", "group"), ["doc_id"])
+        clustered = clusters.toDF("doc_id", "group")
+        suspects = skew_join(split_by_id(texts, clustered)[0], clustered, ["doc_id"])
         sets = suspects.mapInArrow(partial(_full_sets, minhash=minhash), "group long, node long, payload binary")
         components = components_within_groups(sets, minhash.exact_matcher, folder, block_members)
 
@@ -55,7 +57,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of `docs` whose `doc_id` is the least of its group of near copies, or null."""
     copies = near_duplicate_groups(docs, minhash).where(~F.col("kept"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    suspects, others = split_by_id(docs, copies)
+    return suspects.join(copies, suspects["doc_id"] == copies["doc_id"], "left_anti").union(others)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
