@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.operators.joins import skew_join
-from genosieve.storage.working import checkpoint, materialize
+from genosieve.storage.working import checkpoint, in_few_files, materialize
 
 # Once the passes have shrunk a graph to so few edges, one task merges what is left in place of the last passes.
 REMAINING_EDGES = 100_000
@@ -32,11 +32,11 @@ def connected_components(
             "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
         ).selectExpr("node", "explode(array(node, other)) AS choice")
         leader = F.expr(f"min_by(choice, xxhash64({step}, choice))") if step else F.min("choice")
-        leaders = materialize(choices.groupBy("node").agg(leader.alias("leader")), folder)
+        leaders = materialize(in_few_files(choices.groupBy("node").agg(leader.alias("leader"))), folder)
         labels = leaders.toDF("node", "label") if labels is None else _follow(labels, "label", leaders)
         contracted = _follow(_follow(edges, "source", leaders), "target", leaders).where("source != target")
         ordered = contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        edges = materialize(ordered.distinct(), folder)
+        edges = materialize(in_few_files(ordered.distinct()), folder)
         if (left := edges.count()) <= remaining_edges:
             break
     if left:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from genosieve.errors import SettingsError
 from genosieve.storage.locations import Location, escape_glob
 
+# A table of a few numbers per row gets one file for so many shuffle partitions.
+PARTITIONS_PER_NARROW_FILE = 32
+
 log = logging.getLogger(__name__)
 
 
@@ -59,6 +62,14 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def in_few_files(narrow: DataFrame) -> DataFrame:
+    """Gather narrow rows before they are stored. Partitions are sized for whole records, and would give tiny files."""
+    spark = narrow.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = min(spark.sparkContext.defaultParallelism, partitions)
+    return narrow.repartition(max(partitions // PARTITIONS_PER_NARROW_FILE, cores)) if partitions > cores else narrow
+
+
 @contextmanager
 def working_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared folder that is removed when the block ends, for jobs that run on and must not pile up tables."""
