@@ -23,6 +23,7 @@ from genosieve.llm.frames import settle
 from genosieve.llm.minhash import Matcher
 from genosieve.operators.graphs import connected_components
 from genosieve.operators.joins import skew_join
+from genosieve.storage.working import in_few_files
 
 BLOCK_MEMBERS = 1024
 BLOCK_BYTES = 4 << 20
@@ -41,20 +42,24 @@ def components_within_groups(
     `members` has `group`, `node` and a binary `payload`. Two nodes are linked if they share a group and `matcher`
     passes their payloads. The result and all other working tables are stored in `folder`.
     """
+
+    def store(narrow: DataFrame) -> DataFrame:
+        return settle(in_few_files(narrow), folder)
+
     room = F.greatest(F.lit(1 / block_members), F.length("payload") / BLOCK_BYTES)
     members = settle(members.select("group", "node", "payload", room.alias("room")), folder)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("room")).alias("blocks"))
-    split = settle(sizes.where("blocks > 1"), folder)
-    links = settle(_link_tiles(_block_tiles(members, split), matcher), folder)
-    components = settle(connected_components(links, folder), folder)
+    split = store(sizes.where("blocks > 1"))
+    links = store(_link_tiles(_block_tiles(members, split), matcher))
+    components = store(connected_components(links, folder))
     if split.isEmpty():
         return components
 
     in_split_groups = skew_join(members, split.select("group"), ["group"])
-    missed = settle(_link_tiles(_stray_tiles(in_split_groups, components, folder), matcher), folder)
+    missed = store(_link_tiles(_stray_tiles(in_split_groups, components, folder), matcher))
     if missed.isEmpty():
         return components
-    return settle(connected_components(components.toDF("source", "target").union(missed), folder), folder)
+    return store(connected_components(components.toDF("source", "target").union(missed), folder))
 
 
 def _block_tiles(members: DataFrame, split: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame, folder: str) -> Data
         F.expr("ceil(sum(room) - max(room)) AS stray_blocks"),
     )
     block = "if(label = core, stray_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), stray_blocks))"
-    placed = skew_join(labelled, settle(layouts.where("labels > 1"), folder), ["group"]).selectExpr(
+    placed = skew_join(labelled, settle(in_few_files(layouts.where("labels > 1")), folder), ["group"]).selectExpr(
         "*", f"{block} AS block", "stray_blocks + core_blocks AS blocks"
     )
     paired = placed.selectExpr("*", "explode(sequence(0, if(label = core, stray_blocks, blocks) - 1)) AS other")

@@ -49,9 +49,10 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     pieces = settle(pieces)
     histogram = _length_histogram(pieces, capacity)
-    schema = ", ".join(f"{name} long" for name in Placement._fields)
+    placements = np.array(plan_packing(histogram), np.int64).reshape(-1, len(Placement._fields))
     rank, place = unused_name(pieces, "_rank"), unused_name(pieces, "_place")
-    plan = pieces.sparkSession.createDataFrame(plan_packing(histogram), schema).select(F.struct("*").alias(place))
+    table = pa.table(list(placements.T), names=Placement._fields)
+    plan = pieces.sparkSession.createDataFrame(table).select(F.struct("*").alias(place))
 
     placement = F.col(place)
     number = F.col(rank) - placement["first_rank"]

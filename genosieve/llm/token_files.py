@@ -43,10 +43,9 @@ def write_token_files(
     segments.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/segments")
 
     # There is one total for each task that wrote.
-    totals = sorted(_segments(spark, path).groupBy("part").agg(F.sum("n_tokens")).collect())
-    starts = offsets_of(np.array([tokens for _, tokens in totals], np.int64)).tolist()
-    parts = [(part, start, tokens) for (part, tokens), start in zip(totals, starts)]
-    spark.createDataFrame(parts, PART_SCHEMA).coalesce(1).write.parquet(f"{path}/parts")
+    totals = _segments(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")).toArrow().sort_by("part")
+    parts = totals.append_column("start", pa.array(offsets_of(totals["n_tokens"].to_numpy())[:-1]))
+    spark.createDataFrame(parts).coalesce(1).write.parquet(f"{path}/parts")
 
 
 def read_token_files(spark: SparkSession, path: str, first: int = 0, end: int | None = None) -> DataFrame:
