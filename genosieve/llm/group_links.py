@@ -5,8 +5,9 @@ reached, and returns one link per member at most. Most groups are one tile. A la
 
 1. It is split into blocks, and a few of its members are copied into all of them. That joins up a large family of
    copies at linear cost.
-2. Members outside the group's largest component meet each other and that component, block by block. No link is lost,
-   and only pairs that are not known to be connected cost anything.
+2. Strays, the members outside the group's largest component, meet each other and that component, block by block. No
+   link is lost, and only pairs that are not known to be connected cost anything. Where strays are many, an exact
+   filter first finds the members that can have a further link at all.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -29,18 +30,27 @@ BLOCK_MEMBERS = 1024
 BLOCK_BYTES = 4 << 20
 # About so many members of a split group are copied into each of its blocks.
 ANCHORS = 16
+# A group with more blocks of strays than this is thinned out before its blocks meet.
+FEW_BLOCKS = 4
 LINKS_PER_BATCH = 10_000
 
 MatcherFactory = Callable[[Sequence[bytes]], Matcher]
+# From labelled members and a working folder to those that may link two labels; of each such pair, one `leads`.
+Thinning = Callable[[DataFrame, str], DataFrame]
 
 
 def components_within_groups(
-    members: DataFrame, matcher: MatcherFactory, folder: str, block_members: int = BLOCK_MEMBERS
+    members: DataFrame,
+    matcher: MatcherFactory,
+    folder: str,
+    block_members: int = BLOCK_MEMBERS,
+    given_links: DataFrame | None = None,
+    thin_out: Thinning | None = None,
 ) -> DataFrame:
     """For each `node` with a link, the least node of its `component`.
 
     `members` has `group`, `node` and a binary `payload`. Two nodes are linked if they share a group and `matcher`
-    passes their payloads. The result and all other working tables are stored in `folder`.
+    passes their payloads, or if `given_links` says so. The result and all other working tables are stored in `folder`.
     """
 
     def store(narrow: DataFrame) -> DataFrame:
@@ -50,13 +60,16 @@ def components_within_groups(
     members = settle(members.select("group", "node", "payload", room.alias("room")), folder)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum("room")).alias("blocks"))
     split = store(sizes.where("blocks > 1"))
-    links = store(_link_tiles(_block_tiles(members, split), matcher))
-    components = store(connected_components(links, folder))
+    links = _link_tiles(_block_tiles(members, split), matcher)
+    components = store(connected_components(store(links if given_links is None else links.union(given_links)), folder))
     if split.isEmpty():
         return components
 
     in_split_groups = skew_join(members, split.select("group"), ["group"])
-    missed = store(_link_tiles(_stray_tiles(in_split_groups, components, folder), matcher))
+    labelled = skew_join(in_split_groups, components, ["node"], "left").selectExpr(
+        *members.columns, "coalesce(component, node) AS label"
+    )
+    missed = store(_link_tiles(_stray_tiles(labelled, thin_out, folder), matcher))
     if missed.isEmpty():
         return components
     return store(connected_components(components.toDF("source", "target").union(missed), folder))
@@ -69,21 +82,42 @@ def _block_tiles(members: DataFrame, split: DataFrame) -> DataFrame:
     return sized.selectExpr("group", f"explode({tiles}) AS tile", "node AS label", "payload")
 
 
-def _stray_tiles(members: DataFrame, components: DataFrame, folder: str) -> DataFrame:
-    """A tile for each pair of blocks of which one holds strays. Blocks of strays are numbered before the core's."""
-    labelled = skew_join(members, components, ["node"], "left").withColumn("label", F.coalesce("component", "node"))
+def _stray_tiles(labelled: DataFrame, thin_out: Thinning | None, folder: str) -> DataFrame:
     rooms = labelled.groupBy("group", "label").agg(F.sum("room").alias("room"))
-    layouts = rooms.groupBy("group").agg(
-        F.count("*").alias("labels"),
+    per_group = rooms.groupBy("group").agg(
         F.expr("max_by(label, struct(room, label)) AS core"),
-        F.expr("ceil(max(room)) AS core_blocks"),
-        F.expr("ceil(sum(room) - max(room)) AS stray_blocks"),
+        F.expr("sum(room) AS all_room"),
+        F.expr("sum(room) - max(room) AS stray_room"),
+    )
+    layouts = settle(in_few_files(per_group.where("stray_room > 0")), folder)
+    sided = skew_join(labelled, layouts, ["group"]).withColumn("stray", F.expr("label != core"))
+    is_crowded = F.col("stray_room") > FEW_BLOCKS
+    if thin_out is None or layouts.where(is_crowded).isEmpty():
+        return _block_pairs(sided)
+
+    crowded = settle(sided.where(is_crowded).drop("all_room", "stray_room"), folder)
+    left = settle(skew_join(crowded, thin_out(crowded, folder), ["group", "node"]), folder)
+    # Every missing link has a stray at one end, and also a leader. Whichever are fewer meet everyone.
+    sides = left.groupBy("group").agg(
+        F.expr("sum(room) AS all_room"),
+        F.expr("least(sum(room * int(stray)), sum(room * int(leads))) AS stray_room"),
+        F.expr("sum(room * int(leads)) < sum(room * int(stray)) AS by_leaders"),
     )
-    block = "if(label = core, stray_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), stray_blocks))"
-    placed = skew_join(labelled, settle(in_few_files(layouts.where("labels > 1")), folder), ["group"]).selectExpr(
-        "*", f"{block} AS block", "stray_blocks + core_blocks AS blocks"
+    thinned = skew_join(left, settle(in_few_files(sides.where("stray_room > 0")), folder), ["group"])
+    resided = thinned.withColumn("stray", F.expr("if(by_leaders, leads, stray)"))
+    return _block_pairs(sided.where(~is_crowded)).union(_block_pairs(resided))
+
+
+def _block_pairs(sided: DataFrame) -> DataFrame:
+    """A tile for each pair of blocks of which one holds strays. Blocks of strays are numbered before the others."""
+    draw = "xxhash64(node)"
+    placed = sided.selectExpr(
+        "*",
+        "ceil(stray_room) AS strays",
+        "strays + greatest(ceil(all_room - stray_room), 1) AS blocks",
+        f"if(stray, pmod({draw}, strays), strays + pmod({draw}, blocks - strays)) AS block",
     )
-    paired = placed.selectExpr("*", "explode(sequence(0, if(label = core, stray_blocks, blocks) - 1)) AS other")
+    paired = placed.selectExpr("*", "explode(sequence(0, if(stray, blocks, strays) - 1)) AS other")
     tile = "least(block, other) * blocks + greatest(block, other)"
     return paired.where("other != block").selectExpr("group", f"{tile} AS tile", "label", "payload")
 

@@ -5,6 +5,9 @@
 3. Representatives that share a band are candidates. Bit counts on their signatures, corrected for chance collisions,
    connect those that may be similar enough into clusters.
 4. Only the texts in clusters are read again. Their full sets decide the links.
+
+No bucket is dropped. One that is too large to be judged by estimates becomes a cluster as it is, and an exact filter
+on the full sets spares its unlike members from being compared (see `prefix_filter`).
 """
 
 from collections.abc import Iterator
@@ -21,9 +24,12 @@ from genosieve.llm.bloom import split_by_id
 from genosieve.llm.frames import identified_texts, settle
 from genosieve.llm.group_links import BLOCK_MEMBERS, components_within_groups
 from genosieve.llm.minhash import MinHash
+from genosieve.llm.prefix_filter import possible_partners
 from genosieve.operators.joins import skew_join
-from genosieve.storage.working import working_folder
+from genosieve.storage.working import in_few_files, working_folder
 
+# A bucket of up to so many blocks is judged by estimates, which copies each signature that often at most.
+ESTIMATED_BLOCKS = 16
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, signature binary, band_keys array<long>"
 
 
@@ -41,12 +47,12 @@ def near_duplicate_groups(
     with working_folder(docs.sparkSession) as folder:
         sketches = settle(texts.mapInArrow(partial(_sketch, minhash=minhash), SKETCH_SCHEMA), folder)
         distinct = settle(_representatives(sketches), folder)
-        clusters = components_within_groups(_band_buckets(distinct), minhash.estimate_matcher, folder, block_members)
+        clustered = _clusters(distinct, minhash, folder, block_members).toDF("doc_id", "group")
 
-        clustered = clusters.toDF("doc_id", "group")
         suspects = skew_join(split_by_id(texts, clustered)[0], clustered, ["doc_id"])
         sets = suspects.mapInArrow(partial(_full_sets, minhash=minhash), "group long, node long, payload binary")
-        components = components_within_groups(sets, minhash.exact_matcher, folder, block_members)
+        thin_out = partial(possible_partners, percent=minhash.percent)
+        components = components_within_groups(sets, minhash.exact_matcher, folder, block_members, thin_out=thin_out)
 
         classes = skew_join(distinct.select("digest", "node"), components, ["node"], "left")
         members = skew_join(sketches.select("doc_id", "n_shingles", "digest"), classes, ["digest"], "left")
@@ -90,12 +96,19 @@ def _representatives(sketches: DataFrame) -> DataFrame:
     return sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), *same_for_all)
 
 
-def _band_buckets(distinct: DataFrame) -> DataFrame:
-    """The members of buckets with two or more, with their signatures.
+def _clusters(distinct: DataFrame, minhash: MinHash, folder: str, block_members: int) -> DataFrame:
+    """The components of the nodes that share a bucket and may be similar by their signatures.
 
     Close copies meet in many bands. A bucket is named by a hash of its members, so that equal ones are examined once.
     """
     bands = distinct.select("node", F.explode("band_keys").alias("key"))
     buckets = bands.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
-    members = skew_join(bands, buckets.where("size > 1"), ["key"]).select("group", "node").distinct()
-    return skew_join(members, distinct.select("node", F.col("signature").alias("payload")), ["node"])
+    shared = skew_join(bands, buckets.where("size > 1"), ["key"]).select("group", "size", "node").distinct()
+    members = settle(in_few_files(shared), folder)
+
+    is_huge = F.col("size") > ESTIMATED_BLOCKS * block_members
+    in_huge = members.where(is_huge)
+    firsts = in_huge.groupBy("group").agg(F.min("node").alias("first"))
+    taken_whole = None if in_huge.isEmpty() else skew_join(in_huge, firsts, ["group"]).select("first", "node")
+    signed = skew_join(members.where(~is_huge), distinct.selectExpr("node", "signature AS payload"), ["node"])
+    return components_within_groups(signed, minhash.estimate_matcher, folder, block_members, taken_whole)

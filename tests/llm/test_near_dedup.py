@@ -10,6 +10,7 @@ from genosieve.llm import plans, statements
 from genosieve.llm.group_links import spanning_links
 from genosieve.llm.minhash import MinHash
 from genosieve.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from genosieve.llm.prefix_filter import possible_partners
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, split_words, stated, with_clashes
 
@@ -54,7 +55,7 @@ def test_threshold_case_short_and_odd_texts(spark):
     assert {(-2, 75, -3, False), (-1, 74, -1, True)} <= groups
 
 
-@pytest.mark.parametrize("block_members", [1024, 12])
+@pytest.mark.parametrize("block_members", [1024, 12, 3])
 def test_families_and_chains_whether_or_not_groups_are_split(spark, block_members):
     chance = random.Random(2)
     family = [edited(made_up_words(3, 150), chance.randrange(7), chance) for _ in range(120)]
@@ -68,6 +69,31 @@ def test_families_and_chains_whether_or_not_groups_are_split(spark, block_member
     assert set(map(tuple, groups.collect())) == brute_force(by_id)
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_pages_of_one_template_are_linked_only_through_the_bare_template(spark, with_template):
+    template = made_up_words(1, 104)
+    texts = {doc_id: " ".join(template + made_up_words(doc_id, 25)) for doc_id in range(10, 210)}
+    texts |= {500: " ".join(template)} if with_template else {501: f"{texts[77]} more"}
+    groups = near_duplicate_groups(documents(spark, texts.items()), block_members=4)
+    assert set(map(tuple, groups.collect())) == brute_force(texts)
+
+
+def test_thinning_keeps_every_similar_pair_and_drops_those_that_only_share_a_template(spark, tmp_path):
+    chance = random.Random(0)
+    groups = {
+        1: [set(chance.sample(range(22), chance.randint(1, 12))) for _ in range(150)],
+        2: [{*range(100), *range(1000 * n, 1000 * n + 25)} for n in range(1, 100)],
+        3: [{*range(100), *range(1000 * n, 1000 * n + 25 * bool(n))} for n in range(100)],
+    }
+    rows = [(key, n, n, np.array(sorted(one)).tobytes()) for key, sets in groups.items() for n, one in enumerate(sets)]
+    members = spark.createDataFrame(rows, "group long, node long, label long, payload binary")
+    leads = {(row.group, row.node): row.leads for row in possible_partners(members, str(tmp_path), 75).collect()}
+    pairs = combinations(enumerate(groups[1]), 2)
+    similar = [(a, b) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other)]
+    assert similar and all(leads[1, a] | leads[1, b] for a, b in similar)
+    assert {key: leading for key, leading in leads.items() if key[0] > 1} == {(3, n): n == 0 for n in range(100)}
+
+
 def test_dropping_keeps_columns_repeated_rows_and_null_ids(spark):
     text = prose(1, 80)
     docs = documents(spark, [(1, text), (1, text), (2, f"{text} More."), (2, f"{text} More."), (None, text), (3, None)])
