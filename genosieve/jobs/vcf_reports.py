@@ -82,8 +82,11 @@ def _write_reports(
     stem: str,
     genes: DataFrame | None,
 ) -> ReportRun:
-    inputs = VcfFiles.open(spark, vcf_paths)
-    sources = annotation_paths.read(spark, settings.known_sources).usable()
+    inputs, sources = side_by_side(
+        spark,
+        lambda: VcfFiles.open(spark, vcf_paths),
+        lambda: annotation_paths.read(spark, settings.known_sources).usable(),
+    )
     if Location(spark, output_dir).names():
         raise InputError(f"the output folder {output_dir} is not empty")
 
@@ -97,10 +100,11 @@ def _write_reports(
 
     def store_names() -> DataFrame:
         names = _report_names(inputs, scan, sources, stem, with_sample=genes is None)
-        return write_table(names, f"{output_dir}/files.parquet")
+        stored = write_table(names, f"{output_dir}/files.parquet")
+        log_refusals(stored)
+        return stored
 
     rows, files = side_by_side(spark, store_rows, store_names)
-    log_refusals(files)
     write_file_reports(rows, files.where("report IS NOT NULL"), rows.columns[1:], output_dir)
     Location(spark, output_dir).child("_SUCCESS").write_text("")
     return ReportRun(rows, files)

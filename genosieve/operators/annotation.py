@@ -17,6 +17,7 @@ from genosieve.operators.pairs import block_join
 from genosieve.operators.screens import VariantScreen
 from genosieve.operators.sizes import estimated_bytes, fits_broadcast
 from genosieve.schema import CLINVAR_COLUMNS, CONSEQUENCE_COLUMNS, DAMAGE_COLUMNS, HGMD_COLUMNS, VARIANT
+from genosieve.session import side_by_side
 from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationSources
 from genosieve.storage.working import materialize
 
@@ -176,7 +177,8 @@ def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> An
         dbnsfp = materialize(VariantScreen.of(consequences).apply(listed.dbnsfp.select(*REQUIRED_COLUMNS["dbnsfp"])))
         listed = replace(listed, consequences=consequences, dbnsfp=dbnsfp)
     rows = materialize(annotation_rows(listed))
-    return replace(Annotation.stored(rows), scope=VariantScreen.of(rows))
+    is_small, scope = side_by_side(rows.sparkSession, lambda: fits_broadcast(rows), lambda: VariantScreen.of(rows))
+    return Annotation(rows, None if is_small else known_screen(listed), scope, is_small)
 
 
 def combine_for_gene_lists(sources: AnnotationSources, gene_lists: DataFrame) -> Annotation:

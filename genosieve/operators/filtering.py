@@ -10,6 +10,7 @@ from genosieve.operators.annotation import Annotation, combine, combine_for_gene
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import broadcast_join, skew_join
 from genosieve.schema import REPORT_COLUMNS, VARIANT
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
 
@@ -74,8 +75,14 @@ def filter_variants(
 
     The result keeps all columns of the records, and lists stay lists; `report_layout` shapes it for a report.
     """
-    calls, sources = carried_calls(records, settings), sources.with_known_sources(settings.known_sources)
-    annotation = combine(cut_to_calls(sources, calls)) if genes is None else combine_for_genes(sources, genes)
+    sources = sources.with_known_sources(settings.known_sources)
+    if genes is None:
+        calls = carried_calls(records, settings)
+        annotation = combine(cut_to_calls(sources, calls))
+    else:
+        calls, annotation = side_by_side(
+            records.sparkSession, lambda: carried_calls(records, settings), lambda: combine_for_genes(sources, genes)
+        )
     return keep_deleterious(calls, annotation, settings)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.operators.joins import skew_join
+from genosieve.session import shuffle_partitions
 from genosieve.storage.working import materialize
 
 BLOCK_ROWS = 500
@@ -31,7 +32,7 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str], block_row
 
     cell = [*keys, "_left", "_right"]
     # With an explicit number, Spark does not merge these partitions again for being small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumn("_place", F.xxhash64(F.monotonically_increasing_id()))

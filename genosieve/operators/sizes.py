@@ -18,4 +18,4 @@ def fits_broadcast(stored: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     if estimated_bytes(stored) > limit:
         return False
     row_bytes = F.expr(f"octet_length(string(struct(*))) + {FIELD_BYTES * len(stored.columns)}L")
-    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (stored.coalesce(1).agg(F.sum(row_bytes)).first()[0] or 0) <= limit

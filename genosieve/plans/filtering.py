@@ -11,11 +11,18 @@ from genosieve.functions.text import lists_as_text
 from genosieve.jobs.annotation_store import read_annotation_store, write_annotation_store
 from genosieve.operators.annotation import combine_for_gene_lists
 from genosieve.operators.calls import every_sample_calls, is_carried_call
-from genosieve.operators.filtering import judge_candidates, keep_deleterious, report_layout, screen_calls
+from genosieve.operators.filtering import (
+    filter_variants,
+    judge_candidates,
+    keep_deleterious,
+    report_layout,
+    screen_calls,
+)
 from genosieve.operators.joins import skew_join
 from genosieve.operators.multiallelic import carried_split_calls
 from genosieve.plans.folder import DataFolder
 from genosieve.schema import GNOMAD_FREQUENCY, TOPMED_FREQUENCY, VARIANT
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.storage.locations import Location
 from genosieve.storage.working import output_path
@@ -40,7 +47,10 @@ def filter_gene_list(
     A database entry counts only if its own gene is on the list.
     """
     data = DataFolder(spark, data_dir, settings)
-    return report_layout(data.deleterious(data.chosen_genes(list_name, gene_list)))
+    records, sources, genes = side_by_side(
+        spark, lambda: data.records, lambda: data.sources, lambda: data.chosen_genes(list_name, gene_list)
+    )
+    return report_layout(filter_variants(records, sources, settings, genes))
 
 
 def filter_clinvar_only(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -9,6 +9,7 @@ from genosieve.analyses.known_variants import known_entries
 from genosieve.operators.annotation import Annotation, combine
 from genosieve.operators.calls import carried_calls, sequenced_samples
 from genosieve.operators.filtering import filter_variants
+from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationPaths, AnnotationSources
 from genosieve.sources.gene_lists import gene_symbols, named_gene_lists, read_gene_list
@@ -96,4 +97,5 @@ class DataFolder:
 
     def deleterious(self, genes: DataFrame | None = None) -> DataFrame:
         """The filter's result for the loaded files."""
-        return filter_variants(self.records, self.sources, self.settings, genes)
+        records, sources = side_by_side(self.spark, lambda: self.records, lambda: self.sources)
+        return filter_variants(records, sources, self.settings, genes)

@@ -55,15 +55,11 @@ def write_report(stored: DataFrame, folder: str, stem: str) -> str:
 def write_file_reports(stored: DataFrame, reports: DataFrame, columns: Sequence[str], folder: str) -> None:
     """Write one file per row (`file_id`, `report`) of `reports`; a header alone if `stored` has no rows for it."""
     names = reports.selectExpr("file_id", "report AS name")
-    rows = stored.select(
-        "file_id",
-        *report_order(),
-        F.monotonically_increasing_id().alias("tie"),
-        F.to_csv(F.expr(f"struct({', '.join(columns)})"), TSV_OPTIONS).alias("line"),
-    )
-    headers = names.withColumn("line", F.lit("\t".join(columns)))
-    lines = skew_join(rows, names, ["file_id"]).unionByName(headers, allowMissingColumns=True)
-    write_text_files(lines, names, ["sort_key", "start", "tie"], folder)
+    rows = stored.select("*", report_order()[0], F.monotonically_increasing_id().alias("tie"))
+    with_headers = skew_join(rows, names, ["file_id"]).unionByName(names, allowMissingColumns=True)
+    as_text = F.to_csv(F.expr(f"struct({', '.join(columns)})"), TSV_OPTIONS)
+    line = F.when(F.col("tie").isNull(), "\t".join(columns)).otherwise(as_text)
+    write_text_files(with_headers, names, ["sort_key", "start", "tie"], folder, line=line)
 
 
 def with_sort_rank(stored: DataFrame) -> DataFrame:

@@ -14,36 +14,43 @@ from itertools import count, islice
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from genosieve.session import shuffle_partitions
 from genosieve.storage.locations import Location
 
 GZIP_LEVEL = 4
 # Spark's text writer ends every row with a separator. After a gzip piece it is an empty member, which adds no text.
 GZIP_SEPARATOR = {"lineSep": gzip.compress(b"", mtime=0).decode("latin-1"), "encoding": "ISO-8859-1"}
-RENAMES_AT_ONCE = 32
+RENAMES_AT_ONCE = 8
 
 
 def write_text_files(
-    lines: DataFrame, names: DataFrame, order: Sequence[str], folder: str, compressed: bool = True
+    lines: DataFrame,
+    names: DataFrame,
+    order: Sequence[str],
+    folder: str,
+    compressed: bool = True,
+    line: Column | None = None,
 ) -> None:
     """Write each `line` to the file `name` below `folder`, ordered by the given columns with nulls first.
 
     `names` lists each `name` of `lines` once. Sorting reads `lines` twice, so pass rows that are already stored.
-    No file appears before all are written.
+    An expression for the `line` is worked out only once, after sorting. No file appears before all are written.
     """
-    ordered = lines.orderBy("name", *order).select("name", F.col("line").cast("binary"))
+    text = F.col("line") if line is None else line
+    ordered = lines.orderBy("name", *order).select("name", text.cast("binary").alias("line"))
     pieces = ordered.mapInArrow(partial(_pieces, compressed), "name string, task int, piece int, content binary")
-    per_file = pieces.withColumn("file", F.sha1("name")).repartition("file")
+    # Creating a file takes time however small it is, so these partitions must not be merged by their bytes.
+    per_file = pieces.withColumn("file", F.sha1("name")).repartition(shuffle_partitions(lines.sparkSession), "file")
     contents = per_file.sortWithinPartitions("file", "task", "piece").select("file", F.col("content").cast("string"))
     writer = contents.write.partitionBy("file").mode("append")
 
-    target = Location(lines.sparkSession, folder)
-    drafts = target.new_folder(".drafts")
+    drafts = Location(lines.sparkSession, folder).new_folder(".drafts")
 
     def publish(file: Row) -> None:
-        drafts.move_file(f"file={file.key}/part-*", target.child(file.name))
+        drafts.move_file(f"file={file.key}/part-*", f"{folder}/{file.name}")
 
     try:
         writer.options(maxRecordsPerFile=0, **(GZIP_SEPARATOR if compressed else {})).text(drafts.path, "none")

@@ -20,6 +20,7 @@ from genosieve.errors import InputError
 from genosieve.functions.vcf import GNOMAD_KEY
 from genosieve.operators.joins import skew_join
 from genosieve.operators.literals import is_one_of
+from genosieve.operators.sizes import estimated_bytes
 from genosieve.session import side_by_side
 from genosieve.sources.vcf import parse_records
 from genosieve.sources.vcf_headers import declared_info_types, file_verdicts, read_headers
@@ -92,12 +93,14 @@ class VcfFiles:
     @property
     def lines(self) -> DataFrame:
         """`file_id`, `line_no` and `line`. `line_no` orders a file's lines but does not count them."""
-        is_large = F.expr(f"{_IS_PACKED} AND _metadata.file_size > {self.spread_bytes}")
         columns = (
             "_metadata.file_path AS file_id",
             "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS line_no",
             "value AS line",
         )
+        if estimated_bytes(self.text) <= self.spread_bytes:
+            return self.text.selectExpr(*columns)
+        is_large = F.expr(f"{_IS_PACKED} AND _metadata.file_size > {self.spread_bytes}")
         large = self.text.where(is_large).selectExpr(*columns).repartition("file_id", F.expr("line_no.row DIV 64"))
         return self.text.where(~is_large).selectExpr(*columns).union(large)
 

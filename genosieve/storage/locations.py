@@ -14,7 +14,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.path)
 
     @cached_property
     def _files(self) -> JavaObject:
@@ -76,12 +77,13 @@ class OwnFolder(Location):
         if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"could not move {self.path} to {target.path}")
 
-    def move_file(self, pattern: str, target: Location) -> None:
+    def move_file(self, pattern: str, target: str) -> None:
         """Move the one file in this folder that matches a glob pattern, and create the folder that it goes to."""
-        (found,) = self._files.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path)
-        self._plain_files.mkdirs(target._path.getParent())
-        if self._plain_files.exists(target._path) or not self._plain_files.rename(found.getPath(), target._path):
-            raise FileExistsError(f"could not move a file of {self.path} to {target.path}")
+        files, to_path = self._plain_files, self._path_class
+        source = files.globStatus(to_path(f"{escape_glob(self.path)}/{pattern}"))[0].getPath()
+        files.mkdirs(to_path(target.rpartition("/")[0]))
+        if files.exists(destination := to_path(target)) or not files.rename(source, destination):
+            raise FileExistsError(f"could not move a file of {self.path} to {target}")
 
     @cached_property
     def _plain_files(self) -> JavaObject:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from genosieve.errors import SettingsError
+from genosieve.session import shuffle_partitions
 from genosieve.storage.locations import Location, escape_glob
 
 # A table of a few numbers per row gets one file for so many shuffle partitions.
@@ -65,7 +66,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def in_few_files(narrow: DataFrame) -> DataFrame:
     """Gather narrow rows before they are stored. Partitions are sized for whole records, and would give tiny files."""
     spark = narrow.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     cores = min(spark.sparkContext.defaultParallelism, partitions)
     return narrow.repartition(max(partitions // PARTITIONS_PER_NARROW_FILE, cores)) if partitions > cores else narrow
 
