@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.errors import SettingsError
-from genosieve.llm.frames import settle, shuffle_partitions, text_or_empty, unfold, unused_name
+from genosieve.llm.frames import settle, text_or_empty, unfold, unused_name
+from genosieve.session import shuffle_partitions
 
 # The table of rates is broadcast up to this size, counted as the sources' names plus `RATE_ROW_BYTES` for each.
 BROADCAST_BYTES = 16 << 20

@@ -33,8 +33,9 @@ from genosieve.llm.arrays import (
     widen_records,
 )
 from genosieve.llm.bloom import split_by_id
-from genosieve.llm.frames import identified_texts, settle, shuffle_partitions, text_or_empty, unused_name, with_fields
+from genosieve.llm.frames import identified_texts, settle, text_or_empty, unused_name, with_fields
 from genosieve.llm.words import Words, scramble
+from genosieve.session import shuffle_partitions
 
 WINDOW_WORDS = 50
 # A bucket gets the windows of at most so much text.
