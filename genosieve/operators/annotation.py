@@ -15,9 +15,8 @@ from genosieve.functions.variants import has_whole_variant, variant_hash
 from genosieve.operators.joins import skew_join
 from genosieve.operators.pairs import block_join
 from genosieve.operators.screens import VariantScreen
-from genosieve.operators.sizes import estimated_bytes, fits_broadcast
+from genosieve.operators.sizes import estimated_bytes, fits_broadcast, is_broadcast_by_spark
 from genosieve.schema import CLINVAR_COLUMNS, CONSEQUENCE_COLUMNS, DAMAGE_COLUMNS, HGMD_COLUMNS, VARIANT
-from genosieve.session import side_by_side
 from genosieve.sources.annotations import REQUIRED_COLUMNS, AnnotationSources
 from genosieve.storage.working import materialize
 
@@ -31,6 +30,7 @@ SCREENING_RATIO = 10
 
 # With the position first, a sort-merge join settles nearly every comparison on one number.
 _JOIN_KEY = ["start", "chromosome", "reference", "alternate"]
+_MOST_PARTITIONS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def disease_mutations(hgmd: DataFrame, *extra: Column | str) -> DataFrame:
 def annotation_rows(sources: AnnotationSources) -> DataFrame:
     """Join the usable rows of all sources. Repeated variants multiply, so that no evidence is lost."""
     if _source_bytes(sources) < SMALL_SOURCE_BYTES:
-        return _join_on_one_shuffle(_usable_parts(sources))
+        return _left_joins(_usable_parts(sources))
     return balanced_annotation_rows(sources)
 
 
@@ -107,17 +107,17 @@ def balanced_annotation_rows(sources: AnnotationSources, hot_rows: int = HOT_ROW
     counted = reduce(DataFrame.union, keys).groupBy("key").agg(F.expr(product).alias("rows"))
     hot_keys = materialize(counted.where(F.col("rows") > hot_rows))
     if hot_keys.isEmpty():
-        return _join_on_one_shuffle(parts)
+        return _left_joins(parts)
     screen = VariantScreen.of_hashes(hot_keys, F.col("key")).stored()
     marked = [screen.mark(part, "_hot") for part in parts]
     hot = reduce(_left_join_in_blocks, (part.where("_hot").drop("_hot") for part in marked))
-    return _join_on_one_shuffle([part.where("NOT _hot").drop("_hot") for part in marked]).unionByName(hot)
+    return _left_joins([part.where("NOT _hot").drop("_hot") for part in marked]).unionByName(hot)
 
 
 def cut_to_calls(sources: AnnotationSources, calls: DataFrame) -> AnnotationSources:
     """Calls are often few beside the annotation, of which only the called variants then need to be shuffled."""
-    source_bytes = _source_bytes(sources)
-    if source_bytes < SMALL_SOURCE_BYTES or source_bytes < SCREENING_RATIO * estimated_bytes(calls):
+    size = _source_bytes(sources)
+    if calls.isStreaming or size < SMALL_SOURCE_BYTES or size < SCREENING_RATIO * estimated_bytes(calls):
         return sources
     screen = VariantScreen.of(calls).stored()
     return sources.map(lambda _, source: screen.apply(source))
@@ -132,7 +132,8 @@ def _usable_parts(sources: AnnotationSources) -> list[DataFrame]:
     return [consequences, damage_predictions(sources.dbnsfp), *_database_entries(sources)]
 
 
-def _join_on_one_shuffle(parts: list[DataFrame]) -> DataFrame:
+def _left_joins(parts: list[DataFrame]) -> DataFrame:
+    """The joins share one partitioning, so no part is shuffled twice."""
     return reduce(lambda rows, part: rows.join(part, _JOIN_KEY, "left"), parts)
 
 
@@ -166,19 +167,32 @@ def combine(sources: AnnotationSources) -> Annotation:
 def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> Annotation:
     """`combine` within the given genes, or for all genes if there is no list.
 
-    The listed genes' annotation is stored once. It is nearly always small enough to be broadcast, so that no call is
-    shuffled. Predictions name no gene, so a large table of them is cut down by a screen of the listed variants.
+    Unless the sources are small anyway, the listed genes' annotation is stored once. It is nearly always small enough
+    to be broadcast, so that no call is shuffled. Predictions name no gene, and are cut down by a screen instead.
     """
     if genes is None:
         return combine(sources)
     listed = sources.in_genes(genes)
-    if estimated_bytes(listed.dbnsfp) >= SMALL_SOURCE_BYTES:
-        consequences = materialize(listed.usable().consequences)
-        dbnsfp = materialize(VariantScreen.of(consequences).apply(listed.dbnsfp.select(*REQUIRED_COLUMNS["dbnsfp"])))
-        listed = replace(listed, consequences=consequences, dbnsfp=dbnsfp)
-    rows = materialize(annotation_rows(listed))
-    is_small, scope = side_by_side(rows.sparkSession, lambda: fits_broadcast(rows), lambda: VariantScreen.of(rows))
-    return Annotation(rows, None if is_small else known_screen(listed), scope, is_small)
+    if are_broadcast(sources):
+        return Annotation(annotation_rows(listed), scope=VariantScreen.of(listed.usable().consequences))
+    consequences = materialize(listed.usable().consequences)
+    scope = VariantScreen.of(consequences)
+    dbnsfp = materialize(scope.apply(listed.dbnsfp.select(*REQUIRED_COLUMNS["dbnsfp"])))
+    rows = materialize(annotation_rows(replace(listed, consequences=consequences, dbnsfp=dbnsfp)))
+    return replace(Annotation.stored(rows), scope=scope)
+
+
+def are_broadcast(sources: AnnotationSources) -> bool:
+    """Whether every source is so small, like an extract for one gene list, that Spark broadcasts it as it is."""
+    return all(map(is_broadcast_by_spark, sources.tables().values()))
+
+
+def annotate_directly(calls: DataFrame, sources: AnnotationSources) -> DataFrame:
+    """Join the calls with one source after the other. That needs no shuffle if the sources `are_broadcast`."""
+    consequences, *others = _usable_parts(sources)
+    # This merges no partitions. It ends the generated method, which would be too long for the JVM to compile.
+    matched = calls.join(consequences, _JOIN_KEY).coalesce(_MOST_PARTITIONS)
+    return _left_joins([matched, *others])
 
 
 def combine_for_gene_lists(sources: AnnotationSources, gene_lists: DataFrame) -> Annotation:

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genosieve.functions.text import lists_as_text
-from genosieve.operators.annotation import Annotation, combine, combine_for_genes, cut_to_calls, is_known
+from genosieve.operators.annotation import (
+    Annotation,
+    annotate_directly,
+    are_broadcast,
+    combine,
+    combine_for_genes,
+    cut_to_calls,
+    is_known,
+)
 from genosieve.operators.calls import carried_calls
 from genosieve.operators.joins import broadcast_join, skew_join
 from genosieve.schema import REPORT_COLUMNS, VARIANT
-from genosieve.session import side_by_side
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 from genosieve.sources.annotations import AnnotationSources
 
@@ -75,14 +82,11 @@ def filter_variants(
 
     The result keeps all columns of the records, and lists stay lists; `report_layout` shapes it for a report.
     """
-    sources = sources.with_known_sources(settings.known_sources)
-    if genes is None:
-        calls = carried_calls(records, settings)
-        annotation = combine(cut_to_calls(sources, calls))
-    else:
-        calls, annotation = side_by_side(
-            records.sparkSession, lambda: carried_calls(records, settings), lambda: combine_for_genes(sources, genes)
-        )
+    calls, sources = carried_calls(records, settings), sources.with_known_sources(settings.known_sources)
+    if genes is not None and are_broadcast(sources):
+        annotated = annotate_directly(calls, sources.in_genes(genes))
+        return annotated.where(is_known(annotated) | (is_rare(settings) & is_damaging(settings)))
+    annotation = combine(cut_to_calls(sources, calls)) if genes is None else combine_for_genes(sources, genes)
     return keep_deleterious(calls, annotation, settings)
 
 

@@ -13,6 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether Spark's own size check broadcasts this side of a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(stored: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Whether a stored table takes at most `limit` bytes once unpacked. Only one with small files is measured."""
     if estimated_bytes(stored) > limit:

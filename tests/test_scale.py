@@ -3,6 +3,7 @@
 import random
 import re
 import statistics
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,11 @@ def test_a_short_gene_list_reaches_the_scans_and_no_call_is_shuffled(spark, conf
     assert values(kept, "chromosome", "damage_pred_count") == [("1", "3_4")]
 
 
+def test_a_gene_list_on_small_sources_needs_no_shuffle_and_one_scan_of_each_table(spark, plan_of, supplied_dir):
+    plan = plan_of(PLANS["filter_gene_list"](spark, supplied_dir))
+    assert "hashpartitioning" not in plan and plan.count("ReadSchema") == 5
+
+
 def test_common_calls_end_at_the_screen(spark, large_dir):
     data = DataFolder(spark, large_dir)
     marked = mark_candidates(data.carried().where("max_gnomad_topmed > 0.05"), data.annotation())
@@ -89,7 +95,7 @@ def test_common_calls_end_at_the_screen(spark, large_dir):
 def test_code_that_runs_for_every_line_or_record_is_short_enough_to_be_compiled(spark, configure, plan_of, awkward_dir):
     configure({"spark.sql.adaptive.enabled": "false"})
     data = DataFolder(spark, awkward_dir)
-    both_screens = combine_for_genes(data.sources, data.gene_list("cardiac"))
+    both_screens = replace(combine_for_genes(data.sources, data.gene_list("cardiac")), known=data.annotation().known)
     paths = {"text scan": line_remnants(data.lines, screened_for=both_screens)}
     names = ("vcf_scan", "filter_all_genes", "filter_gene_list", "filter_stored_annotation", "filter_every_sample")
     paths |= {name: PLANS[name](spark, awkward_dir) for name in (*names, "trio_de_novo")}
@@ -119,7 +125,8 @@ def test_a_variant_that_the_sources_repeat_is_split_in_a_default_session(spark,
 
 
 @pytest.mark.parametrize("name", ["filter_all_genes", "filter_gene_list"])
-def test_the_steps_for_large_sources_give_the_same_rows(spark, monkeypatch, awkward_dir, name):
+def test_the_steps_for_large_sources_give_the_same_rows(spark, configure, monkeypatch, awkward_dir, name):
+    configure(NO_BROADCASTS)
     monkeypatch.setattr(annotation, "SMALL_SOURCE_BYTES", 0)
     monkeypatch.setattr(annotation, "SCREENING_RATIO", 0)
     monkeypatch.setattr(screens, "UNCOUNTED_BYTES", 0)
