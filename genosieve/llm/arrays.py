@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 # Tasks work on so much text at a time, which bounds their arrays whatever the size of Spark's batches.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -83,3 +83,5 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end in stretches(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch.slice(first, end - first)
+        # Workers live on between tasks, and Arrow would keep the memory of past batches for itself.
+        pa.default_memory_pool().release_unused()

@@ -56,7 +56,8 @@ def near_duplicate_groups(
 
         classes = skew_join(distinct.select("digest", "node"), components, ["node"], "left")
         members = skew_join(sketches.select("doc_id", "n_shingles", "digest"), classes, ["digest"], "left")
-        groups = settle(members.selectExpr("doc_id", "n_shingles", "coalesce(component, node, doc_id) AS component_id"))
+        component_id = F.coalesce("component", "node", "doc_id").alias("component_id")
+        groups = settle(in_few_files(members.select("doc_id", "n_shingles", component_id)))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

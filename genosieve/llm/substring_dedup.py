@@ -36,6 +36,7 @@ from genosieve.llm.bloom import split_by_id
 from genosieve.llm.frames import identified_texts, settle, text_or_empty, unused_name, with_fields
 from genosieve.llm.words import Words, scramble
 from genosieve.session import shuffle_partitions
+from genosieve.storage.working import in_few_files
 
 WINDOW_WORDS = 50
 # A bucket gets the windows of at most so much text.
@@ -62,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     if window_words < 1:
         raise SettingsError(f"a window needs at least one word, not {window_words}")
     lost = unused_name(docs, "_lost")
-    runs = settle(_repeated_runs(identified_texts(docs), window_words))
+    runs = settle(in_few_files(_repeated_runs(identified_texts(docs), window_words)))
     suspects, clean = split_by_id(docs, runs)
     matched = suspects.join(runs.select(F.struct("*").alias(lost)), F.col("doc_id") == F.col(lost)["doc_id"], "left")
     joined = matched.union(clean.select("*", F.lit(None)))

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from genosieve.errors import SettingsError
 from genosieve.llm.arrays import pack, stretches, unpack
 
-# A worker forgets the spans it has encoded when it knows this many, and never remembers a longer one: 200 MB at most.
-REMEMBERED_SPANS = 750_000
+# A worker forgets the spans it has encoded when it knows this many, and never remembers a longer one: 150 MB at most.
+REMEMBERED_SPANS = 650_000
 REMEMBERED_BYTES = 24
 # The library gets so much text in a call. Its results then stay in the processor's cache until they are read.
 CALL_BYTES = 2048
