@@ -43,6 +43,21 @@ def heterozygote_balance(counts: DataFrame, cohort_size: int, max_p_value: float
     )
 
 
+def with_allele_balance(
+    balance: DataFrame, carried: DataFrame, min_heterozygous: int = 30, max_deviation: float = 0.1
+) -> DataFrame:
+    """Add the mean allele fraction of each variant's heterozygous calls, `het_fraction`, and the verdict `artifact`.
+
+    Reads from elsewhere also pull that mean away from one half, which shows in far fewer people than a lack of
+    homozygotes does. A variant is an artifact if it has either sign.
+    """
+    heterozygous = carried.where(is_autosomal() & (F.col("copies") == 1))
+    means = heterozygous.groupBy(*VARIANT).agg(F.avg("variant_allele_fraction").alias("het_fraction"))
+    is_skewed = (F.col("heterozygous") >= min_heterozygous) & (F.abs(F.col("het_fraction") - 0.5) > max_deviation)
+    is_artifact = F.col("excess") | is_skewed.eqNullSafe(True)
+    return balance.join(means, list(VARIANT), "left").withColumn("artifact", is_artifact)
+
+
 def _with_excess_p_value(tallies: DataFrame, people: int) -> DataFrame:
     """The chance of so few `homozygous` or fewer if the alleles are paired at random (Levene, 1949).
 

@@ -6,7 +6,7 @@ from genosieve.analyses import quality
 from genosieve.analyses.cohort import allele_counts, likely_artifacts, variant_copies
 from genosieve.analyses.contamination import contamination
 from genosieve.analyses.summaries import assay_quantiles
-from genosieve.analyses.zygosity import heterozygote_balance
+from genosieve.analyses.zygosity import heterozygote_balance, with_allele_balance
 from genosieve.plans.folder import DataFolder
 
 
@@ -40,10 +40,11 @@ def sample_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hardy_weinberg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each variant for more heterozygotes than its frequency predicts, to expose mapping artifacts."""
+    """Test each variant for too many heterozygotes and for skewed reads in them, to expose mapping artifacts."""
     data = DataFolder(spark, data_dir)
     cohort_size = data.sequenced().count()
-    return heterozygote_balance(allele_counts(variant_copies(data.carried()), cohort_size), cohort_size)
+    balance = heterozygote_balance(allele_counts(variant_copies(data.carried()), cohort_size), cohort_size)
+    return with_allele_balance(balance, data.carried())
 
 
 def redelivery_concordance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from genosieve.plans import families, quality
+from genosieve.schema import VARIANT
 from tests.rows import query, record, values, write_folder
 
 HET, HOM = (10, 10), (0, 20)
@@ -64,3 +65,9 @@ def test_variants_that_are_only_ever_heterozygous_are_flagged(spark, tmp_path):
     assert [row.excess for row in found[:3]] == [True, True, False] and sum(row.excess for row in found[3:]) <= 1
     # With no homozygote, each further allele must miss the places beside all earlier ones.
     assert found[1].p_value == pytest.approx(math.prod(1 - n / (2 * people - n) for n in range(120)))
+
+
+def test_the_balance_exposes_the_artifacts_that_recur_and_few_other_variants(spark, large_dir):
+    flagged = set(values(quality.hardy_weinberg_balance(spark, large_dir).where("artifact"), *VARIANT))
+    recurring = set(values(quality.recurrent_artifacts(spark, large_dir), *VARIANT))
+    assert recurring and recurring <= flagged and len(flagged) < 2 * len(recurring)
