@@ -174,7 +174,7 @@ def combine_for_genes(sources: AnnotationSources, genes: DataFrame | None) -> An
         return combine(sources)
     listed = sources.in_genes(genes)
     if are_broadcast(sources):
-        return Annotation(annotation_rows(listed), scope=VariantScreen.of(listed.usable().consequences))
+        return replace(combine(listed), scope=VariantScreen.of(listed.usable().consequences))
     consequences = materialize(listed.usable().consequences)
     scope = VariantScreen.of(consequences)
     dbnsfp = materialize(scope.apply(listed.dbnsfp.select(*REQUIRED_COLUMNS["dbnsfp"])))

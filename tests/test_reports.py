@@ -118,6 +118,15 @@ def test_gene_list_reports_hold_the_listed_genes_and_name_no_sample(spark, annot
     assert starts == {"a.vcf": ["11"], "b.vcf": []}
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_gene_list_report_keeps_common_known_variants(spark, annotation, configure, tmp_path, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    (tmp_path / "genes.txt").write_text("GENA\n")
+    vcf = deliver(tmp_path / "vcf", {"a.vcf": [*vcf_header("S1"), *(vcf_line(n, info=COMMON) for n in (10, 12))]})
+    run = write_gene_list_reports(spark, f"{tmp_path}/genes.txt", vcf, annotation, f"{tmp_path}/out")
+    assert values(run.rows, "variation_id") == ["A10"]
+
+
 def test_a_run_stops_before_any_work_if_something_is_amiss(spark, annotation, tmp_path):
     vcf, output = deliver(tmp_path / "vcf", {"a.vcf": vcf_header("S1")}), f"{tmp_path}/out"
     with pytest.raises(InputError, match="gene list"):
