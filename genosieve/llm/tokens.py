@@ -22,7 +22,7 @@ CALL_BYTES = 2048
 CUT_BLANKS = b" \n"
 CUT_MARKS = b".,"
 # Made up to hold each kind of cut next to each kind of character.
-PROBE = "It's 12 345,6  o'clock.\n\n Née ΟΔΟΣ, é ́a.b,'s (x).\n\ty    z... 中文 ?!\nend "
+PROBE = "It's 12 345,6  o'clock.\n\n Née ΟΔΟΣ, e\u0301 \u0301a.b,'s (x).\n\ty\u00a0 \u2003  z... 中文 ?!\nend "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
