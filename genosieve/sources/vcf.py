@@ -1,8 +1,8 @@
 """Parsing VCF text.
 
 Everything here works on *lines*: `file_id`, `line_no` and `line`. They may come from a table or from `VcfFiles`.
-Each line meets its file's header row in a join. Spark broadcasts the headers while they are small; beyond that it
-shuffles the lines and splits the large files. Either way a file of any size is spread over many tasks.
+Each line meets its file's header row in a join. Headers of up to 64 MB, some hundred thousand files, are broadcast.
+Beyond that the lines are shuffled and large files split. Either way a file of any size is spread over many tasks.
 """
 
 import re
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from genosieve.functions import vcf
 from genosieve.functions.text import to_number
 from genosieve.operators.joins import skew_join
+from genosieve.operators.sizes import fits_broadcast, is_broadcast_by_spark
 from genosieve.schema import GENOTYPE_FIELDS, GNOMAD_FREQUENCY, SITE_COLUMNS, TOPMED_FREQUENCY, require_columns
 from genosieve.settings import DEFAULT_SETTINGS, FilterSettings
 
@@ -36,6 +37,8 @@ def check_lines(lines: DataFrame, headers: DataFrame, all_samples: bool = False)
 
     Unless `all_samples` is set, the samples after the first stay one field, which is far cheaper for wide files.
     """
+    if not is_broadcast_by_spark(headers) and fits_broadcast(headers):
+        headers = F.broadcast(headers)
     with_header = skew_join(_split_fields(lines, all_samples), headers, ["file_id"], "left")
     return with_header.withColumn("reason", F.expr(_PROBLEM))
 

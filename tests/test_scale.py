@@ -86,6 +86,11 @@ def test_a_gene_list_on_small_sources_needs_no_shuffle_and_one_scan_of_each_tabl
     assert "hashpartitioning" not in plan and plan.count("ReadSchema") == 5
 
 
+def test_vcf_text_is_parsed_where_it_is_read(spark, configure, plan_of, supplied_dir):
+    configure(NO_BROADCASTS)
+    assert "hashpartitioning" not in plan_of(PLANS["vcf_scan"](spark, supplied_dir))
+
+
 def test_common_calls_end_at_the_screen(spark, large_dir):
     data = DataFolder(spark, large_dir)
     marked = mark_candidates(data.carried().where("max_gnomad_topmed > 0.05"), data.annotation())
