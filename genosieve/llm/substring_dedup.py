@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already holds, by Rabin-Karp hashes of all windows of words.
 
 1. Tasks hash every window. A window that an earlier document of the same batch holds is settled on the spot, and only
-   one window per hash goes on. A passage in a third of all documents thus costs one entry per batch.
+   one window per hash goes on. Repeated hashes are carried into the next batch, so a passage in a third of all
+   documents costs only a few entries per task.
 2. Spark shuffles these entries into buckets by hash. Wherever a hash is counted twice or more, all but the document
    with the least id lose their window.
 3. The lost windows are shuffled by document and merged into maximal runs.
@@ -94,13 +95,17 @@ def _repeated_runs(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _hash_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    carried_hashes, carried_ids = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
         firsts, offsets = words.windows(width)
         rows = owners(offsets)
         doc_ids, places = batch["doc_id"].to_numpy()[rows], (firsts - words.offsets[rows]).astype(np.int32)
         hashes = words.rolling_hash(firsts, width)
-        repeated, leading = _compare_holders(hashes, doc_ids)
+        all_hashes, all_ids = np.append(hashes, carried_hashes), np.append(doc_ids, carried_ids)
+        repeated, leading, outdoing = _compare_holders(all_hashes, all_ids)
+        carried_hashes, carried_ids = all_hashes[outdoing], all_ids[outdoing]
+        repeated, leading = repeated[: len(hashes)], leading[: len(hashes)]
 
         bucket = scramble(words.rolling_hash(firsts[leading], width, BUCKET_BASE)) % buckets
         base = batch["doc_id"].to_numpy().min()
@@ -113,8 +118,8 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
             yield pa.record_batch({"bucket": None, "entries": nothing, **layout, "settled": nothing} | dealt)
 
 
-def _compare_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks: the windows whose hash a smaller id holds too, and for each hash one window of its least holder."""
+def _compare_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that a smaller id holds too; one per hash, of its least holder; and those of these with equals."""
     order = np.argsort(hashes)
     offsets = run_offsets(hashes[order])
     counts = np.diff(offsets)
@@ -125,8 +130,9 @@ def _compare_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarra
     repeated, leading = np.zeros(len(hashes), bool), np.ones(len(hashes), bool)
     repeated[shared[later]] = True
     leading[shared] = False
-    leading[shared[~later][run_offsets(groups[~later])[:-1]]] = True
-    return repeated, leading
+    outdoing = shared[~later][run_offsets(groups[~later])[:-1]]
+    leading[outdoing] = True
+    return repeated, leading, outdoing
 
 
 def _lost_windows(bucket: pa.Table, buckets: int) -> pa.Table:
@@ -137,7 +143,7 @@ def _lost_windows(bucket: pa.Table, buckets: int) -> pa.Table:
         hashes, holders, places = widen_records(entries, widths)
         parts.append((hashes, holders + rows["base"].to_numpy()[owners(offsets)], places))
     hashes, doc_ids, places = map(np.concatenate, zip(*parts))
-    repeated, _ = _compare_holders(hashes, doc_ids)
+    repeated, *_ = _compare_holders(hashes, doc_ids)
     runs = np.concatenate([_single_windows(doc_ids[repeated], places[repeated]), unpack(bucket["settled"], RUN)[0]])
     return pa.table(_deal(scramble(runs["doc_id"]) % buckets, runs=runs))
 

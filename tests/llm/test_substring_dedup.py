@@ -52,7 +52,8 @@ def test_passages_of_fifty_words_go_and_shorter_ones_stay(spark):
 
 
 @pytest.mark.parametrize("width", [1, 7])
-def test_densely_overlapping_repeats(spark, width):
+def test_densely_overlapping_repeats_across_many_batches(spark, configure, width):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     chance = random.Random(width)
     texts = {doc_id: " ".join(chance.choices("abc", k=chance.randrange(80))) for doc_id in range(120)}
     assert_cut_like_brute_force(spark, texts, width)
@@ -74,10 +75,10 @@ def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_a_passage_in_every_document_is_shuffled_once_per_batch():
-    batch = pa.record_batch({"doc_id": range(500), "text": [prose(1, 60).encode()] * 500})
-    entries, _ = _hash_windows(iter([batch]), width=50, buckets=16)
-    assert sum(map(len, entries["entries"].to_pylist())) == 11 * (8 + 1 + 1)
+def test_a_passage_in_every_document_is_shuffled_once_per_task():
+    batches = (pa.record_batch({"doc_id": range(n, n + 100), "text": [prose(1, 60).encode()] * 100}) for n in (0, 100))
+    rows = pa.Table.from_batches(_hash_windows(batches, width=50, buckets=16))
+    assert sum(map(len, rows["entries"].drop_null().to_pylist())) == 11 * (8 + 1 + 1)
 
 
 def test_plan_matches_sql(spark, supplied_dir):
