@@ -8,14 +8,16 @@ All numbers of the layout are little-endian:
 
     header      `HEADER`
     index       one `INDEX_ENTRY` for each block, and one more whose starts mark the ends
-    packed      for each block, 128 numbers of its width, lowest bit first
+    packed      for each block, 16 bytes for each bit of its width: that bit of all 128 numbers, lowest first
     slots       for each exception, one byte: its place in its block
     high bits   for each exception, `high_bytes` bytes
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from genosieve.llm.arrays import offsets_of, owners, ranges
+from genosieve.llm.arrays import offsets_of, owners
 
 BLOCK = 128
 PERCENTILE = 90
@@ -43,9 +45,10 @@ def encode(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
     index["packed_start"] = offsets_of(widths)
     index["exception_start"] = offsets_of(np.count_nonzero(highs, axis=1))
     packed = np.empty((index["packed_start"][-1], BLOCK // 8), np.uint8)
-    for width, rows, units in _by_width(index):
-        bits = np.unpackbits(blocks[rows].view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
-        packed[units] = np.packbits(bits, bitorder="little").reshape(-1, BLOCK // 8)
+    for bit, rows, units in _bit_planes(index):
+        if bit % 8 == 0:
+            octets = (blocks >> bit).astype(np.uint8)
+        packed[units] = np.packbits(octets & (1 << bit % 8), bitorder="little").reshape(-1, BLOCK // 8)[rows]
 
     header = np.array((MAGIC, len(values), high_type.itemsize), HEADER)
     sections = (header, index, packed, (exceptions % BLOCK).astype(np.uint8), high_bits.astype(high_type))
@@ -69,10 +72,13 @@ def decode(coded: bytes, first: int = 0, end: int | None = None) -> np.ndarray:
         return np.empty(0, "<u4")
     index = index[first // BLOCK : (end - 1) // BLOCK + 2]
     blocks = np.zeros((len(index) - 1, BLOCK), "<u4")
-    for width, rows, units in _by_width(index):
-        bits = np.zeros((len(rows) * BLOCK, 32), np.uint8)
-        bits[:, :width] = np.unpackbits(packed[units], bitorder="little").reshape(-1, width)
-        blocks[rows] = np.packbits(bits, bitorder="little").view("<u4").reshape(-1, BLOCK)
+    octets = np.zeros((4, *blocks.shape), np.uint8)
+    for bit, rows, units in _bit_planes(index):
+        plane = np.zeros((len(blocks), BLOCK // 8), np.uint8)
+        plane[rows] = packed[units]
+        octets[bit // 8] |= np.unpackbits(plane, bitorder="little").reshape(blocks.shape) * (1 << bit % 8)
+    for number, octet in enumerate(octets):
+        blocks |= octet.astype(np.uint32) << 8 * number
     patches = slice(index["exception_start"][0], index["exception_start"][-1])
     rows = owners(index["exception_start"])
     blocks[rows, slots[patches]] |= high_bits[patches].astype(np.uint32) << np.diff(index["packed_start"])[rows]
@@ -80,8 +86,9 @@ def decode(coded: bytes, first: int = 0, end: int | None = None) -> np.ndarray:
     return blocks.ravel()[first % BLOCK :][: end - first]
 
 
-def _by_width(index: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """For each width above 0, the blocks that have it and the 16-byte units that they take up."""
+def _bit_planes(index: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each bit from the lowest, the blocks that are wide enough to have it, and the 16-byte units that hold it."""
     widths = np.diff(index["packed_start"])
-    groups = ((width, np.flatnonzero(widths == width)) for width in np.unique(widths).tolist() if width)
-    return [(width, rows, ranges(index["packed_start"][rows], widths[rows])) for width, rows in groups]
+    for bit in range(widths.max(initial=0)):
+        rows = np.flatnonzero(widths > bit)
+        yield bit, rows, index["packed_start"][rows] + bit

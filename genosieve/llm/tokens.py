@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from genosieve.errors import SettingsError
 from genosieve.llm.arrays import pack, stretches, unpack
 
-# A worker forgets the spans it has encoded when it knows this many, and never remembers a longer one: 150 MB at most.
+# A worker remembers up to so many spans of up to so many bytes: 150 MB at most.
 REMEMBERED_SPANS = 650_000
 REMEMBERED_BYTES = 24
 # The library gets so much text in a call. Its results then stay in the processor's cache until they are read.
@@ -72,15 +72,17 @@ class DocumentEncoder:
         tokenizer, remembered = self.shared.value
         encoded = list(map(remembered.get, spans))
         unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        if len(remembered) + len(unknown) > REMEMBERED_SPANS:
-            remembered.clear()
-        for first, end in stretches(np.fromiter(map(len, spans[unknown]), np.int64), CALL_BYTES):
-            numbers = unknown[first:end]
-            texts = [span.decode(errors="replace") for span in spans[numbers]]
-            for number, encoding in zip(numbers, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[number] = array("I", encoding.ids).tobytes()
-                if len(spans[number]) <= REMEMBERED_BYTES:
-                    remembered[spans[number]] = encoded[number]
+        # The spans that came first are mostly the common ones, so the latest make room.
+        for _ in range(min(len(remembered) + len(unknown) - REMEMBERED_SPANS, len(remembered))):
+            remembered.popitem()
+        new = spans[unknown].tolist()
+        for first, end in stretches(np.fromiter(map(len, new), np.int64), CALL_BYTES):
+            texts = [span.decode("utf-8", "replace") for span in new[first:end]]
+            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            for number, span, encoding in zip(unknown[first:end], new[first:end], encodings):
+                encoded[number] = ids = array("I", encoding.ids).tobytes()
+                if len(span) <= REMEMBERED_BYTES:
+                    remembered[span] = ids
         return pa.array(encoded, pa.large_binary())
 
 
