@@ -1,23 +1,23 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
 import os
-from array import array
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from genosieve.errors import SettingsError
-from genosieve.llm.arrays import pack, stretches, unpack
+from genosieve.llm.arrays import offsets_of, pack, run_offsets, unpack
+from genosieve.llm.span_cache import CACHE_BYTES, cached_ids, empty_cache
 
-# A worker remembers up to so many spans of up to so many bytes: 150 MB at most.
-REMEMBERED_SPANS = 650_000
-REMEMBERED_BYTES = 24
 # The library gets so much text in a call. Its results then stay in the processor's cache until they are read.
-CALL_BYTES = 2048
+CALL_BYTES = 1024
 # A text is cut before white space that follows other characters, and before these marks if they follow a letter.
 CUT_BLANKS = b" \n"
 CUT_MARKS = b".,"
@@ -38,13 +38,14 @@ class DocumentEncoder:
     """Gives each text the ids that the tokenizer gives it without special tokens, followed by `end_id`.
 
     Most words of a corpus are repeats. Texts are therefore cut into spans at places where the tokenizer cuts them
-    anyway, and each worker encodes a span once. A tokenizer that does not cut there is given whole texts.
+    anyway, and each worker remembers their ids. A tokenizer that does not cut there is given whole texts.
     """
 
     shared: Broadcast
     end_id: int
     largest_id: int
     by_span: bool
+    cache_bytes: int = CACHE_BYTES
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int) -> "DocumentEncoder":
@@ -52,38 +53,54 @@ class DocumentEncoder:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Without special tokens, all that a post-processor does is to move the tokens' offsets.
+        tokenizer.post_processor = None
         largest_id = max(end_id, *tokenizer.get_vocab().values())
-        # A worker keeps a broadcast value between tasks, and with it the spans that it has put into the dictionary.
-        return cls(spark.sparkContext.broadcast((tokenizer, {})), end_id, largest_id, _cuts_between_spans(tokenizer))
+        # A worker keeps a broadcast value between tasks, and with it the cache that it has put into the list.
+        return cls(spark.sparkContext.broadcast((tokenizer, [])), end_id, largest_id, _cuts_between_spans(tokenizer))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets for a binary column of UTF-8 texts. Bytes that are not UTF-8 are read as U+FFFD."""
+        tokenizer, caches = self.shared.value
+        if not caches:
+            caches.append(empty_cache(self.largest_id, self.cache_bytes))
         data, text_offsets = unpack(texts, np.uint8)
         cuts = _span_offsets(data, text_offsets) if self.by_span else text_offsets
         spans = pack(data, cuts).dictionary_encode()
-        encoded = self._encode_distinct(spans.dictionary.to_numpy(zero_copy_only=False))
-        ids, span_offsets = unpack(encoded.take(spans.indices), np.uint32)
+        encode_new = partial(_encode_together if self.by_span else _encode_singly, tokenizer)
+        ids, span_offsets = unpack(cached_ids(caches[0], spans.dictionary, encode_new).take(spans.indices), np.uint32)
         offsets = span_offsets[np.searchsorted(cuts, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _encode_distinct(self, spans: np.ndarray) -> pa.Array:
-        # A task has one core, and the library's own threads would only take others' time.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, remembered = self.shared.value
-        encoded = list(map(remembered.get, spans))
-        unknown = [number for number, ids in enumerate(encoded) if ids is None]
-        # The spans that came first are mostly the common ones, so the latest make room.
-        for _ in range(min(len(remembered) + len(unknown) - REMEMBERED_SPANS, len(remembered))):
-            remembered.popitem()
-        new = spans[unknown].tolist()
-        for first, end in stretches(np.fromiter(map(len, new), np.int64), CALL_BYTES):
-            texts = [span.decode("utf-8", "replace") for span in new[first:end]]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, span, encoding in zip(unknown[first:end], new[first:end], encodings):
-                encoded[number] = ids = array("I", encoding.ids).tobytes()
-                if len(span) <= REMEMBERED_BYTES:
-                    remembered[span] = ids
-        return pa.array(encoded, pa.large_binary())
+
+def _encode_singly(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in _decoded(texts).to_pylist())
+    return pa.array([np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings], pa.binary())
+
+
+def _encode_together(tokenizer: Tokenizer, spans: pa.Array) -> pa.Array:
+    """Like `_encode_singly`, in half the time: spans are joined into lines wherever a text would be cut anyway."""
+    spans = _decoded(spans)
+    data, offsets = unpack(spans, np.uint8)
+    is_border = ~np.isin(offsets, _span_offsets(data, offsets[:1]), kind="table")
+    is_border[run_offsets(offsets[:-1] // CALL_BYTES)] = True
+    span_starts = offsets_of(pc.utf8_length(spans).to_numpy())
+
+    ids, places, counts = [], [], []
+    for line in pack(data, offsets[is_border]).cast(pa.string()).to_pylist():
+        encoding = tokenizer.encode(line, add_special_tokens=False)
+        ids += encoding.ids
+        places += map(itemgetter(0), encoding.offsets)
+        counts.append(len(encoding))
+    token_starts = np.array(places, np.int64) + np.repeat(span_starts[is_border][:-1], counts)
+    return pack(np.array(ids, np.uint32), np.searchsorted(token_starts, span_starts))
+
+
+def _decoded(texts: pa.Array) -> pa.Array:
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
 
 
 def _span_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

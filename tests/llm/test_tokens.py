@@ -1,6 +1,7 @@
 """Ids equal the tokenizer's own, and come back unchanged from blocks and files."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from genosieve.llm import patched_blocks, plans
+from genosieve.llm.span_cache import cached_ids, empty_cache
 from genosieve.llm.token_files import read_token_files, write_token_files
 from genosieve.llm.tokens import DocumentEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -41,6 +43,48 @@ def test_encoding_by_spans_equals_encoding_whole_texts(spark, name):
     assert_encodes_like(encoder, tokenizer, [a + b + c for a in FRAGMENTS for b in FRAGMENTS for c in FRAGMENTS])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("cache_bytes", [0, 1000])
+def test_a_crowded_cache_changes_no_id(spark, name, cache_bytes):
+    encoder = replace(DocumentEncoder.load(spark, tokenizer_file(name), 7), cache_bytes=cache_bytes)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    # Made up of characters that normalising joins, splits or reorders, which moves the offsets of tokens.
+    moving = ("e\u0301", "\u0344", "\u0958", "\ufb2c", "\u1100\u1161\u11a8", "\u0301\u0323", "\u212b", "\U0001d160")
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS + moving) | st.text(max_size=2)).map("".join), min_size=1))
+    def check(texts: list[str]) -> None:
+        assert_encodes_like(encoder, tokenizer, texts)
+
+    check()
+    assert_encodes_like(encoder, tokenizer, [f"{a}{b} {c}x{a} y" for a in moving for b in FRAGMENTS for c in moving])
+    alike = ["a" * length + ending for length in range(28) for ending in ("", "\x00", "\x19", "b")]
+    for text in alike + alike[::-1]:
+        assert_encodes_like(encoder, tokenizer, [text])
+
+
+def test_only_new_and_oversized_spans_are_encoded_again():
+    asked = []
+
+    def encode(spans: pa.Array) -> pa.Array:
+        asked.append(spans.to_pylist())
+        return pa.array([np.full(span.count(b"a"), 70_000, np.uint32).tobytes() for span in asked[-1]], pa.binary())
+
+    cache, spans = empty_cache(70_000), [b"", b"a" * 11, b"b" * 23, b"a" * 12, b"b" * 24]
+    first = cached_ids(cache, pa.array(spans), encode)
+    assert cached_ids(cache, pa.array([*spans, b"c"]), encode)[:-1] == first
+    assert asked == [spans, [b"a" * 12, b"b" * 24, b"c"]]
+
+
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
+    # Made up: characters that are cut off or cannot occur, next to places where a text is cut.
+    texts = [b"one \xff two\xe2\x82 three\xc3. four \xf0\x9f\x98", b"\x80 five"]
+    ids, offsets = plans.packing_encoder(spark).encode(pa.array(texts))
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    expected = [[*tokenizer.encode(text.decode("utf-8", "replace")).ids, 0] for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
