@@ -36,15 +36,19 @@ class BlockedBloomFilter:
         """Whether the filter is small enough to be probed without a shuffle."""
         return self.size <= BROADCAST_BLOCKS
 
-    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose `key`, of the same type as the set's, may be in the set, and those whose key is not."""
-        name = unused_name(rows, "_block")
+    def probe(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the column `name`: whether `key`, of the same type as the set's, may be in the set."""
         blocks = self.blocks.select(F.struct("block", "words").alias(name))
         own_block = _block(key, self.size) == F.col(name)["block"]
         probed = rows.join(F.broadcast(blocks) if self.is_broadcast else blocks, own_block, "left")
         bits_set = (F.col(name)["words"][word].bitwiseAND(mask) != 0 for word, mask in enumerate(_masks(key)))
-        passes = reduce(and_, bits_set).eqNullSafe(True)
-        return probed.where(passes).drop(name), probed.where(~passes).drop(name)
+        return probed.withColumn(name, reduce(and_, bits_set).eqNullSafe(True))
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` may be in the set, and those whose key is not."""
+        passes = unused_name(rows, "_passes")
+        probed = self.probe(rows, key, passes)
+        return probed.where(F.col(passes)).drop(passes), probed.where(~F.col(passes)).drop(passes)
 
 
 def split_by_id(docs: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:

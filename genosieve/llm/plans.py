@@ -69,10 +69,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest of `URL_RULES` that fits its URL."""
+def url_verdicts(spark: SparkSession, data_dir: str, blocked_urls: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by the longest of `URL_RULES` that fits its URL, or else by a list of blocked pages."""
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
-    judged = judge_urls(corpus_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
+    judged = judge_urls(corpus_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"), blocked_urls)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -1,8 +1,11 @@
 """Allowing and blocking pages by their URL, in column expressions alone.
 
-Rules and listed URLs become one table of canonical keys. Each page's URL is expanded into the few keys under which it
-could be listed. A blocked Bloom filter discards nearly all unlisted keys in the scan, and an exact hash join with the
-table removes the filter's false positives.
+Each page's canonical URL is probed in a blocked Bloom filter of the listed ones. That clears nearly all unlisted pages
+in the scan, and an exact hash join with the list removes the filter's false positives. Rules for whole hosts and
+folders outrank the list.
+
+Pages are wide, so they stay where they are if they can. While the rules and the filter fit a broadcast, only the
+possible hits of a large list are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +21,11 @@ QUERY = r"://[^?#]*(?:\?([^#]*))?"
 # Query parameters that tell where a visitor came from and do not change the page.
 TRACKING_PARAMETER = r"^(?:utm_\w+|gclid|fbclid|msclkid)(?:=|$)"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# The table of keys is broadcast up to this size, counted as its text plus `ENTRY_ROW_BYTES` for each row.
+# The rules and the list are each broadcast up to this size, counted as their text plus `ENTRY_ROW_BYTES` for each row.
 BROADCAST_BYTES = 16 << 20
 ENTRY_ROW_BYTES = 64
+# A page tries the rules of its host one by one if no host has more than these. Otherwise they are looked up by folder.
+FEW_RULES_PER_HOST = 64
 
 
 def url_host(url: Column) -> Column:
@@ -59,57 +64,93 @@ def judge_urls(
     a rule with a null path fits every path, and any other verdict is an error. Repeated entries change nothing, and
     repeated pages stay repeated. The new columns replace any of the same names. No rows give no rows.
     """
-    entries = settle(_entries(rules, blocked_urls))
-    summary = entries.agg(
-        F.count("*").alias("keys"),
-        F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", "key", "prefix", "rule")) + ENTRY_ROW_BYTES)).alias("bytes"),
-        F.zeroifnull(F.max("labels")).alias("labels"),
-        F.zeroifnull(F.max("depth")).alias("depth"),
-        F.count_if(~F.coalesce(F.col("verdict").isin("allow", "block"), F.lit(False))).alias("invalid"),
-    ).first()
-    if summary.invalid:
-        raise InputError(f'{summary.invalid} URL rules have a verdict other than "allow" or "block"')
-
     url = F.col("url").cast("string")
-    parts = pages.select(url.alias("url"), url_host(url).alias("host"), url_path(url).alias("path"))
-    keys = _rule_keys(F.col("host"), F.col("path"), summary.labels, summary.depth)
-    if blocked_urls is not None:
-        keys = F.array_append(keys, _page_key(F.col("url")))
-    lookups = parts.select("url", "path", F.explode(keys).alias("key"))
-    candidates, _ = BlockedBloomFilter.of(entries, summary.keys, keys_per_block).split(lookups, F.col("key"))
-    table = F.broadcast(entries) if summary.bytes <= BROADCAST_BYTES else entries.hint("shuffle_hash")
-    hits = candidates.join(table, "key").where(F.col("path").startswith(F.col("prefix")))
-
-    found = unused_name(pages, "_found")
-    strongest = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("entry")
-    decided = hits.groupBy("url").agg(strongest).select(F.struct("url", "entry.verdict", "entry.rule").alias(found))
-    outputs = {
-        "host": url_host(url),
-        "path": url_path(url),
-        "rule": F.col(found)["rule"],
-        "verdict": F.coalesce(F.col(found)["verdict"], F.lit("allow")),
-    }
-    return pages.join(decided, url == F.col(found)["url"], "left").withColumns(outputs).drop(found)
-
-
-def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
-    """A rule's key is its host and its path up to the last slash; the exact join checks the whole `prefix`."""
-    host = F.translate("host", UPPER_CASE, UPPER_CASE.lower())
-    prefix = F.coalesce("path", F.lit(""))
-    entries = rules.where(F.col("host") != "").select(
-        F.concat(host, F.regexp_extract(prefix, "(?s)^.*/", 0)).alias("key"),
-        prefix.alias("prefix"),
-        F.concat(host, prefix).alias("rule"),
-        "verdict",
-        (F.regexp_count(host, F.lit(r"\.")) + 1).alias("labels"),
-        F.regexp_count(prefix, F.lit("/")).alias("depth"),
+    ruling, listed = unused_name(pages, "_ruling"), unused_name(pages, "_listed")
+    ruled = _with_ruling(pages.withColumns({"host": url_host(url), "path": url_path(url)}), rules, ruling)
+    if blocked_urls is None:
+        judged = ruled.withColumn(listed, F.lit(False))
+    else:
+        judged = _with_listed(ruled, blocked_urls, listed, keys_per_block)
+    by_list = F.when(F.col(listed), "block").otherwise("allow")
+    outputs = {"rule": F.col(ruling)["rule"], "verdict": F.coalesce(F.col(ruling)["verdict"], by_list)}
+    return judged.withColumns(outputs).drop(ruling, listed)
+
+
+def _with_listed(pages: DataFrame, blocked_urls: DataFrame, name: str, keys_per_block: int) -> DataFrame:
+    """Add the column `name`: whether the page's canonical URL is that of a blocked one."""
+    url = F.col("url").cast("string")
+    entries = settle(blocked_urls.where(url_host(url) != "").select(canonical_url(url).alias("key")).distinct())
+    count, size = entries.agg(F.count("*"), _table_bytes("key")).first()
+    key, passes = unused_name(pages, "_key"), unused_name(pages, "_passes")
+    keyed = pages.withColumn(key, F.when(F.col("host") != "", canonical_url(url)))
+    probed = BlockedBloomFilter.of(entries, count, keys_per_block).probe(keyed, F.col(key), passes)
+
+    table = entries.toDF(name)
+    is_hit = F.when(F.col(passes), F.col(key)) == F.col(name)
+    if size <= BROADCAST_BYTES:
+        joined = probed.join(F.broadcast(table), is_hit, "left")
+    else:
+        checked = probed.where(F.col(passes)).join(table.hint("shuffle_hash"), is_hit, "left")
+        joined = checked.union(probed.where(~F.col(passes)).select("*", F.lit(None)))
+    return joined.withColumn(name, F.col(name).isNotNull()).drop(key, passes)
+
+
+def _with_ruling(pages: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: the `rule` and `verdict` of the strongest rule that fits `host` and `path`, or null."""
+    entries = settle(_rule_entries(rules))
+    is_valid = F.col("ruling.verdict").isin("allow", "block").eqNullSafe(True)
+    per_host = entries.groupBy("domain").agg(
+        F.count("*").alias("rules"),
+        _table_bytes("domain", "prefix", "ruling.rule").alias("bytes"),
+        F.max(F.regexp_count("prefix", F.lit("/"))).alias("depth"),
+        F.count_if(~is_valid).alias("invalid"),
     )
-    if blocked_urls is not None:
-        listed = blocked_urls.where(url_host(F.col("url")) != "").select(
-            _page_key(F.col("url")).alias("key"), F.lit("").alias("prefix"), F.lit("block").alias("verdict")
-        )
-        entries = entries.unionByName(listed, allowMissingColumns=True)
-    return entries.distinct()
+    labels = F.regexp_count("domain", F.lit(r"\.")) + 1
+    totals = (F.sum("invalid"), F.sum("bytes"), F.max("rules"), F.max(labels), F.max("depth"))
+    invalid, size, most_rules, most_labels, depth = per_host.agg(*map(F.zeroifnull, totals)).first()
+    if invalid:
+        raise InputError(f'{invalid} URL rules have a verdict other than "allow" or "block"')
+    if size <= BROADCAST_BYTES and most_rules <= FEW_RULES_PER_HOST:
+        return _ruling_by_host(pages, entries, name, most_labels)
+    return _ruling_by_folder(pages, entries, name, most_labels, depth)
+
+
+def _rule_entries(rules: DataFrame) -> DataFrame:
+    """Each rule's `domain`, its path `prefix` and its `ruling`, of which the greatest wins."""
+    domain = F.translate("host", UPPER_CASE, UPPER_CASE.lower())
+    prefix = F.coalesce("path", F.lit(""))
+    rule = F.concat(domain, prefix)
+    ruling = F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule"))
+    return rules.where(F.col("host") != "").select(domain, prefix, ruling).toDF("domain", "prefix", "ruling").distinct()
+
+
+def _ruling_by_host(pages: DataFrame, entries: DataFrame, name: str, labels: int) -> DataFrame:
+    """Without a shuffle: one broadcast of the rules per host is probed for each domain of the page's host."""
+    own = unused_name(pages, "_own")
+    by_host = entries.groupBy("domain").agg(F.collect_list(F.struct("prefix", "ruling")).alias("rules"))
+    table = F.broadcast(by_host.select(F.struct("*").alias(own)))
+    fitting = F.filter(F.col(own)["rules"], lambda rule: F.col("path").startswith(rule["prefix"]))
+    ruled = pages.withColumn(name, F.lit(None))
+    for count in range(1, max(labels, 1) + 1):
+        joined = ruled.join(table, F.substring_index("host", ".", -count) == F.col(own)["domain"], "left")
+        ruled = joined.withColumn(name, F.greatest(name, F.array_max(fitting["ruling"]))).drop(own)
+    return ruled
+
+
+def _ruling_by_folder(pages: DataFrame, entries: DataFrame, name: str, labels: int, depth: int) -> DataFrame:
+    """For any number of rules: their key is the host and the path up to the last slash, behind a Bloom filter."""
+    keyed = entries.withColumn("key", F.concat("domain", F.regexp_extract("prefix", "(?s)^.*/", 0)))
+    keys = _rule_keys(F.col("host"), F.col("path"), labels, depth)
+    lookups = pages.select("host", "path", F.explode(keys).alias("key"))
+    candidates, _ = BlockedBloomFilter.of(keyed, entries.count()).split(lookups, F.col("key"))
+    hits = candidates.join(keyed, "key").where(F.col("path").startswith(F.col("prefix")))
+    decided = hits.groupBy("host", "path").agg(F.max("ruling").alias("ruling")).select(F.struct("*").alias(name))
+    same_page = (F.col("host") == F.col(name)["host"]) & (F.col("path") == F.col(name)["path"])
+    return pages.join(decided, same_page, "left").withColumn(name, F.col(name)["ruling"])
+
+
+def _table_bytes(*texts: str) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)) + ENTRY_ROW_BYTES))
 
 
 def _rule_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
@@ -125,10 +166,5 @@ def _rule_keys(host: Column, path: Column, labels: int, depth: int) -> Column:
     )
 
 
-def _page_key(url: Column) -> Column:
-    """The key of a single page ends in "#", which no host or path of a page holds."""
-    return F.concat(canonical_url(url), F.lit("#"))
-
-
 def _part(url: Column, pattern: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, 1)

@@ -37,15 +37,22 @@ def rules(spark, rows) -> DataFrame:
     return spark.createDataFrame(list(rows), "host string, path string, verdict string")
 
 
-def test_longest_rule_wins_on_odd_and_repeated_urls(spark):
-    pages = with_clashes(urls(spark, [*EXPECTED] * 2), "host", "verdict", "key", "_found")
-    rows = judge_urls(pages, rules(spark, plans.URL_RULES * 2)).collect()
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_size(request, monkeypatch) -> None:
+    if request.param == "shuffled":
+        monkeypatch.setattr(url_filter, "BROADCAST_BYTES", -1)
+
+
+def test_longest_rule_wins_on_odd_and_repeated_urls(spark, any_size):
+    carried = ("key", "domain", "_found", "_ruling", "_listed", "_key", "_passes", "_own")
+    pages = with_clashes(urls(spark, [*EXPECTED] * 2), "host", "verdict", *carried)
+    rows = judge_urls(pages, rules(spark, plans.URL_RULES * 2), urls(spark, ["x://www./", "", None])).collect()
     assert len(rows) == 2 * len(EXPECTED)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == EXPECTED
-    assert {(row.key, row["_found"]) for row in rows} == {("mine", "mine")}
+    assert {row[name] for row in rows for name in carried} == {"mine"}
 
 
-def test_partial_names_missing_parts_and_ties(spark):
+def test_partial_names_missing_parts_and_ties(spark, any_size):
     listed = [("a.org", "/ad", "block"), ("b.org", None, "block"), (None, "/", "block")]
     tied = [("c.org", "/", "allow"), ("C.org", "/", "block")]
     pages = urls(spark, ["x://a.org/adverts", "x://a.org/a", "x://b.org", "x://c.org/", "x:///"])
@@ -53,7 +60,7 @@ def test_partial_names_missing_parts_and_ties(spark):
     assert {row.url for row in blocked} == {"x://a.org/adverts", "x://b.org", "x://c.org/"}
 
 
-def test_listed_pages_are_blocked_in_any_spelling_unless_a_rule_decides(spark):
+def test_listed_pages_are_blocked_in_any_spelling_unless_a_rule_decides(spark, any_size):
     same = ["http://example.org/a?x=1&y=2", "https://me:pw@WWW.Example.org.:443//a/?y=2&utm_source=feed&x=1#top"]
     others = ["http://example.org/a?x=1", "http://example.org/a/b?x=1&y=2", "http://example.com/b", None]
     listed = urls(spark, [same[0], "http://example.com/b", None])
@@ -69,6 +76,26 @@ def test_an_overfull_shuffled_filter_changes_no_verdict(spark, monkeypatch):
     assert {row.id for row in judged.where("verdict = 'block'").collect()} == set(range(0, 6000, 3))
 
 
+def test_a_host_with_very_many_rules(spark):
+    crowded = [("a.org", f"/{number}/", ("allow", "block")[number % 2]) for number in range(500)]
+    pages = spark.range(1000).selectExpr("id", "concat('http://m.a.org/', id, '/x') AS url")
+    blocked = judge_urls(pages, rules(spark, crowded)).where("verdict = 'block'")
+    assert {row.id for row in blocked.collect()} == set(range(1, 500, 2))
+
+
+@pytest.mark.parametrize("broadcast_bytes, most_moved", [(url_filter.BROADCAST_BYTES, 0), (2000, 250)])
+def test_only_possible_hits_of_a_large_list_are_shuffled(spark, configure, monkeypatch, broadcast_bytes, most_moved):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(url_filter, "BROADCAST_BYTES", broadcast_bytes)
+    url = "concat('http://example.', if(id % 2 = 0, 'org', 'com'), '/en/', id) AS url"
+    pages = spark.range(0, 10_000, numPartitions=1).selectExpr("id", url)
+    judged = judge_urls(pages, rules(spark, plans.URL_RULES), pages.where("id % 50 = 0")).collect()
+    assert {row.id for row in judged if row.verdict == "block"} == {*range(1, 10_000, 2), *range(0, 10_000, 50)}
+    # Rows that pass no shuffle come last, in the order of the scan.
+    unmoved = [row.id for row in judged[most_moved:]]
+    assert unmoved == sorted(unmoved)
+
+
 def test_filter_passes_all_members_and_few_others(spark):
     keys = spark.range(220_000).selectExpr("id", "string(id) AS key")
     passed, stopped = BlockedBloomFilter.of(keys.where("id < 20000"), 20_000).split(keys, F.col("key"))
@@ -77,7 +104,7 @@ def test_filter_passes_all_members_and_few_others(spark):
     assert 0 < passed.where("id >= 20000").count() < 400
 
 
-def test_no_rows_no_rules_and_a_bad_verdict(spark):
+def test_no_rows_no_rules_and_a_bad_verdict(spark, any_size):
     assert judge_urls(urls(spark, []), rules(spark, plans.URL_RULES)).count() == 0
     assert judge_urls(urls(spark, ["x://a.org/"]), rules(spark, [])).first().verdict == "allow"
     with pytest.raises(InputError):
