@@ -31,7 +31,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: i
     """
     salted = left.withColumn("_salt", F.spark_partition_id() % salts)
     copies = right.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    # Spark's size check does not count the copies, and would gather them all on the driver for a broadcast.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def broadcast_join(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:

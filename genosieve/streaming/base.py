@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from genosieve.operators.joins import broadcast_join, salted_join
-from genosieve.operators.sizes import BROADCAST_BYTES, fits_broadcast
+from genosieve.operators.sizes import fits_broadcast
 from genosieve.storage.batches import BatchFolder
 from genosieve.storage.working import materialize
 
+# The driver builds a broadcast anew for each micro-batch, at several times the size of its rows, while it may still
+# hold those of earlier ones.
+STREAM_BROADCAST_BYTES = 8 << 20
+
 
 class MicroBatch(NamedTuple):
     """A micro-batch's number, from 0, and the path that its tables are to be written under."""
@@ -79,7 +83,7 @@ class QueryChain:
 
 
 def join_static(
-    stream: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    stream: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = STREAM_BROADCAST_BYTES
 ) -> DataFrame:
     """An inner join with a table that stands still, which is computed once instead of in every micro-batch."""
     stored = materialize(table)

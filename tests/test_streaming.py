@@ -180,3 +180,17 @@ def test_a_stream_meets_a_large_table_like_a_small_one(spark, configure, tmp_pat
     writer = joined.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
     writer.start(f"{tmp_path}/joined").awaitTermination()
     assert values(spark.read.parquet(f"{tmp_path}/joined"), "id") == ["H1"] * 3 + ["H2"] * 2
+
+
+@pytest.mark.parametrize(("variants", "is_broadcast"), [(100, True), (150_000, False), (600_000, False)])
+def test_a_large_catalogue_in_small_files_stays_off_the_driver(spark, tmp_path, capsys, variants, is_broadcast):
+    key = ("'1' AS chromosome", "id AS start", "'A' AS reference", "'G' AS alternate")
+    catalogue = spark.range(variants).selectExpr(*key, "'both' AS sources", "'A' AS variation_ids", "'H' AS hgmd_ids")
+    arriving = table(spark, "vcf_records", map(record, (1, 1, variants - 1, variants)))
+    arriving.write.parquet(f"{tmp_path}/inbox")
+    job = KnownAlertStream(spark, f"{tmp_path}/job")
+    query = job.start(spark.readStream.schema(arriving.schema).parquet(f"{tmp_path}/inbox"), catalogue)
+    query.awaitTermination()
+    query.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+    assert values(job.alerts(), "start", "sources") == [(1, "both"), (variants - 1, "both")]
