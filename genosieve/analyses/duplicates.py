@@ -1,8 +1,8 @@
-"""Biospecimens that are the same person, found by MinHash bands and confirmed on their full sets of variants."""
+"""Biospecimens that are the same person, found by rare variants or MinHash bands and confirmed on their full sets."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genosieve.errors import SettingsError
@@ -12,14 +12,18 @@ from genosieve.operators.pairs import block_join
 from genosieve.schema import VARIANT
 from genosieve.storage.working import materialize
 
+# A variant is rare if at most so many sets hold it, which bounds the pairs that each of its rows takes part in.
+RARE_CARRIERS = 32
 # A signature is built in groups of minima that are narrow enough for Spark's generated code.
 SIGNATURE_GROUPS = 8
 GROUP_MINIMA = 32
 MINIMA = SIGNATURE_GROUPS * GROUP_MINIMA
 # A pair right at the threshold is expected to meet in so many bands, which finds over 99 in 100 such pairs.
 EXPECTED_MEETINGS = 9
-# Strangers are taken to be as similar as the threshold to this power: 0.46 for 0.7, which is high even for genomes.
+# Strangers are at most as similar as the threshold to this power: 0.46 for 0.7, which is high even for genomes.
 STRANGER_POWER = 2.2
+# How similar they really are is measured on the pairs of so many sets. That sets the cost of the bands, not the recall.
+TRIAL_SETS = 256
 # A pair stays a candidate unless its signatures agree by so many standard deviations less than the threshold.
 ESTIMATE_MARGIN = 4
 
@@ -27,8 +31,9 @@ ESTIMATE_MARGIN = 4
 def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """The pairs of biospecimens whose sets of variants have at least this Jaccard similarity, with exact values.
 
-    Equal sets are folded into one first, so that they are never compared and never missed. Of the other pairs, fewer
-    than one in a hundred is missed right at the threshold, and far fewer above it.
+    Equal sets are folded into one first, so that they are never compared and never missed. Nor is a pair missed if one
+    of its sets is rich in rare variants. Of the other pairs, fewer than one in a hundred is missed right at the
+    threshold, and far fewer above it.
     """
     if not 0 < min_similarity <= 1:
         raise SettingsError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
@@ -40,10 +45,10 @@ def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFr
     hashed = elements.select("set_id", "size", variant_hash().alias("variant"))
     candidates = materialize(candidate_pairs(hashed, min_similarity))
     paired = candidates.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct()
-    compared = skew_join(held.withColumnRenamed("sample", "set_id"), paired, ["set_id"], "left_semi")
+    compared = materialize(skew_join(held.withColumnRenamed("sample", "set_id"), paired, ["set_id"], "left_semi"))
     first, second = (compared.selectExpr(f"set_id AS set_{side}", *VARIANT) for side in "ab")
     similar = (
-        skew_join(block_join(candidates, materialize(first), ["set_a"]), second, ["set_b", *VARIANT], "left_semi")
+        skew_join(block_join(candidates, first, ["set_a"]), second, ["set_b", *VARIANT], "left_semi")
         .groupBy("set_a", "set_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS similarity")
@@ -59,13 +64,62 @@ def duplicate_samples(carried: DataFrame, min_similarity: float = 0.7) -> DataFr
 
 
 def candidate_pairs(elements: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets (`set_id`, `size`, `variant`) that share a band and whose signatures nearly agree.
+    """The pairs of sets (`set_id`, `size`, `variant`) that may reach the threshold, each once and with both sizes.
 
-    Bands get longer as the cohort grows, so that a set meets about one stranger in each. No bucket is left out.
+    A set is distinctive if no other can reach the threshold without sharing one of its rare variants. Its partners
+    are found exactly, at a cost in proportion to the rows. Only the remaining sets meet each other in MinHash bands.
     """
-    signatures = materialize(_signatures(elements))
-    rarity = -STRANGER_POWER * math.log(min(threshold, 0.9))
-    length = math.ceil(math.log(signatures.count() + 2) / rarity)
+    stored = materialize(elements)
+    counts = stored.groupBy("variant").agg(F.count("*").alias("carriers"))
+    rare = materialize(skew_join(stored, counts.where(F.col("carriers") <= RARE_CARRIERS), ["variant"]))
+    prefixes = materialize(_prefixes(rare, threshold))
+    pairs = _prefix_pairs(rare, prefixes, threshold)
+    others = skew_join(stored, prefixes.where("is_distinctive").select("set_id"), ["set_id"], "left_anti")
+    signatures = materialize(_signatures(others))
+    count = signatures.count()
+    return pairs.unionByName(_band_pairs(signatures, count, threshold)) if count > 1 else pairs
+
+
+def _prefixes(rare: DataFrame, threshold: float) -> DataFrame:
+    """Per set, its prefix: the variants with up to `level` carriers. `rest` counts the variants outside it.
+
+    The level is the lowest at which the rest alone cannot reach the threshold. If there is none, the set is not
+    distinctive and its prefix holds all its rare variants.
+    """
+    rarest_first = Window.partitionBy("set_id").orderBy("carriers")
+    levels = rare.groupBy("set_id", "size", "carriers").count()
+    rests = levels.withColumn("rest", F.col("size") - F.sum("count").over(rarest_first))
+    is_enough = F.col("rest") / F.col("size") < threshold
+    return rests.groupBy("set_id").agg(
+        F.min(F.when(is_enough, F.col("carriers")).otherwise(RARE_CARRIERS)).alias("level"),
+        F.coalesce(F.max(F.when(is_enough, F.col("rest"))), F.min("rest")).alias("rest"),
+        F.bool_or(is_enough).alias("is_distinctive"),
+    )
+
+
+def _prefix_pairs(rare: DataFrame, prefixes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with a distinctive set whose prefixes overlap enough to reach the threshold.
+
+    Up to the lower of the two levels, the overlap is known. Beyond it, at most the rest of that set is shared.
+    """
+    traits = ("size", "level", "rest", "is_distinctive")
+    holders = (
+        skew_join(rare.where("carriers > 1"), prefixes, ["set_id"])
+        .where("carriers <= level")
+        .groupBy("variant")
+        .agg(F.collect_list(F.struct("set_id", *traits)).alias("sets"))
+    )
+    met = holders.selectExpr("explode(sets) AS a", "sets").selectExpr("a", "explode(sets) AS b")
+    columns = [f"{side}.{name} AS {name.removesuffix('_id')}_{side}" for name in ("set_id", *traits) for side in "ab"]
+    pairs = met.where("a.set_id < b.set_id AND (a.is_distinctive OR b.is_distinctive)").selectExpr(*columns)
+    most = "least(if(level_a <= level_b, count + rest_a, size_a), if(level_b <= level_a, count + rest_b, size_b))"
+    bounds = pairs.groupBy(*pairs.columns).count().selectExpr("set_a", "set_b", "size_a", "size_b", f"{most} AS most")
+    return bounds.where(F.expr("most / (size_a + size_b - most)") >= threshold).drop("most")
+
+
+def _band_pairs(signatures: DataFrame, count: int, threshold: float) -> DataFrame:
+    """The pairs of `count` stored signatures that share a band and nearly agree. No bucket is left out."""
+    length = _band_length(signatures, count, threshold)
     bands = math.ceil(EXPECTED_MEETINGS / threshold**length)
     drawn = ", ".join(f"signature[pmod(hash(band, {place}), {MINIMA})]" for place in range(length))
     banded = signatures.selectExpr("set_id", "signature", f"explode(sequence(1, {bands})) AS band")
@@ -79,6 +133,17 @@ def candidate_pairs(elements: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(f"size(array_intersect(a, b)) >= {math.floor(least)}").drop("a", "b")
 
 
+def _band_length(signatures: DataFrame, count: int, threshold: float) -> int:
+    """The minima per band that give the fewest rows: longer bands part more strangers, but more of them are needed."""
+    rarity = -STRANGER_POWER * math.log(min(threshold, 0.9))
+    lengths = range(1, math.ceil(math.log(count + 2) / rarity) + 1)
+    trial = signatures.orderBy(F.xxhash64("set_id")).limit(TRIAL_SETS).select("set_id", "signature")
+    pairs = trial.toDF("set_a", "a").join(F.broadcast(trial.toDF("set_b", "b")), F.expr("set_a < set_b"))
+    agreements = pairs.selectExpr(f"size(array_intersect(a, b)) / {MINIMA} AS agreement")
+    chances = agreements.agg(*(F.avg(F.pow("agreement", length)) for length in lengths)).first()
+    return min(lengths, key=lambda length: (1 + count * chances[length - 1]) / threshold**length)
+
+
 def _signatures(elements: DataFrame) -> DataFrame:
     minima = ", ".join(f"min(xxhash64(seeded, {number}))" for number in range(GROUP_MINIMA))
     return (

@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 
 from genosieve import read_gene_list
+from genosieve.analyses import duplicates
 from genosieve.analyses.duplicates import candidate_pairs
 from genosieve.operators.graphs import connected_components
 from genosieve.plans import families, reports
+from genosieve.storage.working import materialize
 from tests.rows import consequence, query, record, values, write_folder
 
 KEY = "chromosome, start, reference, alternate"
@@ -88,6 +90,47 @@ def test_candidates_among_genomes_grow_with_the_duplicates_and_not_with_all_pair
     assert len(found[2000]) <= 12 * len(found[200])
 
 
+def as_carried(spark, held: dict[str, set[int]]):
+    samples, starts = zip(*((sample, start) for sample, own in held.items() for start in own))
+    rows = spark.createDataFrame(pa.table({"biospecimen_id": samples, "start": starts}))
+    return rows.selectExpr("*", "'1' AS chromosome", "'A' AS reference", "'G' AS alternate")
+
+
+@pytest.mark.parametrize("variants", [400, 40_000], ids=["common variants", "rare variants"])
+def test_no_working_table_of_many_small_samples_is_much_larger_than_the_input(spark, monkeypatch, variants):
+    choose, sizes = random.Random(5), []
+    held = {f"S{n:04d}": set(choose.sample(range(variants), 30)) for n in range(2000)}
+    held |= {f"T{n:04d}": set(sorted(held[f"S{n:04d}"])[3:]) for n in range(20)}
+
+    def measured(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(duplicates, "materialize", measured)
+    found = duplicates.duplicate_samples(as_carried(spark, held))
+    assert sorted(found.collect()) == [(f"S{n:04d}", f"T{n:04d}", 27, 0.9) for n in range(20)]
+    assert max(sizes) <= 2 * sum(map(len, held.values()))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_samples_with_many_few_or_no_rare_variants_find_each_other_once(spark, threshold):
+    choose = random.Random(6)
+    held = {}
+    for n in range(300):
+        of_family = range(100 + n // 6 * 6, 106 + n // 6 * 6)
+        common, rare = choose.sample(range(9), choose.randint(3, 9)), choose.sample(of_family, choose.randint(0, 6))
+        held[f"S{n:03d}"] = {*common, *rare}
+    overlaps = ((a, b, len(held[a] & held[b]), len(held[a] | held[b])) for a, b in combinations(held, 2))
+    expected = {(a, b, shared, shared / either) for a, b, shared, either in overlaps if shared / either >= threshold}
+    rich = {sample for sample, own in held.items() if sum(start < 100 for start in own) / len(own) < threshold}
+    certain = {pair for pair in expected if rich.intersection(pair[:2])}
+
+    found = duplicates.duplicate_samples(as_carried(spark, held), threshold).collect()
+    assert {len(rich.intersection(pair[:2])) for pair in expected} == {0, 1, 2}
+    assert certain <= set(found) <= expected and len(found) == len(set(found)) >= 0.99 * len(expected)
+
+
 def test_groups_are_connected_by_chains_of_links(spark, cohort_dir):
     everyone = sets_by_first(query("SELECT DISTINCT biospecimen_id FROM {{carried}}", cohort_dir))
     rare_calls = "{{carried}} WHERE max_gnomad_topmed < 0.001"
