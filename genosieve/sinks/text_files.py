@@ -1,15 +1,20 @@
 """Writing many named, ordered text files at once, each as one file whatever its size.
 
 Many tasks sort and compress ranges of the lines. Gzip members laid end to end are one gzip file, so the task that
-writes a file only copies finished pieces. It does so through Spark's own writer, with the session's file systems and
-its handling of retried tasks. That writer chooses its own file names, so each file is renamed at the end.
+writes a file only copies finished pieces. All files are written as hidden drafts first, and renamed at the end.
+
+On a mounted file system the tasks do both themselves: there Hadoop may start a process for each file and folder that
+it creates. Any other store is reached through Spark's own writer, with the session's file systems.
 """
 
 import gzip
+import os
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import count, islice
+from itertools import count, groupby, islice
+from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from genosieve.session import shuffle_partitions
-from genosieve.storage.locations import Location
+from genosieve.storage.locations import Location, OwnFolder
 
 GZIP_LEVEL = 4
 # Spark's text writer ends every row with a separator. After a gzip piece it is an empty member, which adds no text.
@@ -44,22 +49,67 @@ def write_text_files(
     pieces = ordered.mapInArrow(partial(_pieces, compressed), "name string, task int, piece int, content binary")
     # Creating a file takes time however small it is, so these partitions must not be merged by their bytes.
     per_file = pieces.withColumn("file", F.sha1("name")).repartition(shuffle_partitions(lines.sparkSession), "file")
-    contents = per_file.sortWithinPartitions("file", "task", "piece").select("file", F.col("content").cast("string"))
-    writer = contents.write.partitionBy("file").mode("append")
+    contents = per_file.sortWithinPartitions("file", "task", "piece").select("file", "content")
+    files = names.select("name", F.sha1("name").alias("key"))
 
     drafts = Location(lines.sparkSession, folder).new_folder(".drafts")
+    try:
+        if mounted := drafts.mounted_path():
+            _write_mounted(contents, files, compressed, mounted)
+        else:
+            _write_to_store(contents, files, compressed, drafts, folder)
+    finally:
+        drafts.remove()
+
 
+def _write_to_store(contents: DataFrame, files: DataFrame, compressed: bool, drafts: OwnFolder, folder: str) -> None:
     def publish(file: Row) -> None:
         drafts.move_file(f"file={file.key}/part-*", f"{folder}/{file.name}")
 
-    try:
-        writer.options(maxRecordsPerFile=0, **(GZIP_SEPARATOR if compressed else {})).text(drafts.path, "none")
-        files = names.select("name", F.sha1("name").alias("key")).toLocalIterator(prefetchPartitions=True)
-        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-            while some := list(islice(files, 100 * RENAMES_AT_ONCE)):
-                list(pool.map(publish, some))
-    finally:
-        drafts.remove()
+    writer = contents.withColumn("content", F.col("content").cast("string")).write.partitionBy("file").mode("append")
+    writer.options(maxRecordsPerFile=0, **(GZIP_SEPARATOR if compressed else {})).text(drafts.path, "none")
+    waiting = files.toLocalIterator(prefetchPartitions=True)
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        while some := list(islice(waiting, 100 * RENAMES_AT_ONCE)):
+            list(pool.map(publish, some))
+
+
+def _write_mounted(contents: DataFrame, files: DataFrame, compressed: bool, drafts: str) -> None:
+    contents.foreachPartition(partial(_write_drafts, drafts, b"" if compressed else b"\n"))
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "key")
+    taken = spread.mapInArrow(partial(_publish_drafts, drafts), "name string").agg(F.min("name")).first()[0]
+    if taken is not None:
+        raise FileExistsError(f"could not move a file of {drafts} to {Path(drafts).parent}/{taken}")
+
+
+def _write_drafts(drafts: str, separator: bytes, pieces: Iterator[Row]) -> None:
+    """Join each file's pieces under its key. A draft gets that name only when whole, so a task can be retried."""
+    attempt = _in_utf8(f"{drafts}/attempt-{TaskContext.get().taskAttemptId()}")
+    attempt.mkdir()
+    for key, own in groupby(pieces, itemgetter(0)):
+        with (attempt / key).open("wb") as draft:
+            draft.writelines(content + separator for _, content in own)
+        (attempt / key).replace(attempt.parent / key)
+
+
+def _publish_drafts(drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move drafts to their names, beside the folder of drafts, and give the names that other files have taken."""
+    for batch in batches:
+        taken = []
+        for name, key in zip(batch["name"].to_pylist(), batch["key"].to_pylist()):
+            draft, target = _in_utf8(f"{drafts}/{key}"), _in_utf8(f"{os.path.dirname(drafts)}/{name}")
+            if not target.exists():
+                target.parent.mkdir(parents=True, exist_ok=True)
+                draft.rename(target)
+            elif draft.exists():
+                # If the draft is gone, an earlier attempt of this task has moved it.
+                taken.append(name)
+        yield pa.record_batch({"name": pa.array(taken, pa.string())})
+
+
+def _in_utf8(path: str) -> Path:
+    """The path whose name on disk is this text in UTF-8, whatever the worker's locale."""
+    return Path(os.fsdecode(path.encode()))
 
 
 def _pieces(compressed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

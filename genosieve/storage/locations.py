@@ -25,6 +25,11 @@ class Location:
         """The entry of this folder with the given name."""
         return Location(self.spark, f"{self.path}/{name}")
 
+    def mounted_path(self) -> str | None:
+        """The absolute path in the operating system; None on a store that only Hadoop's file systems reach."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self) -> bool:
         """Whether the path exists, or matches something if it is a glob pattern."""
         return self._files.exists(self._path) or bool(self._files.globStatus(self._path))

@@ -2,9 +2,13 @@
 
 import gzip
 
+import pyarrow as pa
+import pytest
+
 from genosieve import FilterSettings
 from genosieve.jobs.annotated_vcf import DECLARATIONS, write_annotated_vcfs
 from genosieve.jobs.family_vcf import write_family_vcfs
+from genosieve.sinks.text_files import _publish_drafts, write_text_files
 from tests.rows import (
     assertion,
     consequence,
@@ -69,3 +73,51 @@ def test_a_family_gets_one_ordered_vcf_and_a_pedigree(spark, tmp_path):
     ]
     assert unpacked(tmp_path / "3.vcf.gz")[-1].endswith("FORMAT\ta\tb")
     assert (tmp_path / "1.ped").read_text() == "1\tMum\t0\t0\t2\t1\n1\tchild\tunsequenced\tMum\t1\t2\n"
+
+
+def test_the_files_of_many_families_cost_no_calls_to_the_jvm_per_file(spark, monkeypatch, tmp_path):
+    client, calls = spark.sparkContext._gateway._gateway_client, {}
+    send = client.send_command
+
+    def counted(command, *arguments, **options):
+        calls[families] += command.startswith("c")
+        return send(command, *arguments, **options)
+
+    for families in (2, 502):
+        people = range(2 * families)
+        sheet = table(spark, "biospecimens", (dict(biospecimen_id=f"S{n}", family_id=n // 2) for n in people))
+        records = table(spark, "vcf_records", (record(n + 1, sample=f"S{n}") for n in people))
+        calls[families], folder = 0, tmp_path / str(families)
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", counted)
+            write_family_vcfs(records, sheet, str(folder))
+        assert len(list(folder.iterdir())) == 2 * families
+        starts = [int(line.split("\t")[1]) for n in range(families) for line in unpacked(folder / f"{n}.vcf.gz")[4:]]
+        assert starts == [n + 1 for n in people]
+    assert calls[2] > 0 and calls[502] - calls[2] < 500
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_text_files_are_the_same_on_any_store_and_never_replace_a_file(spark, configure, tmp_path, is_mounted):
+    configure({"fs.viewfs.mounttable.exports.link./all": tmp_path.as_uri()})
+    folder = f"{f'file:{tmp_path}' if is_mounted else 'viewfs://exports/all'}/out 1"
+    given = [("a.txt", 2, "é"), ("a.txt", 1, ""), ("sub/b %41.txt", 1, "x")]
+    lines = spark.createDataFrame(given, "name string, place int, line string")
+    names = lines.select("name").distinct()
+    write_text_files(lines, names, ["place"], folder, compressed=False)
+    with pytest.raises(FileExistsError):
+        write_text_files(lines, names, ["place"], folder)
+    out = tmp_path / "out 1"
+    found = {str(path.relative_to(out)): path.read_bytes().decode() for path in out.rglob("[!.]*") if path.is_file()}
+    assert found == {"a.txt": "\né\n", "sub/b %41.txt": "x\n"}
+
+
+def test_a_retried_task_publishes_only_the_drafts_that_are_left(tmp_path):
+    drafts = tmp_path / ".drafts"
+    drafts.mkdir()
+    for key in "12":
+        (drafts / key).write_text(key)
+    files = pa.record_batch({"name": ["a", "b"], "key": ["1", "2"]})
+    for attempt in (files.slice(0, 1), files):
+        assert [len(taken) for taken in _publish_drafts(str(drafts), iter([attempt]))] == [0]
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["1", "2"]
