@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from genosieve.functions.annotations import damage_ratio, is_canonical, is_disease_causing, is_pathogenic
 from genosieve.functions.variants import has_whole_variant, variant_hash
-from genosieve.operators.joins import skew_join
+from genosieve.operators.joins import broadcast_join, skew_join
 from genosieve.operators.pairs import block_join
 from genosieve.operators.screens import VariantScreen
 from genosieve.operators.sizes import estimated_bytes, fits_broadcast, is_broadcast_by_spark
@@ -149,8 +149,8 @@ def known_screen(sources: AnnotationSources) -> VariantScreen | None:
     return VariantScreen.of(reduce(DataFrame.union, variants)) if variants else None
 
 
-def _predicted_consequences(sources: AnnotationSources, *extra: str) -> DataFrame:
-    rows = canonical_consequences(sources.consequences, *extra).where(has_whole_variant())
+def _predicted_consequences(sources: AnnotationSources) -> DataFrame:
+    rows = canonical_consequences(sources.consequences).where(has_whole_variant())
     return rows.join(damage_predictions(sources.dbnsfp), _JOIN_KEY, "left")
 
 
@@ -196,17 +196,36 @@ def annotate_directly(calls: DataFrame, sources: AnnotationSources) -> DataFrame
 
 
 def combine_for_gene_lists(sources: AnnotationSources, gene_lists: DataFrame) -> Annotation:
-    """`combine_for_genes` for many lists at once. No row is copied per list; it names its lists in `list_names`.
+    """`combine_for_genes` for many lists at once. No row is copied per list; `per_gene_list` does that at the end.
 
-    A database entry goes with a consequence under the lists that have the genes of both. Under the lists that have
-    none of a variant's entries, the consequence stands alone.
+    A row holds under the lists of its own gene, which it does not name, so that their names are not shuffled. With a
+    database entry of another gene, it holds `only_in` those that have that gene too. The consequence also stands
+    alone, but `not_in` the lists that have any of its variant's entries. Null in either column restricts nothing.
     """
     listed = sources.with_list_names(gene_lists)
-    rows = _predicted_consequences(listed, "list_names")
-    narrowed = "coalesce(array_intersect(list_names, with_entry), array_except(list_names, with_any), list_names)"
-    for entries in _database_entries(listed, F.col("list_names").alias("with_entry")):
-        per_list = entries.selectExpr(*VARIANT, "explode(with_entry) AS list_name")
-        no_entry = per_list.groupBy(*VARIANT).agg(F.collect_set("list_name").alias("with_any"))
-        joined = rows.join(entries.unionByName(no_entry, allowMissingColumns=True), _JOIN_KEY, "left")
-        rows = joined.withColumn("list_names", F.expr(narrowed)).drop("with_entry", "with_any")
-    return Annotation(rows.where("size(list_names) > 0"), known_screen(sources))
+    narrowed = {
+        "only_in": F.expr("if(listed_gene != symbol, nvl(array_intersect(only_in, with_entry), with_entry), only_in)"),
+        "not_in": F.expr("coalesce(array_union(not_in, with_any), not_in, with_any)"),
+    }
+    rows = _predicted_consequences(listed).withColumns(dict.fromkeys(narrowed, F.lit(None).cast("array<string>")))
+    for entries in _database_entries(listed, F.col("listed_gene"), F.col("list_names").alias("with_entry")):
+        per_list = entries.selectExpr(*VARIANT, "listed_gene", "explode(with_entry) AS list_name")
+        no_entry = per_list.groupBy(*VARIANT).agg(
+            F.collect_set("list_name").alias("with_any"), F.collect_set("listed_gene").alias("entry_genes")
+        )
+        choices = entries.unionByName(no_entry, allowMissingColumns=True)
+        # Beside an entry of its own gene, a consequence stands alone under no list.
+        joined = rows.join(choices, _JOIN_KEY, "left").where("array_contains(entry_genes, symbol) IS NOT TRUE")
+        rows = joined.withColumns(narrowed).drop("listed_gene", "with_entry", "with_any", "entry_genes")
+    return Annotation(rows, known_screen(sources))
+
+
+def per_gene_list(rows: DataFrame, gene_lists: DataFrame) -> DataFrame:
+    """Rows annotated by `combine_for_gene_lists`, each once for every `list_name` under which it holds.
+
+    The lists are made by hand and grow with neither calls nor annotation, so they are nearly always broadcast.
+    """
+    join = broadcast_join if fits_broadcast(gene_lists) else skew_join
+    listed = join(rows, gene_lists.select("list_name", "symbol").dropna().distinct(), ["symbol"])
+    holds = "array_contains(only_in, list_name) IS NOT FALSE AND array_contains(not_in, list_name) IS NOT TRUE"
+    return listed.where(holds).drop("only_in", "not_in")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from genosieve.analyses.tuning import record_fates, sweep_thresholds
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.annotation_store import read_annotation_store, write_annotation_store
-from genosieve.operators.annotation import combine_for_gene_lists
+from genosieve.operators.annotation import combine_for_gene_lists, per_gene_list
 from genosieve.operators.calls import every_sample_calls, is_carried_call
 from genosieve.operators.filtering import (
     filter_variants,
@@ -97,8 +97,9 @@ def filter_every_gene_list(
 ) -> DataFrame:
     """The result of `filter_gene_list` for every stored list, from one pass over the calls."""
     data = DataFolder(spark, data_dir, settings)
-    kept = keep_deleterious(data.carried(), combine_for_gene_lists(data.sources, data.gene_lists()), settings)
-    return report_layout(kept.withColumn("list_name", F.explode("list_names")), first=["list_name", "file_id"])
+    gene_lists = data.gene_lists()
+    kept = keep_deleterious(data.carried(), combine_for_gene_lists(data.sources, gene_lists), settings)
+    return report_layout(per_gene_list(kept, gene_lists), first=["list_name", "file_id"])
 
 
 def filter_every_sample(spark: SparkSession, data_dir: str, settings: FilterSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -78,9 +78,9 @@ class AnnotationSources:
         return replace(listed, dbnsfp=listed.dbnsfp.where(is_one_of("chromosome", chromosomes)))
 
     def with_list_names(self, gene_lists: DataFrame) -> "AnnotationSources":
-        """The rows whose gene is on any of the lists, with the `list_names` of those that have it."""
+        """The rows whose gene is on any of the lists, with that `listed_gene` and the `list_names` that have it."""
         wanted = gene_lists.groupBy(F.col("symbol").alias("_gene")).agg(F.collect_set("list_name").alias("list_names"))
-        return self._by_gene(lambda rows: skew_join(rows, wanted, ["_gene"]))
+        return self._by_gene(lambda rows: skew_join(rows, wanted, ["_gene"]).withColumn("listed_gene", F.col("_gene")))
 
     def _by_gene(self, restrict: Callable[[DataFrame], DataFrame]) -> "AnnotationSources":
         """Apply `restrict` to each source that names genes, with a row's own gene as the column `_gene`."""

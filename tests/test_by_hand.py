@@ -175,6 +175,22 @@ def test_filter_every_gene_list(run):
     assert found == [("both", 1, "A1"), ("both", 2, "A2"), ("both", 2, "A2"), ("own", 1, None)]
 
 
+def test_filter_every_gene_list_with_entries_of_other_genes_nulls_and_repeats(run):
+    lists = {"a": ["GENA", None], "ab": ["GENA", "GENB"] * 2, "abc": ["GENA", "GENB", "GENC"], "ac": ["GENA", "GENC"]}
+    lists |= {"bc": ["GENB", "GENC"], None: ["GENA"]}
+    found = run(
+        "filter_every_gene_list",
+        "start list_name variation_id hgmd_id",
+        vcf_records=[record(1), record(2, 0.5), record(3)],
+        consequences=[consequence(1), consequence(2), consequence(3, symbol=None)],
+        clinvar=[assertion(1, geneinfo="GENB:2"), assertion(1, geneinfo=None), assertion(2, name=None)],
+        hgmd=[mutation(1, symbol="GENC"), *[mutation(2, symbol="GENC")] * 2],
+        gene_lists=[dict(list_name=name, line_no=n, value=v) for name in lists for n, v in enumerate(lists[name])],
+    )
+    assert found[:4] == [(1, "a", None, None), (1, "ab", "A1", None), (1, "abc", "A1", "H1"), (1, "ac", None, "H1")]
+    assert found[4:] == [(2, "abc", None, "H2")] * 2 + [(2, "ac", None, "H2")] * 2
+
+
 def test_trio_de_novo(run):
     new = [in_trio(1, (8, 2), (10, 0), REF), in_trio(1, (5, 15), REF, REF), in_trio(1, HOM, HET, REF)]
     doubtful = [in_trio(2, (4, 5), REF, REF), in_trio(2, HET, (9, 0), REF), in_trio(2, HET, REF, (99, 1))]

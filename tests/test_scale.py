@@ -14,7 +14,13 @@ from genosieve.analyses.intake import file_checks
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.text_scan import line_remnants
 from genosieve.operators import annotation, screens
-from genosieve.operators.annotation import annotation_rows, balanced_annotation_rows, combine, combine_for_genes
+from genosieve.operators.annotation import (
+    annotation_rows,
+    balanced_annotation_rows,
+    combine,
+    combine_for_gene_lists,
+    combine_for_genes,
+)
 from genosieve.operators.filtering import mark_candidates
 from genosieve.operators.joins import salted_join, skew_join
 from genosieve.operators.ordered import exact_median, max_before, min_after, sum_before, with_running
@@ -86,6 +92,24 @@ def test_a_gene_list_on_small_sources_needs_no_shuffle_and_one_scan_of_each_tabl
     assert "hashpartitioning" not in plan and plan.count("ReadSchema") == 5
 
 
+def test_the_annotation_for_many_lists_does_not_grow_with_the_lists_of_a_gene(spark):
+    given = sources(spark, consequences=map(consequence, (1, 2)), clinvar=[assertion(2)])
+
+    def annotated(lists):
+        gene_lists = spark.range(lists).selectExpr("concat('list', id) AS list_name", "'GENA' AS symbol")
+        return combine_for_gene_lists(given, gene_lists).rows.orderBy("start").collect()
+
+    in_one_list = annotated(1)
+    assert [row.variation_id for row in in_one_list] == [None, "A2"] and annotated(50) == in_one_list
+
+
+def test_gene_lists_that_are_too_large_to_broadcast_give_the_same_rows(spark, configure, monkeypatch, awkward_dir):
+    configure(NO_BROADCASTS)
+    monkeypatch.setattr(annotation, "fits_broadcast", lambda rows: False)
+    name = "filter_every_gene_list"
+    assert_same_rows(PLANS[name](spark, awkward_dir).toArrow(), run_sql(statement(name), awkward_dir))
+
+
 def test_vcf_text_is_parsed_where_it_is_read(spark, configure, plan_of, supplied_dir):
     configure(NO_BROADCASTS)
     assert "hashpartitioning" not in plan_of(PLANS["vcf_scan"](spark, supplied_dir))
