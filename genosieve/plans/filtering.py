@@ -98,7 +98,9 @@ def filter_every_gene_list(
     """The result of `filter_gene_list` for every stored list, from one pass over the calls."""
     data = DataFolder(spark, data_dir, settings)
     gene_lists = data.gene_lists()
-    kept = keep_deleterious(data.carried(), combine_for_gene_lists(data.sources, gene_lists), settings)
+    # As the report's text, a call's short arrays take less room in the shuffle, and are not formatted for each list.
+    calls = lists_as_text(data.carried())
+    kept = keep_deleterious(calls, combine_for_gene_lists(data.sources, gene_lists), settings)
     return report_layout(per_gene_list(kept, gene_lists), first=["list_name", "file_id"])
 
 

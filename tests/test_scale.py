@@ -103,6 +103,15 @@ def test_the_annotation_for_many_lists_does_not_grow_with_the_lists_of_a_gene(sp
     assert [row.variation_id for row in in_one_list] == [None, "A2"] and annotated(50) == in_one_list
 
 
+def test_the_calls_for_many_lists_are_shuffled_once_and_without_arrays(spark, configure, plan_of, awkward_dir):
+    configure(NO_BROADCASTS)
+    plan = plan_of(PLANS["filter_every_gene_list"](spark, awkward_dir))
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*file_id.*)", plan)
+    for name in ("ad", "calls", "adjusted_calls", "filters"):
+        column = re.search(rf"\b{name}#\d+", shuffled)[0]
+        assert re.search(rf"as string\) AS {column}\b", plan)
+
+
 def test_gene_lists_that_are_too_large_to_broadcast_give_the_same_rows(spark, configure, monkeypatch, awkward_dir):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(annotation, "fits_broadcast", lambda rows: False)
@@ -127,7 +136,7 @@ def test_code_that_runs_for_every_line_or_record_is_short_enough_to_be_compiled(
     both_screens = replace(combine_for_genes(data.sources, data.gene_list("cardiac")), known=data.annotation().known)
     paths = {"text scan": line_remnants(data.lines, screened_for=both_screens)}
     names = ("vcf_scan", "filter_all_genes", "filter_gene_list", "filter_stored_annotation", "filter_every_sample")
-    paths |= {name: PLANS[name](spark, awkward_dir) for name in (*names, "trio_de_novo")}
+    paths |= {name: PLANS[name](spark, awkward_dir) for name in (*names, "filter_every_gene_list", "trio_de_novo")}
     sizes = {name: re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")) for name, rows in paths.items()}
     assert {name: size for name in sizes if (size := max(map(int, sizes[name]))) > 8000} == {}
 
