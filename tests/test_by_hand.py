@@ -191,6 +191,31 @@ def test_filter_every_gene_list_with_entries_of_other_genes_nulls_and_repeats(ru
     assert found[4:] == [(2, "abc", None, "H2")] * 2 + [(2, "ac", None, "H2")] * 2
 
 
+def test_study_findings_rollup_with_nulls_and_repeated_biospecimens(run):
+    enrolled = [("twice", "heart"), ("twice", "heart"), ("both", "heart"), ("both", "ALL"), ("none", None), (None, "x")]
+    carried = [(1, "twice"), (1, "twice"), (2, "twice"), (1, "both"), (2, "none"), (2, "absent"), (1, None)]
+    found = run(
+        "study_findings_rollup",
+        "group_level study_id worst_impact findings known_findings samples variants",
+        vcf_records=[record(start, sample=sample) for start, sample in carried],
+        consequences=[consequence(1, vep_impact="HIGH"), consequence(1), consequence(2, vep_impact=None)],
+        clinvar=[assertion(1)],
+        biospecimens=[dict(biospecimen_id=sample, study_id=study) for sample, study in enrolled],
+    )
+    assert found == [
+        ("impact", "ALL", "HIGH", 4, 4, 2, 1),
+        ("impact", "ALL", "unknown", 4, 0, 3, 1),
+        ("study", "ALL", "ALL", 1, 1, 1, 1),
+        ("study", "heart", "ALL", 5, 3, 2, 2),
+        ("study", "unknown", "ALL", 2, 0, 2, 1),
+        ("study_impact", "ALL", "HIGH", 1, 1, 1, 1),
+        ("study_impact", "heart", "HIGH", 3, 3, 2, 1),
+        ("study_impact", "heart", "unknown", 2, 0, 1, 1),
+        ("study_impact", "unknown", "unknown", 2, 0, 2, 1),
+        ("total", "ALL", "ALL", 8, 4, 4, 2),
+    ]
+
+
 def test_trio_de_novo(run):
     new = [in_trio(1, (8, 2), (10, 0), REF), in_trio(1, (5, 15), REF, REF), in_trio(1, HOM, HET, REF)]
     doubtful = [in_trio(2, (4, 5), REF, REF), in_trio(2, HET, (9, 0), REF), in_trio(2, HET, REF, (99, 1))]

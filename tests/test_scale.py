@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from genosieve import AnnotationPaths, FilterSettings, filter_variants, report_layout
 from genosieve.analyses.families import compound_heterozygotes
+from genosieve.analyses.findings import study_rollup
 from genosieve.analyses.intake import file_checks
 from genosieve.functions.text import lists_as_text
 from genosieve.jobs.text_scan import line_remnants
@@ -58,6 +59,18 @@ def largest_task_share(rows) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def shuffled(finished, metric: str) -> int:
+    """The sum of one of Spark's metrics over all shuffles of a DataFrame that has been collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(finished._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_the_filter_reads_only_what_it_needs_and_shuffles_the_calls_once(spark, configure, plan_of, supplied_dir):
     configure(NO_BROADCASTS)
     plan = plan_of(PLANS["filter_all_genes"](spark, supplied_dir))
@@ -106,9 +119,9 @@ def test_the_annotation_for_many_lists_does_not_grow_with_the_lists_of_a_gene(sp
 def test_the_calls_for_many_lists_are_shuffled_once_and_without_arrays(spark, configure, plan_of, awkward_dir):
     configure(NO_BROADCASTS)
     plan = plan_of(PLANS["filter_every_gene_list"](spark, awkward_dir))
-    (shuffled,) = re.findall(r"\) Exchange\nInput (.*file_id.*)", plan)
+    (columns,) = re.findall(r"\) Exchange\nInput (.*file_id.*)", plan)
     for name in ("ad", "calls", "adjusted_calls", "filters"):
-        column = re.search(rf"\b{name}#\d+", shuffled)[0]
+        column = re.search(rf"\b{name}#\d+", columns)[0]
         assert re.search(rf"as string\) AS {column}\b", plan)
 
 
@@ -199,6 +212,16 @@ def test_the_pairs_of_one_child_and_gene_are_formed_by_many_tasks(spark):
     assert sum(per_task) == 2500**2 and max(per_task) < 0.35 * sum(per_task)
 
 
+def test_the_rollup_does_not_shuffle_a_finding_once_per_level(spark):
+    findings = spark.range(6000, numPartitions=2).selectExpr(
+        *("string(id % 10) AS biospecimen_id", "'1' AS chromosome", "id AS start", "'A' reference", "'G' alternate"),
+        *("'HIGH' AS worst_impact", "id < 7 AS known"),
+    )
+    counts = study_rollup(findings, spark.range(10).selectExpr("string(id) AS biospecimen_id", "'heart' AS study_id"))
+    assert [row[3:] for row in counts.collect()] == [(6000, 7, 10, 6000)] * 4
+    assert 6000 <= shuffled(counts, "shuffleRecordsWritten") < 2.1 * 6000
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
