annotation_repeated_keys: shuffle whole rows only for repeated variants

Symptom: The query shuffled 57 MB for 18 MB of input.
Evidence: Every usable row was shuffled with all its columns (consequences 24 MB, dbnsfp 16 MB) and again by variant, though only 36,226 variants repeat.
Fix: Count the variants' hashes first, and drop single variants in the scan with a Bloom filter of fixed size. The remaining rows are compared exactly as before, and all sources share the last count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 327 -> 266 s, shuffle 0.71 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.25 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 757 -> 535 s, shuffle 4.28 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.49 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 503 -> 202 MB; with hot keys, at 1 GB of input CPU 288 -> 280 s, shuffle 0.72 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.25 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from genosieve.functions.annotations import BENIGN_TERMS, has_significance, is_disease_causing, is_pathogenic
 from genosieve.functions.text import joined_distinct
-from genosieve.functions.variants import has_whole_variant
+from genosieve.functions.variants import has_whole_variant, variant_hash
+from genosieve.operators.screens import VariantScreen
 from genosieve.schema import VARIANT
 from genosieve.sources.annotations import AnnotationSources
 
 COHORT_FREQUENCIES = ("twinsuk_af", "alspac_af", "uk10k_af")
+# The screen of a source's repeated variants has 8 MB of rows at most, however large the source is. It holds about
+# two million variants; beyond that it lets more rows through, and results stay the same.
+REPEAT_SCREEN_WORDS = 1 << 19
 
 
 def known_entries(clinvar: DataFrame, hgmd: DataFrame) -> DataFrame:
@@ -52,16 +56,25 @@ def source_conflicts(clinvar: DataFrame, hgmd: DataFrame, dbnsfp: DataFrame, com
 
 
 def repeated_variants(sources: AnnotationSources) -> DataFrame:
-    """Per source, the variants with several usable rows, and how many of these differ in any column."""
+    """Per source, the variants with several usable rows, and how many of these differ in any column.
 
-    def repeats(name: str, rows: DataFrame) -> DataFrame:
-        copies = rows.where(has_whole_variant()).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        per_variant = copies.groupBy(*VARIANT).agg(
-            F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
-        )
-        return per_variant.where("row_count > 1").select(F.lit(name).alias("table_name"), "*")
+    Most variants occur once. A count of the variants' hashes rules those out, so that only the rows of the others are
+    shuffled whole and compared exactly.
+    """
+
+    def copies(name: str, rows: DataFrame) -> DataFrame:
+        keyed = rows.where(has_whole_variant())
+        repeated = keyed.groupBy(variant_hash().alias("key")).count().where("count > 1")
+        suspects = VariantScreen.of_hashes(repeated, F.col("key"), REPEAT_SCREEN_WORDS).apply(keyed)
+        per_row = suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return per_row.select(F.lit(name).alias("table_name"), *VARIANT, "copies")
 
-    return reduce(DataFrame.union, (repeats(name, rows) for name, rows in sources.usable().tables().items()))
+    return (
+        reduce(DataFrame.union, (copies(name, rows) for name, rows in sources.usable().tables().items()))
+        .groupBy("table_name", *VARIANT)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where("row_count > 1")
+    )
 
 
 def release_differences(previous: DataFrame, latest: DataFrame) -> DataFrame:

@@ -216,6 +216,20 @@ def test_study_findings_rollup_with_nulls_and_repeated_biospecimens(run):
     ]
 
 
+def test_annotation_repeated_keys_with_nulls_nan_and_list_order(run):
+    swapped = [consequence(1, hgvsc="x"), consequence(1, hgvsc="x"), consequence(1, hgvsp="x")]
+    single = [consequence(1, alternate="g"), consequence(2), consequence(2, original_canonical=None)]
+    found = run(
+        "annotation_repeated_keys",
+        "table_name start row_count distinct_rows",
+        consequences=[*swapped, *single, *[consequence(3, alternate=None)] * 2],
+        dbnsfp=[prediction(2, None, sift_score=score) for score in (math.nan, math.nan, None, None, 0.0, -0.0)],
+        clinvar=[assertion(1, conditions=names) for names in (["a", "b"], ["b", "a"], [], [None], None, None)],
+        hgmd=[mutation(1), *[mutation(None)] * 2, *[mutation(4, id=None, alternate="")] * 2],
+    )
+    assert found == [("clinvar", 1, 6, 5), ("consequences", 1, 3, 2), ("dbnsfp", 2, 6, 3), ("hgmd", 4, 2, 1)]
+
+
 def test_trio_de_novo(run):
     new = [in_trio(1, (8, 2), (10, 0), REF), in_trio(1, (5, 15), REF, REF), in_trio(1, HOM, HET, REF)]
     doubtful = [in_trio(2, (4, 5), REF, REF), in_trio(2, HET, (9, 0), REF), in_trio(2, HET, REF, (99, 1))]

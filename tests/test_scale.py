@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from genosieve import AnnotationPaths, FilterSettings, filter_variants, report_layout
+from genosieve.analyses import known_variants
 from genosieve.analyses.families import compound_heterozygotes
 from genosieve.analyses.findings import study_rollup
 from genosieve.analyses.intake import file_checks
@@ -222,6 +223,20 @@ def test_the_rollup_does_not_shuffle_a_finding_once_per_level(spark):
     assert 6000 <= shuffled(counts, "shuffleRecordsWritten") < 2.1 * 6000
 
 
+def test_variants_that_occur_once_are_not_shuffled_whole_in_the_search_for_repeats(spark):
+    # A made-up transcript change of a thousand letters that does not compress.
+    long_rows = [consequence(start, hgvsc=random.Random(start).randbytes(500).hex()) for start in (1, *range(1, 2000))]
+    repeats = known_variants.repeated_variants(sources(spark, consequences=long_rows))
+    assert [(row.start, row.row_count, row.distinct_rows) for row in repeats.collect()] == [(1, 2, 1)]
+    assert 0 < shuffled(repeats, "shuffleBytesWritten") < 100 * len(long_rows)
+
+
+def test_an_overfull_screen_finds_the_same_repeats(spark, monkeypatch, awkward_dir):
+    monkeypatch.setattr(known_variants, "REPEAT_SCREEN_WORDS", 1)
+    name = "annotation_repeated_keys"
+    assert_same_rows(PLANS[name](spark, awkward_dir).toArrow(), run_sql(statement(name), awkward_dir))
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, plan_of):
     configure(AS_IF_LARGE)
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS value")
