@@ -226,6 +226,9 @@ def per_gene_list(rows: DataFrame, gene_lists: DataFrame) -> DataFrame:
     The lists are made by hand and grow with neither calls nor annotation, so they are nearly always broadcast.
     """
     join = broadcast_join if fits_broadcast(gene_lists) else skew_join
-    listed = join(rows, gene_lists.select("list_name", "symbol").dropna().distinct(), ["symbol"])
+    # Keyed by text, even a tiny broadcast takes a whole page of memory, up to 64 MB. Keyed by a number it does not.
+    key = F.xxhash64("symbol").alias("gene_hash")
+    lists = gene_lists.dropna().groupBy("list_name", key).agg(F.collect_set("symbol").alias("genes"))
+    listed = join(rows.select("*", key), lists, ["gene_hash"]).where("array_contains(genes, symbol)")
     holds = "array_contains(only_in, list_name) IS NOT FALSE AND array_contains(not_in, list_name) IS NOT TRUE"
-    return listed.where(holds).drop("only_in", "not_in")
+    return listed.where(holds).drop("gene_hash", "genes", "only_in", "not_in")

@@ -126,6 +126,12 @@ def test_the_calls_for_many_lists_are_shuffled_once_and_without_arrays(spark, co
         assert re.search(rf"as string\) AS {column}\b", plan)
 
 
+def test_the_last_join_with_the_gene_lists_is_a_broadcast_by_number(spark, configure, plan_of, awkward_dir):
+    configure(NO_BROADCASTS)
+    plan = plan_of(PLANS["filter_every_gene_list"](spark, awkward_dir), "simple")
+    assert re.fullmatch(r"BroadcastHashJoin \[\w+#\d+L\]", re.search(r"\w+Join \[.*?\]", plan)[0])
+
+
 def test_gene_lists_that_are_too_large_to_broadcast_give_the_same_rows(spark, configure, monkeypatch, awkward_dir):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(annotation, "fits_broadcast", lambda rows: False)
